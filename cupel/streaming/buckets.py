@@ -1,0 +1,42 @@
+"""Tables kept in hash buckets, so that a micro-batch rewrites only the buckets that it has rows for."""
+
+from __future__ import annotations
+
+from collections.abc import Collection
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from cupel.functions.columns import row_hash
+from cupel.storage.lake import Batch, Table
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """How rows are dealt to buckets. `columns` must be key columns, best those whose rows arrive together.
+
+    A bucket is a folder and not a task: a large one is read and written by many tasks.
+    """
+
+    columns: tuple[str, ...]
+    count: int = 8
+
+    def number(self) -> Column:
+        return F.pmod(row_hash(self.columns), self.count)
+
+    def folders(self, table: Table, numbers: Collection[int]) -> list[str]:
+        """The folders that may hold rows of these buckets, including any that were laid out in another way."""
+        others = {self._label(number) for number in range(self.count) if number not in numbers}
+        return [folder for folder, label in table.folders.items() if label not in others]
+
+    def rewrite(self, table: Table, numbers: Collection[int], rows: DataFrame, batch: Batch) -> Table:
+        """Publish `rows` in place of everything in `folders(table, numbers)`."""
+        staged = table.stage(rows.withColumn("_bucket", self.number()).hint("rebalance", "_bucket"), "_bucket")
+        replaced = self.folders(table, numbers)
+        kept = {folder: label for folder, label in table.folders.items() if folder not in replaced}
+        written = {folder: self._label(int(number)) for number, folder in staged.splits().items()}
+        return table.publish(rows.schema, kept | written, batch=batch)
+
+    def _label(self, number: int) -> str:
+        return f"bucket {number} of {self.count} by {', '.join(self.columns)}"
