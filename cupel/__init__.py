@@ -9,6 +9,7 @@ from cupel.plans.silver import run_silver
 from cupel.run import Run
 from cupel.sources.landing import CsvArchive, LandingFolder, WorkbookArchive
 from cupel.sources.manifest import LoadSpec, MergeMode, read_manifest
+from cupel.sources.readers import read_csv, read_excel
 from cupel.storage.backups import Backups
 from cupel.storage.lake import Lake
 
@@ -30,6 +31,8 @@ __all__ = [
     "WorkbookArchive",
     "catch_up",
     "load",
+    "read_csv",
+    "read_excel",
     "read_manifest",
     "run_bronze",
     "run_day",

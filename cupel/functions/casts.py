@@ -29,7 +29,10 @@ _WHOLE = r"[+-]?\d++"
 _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _BOOLEAN = r"(?i:true|false)"
 _DATE = r"\d{4}-\d\d-\d\d"
-_DATE_AND_TIME = _DATE + r" \d\d:\d\d:\d\d"
+_TIMESTAMP = _DATE + r"(?: \d\d:\d\d:\d\d)?"
+
+# Every one of these forms starts with one of these characters.
+_FIRST_CHARACTERS = "+-.0123456789tTfF"
 
 
 def type_name(data_type: T.DataType) -> str:
@@ -57,9 +60,11 @@ def parse_sql(text: str, data_type: T.DataType) -> str:
             fits = _has_form(text, _BOOLEAN)
         case T.DateType():
             fits = _has_form(text, _DATE)
-        case T.TimestampType() | T.TimestampNTZType():
-            fits = _has_form(text, f"(?:{_DATE_AND_TIME}|{_DATE})")
-            value = f"try_cast(rpad({text}, 19, ' 00:00:00') || 'Z' AS {data_type.simpleString()})"
+        case T.TimestampNTZType():
+            fits = _has_form(text, _TIMESTAMP)
+        case T.TimestampType():
+            fits = _has_form(text, _TIMESTAMP)
+            value = f"timestamp_seconds(bigint(try_cast({text} AS timestamp_ntz) - TIMESTAMP_NTZ '1970-01-01'))"
         case _:
             return value
     return f"CASE WHEN {fits} THEN {value} END"
@@ -76,24 +81,33 @@ def type_bits(*names: str) -> int:
 
 
 def fitting_types(name: str) -> Column:
-    """The `type_bits` of the types that the text column `name` fits; null for a null cell."""
+    """The `type_bits` of the types that the text column `name` fits; null for a null cell.
+
+    This runs on every cell of a delivery, so the common cases are settled first and without a costly cast.
+    """
     text = quote(name)
-    whole = f"try_cast({text} AS decimal(38, 0))"
+    as_decimal = type_bits("decimal", "double")
+    as_bigint = as_decimal | type_bits("bigint")
+    as_int = as_bigint | type_bits("int")
 
-    def fits(inferred: str) -> str:
-        return f"({parse_sql(text, INFERRED_TYPES[inferred])}) IS NOT NULL"
+    def fits(data_type: T.DataType) -> str:
+        return f"({parse_sql(text, data_type)}) IS NOT NULL"
 
     return F.expr(
         f"""CASE
             WHEN {text} IS NULL THEN NULL
-            WHEN {_has_form(text, _WHOLE)} AND {whole} IS NOT NULL THEN CASE
-                WHEN {whole} BETWEEN {-(2**31)} AND {2**31 - 1} THEN {type_bits("int", "bigint", "decimal", "double")}
-                WHEN {whole} BETWEEN {-(2**63)} AND {2**63 - 1} THEN {type_bits("bigint", "decimal", "double")}
-                ELSE {type_bits("decimal", "double")} END
-            WHEN {fits("double")} THEN {type_bits("double")}
-            WHEN {fits("boolean")} THEN {type_bits("boolean")}
-            WHEN {fits("date")} THEN {type_bits("date", "timestamp")}
-            WHEN {fits("timestamp")} THEN {type_bits("timestamp")}
+            WHEN NOT contains('{_FIRST_CHARACTERS}', left({text}, 1)) THEN 0
+            WHEN {_has_form(text, _WHOLE)} THEN CASE
+                WHEN length({text}) <= 18
+                    THEN IF(bigint({text}) BETWEEN {-(2**31)} AND {2**31 - 1}, {as_int}, {as_bigint})
+                WHEN {fits(T.IntegerType())} THEN {as_int}
+                WHEN {fits(T.LongType())} THEN {as_bigint}
+                WHEN {fits(INFERRED_TYPES["decimal"])} THEN {as_decimal}
+                ELSE IF({fits(T.DoubleType())}, {type_bits("double")}, 0) END
+            WHEN {fits(T.DoubleType())} THEN {type_bits("double")}
+            WHEN {fits(T.DateType())} THEN {type_bits("date", "timestamp")}
+            WHEN {fits(T.TimestampNTZType())} THEN {type_bits("timestamp")}
+            WHEN {_has_form(text, _BOOLEAN)} THEN {type_bits("boolean")}
             ELSE 0 END"""
     )
 
@@ -118,8 +132,9 @@ def conform(batch: DataFrame, schema: T.StructType) -> DataFrame:
     Extra columns are dropped and missing ones are an error. Inferred types drift between deliveries, so
     other types are cast, but a value that the cast would null or truncate fails the job.
     """
-    require_columns(batch, schema.names, "business")
-    batch = batch.select(quoted(schema.names)).toDF(*schema.names)
+    require_columns(batch.columns, schema.names, "business")
+    if batch.columns != schema.names:
+        batch = batch.select(quoted(schema.names)).toDF(*schema.names)
     casts = {
         wanted.name: _checked_cast(found, wanted.dataType)
         for found, wanted in zip(batch.schema, schema)

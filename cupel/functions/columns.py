@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from cupel.errors import SchemaError
@@ -22,6 +22,11 @@ def quoted(names: Iterable[str]) -> list[str]:
     return [quote(name) for name in names]
 
 
+def text_literal(text: str) -> str:
+    """Any text as a SQL literal. Written as bytes, it needs no escaping and no parser setting can change it."""
+    return f"string(X'{text.encode().hex()}')"
+
+
 def column(name: str) -> Column:
     return F.col(quote(name))
 
@@ -32,10 +37,9 @@ def without(names: Iterable[str], unwanted: Iterable[str]) -> list[str]:
     return [name for name in names if name.lower() not in dropped]
 
 
-def require_columns(rows: DataFrame, names: Iterable[str], role: str) -> None:
-    missing = without(names, rows.columns)
-    if missing:
-        raise SchemaError(f"missing {role} column(s) {missing}; found {rows.columns}")
+def require_columns(found: Sequence[str], needed: Iterable[str], role: str) -> None:
+    if missing := without(needed, found):
+        raise SchemaError(f"missing {role} column(s) {missing}; found {found}")
 
 
 def storable_names(names: Sequence[str], existing: Sequence[str] = (), reserved: Sequence[str] = ()) -> list[str]:
@@ -80,9 +84,13 @@ def differs(names: Iterable[str], other: str, *, see_nulls: bool) -> Column:
     return F.expr(f"{quote(other)} IS NOT NULL AND ({tests})")
 
 
+def row_hash_sql(names: Iterable[str]) -> str:
+    """SQL for a 64-bit hash of the columns. Spark's hashes skip nulls, so the places of the nulls are hashed too."""
+    return f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in quoted(names))})"
+
+
 def row_hash(names: Iterable[str]) -> Column:
-    """A 64-bit hash of the columns. Spark's hashes skip nulls, so the places of the nulls are hashed too."""
-    return F.expr(f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in quoted(names))})")
+    return F.expr(row_hash_sql(names))
 
 
 def key_text(keys: Iterable[str]) -> Column:

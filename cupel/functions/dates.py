@@ -14,6 +14,6 @@ def utc_midnight(day: Column | str) -> Column:
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * SECONDS_PER_DAY)
 
 
-def job_id(day: Column | str) -> Column:
-    """A date as the number yyyyMMdd."""
-    return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
+def job_id(day: str) -> str:
+    """SQL for the SQL date `day` as the number yyyyMMdd."""
+    return f"year({day}) * 10000 + month({day}) * 100 + day({day})"

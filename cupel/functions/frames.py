@@ -1,8 +1,8 @@
-"""Small DataFrames made from configuration and reports, and unions of many DataFrames."""
+"""Helpers on whole DataFrames: making small ones, combining them, and updating their columns."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 import pyarrow as pa
@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from cupel.functions.columns import quote, quoted
+
 
 def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few Python rows. Going through Arrow lets the planner see its exact size."""
@@ -29,6 +31,21 @@ def labelled(rows: DataFrame, **labels: object) -> DataFrame:
     return rows.select(*[F.lit(value).alias(name) for name, value in labels.items()], "*")
 
 
+def with_expressions(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """`rows` with further columns at the end, given as SQL by name."""
+    return rows.selectExpr("*", *[f"{sql} AS {quote(name)}" for name, sql in expressions.items()])
+
+
+def overwritten(rows: DataFrame, condition: str, values: Mapping[str, str]) -> DataFrame:
+    """The SQL `UPDATE rows SET values WHERE condition`. Columns keep their place and their spelling."""
+    by_name = {name.lower(): sql for name, sql in values.items()}
+    columns = [
+        f"IF({condition}, {by_name[name.lower()]}, {old}) AS {old}" if name.lower() in by_name else old
+        for name, old in zip(rows.columns, quoted(rows.columns))
+    ]
+    return rows.selectExpr(*columns)
+
+
 def total(values: Column | str) -> Column:
     """A sum that is 0, not null, over no rows."""
     return F.coalesce(F.sum(values), F.lit(0))

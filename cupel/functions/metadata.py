@@ -14,6 +14,7 @@ from pyspark.sql.types import DateType, StructType
 from cupel.errors import SchemaError
 from cupel.functions.casts import parse
 from cupel.functions.columns import without
+from cupel.functions.frames import with_expressions
 from cupel.run import Run
 
 
@@ -35,6 +36,9 @@ METADATA = {
 # What a text end_date holds while the version is open.
 OPEN_END_TEXT = "null"
 
+# The SQL condition that a type 2 version is current; it is never null.
+IS_CURRENT = "(iscurrent <=> 1)"
+
 
 def business_columns(table: DataFrame, strategy: Strategy) -> list[str]:
     return without(table.columns, METADATA[strategy])
@@ -44,16 +48,22 @@ def business_schema(schema: StructType, strategy: Strategy) -> StructType:
     return StructType([schema[name] for name in without(schema.names, METADATA[strategy])])
 
 
+def inserted_metadata(strategy: Strategy, run: Run, *, real_end_dates: bool = False) -> dict[str, str]:
+    """SQL for each metadata column of a row that `run` inserts."""
+    time = f"TIMESTAMP_LTZ '{run.time.isoformat()}'"
+    values = {
+        Strategy.SCD2: [f"DATE '{run.day}'", open_end(real_end_dates), "1"],
+        Strategy.UPSERT: [time, time],
+        Strategy.INSERT_ONLY: [time],
+    }
+    return dict(zip(METADATA[strategy], [*values[strategy], str(run.job_id)]))
+
+
 def stamp(rows: DataFrame, strategy: Strategy, run: Run, *, real_end_dates: bool = False) -> DataFrame:
     """`rows` with the metadata of rows that `run` inserts."""
-    clashes = without(rows.columns, business_columns(rows, strategy))
-    if clashes:
+    if clashes := without(rows.columns, business_columns(rows, strategy)):
         raise SchemaError(f"column(s) {clashes} are reserved by the {strategy.value} strategy")
-    if strategy is Strategy.SCD2:
-        values = [F.lit(run.day), open_end(real_end_dates), F.lit(1)]
-    else:
-        values = [F.lit(run.time)] * (len(METADATA[strategy]) - 1)
-    return rows.withColumns(dict(zip(METADATA[strategy], [*values, F.lit(run.job_id)])))
+    return with_expressions(rows, inserted_metadata(strategy, run, real_end_dates=real_end_dates))
 
 
 def has_real_end_dates(history: DataFrame) -> bool:
@@ -71,9 +81,6 @@ def end_day(history: DataFrame) -> Column:
     return F.col("end_date") if has_real_end_dates(history) else parse("end_date", DateType())
 
 
-def open_end(real_end_dates: bool) -> Column:
-    return F.lit(None).cast("date") if real_end_dates else F.lit(OPEN_END_TEXT)
-
-
-def is_current() -> Column:
-    return F.expr("iscurrent <=> 1")
+def open_end(real_end_dates: bool) -> str:
+    """SQL for the end_date of an open version."""
+    return "CAST(NULL AS date)" if real_end_dates else f"'{OPEN_END_TEXT}'"

@@ -39,7 +39,8 @@ def learn_limits(
 def outside_limits(batch: DataFrame, limits: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
     """The batch rows whose positive value lies outside the range that their group has learned, with that range."""
     amount = column(value)
-    return lookup(batch.where(amount > 0), limits, by, "inner").where(~amount.between(F.col("low_limit"), F.col("high_limit")))
+    is_plausible = amount.between(F.col("low_limit"), F.col("high_limit"))
+    return lookup(batch.where(amount > 0), limits, by, "inner").where(~is_plausible)
 
 
 def short_extracts(

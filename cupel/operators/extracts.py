@@ -8,10 +8,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
-from operator import and_, or_
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import any_null, column, packed, quote, quoted, unpacked
@@ -19,6 +17,7 @@ from cupel.functions.dates import job_id, utc_midnight
 from cupel.functions.frames import from_rows
 from cupel.functions.metadata import OPEN_END_TEXT
 from cupel.operators.history_edits import with_flags
+from cupel.operators.skew import Step, per_key
 
 
 @dataclass(frozen=True)
@@ -35,30 +34,25 @@ class ExtractLayout:
 
 
 def calendar(extracts: DataFrame, day: str) -> list[date]:
-    """The days for which there is an extract, ascending."""
+    """The days for which there is an extract, ascending. Even a century of them is a short list."""
     return sorted(row[0] for row in extracts.select(column(day)).dropna().distinct().collect())
 
 
-def daily_winners(extracts: DataFrame, layout: ExtractLayout) -> DataFrame:
-    """The row that counts for every null-free key and day. Applying it to its own result changes nothing."""
-    contested = [*layout.precedence, *layout.values]
-    groups = extracts.where(~any_null(layout.keys)).groupBy(quoted([*layout.keys, layout.day]))
-    winners = groups.agg(F.max(packed(contested)).alias("_row"))
-    return winners.select(*quoted([*layout.keys, layout.day]), *unpacked("_row", contested))
-
-
 def snapshot_diff(extracts: DataFrame, layout: ExtractLayout) -> DataFrame:
     """The inserts, updates and deletes between each extract and the one before it, with `old_` and `new_` values."""
-    nothing = "IF(false, _values, NULL)"
-    events = f"""stack(2,
+    # Each row can give two events: what happened on its own day, and a delete on the next if the key is gone then.
+    events = """stack(2,
         _day,
-        CASE WHEN _continues THEN IF(_values = _earlier, NULL, 'update') WHEN _day_before IS NOT NULL THEN 'insert' END,
+        CASE
+            WHEN _continues THEN IF(_values = _earlier, NULL, 'update')
+            WHEN _day_before IS NOT NULL THEN 'insert' END,
         IF(_continues, _earlier, NULL),
         _values,
-        _day_after, IF(_vanishes, 'delete', NULL), _values, {nothing}
+        _day_after, IF(_vanishes, 'delete', NULL), _values, NULL
     ) AS (_on, change_type, _old, _new)"""
-    changes = _with_neighbours(extracts, layout).selectExpr(*quoted(layout.keys), events)
-    return changes.where("change_type IS NOT NULL").selectExpr(
+    rows = _day_by_day(extracts, layout, _neighbours_step(extracts, layout))
+    changes = rows.selectExpr(*quoted(layout.keys), events).where("change_type IS NOT NULL")
+    return changes.selectExpr(
         f"_on AS {quote(layout.day)}",
         *quoted(layout.keys),
         "change_type",
@@ -68,31 +62,36 @@ def snapshot_diff(extracts: DataFrame, layout: ExtractLayout) -> DataFrame:
 
 def backfill_history(extracts: DataFrame, layout: ExtractLayout) -> DataFrame:
     """Complete type 2 history: a version lasts while the key is present with the same values. Absence closes it."""
-    rows = _with_neighbours(extracts, layout).withColumn("_opens", F.expr("NOT (_continues AND _values = _earlier)"))
-    turns = rows.where("_opens OR _vanishes")
-    next_turn = F.lead(F.expr("IF(_opens, _day, _day_after)")).over(layout.by_day())
-    end = F.when(F.col("_vanishes"), F.col("_day_after")).otherwise(next_turn)
-    return _as_history(turns.withColumn("_end", end).where("_opens"), layout)
+    with_neighbours = _neighbours_step(extracts, layout)
 
+    def versions(daily: DataFrame) -> DataFrame:
+        rows = with_neighbours(daily).withColumn("_opens", F.expr("NOT (_continues AND _values = _earlier)"))
+        next_turn = F.lead(F.expr("IF(_opens, _day, _day_after)")).over(layout.by_day())
+        end = F.when(F.col("_vanishes"), F.col("_day_after")).otherwise(next_turn)
+        return rows.where("_opens OR _vanishes").withColumn("_end", end).where("_opens")
 
-def change_history(winners: DataFrame, layout: ExtractLayout) -> DataFrame:
-    """Type 2 history of `daily_winners` in which every change opens a version, and absence closes nothing."""
-    rows = _packed_days(winners, layout).withColumn("_earlier", F.lag("_values").over(layout.by_day()))
-    opening = rows.where("NOT _values <=> _earlier")
-    return _as_history(opening.withColumn("_end", F.lead("_day").over(layout.by_day())), layout)
+    return _as_history(_day_by_day(extracts, layout, versions), layout)
 
 
-def replay_scd2(extracts: DataFrame, layout: ExtractLayout) -> DataFrame:
-    """The history that one default type 2 merge per day would leave: no null-only changes, no earlier states again."""
+def change_history(extracts: DataFrame, layout: ExtractLayout) -> DataFrame:
+    """Type 2 history in which every change opens a version, and absence closes nothing."""
 
-    def merge(versions: Column, row: Column) -> Column:
-        is_complete = reduce(and_, (row["_values"][name].isNotNull() for name in layout.values), F.lit(True))
-        is_held = is_complete & F.array_contains(versions["_values"], row["_values"])
-        opens = _changes(row, F.element_at(versions, -1), layout) & ~is_held
-        return F.when(opens, F.array_append(versions, row)).otherwise(versions)
+    def versions(daily: DataFrame) -> DataFrame:
+        opening = daily.withColumn("_earlier", F.lag("_values").over(layout.by_day())).where("NOT _values <=> _earlier")
+        return opening.withColumn("_end", F.lead("_day").over(layout.by_day()))
 
-    versions = F.aggregate("_days", F.array(F.element_at("_days", 1)), merge)
-    folded = _gathered(extracts, layout).select(*quoted(layout.keys), versions.alias("_versions"))
+    return _as_history(_day_by_day(extracts, layout, versions), layout)
+
+
+def replay_scd2(extracts: DataFrame, layout: ExtractLayout) -> DataFrame:
+    """The history that one default type 2 merge per day would leave: no null-only changes, no earlier states again."""
+    is_complete = " AND ".join(f"today._values.{name} IS NOT NULL" for name in quoted(layout.values)) or "true"
+    is_held = f"{is_complete} AND array_contains(versions._values, today._values)"
+    opens = f"{_changes('today', 'element_at(versions, -1)', layout)} AND NOT ({is_held})"
+    merge = f"(versions, today) -> IF({opens}, array_append(versions, today), versions)"
+    folded = _gathered(extracts, layout).selectExpr(
+        *quoted(layout.keys), f"aggregate(_days, array(get(_days, 0)), {merge}) AS _versions"
+    )
     chained = "inline(transform(_versions, (v, n) -> struct(v._day, v._values, get(_versions, n + 1)._day AS _end)))"
     history = _as_history(folded.selectExpr(*quoted(layout.keys), chained), layout)
     return history.withColumn("end_date", F.coalesce(F.col("end_date").cast("string"), F.lit(OPEN_END_TEXT)))
@@ -100,57 +99,55 @@ def replay_scd2(extracts: DataFrame, layout: ExtractLayout) -> DataFrame:
 
 def replay_upsert(extracts: DataFrame, layout: ExtractLayout) -> DataFrame:
     """The table that one default upsert per day would leave: a row that differs only in nulls is ignored."""
-
-    def merge(stored: Column, row: Column) -> Column:
-        return F.when(_changes(row, stored, layout), row).otherwise(stored)
-
-    first = F.element_at("_days", 1)
-    folded = _gathered(extracts, layout).select(
-        *quoted(layout.keys), first["_day"].alias("_first_day"), F.aggregate("_days", first, merge).alias("_last")
+    merge = f"(stored, today) -> IF({_changes('today', 'stored', layout)}, today, stored)"
+    folded = _gathered(extracts, layout).selectExpr(
+        *quoted(layout.keys), "_days[0]._day AS _first_day", f"aggregate(_days, _days[0], {merge}) AS _last"
     )
     return folded.withColumn("_values", F.col("_last._values")).select(
         *quoted(layout.keys),
         *unpacked("_values", layout.values),
         utc_midnight("_first_day").alias("created_date"),
         utc_midnight("_last._day").alias("updated_date"),
-        job_id("_first_day").alias("jobrunid"),
+        F.expr(job_id("_first_day")).alias("jobrunid"),
     )
 
 
-def _packed_days(winners: DataFrame, layout: ExtractLayout) -> DataFrame:
-    return winners.select(*quoted(layout.keys), column(layout.day).alias("_day"), packed(layout.values).alias("_values"))
+def _day_by_day(extracts: DataFrame, layout: ExtractLayout, step: Step) -> DataFrame:
+    """Apply `step` to the one row (keys, `_day`, `_values`) that counts for every null-free key and day."""
+    keys = quoted(layout.keys)
+    entry = F.struct(*quoted(layout.precedence), packed(layout.values).alias("_values"))
+    rows = extracts.where(~any_null(layout.keys)).select(*keys, column(layout.day).alias("_day"), entry.alias("_entry"))
+    winner = F.expr("max(_entry)._values AS _values")
+    return per_key(rows, layout.keys, lambda part: step(part.groupBy(*keys, "_day").agg(winner)))
 
 
 def _gathered(extracts: DataFrame, layout: ExtractLayout) -> DataFrame:
     """Per key, its `_days` in order. Each merge depends on the one before, so a key's days are folded one by one."""
-    groups = _packed_days(daily_winners(extracts, layout), layout).groupBy(quoted(layout.keys))
-    return groups.agg(F.expr("sort_array(collect_list(struct(_day, _values))) AS _days"))
+    in_order = F.expr("sort_array(collect_list(struct(_day, _values))) AS _days")
+    return _day_by_day(extracts, layout, lambda daily: daily.groupBy(quoted(layout.keys)).agg(in_order))
 
 
-def _with_neighbours(extracts: DataFrame, layout: ExtractLayout) -> DataFrame:
-    """Each key and day with the calendar's neighbouring days and the key's `_earlier` values.
+def _neighbours_step(extracts: DataFrame, layout: ExtractLayout) -> Step:
+    """A step that adds the calendar's neighbouring days and the key's `_earlier` values.
 
     `_continues` tells that the key was in the extract before, `_vanishes` that the extract after lacks it.
     """
     days = calendar(extracts, layout.day)
-    neighbours = from_rows(
-        extracts.sparkSession, zip(days, [None, *days], [*days[1:], None]), "_day date, _day_before date, _day_after date"
-    )
-    rows = _packed_days(daily_winners(extracts, layout), layout).join(F.broadcast(neighbours), "_day")
+    triples = zip(days, [None, *days], [*days[1:], None])
+    neighbours = F.broadcast(from_rows(extracts.sparkSession, triples, "_day date, _day_before date, _day_after date"))
     by_day = layout.by_day()
-    return rows.withColumns(
-        {
-            "_earlier": F.lag("_values").over(by_day),
-            "_continues": F.coalesce(F.lag("_day").over(by_day) == F.col("_day_before"), F.lit(False)),
-            "_vanishes": ~F.lead("_day").over(by_day).eqNullSafe(F.col("_day_after")),
-        }
-    )
-
-
-def _changes(row: Column, stored: Column, layout: ExtractLayout) -> Column:
-    """Whether some column holds unequal non-null values in the two entries."""
-    unequal = (row["_values"][name] != stored["_values"][name] for name in layout.values)
-    return F.coalesce(reduce(or_, unequal, F.lit(False)), F.lit(False))
+    links = {
+        "_earlier": F.lag("_values").over(by_day),
+        "_continues": F.coalesce(F.lag("_day").over(by_day) == F.col("_day_before"), F.lit(False)),
+        "_vanishes": ~F.lead("_day").over(by_day).eqNullSafe(F.col("_day_after")),
+    }
+    return lambda daily: daily.join(neighbours, "_day").withColumns(links)
+
+
+def _changes(entry: str, stored: str, layout: ExtractLayout) -> str:
+    """SQL that tells whether some column holds unequal non-null values in two entries of `_days`."""
+    unequal = " OR ".join(f"{entry}._values.{name} <> {stored}._values.{name}" for name in quoted(layout.values))
+    return f"({unequal or 'false'}) IS TRUE"
 
 
 def _as_history(versions: DataFrame, layout: ExtractLayout) -> DataFrame:

@@ -11,11 +11,11 @@ from pyspark.sql.types import StructType
 from cupel.errors import GateError
 from cupel.functions.casts import type_name
 from cupel.functions.columns import any_null, packed, quoted, require_columns
-from cupel.functions.frames import from_rows, total
-from cupel.functions.metadata import is_current
+from cupel.functions.frames import from_rows, total, union_all
+from cupel.functions.metadata import IS_CURRENT
 from cupel.operators.key_filter import flag_candidates, narrow
-from cupel.operators.matching import doubtful_key, new_rows
-from cupel.operators.skew import lookup
+from cupel.operators.matching import distinct_rows, doubtful_key
+from cupel.operators.skew import lookup, with_key_totals
 
 _FAILURES_SHOWN = 20
 
@@ -35,7 +35,7 @@ def key_counts(rows: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) ->
     key column), `n_keys` (distinct keys without a null) and `n_duplicates` (rows minus distinct keys, null counting
     as a value).
     """
-    require_columns(rows, keys, "key")
+    require_columns(rows.columns, keys, "key")
     per_key = rows.groupBy(quoted([*by, *keys])).agg(F.expr("count(1) AS _n")).withColumn("_null", any_null(keys))
     nulls = ", ".join(f"coalesce(sum(_n) FILTER (WHERE {key} IS NULL), 0)" for key in quoted(keys))
     return per_key.groupBy(quoted(by)).agg(
@@ -47,14 +47,18 @@ def key_counts(rows: DataFrame, keys: Sequence[str], by: Sequence[str] = ()) ->
     )
 
 
+def repeated_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that more than one row has, null counting as a value. Only the key columns are read."""
+    return rows.groupBy(quoted(keys)).agg(F.expr("count(1) AS _n")).where("_n > 1").drop("_n")
+
+
 def key_report(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row of key checks that also tells harmless `n_exact_repeats` from `n_conflicting_keys`.
 
     In a large table, whole rows are only compared for the keys that a pass over the key columns found repeated.
     """
-    require_columns(table, keys, "key")
-    repeated = table.groupBy(quoted(keys)).agg(F.expr("count(1) AS _n")).where("_n > 1")
-    flagged = flag_candidates(table, repeated, keys)
+    require_columns(table.columns, keys, "key")
+    flagged = flag_candidates(table, repeated_keys(table, keys), keys)
     # All rows that are surely unique fall into one group, which the partial aggregation reduces to a count.
     rows = flagged.groupBy(
         any_null(keys).alias("is_null"),
@@ -77,15 +81,8 @@ def split_by_key(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     No winner is chosen among conflicting rows, so the rows without a reason have unique keys without nulls.
     """
-    require_columns(batch, keys, "key")
-    distinct = batch.groupBy(quoted(batch.columns)).agg(F.expr("count(1) AS _copies"))
-    contested = distinct.groupBy(quoted(keys)).agg(F.expr("count_if(_copies > 0) AS _rivals")).where("_rivals > 1")
-    return lookup(distinct, contested, keys).withColumn("_reason", doubtful_key(keys)).drop("_rivals")
-
-
-def has_new_rows(batch: DataFrame, table: DataFrame) -> bool:
-    """Whether some batch row equals no table row. A row with a null never does, which spares reading the table."""
-    return not (batch.where(any_null(batch.columns)).isEmpty() and new_rows(batch, table).isEmpty())
+    require_columns(batch.columns, keys, "key")
+    return distinct_rows(batch, keys).withColumn("_reason", doubtful_key(keys)).drop("_rivals")
 
 
 def overlap(batch: DataFrame, table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
@@ -94,16 +91,21 @@ def overlap(batch: DataFrame, table: DataFrame, columns: Sequence[str], by: Sequ
     `n_overlap` counts pairs of equal rows, by multiplying counts and without forming the pairs. `n_new` counts the
     distinct batch rows without an equal row.
     """
-    stored = narrow(table, batch, columns).where(~any_null(columns))
-    stored = stored.groupBy(quoted(columns)).agg(F.expr("count(1) AS _stored"))
-    distinct = batch.groupBy(quoted([*by, *columns])).agg(F.expr("count(1) AS _copies"))
+    stored = narrow(table, batch, columns).where(~any_null(columns)).selectExpr(*quoted(columns), "true AS _is_stored")
+    both = union_all([batch.selectExpr(*quoted([*by, *columns]), "false AS _is_stored"), stored])
+    distinct = with_key_totals(
+        both,
+        columns,
+        {"_n_stored": "sum(IF(_is_stored, _n, 0))"},
+        lambda rows: rows.groupBy(quoted(both.columns)).agg(F.expr("count(1) AS _n")),
+    )
     return (
-        lookup(distinct, stored, columns)
+        distinct.where("NOT _is_stored")
         .groupBy(quoted(by))
         .agg(
-            total("_copies").alias("n_batch"),
-            total(F.expr("_copies * _stored")).alias("n_overlap"),
-            F.expr("count_if(_stored IS NULL) AS n_new"),
+            total("_n").alias("n_batch"),
+            total(F.expr("_n * _n_stored")).alias("n_overlap"),
+            F.expr("count_if(_n_stored = 0) AS n_new"),
         )
     )
 
@@ -138,7 +140,7 @@ def orphans(
     The `reason` is closed_only, in_this_batch (the dimension's pending batch brings the key) or unknown.
     """
     counts = children.where(~any_null(keys)).groupBy(quoted([*by, *keys])).agg(F.expr("count(1) AS n_rows"))
-    versions = narrow(history, children, keys).select(*quoted(keys), F.when(is_current(), 3).otherwise(2).alias("_rank"))
+    versions = narrow(history, children, keys).selectExpr(*quoted(keys), f"IF({IS_CURRENT}, 3, 2) AS _rank")
     parents = versions.union(parent_batch.selectExpr(*quoted(keys), "1"))
     best = parents.groupBy(quoted(keys)).agg(F.max("_rank").alias("_rank"))
     reason = "CASE _rank WHEN 2 THEN 'closed_only' WHEN 1 THEN 'in_this_batch' ELSE 'unknown' END AS reason"

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import any_null, column, quote, quoted, unpacked, without
-from cupel.functions.metadata import Strategy, business_columns, end_day, is_current
-from cupel.operators.skew import in_sequence, lookup, salted_left_join
+from cupel.functions.metadata import IS_CURRENT, Strategy, business_columns, end_day
+from cupel.operators.skew import in_sequence, per_key, salted_left_join, with_key_totals
 
 # Stands for an open end among day numbers; it is later than any date.
 NEVER = 2**31 - 1
@@ -33,12 +33,11 @@ def as_of(history: DataFrame, keys: Sequence[str], days: Sequence[date]) -> Data
     """
     dated = history.withColumn("_end", end_day(history)).withColumn("as_of_date", F.explode(F.lit(sorted(set(days)))))
     in_force = dated.where("start_date <= as_of_date AND (_end IS NULL OR _end > as_of_date)")
-    counts = in_force.groupBy("as_of_date", *quoted(keys)).agg(F.expr("count(1) AS _n"))
-    return lookup(in_force, counts.where("_n > 1"), [*keys, "as_of_date"]).select(
+    return with_key_totals(in_force, [*keys, "as_of_date"], {"_n": "count(1)"}).select(
         "as_of_date",
         *quoted(business_columns(history, Strategy.SCD2)),
         "start_date",
-        F.when(~any_null(keys), F.expr("coalesce(_n, 1L)")).alias("n_in_force"),
+        F.when(~any_null(keys), F.col("_n")).alias("n_in_force"),
     )
 
 
@@ -57,13 +56,15 @@ def timeline(history: DataFrame, keys: Sequence[str], attributes: Sequence[str])
         end_number(history).alias("_end"),
         F.expr(f"struct(-unix_date(start_date) AS _age, {preference}) AS _version"),
     )
-    spans = spans.where("_start < _end").groupBy(*key_columns, "_start", "_end").agg(F.min("_version").alias("_version"))
-
     better = Window.partitionBy(*key_columns, "_start").orderBy("_version", F.desc("_end"))
     outlasted = F.max("_end").over(better.rowsBetween(Window.unboundedPreceding, -1))
-    spans = spans.withColumn("_start", F.coalesce(outlasted, "_start")).where("_start < _end")
 
-    gathered = spans.groupBy(key_columns).agg(F.expr("collect_list(struct(_version, _start, _end)) AS _spans"))
+    def gather(part: DataFrame) -> DataFrame:
+        best = part.groupBy(*key_columns, "_start", "_end").agg(F.min("_version").alias("_version"))
+        visible = best.withColumn("_start", F.coalesce(outlasted, "_start")).where("_start < _end")
+        return visible.groupBy(key_columns).agg(F.expr("collect_list(struct(_version, _start, _end)) AS _spans"))
+
+    gathered = per_key(spans.where("_start < _end"), keys, gather)
     cut = gathered.withColumn("_cuts", F.expr("sort_array(array_union(_spans._start, _spans._end))"))
     stretches = """inline(transform(_cuts, (day, n) -> struct(
         day AS _from,
@@ -92,7 +93,8 @@ def point_in_time_join(
     fact_types = facts.select(quoted(keys)).schema
     history = history.withColumns({key: column(key).try_cast(kind.dataType) for key, kind in zip(keys, fact_types)})
     dated = facts.withColumn("_day", F.unix_date(day))
-    joined = salted_left_join(dated, timeline(history, keys, attributes), keys, F.expr("_from <= _day AND _day < _until"))
+    stretches = timeline(history, keys, attributes)
+    joined = salted_left_join(dated, stretches, keys, F.expr("_from <= _day AND _day < _until"))
     return joined.drop("_day", "_from", "_until")
 
 
@@ -120,13 +122,17 @@ def integrity_audit(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     In order of start and end, each version is compared with the next. Versions are first summed up per start day:
     the one that ends last meets the next start day, and every other meets its own.
     """
-    key_columns = quoted(keys)
     versions = history.where(~any_null(keys)).select(
-        *key_columns,
+        *quoted(keys),
         F.unix_date("start_date").alias("_start"),
         end_number(history).alias("_end"),
-        is_current().alias("_current"),
+        F.expr(IS_CURRENT).alias("_current"),
     )
+    audited = per_key(versions, keys, lambda part: _count_faults(part, quoted(keys)))
+    return audited.where("n_current <> 1 OR n_bad_flags + n_backward + n_gaps + n_overlaps > 0")
+
+
+def _count_faults(versions: DataFrame, key_columns: list[str]) -> DataFrame:
     per_start = versions.groupBy(*key_columns, "_start").agg(
         F.expr("count(1) AS _n"),
         F.expr("count_if(_current) AS _n_current"),
@@ -136,7 +142,7 @@ def integrity_audit(history: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.expr("max(_end) AS _last_end"),
     )
     chained = per_start.withColumn("_next", F.lead("_start").over(Window.partitionBy(key_columns).orderBy("_start")))
-    audited = chained.groupBy(key_columns).agg(
+    return chained.groupBy(key_columns).agg(
         F.expr("sum(_n) AS n_versions"),
         F.expr("sum(_n_current) AS n_current"),
         F.expr("sum(_n_bad_flags) AS n_bad_flags"),
@@ -144,4 +150,3 @@ def integrity_audit(history: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.expr("sum(_n_backward) - count_if(_last_end < _start) + count_if(_last_end < _next) AS n_gaps"),
         F.expr("sum(_n_forward) - count_if(_last_end > _start) + count_if(_last_end > _next) AS n_overlaps"),
     )
-    return audited.where("n_current <> 1 OR n_bad_flags + n_backward + n_gaps + n_overlaps > 0")

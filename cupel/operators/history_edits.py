@@ -10,28 +10,26 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import any_null, differs, packed, quoted, unpacked
 from cupel.functions.dates import job_id
+from cupel.functions.frames import overwritten, with_expressions
 from cupel.functions.metadata import end_day, has_real_end_dates, open_end, with_real_end_dates
 from cupel.operators.history import NEVER, end_number, value_columns
 from cupel.operators.key_filter import narrow
 from cupel.operators.matching import beside_incoming
-from cupel.operators.skew import lookup
+from cupel.operators.skew import lookup, per_key
 from cupel.run import Run
 
 
 def with_flags(versions: DataFrame) -> DataFrame:
     """Versions that have real dates, completed with the iscurrent and jobrunid that daily merges would have set."""
-    return versions.withColumns(
-        {"iscurrent": F.expr("int(end_date IS NULL)"), "jobrunid": job_id(F.coalesce("end_date", "start_date"))}
-    )
+    flags = {"iscurrent": "int(end_date IS NULL)", "jobrunid": job_id("coalesce(end_date, start_date)")}
+    return with_expressions(versions, flags)
 
 
 def roll_back(history: DataFrame, day: date) -> DataFrame:
     """The history as it stood after `day`: later versions are gone, and versions closed later are open again."""
-    reopened = {"end_date": open_end(has_real_end_dates(history)), "iscurrent": 1, "jobrunid": job_id("start_date")}
+    reopened = {"end_date": open_end(has_real_end_dates(history)), "iscurrent": "1", "jobrunid": job_id("start_date")}
     kept = history.where(F.col("start_date") <= day).withColumn("_reopens", end_day(history) > day)
-    return kept.withColumns(
-        {name: F.when(F.col("_reopens"), value).otherwise(F.col(name)) for name, value in reopened.items()}
-    ).drop("_reopens")
+    return overwritten(kept, "_reopens", reopened).drop("_reopens")
 
 
 def splice(history: DataFrame, batch: DataFrame, keys: Sequence[str], day: date, run: Run) -> DataFrame:
@@ -44,10 +42,10 @@ def splice(history: DataFrame, batch: DataFrame, keys: Sequence[str], day: date,
     on = f"DATE '{day}'"
     in_force = f"start_date <= {on} AND (end_date IS NULL OR end_date > {on})"
 
-    cut = beside_incoming(history.where(in_force), batch, keys)
+    paired = beside_incoming(history.where(in_force), batch, keys).withColumn("_stored", packed(batch.columns))
     pieces = F.when(~differs(batch.columns, "_incoming", see_nulls=True), F.lit(["whole"]))
     pieces = pieces.when(F.col("start_date") < day, F.lit(["before", "after"])).otherwise(F.lit(["after"]))
-    cut = cut.withColumns({"_stored": packed(batch.columns)}).withColumn("_piece", F.explode(pieces)).selectExpr(
+    cut = paired.withColumn("_piece", F.explode(pieces)).selectExpr(
         "IF(_piece = 'after', _incoming, _stored) AS _values",
         f"IF(_piece = 'after', {on}, start_date) AS start_date",
         f"IF(_piece = 'before', {on}, end_date) AS end_date",
@@ -55,9 +53,12 @@ def splice(history: DataFrame, batch: DataFrame, keys: Sequence[str], day: date,
         f"IF(_piece = 'whole', jobrunid, {run.job_id}) AS jobrunid",
     )
 
-    around = narrow(history, batch, keys).groupBy(quoted(keys))
-    around = around.agg(F.expr(f"max({in_force}) AS _covered"), F.expr(f"min(start_date) FILTER (WHERE start_date > {on}) AS _next"))
-    fillers = lookup(batch, around, keys).where("_covered IS NOT TRUE").selectExpr(
+    versions = narrow(history, batch, keys).groupBy(quoted(keys))
+    around = versions.agg(
+        F.expr(f"max({in_force}) AS _covered"), F.expr(f"min(start_date) FILTER (WHERE start_date > {on}) AS _next")
+    )
+    uncovered = lookup(batch, around, keys).where("_covered IS NOT TRUE")
+    fillers = uncovered.selectExpr(
         *quoted(batch.columns),
         f"{on} AS start_date",
         "_next AS end_date",
@@ -76,8 +77,15 @@ def repair(history: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     key_columns, values = quoted(keys), value_columns(history, keys)
     candidate = F.struct((-end_number(history)).alias("shortness"), packed(values).alias("values"))
-    daily = history.where(~any_null(keys)).groupBy(*key_columns, "start_date").agg(F.min(candidate).alias("_kept"))
+    versions = history.where(~any_null(keys)).select(*key_columns, "start_date", candidate.alias("_candidate"))
+    chained = per_key(versions, keys, lambda part: _chain(part, key_columns))
+    repaired = chained.select(*key_columns, *unpacked("_values", values), "start_date", "end_date")
+    return with_flags(repaired).select(quoted(history.columns))
 
+
+def _chain(versions: DataFrame, key_columns: list[str]) -> DataFrame:
+    """The best `_candidate` of every key and day, with equal neighbours folded and each ending as the next starts."""
+    daily = versions.groupBy(*key_columns, "start_date").agg(F.min("_candidate").alias("_kept"))
     by_start = Window.partitionBy(key_columns).orderBy("start_date")
     whole_key = by_start.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     changes = daily.withColumns(
@@ -87,7 +95,4 @@ def repair(history: DataFrame, keys: Sequence[str]) -> DataFrame:
         }
     ).where("_opens")
     end = F.coalesce(F.lead("start_date").over(by_start), F.expr(f"date_from_unix_date(nullif(_final_end, {NEVER}))"))
-    chained = changes.withColumn("_values", F.col("_kept.values")).select(
-        *key_columns, *unpacked("_values", values), "start_date", end.alias("end_date")
-    )
-    return with_flags(chained).select(quoted(history.columns))
+    return changes.select(*key_columns, F.col("_kept.values").alias("_values"), "start_date", end.alias("end_date"))

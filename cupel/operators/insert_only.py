@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import any_null, differs, packed, quoted, unpacked, without
 from cupel.functions.metadata import Strategy, business_columns
-from cupel.operators import matching
+from cupel.operators.gates import repeated_keys
 from cupel.operators.key_filter import flag_candidates, narrow
-from cupel.operators.skew import lookup
+from cupel.operators.matching import INSERT, REJECT, SKIP, compare
+from cupel.operators.skew import lookup, with_key_totals
 
 
 def unseen_rows(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -19,9 +20,10 @@ def unseen_rows(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
 
     Only the table's key columns are read, and what is joined back to the batch is no larger than the batch.
     """
-    both = batch.selectExpr(*quoted(keys), "1 AS _side").union(narrow(table, batch, keys).selectExpr(*quoted(keys), "2"))
-    sides = both.where(~any_null(keys)).groupBy(quoted(keys)).agg(F.expr("bit_or(_side) AS _sides"))
-    return lookup(batch, sides.where("_sides = 3").drop("_sides"), keys, "left_anti")
+    stored = narrow(table, batch, keys).selectExpr(*quoted(keys), "true AS _stored")
+    both = stored.union(batch.selectExpr(*quoted(keys), "false")).where(~any_null(keys))
+    sides = both.groupBy(quoted(keys)).agg(F.expr("min(_stored) <> max(_stored) AS _in_both"))
+    return lookup(batch, sides.where("_in_both"), keys, "left_anti")
 
 
 def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,15 +33,19 @@ def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def classify(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every distinct batch row with the `_reason` why a strict load does not append it, or null if it does.
+    """The change set of a strict load: every distinct batch row, with the `_reason` if it is not appended.
 
-    The reasons are null_key, loaded (an equal row is stored), amended (its key is stored with other values) and
-    conflict (the batch has rival rows for a new key). Null equals null.
+    Rejected are null_key, amended (its key is stored with other values) and conflict (the batch has rival rows for a
+    new key). A row that is loaded (an equal row is stored) is just skipped. Null equals null.
     """
-    reason = F.when(any_null(keys), "null_key").otherwise(
-        F.expr("CASE WHEN _rank IS NOT NULL THEN 'loaded' WHEN _known THEN 'amended' WHEN _rivals > 1 THEN 'conflict' END")
-    )
-    return matching.compare(batch, table, keys).select(*quoted(batch.columns), reason.alias("_reason"))
+    keyed_reason = """CASE
+        WHEN _rank IS NOT NULL THEN 'loaded'
+        WHEN _stored > 0 THEN 'amended'
+        WHEN _rivals > 1 THEN 'conflict' END"""
+    reason = F.when(any_null(keys), "null_key").otherwise(F.expr(keyed_reason))
+    judged = compare(batch, table, keys).select(*quoted(batch.columns), reason.alias("_reason"))
+    action = f"CASE WHEN _reason IS NULL THEN '{INSERT}' WHEN _reason = 'loaded' THEN '{SKIP}' ELSE '{REJECT}' END"
+    return judged.withColumn("_action", F.expr(action))
 
 
 def find_surplus(table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -51,21 +57,20 @@ def find_surplus(table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     business = business_columns(table, Strategy.INSERT_ONLY)
     columns = quoted(table.columns)
-    repeated = table.groupBy(quoted(keys)).agg(F.expr("count(1) AS _n")).where("_n > 1")
-    flagged = flag_candidates(table, repeated, keys)
+    flagged = flag_candidates(table, repeated_keys(table, keys), keys)
     unique = flagged.where("NOT _candidate").selectExpr(*columns, "CAST(NULL AS string) AS _reason", "1L AS _copies")
 
-    suspects = flagged.where("_candidate").groupBy(columns).agg(F.expr("count(1) AS _n"))
-    suspects = suspects.withColumns(
-        {
-            "_keyless": F.when(any_null(keys), packed(business)),
-            "_row": packed(["start_date", *without(business, keys), "jobrunid"]),
-        }
+    suspects = flagged.where("_candidate").withColumn("_keyless", F.when(any_null(keys), packed(business)))
+    order = packed(["start_date", *without(business, keys), "jobrunid"]).alias("_order")
+    contested = with_key_totals(
+        suspects,
+        [*keys, "_keyless"],
+        {"_kept": "min(_order)"},
+        lambda rows: rows.groupBy(*columns, "_keyless").agg(F.expr("count(1) AS _n"), order),
     )
-    winners = suspects.groupBy(*quoted(keys), "_keyless").agg(F.min("_row").alias("_kept"), F.sum("_n").alias("_size"))
-    judged = lookup(suspects, winners.where("_size > 1"), [*keys, "_keyless"]).withColumns(
+    judged = contested.withColumns(
         {
-            "_wins": F.expr("bigint(_kept IS NULL OR _kept = _row)"),
+            "_wins": F.expr("bigint(_kept = _order)"),
             "_why": F.when(differs(without(business, keys), "_kept", see_nulls=True), "conflict").otherwise("repeat"),
         }
     )

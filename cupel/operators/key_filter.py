@@ -7,6 +7,7 @@ filter is then one aggregation and asking it one join. It never denies a key tha
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +17,22 @@ from cupel.functions.columns import any_null, column, quoted, row_hash
 from cupel.functions.frames import estimated_bytes
 from cupel.operators.sketches import distinct_estimate
 from cupel.operators.skew import lookup
+from cupel.storage.scratch import materialize
 
 BITS_PER_KEY = 7
 
 # With at most this many keys in the average word, about 0.2% of unknown keys pass for known.
 KEYS_PER_WORD = 3
 
-# The filter that `flag_candidates` broadcasts has at most this many rows of 16 bytes, whatever the data.
+# A broadcast filter has at most this many rows of 16 bytes, whatever the data.
 BROADCAST_WORDS = 2**21
 
-# Below this size, shuffling a table costs less than building a filter for it.
+# With more keys than this, a broadcast filter lets too many other keys pass to be of use.
+MAX_BROADCAST_KEYS = 12 * BROADCAST_WORDS
+
+# A filter pays off for a table of at least this size that is also this many times as large as the batch.
 MIN_BYTES_TO_FILTER = 256 * 2**20
+MIN_SIZE_RATIO = 8
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], room_to_grow: float = 1.0) -> DataFrame:
@@ -61,19 +67,33 @@ def flag_candidates(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
     """
     if estimated_bytes(table) < MIN_BYTES_TO_FILTER or _key_types(table, keys) != _key_types(wanted, keys):
         return table.withColumn("_candidate", F.lit(True))
-    return _probe(table, F.broadcast(_words(wanted, keys, BROADCAST_WORDS)), keys, BROADCAST_WORDS, "_candidate")
+    return _flagged(table, wanted, keys, BROADCAST_WORDS)
 
 
 def narrow(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of `table` whose key may be in `wanted`, so that a small batch does not shuffle a large table.
+    """At least the rows of `table` whose key is in `wanted`, so that a small batch does not shuffle a large table.
 
     The range of the first key column reaches the Parquet scan and skips whole row groups.
     """
-    if estimated_bytes(table) < MIN_BYTES_TO_FILTER:
+    table_bytes = estimated_bytes(table)
+    is_worthwhile = table_bytes >= MIN_BYTES_TO_FILTER and table_bytes >= MIN_SIZE_RATIO * estimated_bytes(wanted)
+    if not is_worthwhile or _key_types(table, keys) != _key_types(wanted, keys):
         return table
     first = column(keys[0])
-    in_range = first.between(wanted.agg(F.min(first)).scalar(), wanted.agg(F.max(first)).scalar())
-    return flag_candidates(table, wanted, keys).where(F.col("_candidate") & in_range).drop("_candidate")
+    n_wanted, low, high = wanted.agg(F.count("*"), F.min(first), F.max(first)).first()
+    if n_wanted == 0:
+        return table.where(F.lit(False))
+    if type(low) in (int, str, date):
+        table = table.where(first.between(low, high) | first.isNull())
+    if n_wanted > MAX_BROADCAST_KEYS:
+        return table
+    n_words = min(BROADCAST_WORDS, n_wanted // KEYS_PER_WORD + 1)
+    return _flagged(table, wanted, keys, n_words).where("_candidate").drop("_candidate")
+
+
+def _flagged(table: DataFrame, wanted: DataFrame, keys: Sequence[str], n_words: int) -> DataFrame:
+    words = materialize(_words(wanted, keys, n_words), "key-filter")
+    return _probe(table, F.broadcast(words), keys, n_words, "_candidate")
 
 
 def _located(rows: DataFrame, keys: Sequence[str], n_words: int) -> DataFrame:

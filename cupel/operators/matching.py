@@ -13,44 +13,54 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import any_null, packed, quoted, without
+from cupel.functions.frames import union_all
 from cupel.operators.key_filter import narrow
-from cupel.operators.skew import lookup
+from cupel.operators.skew import lookup, with_key_totals
 
 # Values of `_action`. An update takes effect only on those rows of its key that it differs from.
-INSERT, UPDATE, REJECT = "insert", "update", "reject"
+INSERT, UPDATE, REJECT, SKIP = "insert", "update", "reject", "skip"
 
 # Values of `_effect`.
 KEPT, CHANGED, INSERTED = "kept", "changed", "inserted"
 
 
-def compare(batch: DataFrame, table: DataFrame, keys: Sequence[str], rank: Column | None = None) -> DataFrame:
+def compare(batch: DataFrame, table: DataFrame, keys: Sequence[str], rank: str = "0", **totals: str) -> DataFrame:
     """The batch's distinct rows, with how each relates to the table in the batch's columns. Nulls are alike.
 
     ========= ==============================================================================
     _copies   how often the batch holds the row
-    _rank     the greatest `rank` among the table rows that equal it; null if none does
+    _rank     the greatest SQL `rank` among the table rows that equal it; null if none does
     _held     it has no null and a table row equals it, so it is loaded by any definition
-    _known    the table has its key
+    _stored   the distinct table rows of its key
     _rivals   the distinct batch rows of its key, itself included
     _pending  those of them that are not `_held`
     ========= ==============================================================================
 
-    `_rank` and `_known` mean nothing for a key with a null. Rows meet in two aggregations, not in a join, so
+    Further `totals` are SQL aggregates over the distinct rows that the key has in the batch or the table.
+    `_rank` and `_stored` mean nothing for a key with a null. Rows meet in aggregations and are never paired, so
     many copies or many rivals of one key cost no more than as many different rows.
     """
     columns = quoted(batch.columns)
-    stored = narrow(table, batch, keys).withColumn("_rank", F.lit(0) if rank is None else rank)
-    both = batch.selectExpr("*", "1L AS _copies", "CAST(NULL AS int) AS _rank").union(
-        stored.selectExpr(*columns, "0L", "_rank")
-    )
-    rows = both.groupBy(columns).agg(F.expr("sum(_copies) AS _copies"), F.expr("max(_rank) AS _rank"))
-    rows = rows.withColumn("_held", F.expr("_rank IS NOT NULL") & ~any_null(batch.columns))
-    per_key = rows.groupBy(quoted(keys)).agg(
-        F.expr("count(_rank) > 0 AS _known"),
-        F.expr("count_if(_copies > 0) AS _rivals"),
-        F.expr("count_if(_copies > 0 AND NOT _held) AS _pending"),
-    )
-    return lookup(rows.where("_copies > 0"), per_key.where("_rivals > 0"), keys)
+    stored = narrow(table, batch, keys).selectExpr(*columns, "0", rank)
+    both = batch.selectExpr("*", "1 AS _copies", "CAST(NULL AS int) AS _rank").union(stored)
+    per_row = [
+        F.expr("sum(_copies) AS _copies"),
+        F.expr("max(_rank) AS _rank"),
+        (F.expr("max(_rank) IS NOT NULL") & ~any_null(batch.columns)).alias("_held"),
+    ]
+    per_key = {
+        "_stored": "count(_rank)",
+        "_rivals": "sum(int(_copies > 0))",
+        "_pending": "sum(int(_copies > 0 AND NOT _held))",
+        **totals,
+    }
+    return with_key_totals(both, keys, per_key, lambda rows: rows.groupBy(columns).agg(*per_row)).where("_copies > 0")
+
+
+def distinct_rows(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The batch's distinct rows with their `_copies` and `_rivals`, as in `compare`."""
+    columns, copies = quoted(batch.columns), F.expr("count(1) AS _copies")
+    return with_key_totals(batch, keys, {"_rivals": "count(1)"}, lambda rows: rows.groupBy(columns).agg(copies))
 
 
 def new_rows(batch: DataFrame, table: DataFrame) -> DataFrame:
@@ -68,8 +78,19 @@ def lenient_changes(batch: DataFrame, table: DataFrame, keys: Sequence[str]) ->
     for a known key, none can be preferred and all are rejected.
     """
     pending = compare(batch, table, keys).where("NOT _held")
-    is_new = any_null(keys) | ~F.col("_known")
-    return change_set(pending, batch.columns, F.when(~is_new & F.expr("_pending > 1"), "conflict"), is_new)
+    is_new = any_null(keys) | F.expr("_stored = 0")
+    return _effective(pending, batch.columns, F.when(~is_new & F.expr("_pending > 1"), "conflict"), is_new)
+
+
+def strict_changes(batch: DataFrame, table: DataFrame, keys: Sequence[str], is_new: str) -> DataFrame:
+    """The change set of a strict merge, which rejects null and contested keys. `is_new` is SQL over `compare`."""
+    return _effective(compare(batch, table, keys), batch.columns, doubtful_key(keys), F.expr(is_new))
+
+
+def _effective(compared: DataFrame, columns: Sequence[str], reason: Column, is_new: Column) -> DataFrame:
+    """The `change_set` without the updates that equal every stored row of their key."""
+    is_idle = F.expr("_rank IS NOT NULL AND _stored = 1") & reason.isNull() & ~is_new
+    return change_set(compared.where(~is_idle), columns, reason, is_new)
 
 
 def doubtful_key(keys: Sequence[str]) -> Column:
@@ -89,7 +110,7 @@ def batch_columns(changes: DataFrame) -> list[str]:
 
 def with_action(changes: DataFrame, *actions: str) -> DataFrame:
     """The batch rows of a change set that have one of the actions."""
-    return changes.where(F.col("_action").isin(*actions)).select(quoted(batch_columns(changes)))
+    return changes.where(F.col("_action").isin(*actions)).selectExpr(*quoted(batch_columns(changes)))
 
 
 def beside_incoming(table: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -97,14 +118,52 @@ def beside_incoming(table: DataFrame, incoming: DataFrame, keys: Sequence[str])
     return lookup(table, incoming.select(*quoted(keys), packed(incoming.columns).alias("_incoming")), keys)
 
 
+def preview(batch: DataFrame, table: DataFrame, keys: Sequence[str], is_current: str = "true") -> DataFrame:
+    """Every distinct batch row with the `outcome` that a default merge would give it.
+
+    Inserted or applied are null_key, new_key and changed rows, and conflict rows are rejected. Silently dropped are
+    unchanged, old_state (equal to a row that is not `is_current`), closed_key (no row of the key is) and null_only
+    rows (the only differences are to or from null).
+    """
+    values = quoted(without(batch.columns, keys))
+    # A value differs from some current row exactly if it differs from their least or greatest value.
+    totals = {"_n_current": "count(IF(_rank = 1, 1, NULL))"}
+    for n, value in enumerate(values):
+        totals |= {f"_{total}{n}": f"{total}(IF(_rank = 1, {value}, NULL))" for total in ("min", "max", "count")}
+    changed = [f"{value} <> _min{n} OR {value} <> _max{n}" for n, value in enumerate(values)]
+    nulled = [f"IF({value} IS NULL, _count{n} > 0, _count{n} < _n_current)" for n, value in enumerate(values)]
+    keyed_outcome = f"""CASE
+        WHEN _stored = 0 THEN 'new_key'
+        WHEN _held THEN IF(_rank = 1, 'unchanged', 'old_state')
+        WHEN _pending > 1 THEN 'conflict'
+        WHEN _n_current = 0 THEN 'closed_key'
+        WHEN {" OR ".join(changed) or "false"} THEN 'changed'
+        WHEN {" OR ".join(nulled) or "false"} THEN 'null_only'
+        ELSE 'unchanged' END"""
+    outcome = F.when(any_null(keys), "null_key").otherwise(F.expr(keyed_outcome))
+    compared = compare(batch, table, keys, rank=f"int({is_current})", **totals)
+    return compared.select(*quoted(batch.columns), outcome.alias("outcome"))
+
+
 def reconcile(batch: DataFrame, live: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count the batch's rows and keys by how the table's `live` rows reflect them.
 
     The outcomes are null_key, reflected (an equal row is live), differs (only its key is) and absent.
     """
     outcome = F.when(any_null(keys), "null_key").otherwise(
-        F.expr("CASE WHEN _rank IS NOT NULL THEN 'reflected' WHEN _known THEN 'differs' ELSE 'absent' END")
+        F.expr("CASE WHEN _rank IS NOT NULL THEN 'reflected' WHEN _stored > 0 THEN 'differs' ELSE 'absent' END")
     )
-    judged = compare(batch, live, keys).select(outcome.alias("outcome"), packed(keys).alias("key"), "_copies")
-    per_key = judged.groupBy("outcome", "key").agg(F.sum("_copies").alias("n_rows"))
-    return per_key.groupBy("outcome").agg(F.sum("n_rows").alias("n_rows"), F.expr("count(1) AS n_keys"))
+    per_key = compare(batch, live, keys).groupBy(*quoted(keys), outcome.alias("_outcome"))
+    counts = per_key.agg(F.expr("sum(_copies) AS _n")).selectExpr("_outcome AS outcome", "_n")
+    return counts.groupBy("outcome").agg(F.expr("sum(_n) AS n_rows"), F.expr("count(1) AS n_keys"))
+
+
+def difference(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The distinct rows of which `after` has more or fewer copies than `before`, nulls being alike.
+
+    `change` is 'added' or 'removed', and `n_copies` tells by how many.
+    """
+    both = union_all([after.selectExpr("*", "1 AS _sign"), before.selectExpr("*", "-1 AS _sign")])
+    columns = quoted(both.drop("_sign").columns)
+    balances = both.groupBy(columns).agg(F.expr("sum(_sign) AS _net")).where("_net <> 0")
+    return balances.selectExpr(*columns, "IF(_net > 0, 'added', 'removed') AS change", "abs(_net) AS n_copies")

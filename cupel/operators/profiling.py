@@ -1,28 +1,21 @@
-"""Exact descriptions of tables: column statistics, candidate keys and what each run did."""
+"""Exact descriptions of tables: column statistics, and what each run did."""
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
-from itertools import combinations, islice
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from cupel.errors import SchemaError
 from cupel.functions.casts import type_name
 from cupel.functions.columns import quoted
 from cupel.functions.dates import utc_day
 from cupel.functions.frames import from_rows, labelled, union_all
 from cupel.functions.metadata import Strategy, end_day
-from cupel.storage.scratch import materialize
 
 DESCRIPTION = "column_name string, column_no int, data_type string, n_rows bigint, n_null bigint"
 
-_SETS_PER_PASS = 24
-_MAX_SEARCHED_COLUMNS = 63
-
 
 def describe(table: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """One `DESCRIPTION` row per column, numbered from 1. `names` can give the columns' names in their source."""
@@ -64,64 +57,6 @@ def column_profile(table: DataFrame) -> DataFrame:
     return columns.join(found, "place", "left").drop("place").fillna(0, ["n_rows", "n_null", "n_distinct", "n_top"])
 
 
-def candidate_keys(table: DataFrame, *, min_percent: int = 90, max_columns: int | None = None) -> DataFrame:
-    """The smallest column sets whose null-free value combinations number `min_percent` of the distinct rows.
-
-    Sets are counted exactly, smallest first and several per pass. A first pass rules most of them out. It finds the
-    columns without which too few combinations remain, which every key must hold. It also counts each column's
-    values, and a set has at most the product of its columns' counts.
-    """
-    if len(table.columns) > _MAX_SEARCHED_COLUMNS:
-        raise SchemaError(f"select at most {_MAX_SEARCHED_COLUMNS} columns to search for keys")
-    rows = materialize(table.distinct(), "distinct-rows")
-    singles = [1 << place for place in range(len(rows.columns))]
-    everything = sum(singles)
-    with_nulls, complete = _count_combinations(rows, {everything, *singles, *(everything ^ one for one in singles)})
-    n_rows = with_nulls[everything]
-    needed = max(1, -(-min_percent * n_rows // 100))
-    required = sum(one for one in singles if everything != one and with_nulls[everything ^ one] < needed)
-    keys: list[int] = []
-
-    def is_minimal(columns: int) -> bool:
-        return not any(columns & key == key for key in keys)
-
-    def promising_sets() -> Iterator[int]:
-        optional = [one for one in singles if not one & required]
-        for size in range((max_columns or len(singles)) - required.bit_count() + 1):
-            for extra in combinations(optional, size):
-                columns = required | sum(extra)
-                if columns and is_minimal(columns) and math.prod(complete[c] for c in singles if c & columns) >= needed:
-                    yield columns
-
-    remaining = promising_sets()
-    while sets := list(islice(remaining, _SETS_PER_PASS)):
-        complete |= _count_combinations(rows, set(sets) - set(complete))[1]
-        for columns in sets:
-            if complete[columns] >= needed and is_minimal(columns):
-                keys.append(columns)
-
-    found = [
-        (",".join(name for name, one in zip(rows.columns, singles) if one & key), key.bit_count(), complete[key], n_rows)
-        for key in keys
-    ]
-    return from_rows(table.sparkSession, found, "key_columns string, n_columns int, n_distinct bigint, n_rows bigint")
-
-
-def _count_combinations(rows: DataFrame, sets: set[int]) -> tuple[dict[int, int], dict[int, int]]:
-    """For column sets given as bit masks, their distinct value combinations: all, and those without a null."""
-    with_nulls, complete = dict.fromkeys(sets, 0), dict.fromkeys(sets, 0)
-    if not sets:
-        return with_nulls, complete
-    names = quoted(rows.columns)
-    nulls = " + ".join(f"IF({name} IS NULL, {1 << n}L, 0L)" for n, name in enumerate(names))
-    paired = rows.selectExpr("*", f"{nulls} AS _nulls", f"explode(array({', '.join(f'{s}L' for s in sets)})) AS _set")
-    masked = [f"IF(_set & {1 << n}L = 0, NULL, {name}) AS _v{n}" for n, name in enumerate(names)]
-    distinct = paired.selectExpr("_set", "_set & _nulls = 0 AS _complete", *masked).distinct()
-    for columns, n_all, n_complete in distinct.groupBy("_set").agg(F.count("*"), F.count_if("_complete")).collect():
-        with_nulls[columns], complete[columns] = n_all, n_complete
-    return with_nulls, complete
-
-
 def run_audit(tables: Mapping[str, tuple[DataFrame, Strategy]]) -> DataFrame:
     """Per `silver_table` and `run_date`, from the metadata columns: `n_inserted`, `n_changed` and `n_rows_after`.
 
@@ -140,7 +75,8 @@ def _row_events(table: DataFrame, strategy: Strategy) -> DataFrame:
     if strategy is Strategy.SCD2:
         inserted, changed = F.col("start_date"), end_day(table)
     elif strategy is Strategy.UPSERT:
-        inserted, changed = utc_day("created_date"), F.when(F.expr("updated_date > created_date"), utc_day("updated_date"))
+        inserted = utc_day("created_date")
+        changed = F.when(F.expr("updated_date > created_date"), utc_day("updated_date"))
     else:
         inserted, changed = utc_day("start_date"), F.lit(None).cast("date")
     return table.select(F.posexplode(F.array(inserted, changed)).alias("is_change", "run_date")).dropna()

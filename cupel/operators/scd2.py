@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import any_null, differs, packed, quoted, without
-from cupel.functions.metadata import Strategy, has_real_end_dates, is_current, open_end, stamp
+from cupel.functions.columns import any_null, differs, quote, quoted, without
+from cupel.functions.frames import overwritten, with_expressions
+from cupel.functions.metadata import IS_CURRENT, Strategy, has_real_end_dates, inserted_metadata
 from cupel.operators import matching
-from cupel.operators.key_filter import narrow
 from cupel.operators.matching import CHANGED, INSERT, INSERTED, KEPT, UPDATE
 from cupel.operators.skew import lookup
 from cupel.run import Run
@@ -22,10 +22,14 @@ def classify(batch: DataFrame, history: DataFrame, keys: Sequence[str], *, stric
     By default a row that equals any version, even a closed one, is dropped, so a key cannot return to an earlier
     state. `strict` compares with current versions only, and rejects null and contested keys.
     """
-    if not strict:
-        return matching.lenient_changes(batch, history, keys)
-    compared = matching.compare(batch, history.where(is_current()), keys)
-    return matching.change_set(compared, batch.columns, matching.doubtful_key(keys), F.expr("_rank IS NULL"))
+    if strict:
+        return matching.strict_changes(batch, history.where(IS_CURRENT), keys, is_new="_rank IS NULL")
+    return matching.lenient_changes(batch, history, keys)
+
+
+def closers(changes: DataFrame, *, strict: bool = False) -> DataFrame:
+    """The rows of a change set that close those current versions of their key from which they differ."""
+    return matching.with_action(changes, UPDATE, INSERT) if strict else matching.with_action(changes, UPDATE)
 
 
 def apply(history: DataFrame, changes: DataFrame, keys: Sequence[str], run: Run, *, strict: bool = False) -> DataFrame:
@@ -35,76 +39,48 @@ def apply(history: DataFrame, changes: DataFrame, keys: Sequence[str], run: Run,
     version equals it, and also counts a change to or from null.
     """
     columns = matching.batch_columns(changes)
-    real_end_dates = has_real_end_dates(history)
-    closers = matching.with_action(changes, UPDATE, INSERT) if strict else matching.with_action(changes, UPDATE)
-    current = matching.beside_incoming(history.where(is_current()), closers, keys)
-    current = current.withColumn("_closes", differs(without(columns, keys), "_incoming", see_nulls=strict))
+    current = matching.beside_incoming(history.where(IS_CURRENT), closers(changes, strict=strict), keys)
+    closes = differs(without(columns, keys), "_incoming", see_nulls=strict)
 
     # One pass over the current versions gives both the closed version and its successor.
-    effects = [CHANGED] if strict else [CHANGED, INSERTED]
-    current = current.withColumn("_effect", F.explode(F.when(F.col("_closes"), F.lit(effects)).otherwise(F.lit([KEPT]))))
-    opens = F.col("_effect") == INSERTED
-    versions = _close(current, F.col("_effect") == CHANGED, run).select(
-        F.when(opens, F.col("_incoming")).otherwise(packed(columns)).alias("_values"),
-        F.when(opens, run.day).otherwise(F.col("start_date")).alias("start_date"),
-        F.when(opens, open_end(real_end_dates)).otherwise(F.col("end_date")).alias("end_date"),
-        "iscurrent",
-        F.when(opens, run.job_id).otherwise(F.col("jobrunid")).alias("jobrunid"),
-        "_effect",
-    )
-
-    inserted = stamp(matching.with_action(changes, INSERT), Strategy.SCD2, run, real_end_dates=real_end_dates)
-    return (
-        history.where(~is_current())
-        .withColumn("_effect", F.lit(KEPT))
-        .unionByName(versions.select("_values.*", "*").drop("_values"))
-        .unionByName(inserted.withColumn("_effect", F.lit(INSERTED)))
-    )
-
-
-def close_missing(history: DataFrame, extract: DataFrame, keys: Sequence[str], run: Run) -> DataFrame:
-    """The next state after closing the current versions of keys that a full extract no longer has.
+    effects = F.when(closes, F.lit([CHANGED] if strict else [CHANGED, INSERTED])).otherwise(F.lit([KEPT]))
+    opening = inserted_metadata(Strategy.SCD2, run, real_end_dates=has_real_end_dates(history))
+    successor = {name: f"_incoming.{quote(name)}" for name in columns} | opening
+    versions = _close(current.withColumn("_effect", F.explode(effects)), run)
+    versions = overwritten(versions, f"_effect = '{INSERTED}'", successor).drop("_incoming")
+
+    inserted = with_expressions(matching.with_action(changes, INSERT), opening | {"_effect": f"'{INSERTED}'"})
+    return _not_current(history).unionByName(versions).unionByName(inserted)
+
+
+def missing_keys(history: DataFrame, extract: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The null-free keys that have a current version but no row in a full extract. Only key columns are shuffled.
 
     An extract without a single key is taken for a failed export, not for the deletion of everything.
     """
-    present = extract.select(quoted(keys)).where(~any_null(keys))
-    if present.isEmpty():
-        return history.withColumn("_effect", F.lit(KEPT))
-    current = lookup(history.where(is_current()), present.distinct().withColumn("_present", F.lit(True)), keys)
-    is_gone = F.col("_present").isNull() & ~any_null(keys)
-    current = _close(current.withColumn("_effect", F.when(is_gone, CHANGED).otherwise(KEPT)), is_gone, run)
-    return history.where(~is_current()).withColumn("_effect", F.lit(KEPT)).unionByName(current.drop("_present"))
+    present = extract.where(~any_null(keys)).selectExpr(*quoted(keys), "true AS _present")
+    current = history.where(IS_CURRENT).where(~any_null(keys)).selectExpr(*quoted(keys), "false")
+    both = present if present.isEmpty() else present.union(current)
+    return both.groupBy(quoted(keys)).agg(F.expr("max(_present) AS _present")).where("NOT _present").drop("_present")
+
+
+def close_keys(history: DataFrame, gone: DataFrame, keys: Sequence[str], run: Run) -> DataFrame:
+    """The next state of `history` after closing the current versions of the keys in `gone`, which has each once."""
+    marked = lookup(history.where(IS_CURRENT), gone.withColumn("_effect", F.lit(CHANGED)), keys)
+    return _not_current(history).unionByName(_close(marked.fillna({"_effect": KEPT}), run))
 
 
 def dry_run(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Every distinct batch row with the `outcome` that the default merge would give it.
+    """What the default merge would do with every distinct batch row; see `matching.preview`."""
+    return matching.preview(batch, history, keys, IS_CURRENT)
 
-    Inserted are null_key, new_key and changed rows, and conflict rows are rejected. Silently dropped are
-    unchanged, old_state (equal to a closed version), closed_key (no version is current) and null_only rows
-    (the only differences are to or from null).
-    """
-    values = quoted(without(batch.columns, keys))
-    # A value differs from some current version exactly if it differs from their least or greatest value.
-    bounds = [f"struct(min({v}) AS low, max({v}) AS high, count({v}) AS n) AS _v{n}" for n, v in enumerate(values)]
-    current = narrow(history, batch, keys).where(is_current()).groupBy(quoted(keys))
-    current = current.agg(F.expr("count(1) AS _n_current"), *map(F.expr, bounds))
-    changed = [f"{v} <> _v{n}.low OR {v} <> _v{n}.high" for n, v in enumerate(values)]
-    nulled = [f"IF({v} IS NULL, _v{n}.n > 0, _v{n}.n < _n_current)" for n, v in enumerate(values)]
-    outcome = f"""CASE
-        WHEN NOT _known THEN 'new_key'
-        WHEN _held THEN IF(_rank = 1, 'unchanged', 'old_state')
-        WHEN _pending > 1 THEN 'conflict'
-        WHEN _n_current IS NULL THEN 'closed_key'
-        WHEN {" OR ".join(changed) or "false"} THEN 'changed'
-        WHEN {" OR ".join(nulled) or "false"} THEN 'null_only'
-        ELSE 'unchanged' END"""
-    compared = lookup(matching.compare(batch, history, keys, rank=is_current().cast("int")), current, keys)
-    return compared.select(
-        *quoted(batch.columns), F.when(any_null(keys), "null_key").otherwise(F.expr(outcome)).alias("outcome")
-    )
-
-
-def _close(versions: DataFrame, closes: Column, run: Run) -> DataFrame:
-    end = run.day if has_real_end_dates(versions) else run.day.isoformat()
-    closed = {"end_date": end, "iscurrent": 0, "jobrunid": run.job_id}
-    return versions.withColumns({name: F.when(closes, value).otherwise(F.col(name)) for name, value in closed.items()})
+
+def _close(versions: DataFrame, run: Run) -> DataFrame:
+    """The versions, with those whose `_effect` is a change closed by `run`."""
+    end = f"DATE '{run.day}'" if has_real_end_dates(versions) else f"'{run.day}'"
+    closed = {"end_date": end, "iscurrent": "0", "jobrunid": str(run.job_id)}
+    return overwritten(versions, f"_effect = '{CHANGED}'", closed)
+
+
+def _not_current(history: DataFrame) -> DataFrame:
+    return history.where(f"NOT {IS_CURRENT}").withColumn("_effect", F.lit(KEPT))

@@ -1,6 +1,6 @@
 """Estimates for tables too large to check exactly on every run.
 
-Each takes one pass and shuffles only sketches of a fixed size. Theta sketches keep the smallest hashes of a set,
+They shuffle only sketches of a fixed size, never the rows. Theta sketches keep the smallest hashes of a set,
 so their estimates depend on the set alone, not on repeats, row order or partitioning, and small sets are exact.
 """
 
@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import any_null, column, quoted, row_hash
+from cupel.functions.columns import any_null, column, packed, quoted, row_hash, unpacked
 
 # Sketches keep 2 ** n hashes. The standard error is 0.8% of a count, and at most 0.008 of a similarity.
 _COUNT_SKETCH_BITS = 14
@@ -63,3 +63,17 @@ def quantiles(rows: DataFrame, value: str, by: Sequence[str], levels: Mapping[st
     groups = rows.where(column(value).isNotNull()).groupBy(quoted(by))
     summary = groups.agg(F.expr("count(1) AS n_values"), estimates.alias("_quantiles"))
     return summary.withColumns({name: F.get("_quantiles", n) for n, name in enumerate(levels)}).drop("_quantiles")
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], share: float = 0.01) -> DataFrame:
+    """The keys that hold at least `share` of the rows, with their exact `n_rows` and the table's `n_total`.
+
+    A frequent-items sketch names at most 2 / `share` candidates and misses no hot key. A second pass counts
+    only those, and all other rows as one group.
+    """
+    hashed = rows.select(packed(keys).alias("_key"), row_hash(keys).alias("_hash"))
+    candidates = ", ".join(f"{key_hash}L" for key_hash in hashed.freqItems(["_hash"], share / 2).first()[0])
+    counts = hashed.groupBy(F.expr(f"IF(_hash IN ({candidates or 'NULL'}), _key, NULL) AS _key")).count()
+    summary = counts.agg(F.collect_list(F.struct("_key", "count")).alias("_counts"), F.sum("count").alias("n_total"))
+    hot = summary.select(F.inline("_counts"), "n_total").where(f"_key IS NOT NULL AND count / n_total >= {share}D")
+    return hot.select(*unpacked("_key", keys), F.col("count").alias("n_rows"), "n_total")

@@ -1,68 +1,119 @@
 """Building blocks for data in which one key, the null key or one repeated row may be a third of everything.
 
-The other operators follow one rule: rows are reduced by partial aggregation before they meet on a key, and
-unreduced rows are only joined, through `lookup`, to a side that has one row per key.
+The rows of an ordinary key are shuffled once and meet in one task. The rows of a large key never meet: they are
+reduced by partial aggregation first, or are only joined to a side that has one row per key.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import packed, quote, quoted, row_hash, unpacked
+from cupel.functions.columns import quote, quoted, row_hash, row_hash_sql
+from cupel.functions.frames import estimated_bytes, from_rows
 from cupel.storage.scratch import materialize
 
-MAX_ROWS_PER_WINDOW = 50_000
+Step = Callable[[DataFrame], DataFrame]
+
+# A key with about this many rows or more is large.
+LARGE_KEY_ROWS = 50_000
+
+# At most this many large keys are listed by name, which bounds what is collected and broadcast.
+MAX_LISTED_KEYS = 10_000
+
+# Spark reads less than this with a single task anyway, so it is not searched for large keys.
+MIN_BYTES_TO_SAMPLE = 4 * 2**20
+
 COPIES_PER_CHUNK = 10_000
 
+# The sample holds about this many rows of the smallest large key, so a much larger one cannot slip through.
+_SAMPLED_ROWS_PER_LARGE_KEY = 20
+
+
+def per_key(rows: DataFrame, keys: Sequence[str], step: Step, step_for_large_keys: Step | None = None) -> DataFrame:
+    """Apply a `step` that treats every key on its own, with a single shuffle wherever that is safe.
+
+    Ordinary keys are partitioned by key beforehand, so the step's groupings and windows need no further shuffle.
+    The rows of large keys are left where they are, and their step must reduce them before it brings a key together.
+    """
+    step_for_large_keys = step_for_large_keys or step
+    large = large_keys(rows, keys)
+    if not large:
+        return step(rows.repartition(*quoted(keys)))
+    if len(large) >= MAX_LISTED_KEYS:
+        return step_for_large_keys(rows)
+    is_large = F.expr(f"{row_hash_sql(keys)} IN ({', '.join(f'{key_hash}L' for key_hash in large)})")
+    ordinary = step(rows.where(~is_large).repartition(*quoted(keys)))
+    return ordinary.unionByName(step_for_large_keys(rows.where(is_large)))
+
+
+def large_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
+    """The approximate row counts of the largest keys, by their `row_hash`.
+
+    They come from a thin sample of the key columns. They only decide which way a row takes, never the result.
+    """
+    if estimated_bytes(rows) < MIN_BYTES_TO_SAMPLE:
+        return {}
+    rate = min(1.0, _SAMPLED_ROWS_PER_LARGE_KEY / LARGE_KEY_ROWS)
+    counts = rows.select(quoted(keys)).sample(rate, seed=0).groupBy(row_hash(keys)).count()
+    largest = counts.where(F.col("count") >= rate * LARGE_KEY_ROWS).orderBy(F.desc("count")).take(MAX_LISTED_KEYS)
+    return {key_hash: round(n_sampled / rate) for key_hash, n_sampled in largest}
+
+
+def with_key_totals(
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, str], reduce: Step = lambda rows: rows
+) -> DataFrame:
+    """Every row of `reduce(rows)` with the `totals`, which are SQL aggregates, of all such rows of its key."""
 
-def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    def by_window(part: DataFrame) -> DataFrame:
+        whole_key = f"OVER (PARTITION BY {', '.join(quoted(keys))})"
+        return reduce(part).selectExpr("*", *[f"{total} {whole_key} AS {name}" for name, total in totals.items()])
+
+    def by_join(part: DataFrame) -> DataFrame:
+        reduced = reduce(part)
+        aggregates = [F.expr(f"{total} AS {name}") for name, total in totals.items()]
+        return lookup(reduced, reduced.groupBy(quoted(keys)).agg(*aggregates), keys)
+
+    return per_key(rows, keys, by_window, by_join)
+
+
+def lookup(rows: DataFrame, one_per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a frame with at most one row per key; null keys match each other.
 
     No row is multiplied. The null-safe comparison also gives both sides a shuffle of their own, which adaptive
     execution needs in order to split a hot key over many tasks. It cannot do that when a join merely inherits
-    the partitioning of the aggregation that made `per_key`.
+    the partitioning of the aggregation that made `one_per_key`.
     """
-    aliases = [f"_key{place}" for place in range(len(keys))]
+    renamed, aliases = _with_key_aliases(one_per_key, keys)
     same_key = " AND ".join(f"{quote(key)} <=> {alias}" for key, alias in zip(keys, aliases))
-    return rows.join(per_key.withColumnsRenamed(dict(zip(keys, aliases))), F.expr(same_key), how).drop(*aliases)
+    return rows.join(renamed, F.expr(same_key), how).drop(*aliases)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], share: float = 0.01) -> DataFrame:
-    """The keys that hold at least `share` of the rows, with their exact `n_rows` and the table's `n_total`.
+def salted_left_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
+    """Left join on equal keys and `condition`, with each large key of `rows` cut into slices by its size.
 
-    A frequent-items sketch names at most 2 / `share` candidates and misses no hot key. A second pass counts
-    only those, so neither pass shuffles the table's keys.
+    Only the rows of `other` that have a large key are copied, once per slice. Both sides need the same key types.
     """
-    hashed = rows.select(packed(keys).alias("_key"), row_hash(keys).alias("_hash"))
-    candidates = hashed.freqItems(["_hash"], share / 2).first()[0]
-    counts = hashed.groupBy(F.when(_is_among("_hash", candidates), F.col("_key")).alias("_key")).count()
-    summary = counts.agg(F.collect_list(F.struct("_key", "count")).alias("_counts"), F.sum("count").alias("n_total"))
-    hot = summary.select(F.inline("_counts"), "n_total").where(f"_key IS NOT NULL AND count / n_total >= {share}D")
-    return hot.select(*unpacked("_key", keys), F.col("count").alias("n_rows"), "n_total")
+    if large := large_keys(rows, keys):
+        most = 4 * _n_tasks(rows.sparkSession)
+        slices = [(key_hash, min(most, math.ceil(n_rows / LARGE_KEY_ROWS))) for key_hash, n_rows in large.items()]
+        listed = F.broadcast(from_rows(rows.sparkSession, slices, "_hash bigint, _n_slices int"))
+        n_slices = F.coalesce("_n_slices", F.lit(1))
 
+        def salted(side: DataFrame, salt: Column) -> DataFrame:
+            sized = side.withColumn("_hash", row_hash(keys)).join(listed, "_hash", "left")
+            return sized.withColumn("_salt", salt).drop("_hash", "_n_slices")
 
-def salted_left_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
-    """Left join on equal keys and `condition`, with each hot key of `rows` cut into slices by its size.
-
-    Only the rows of `other` that have a hot key are copied, once per slice. Both sides need the same key types.
-    """
-    n_tasks = _n_tasks(rows.sparkSession)
-    hot = hot_keys(rows, keys, share=min(0.01, max(1 / n_tasks, 0.001)))
-    slices = [
-        f"WHEN {key_hash}L THEN {math.ceil(4 * n_tasks * n_rows / n_total)}"
-        for key_hash, n_rows, n_total in hot.select(row_hash(keys), "n_rows", "n_total").collect()
-    ]
-    n_slices = F.expr(f"CASE _hash {' '.join(slices)} ELSE 1 END" if slices else "1")
-    salted = rows.withColumn("_hash", row_hash(keys)).withColumn("_salt", F.pmod(row_hash(rows.columns), n_slices))
-    copied = other.withColumn("_hash", row_hash(keys)).withColumn("_slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-    aliases = [f"_key{place}" for place in range(len(keys))]
-    same_slice = " AND ".join([f"{quote(key)} = {alias}" for key, alias in zip(keys, aliases)] + ["_salt = _slice"])
-    copied = copied.drop("_hash").withColumnsRenamed(dict(zip(keys, aliases)))
-    return salted.join(copied, F.expr(same_slice) & condition, "left").drop("_hash", "_salt", "_slice", *aliases)
+        # The salt is a function of the row, so a task that is run again sends its rows to the same places.
+        rows = salted(rows, F.pmod(row_hash(rows.columns), n_slices))
+        other = salted(other, F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    join_keys = [*keys, "_salt"] if large else keys
+    renamed, aliases = _with_key_aliases(other, join_keys)
+    same_slice = " AND ".join(f"{quote(key)} = {alias}" for key, alias in zip(join_keys, aliases))
+    return rows.join(renamed, F.expr(same_slice) & condition, "left").drop("_salt", *aliases)
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
@@ -76,21 +127,15 @@ def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
 def in_sequence(rows: DataFrame, keys: Sequence[str], item: Column) -> DataFrame:
     """Order each key's rows by the struct `item`. Gives the keys, `_item`, its `_position` from 1 and `_previous`.
 
-    Keys of ordinary size take a plain window. Larger ones are sorted across many tasks.
+    Ordinary keys take a plain window. Large ones are sorted across many tasks.
     """
-    items = rows.select(*quoted(keys), item.alias("_item"))
-    large = rows.groupBy(quoted(keys)).agg(F.expr("count(1) AS _n")).where(f"_n > {MAX_ROWS_PER_WINDOW}").drop("_n")
-    large = materialize(large, "large-keys")
-    if large.isEmpty():
-        return _sequence_by_window(items, keys)
-    ordinary = _sequence_by_window(lookup(items, large, keys, "left_anti"), keys)
-    return ordinary.unionByName(_sequence_by_ranges(lookup(items, large, keys, "left_semi"), keys))
-
-
-def _sequence_by_window(items: DataFrame, keys: Sequence[str]) -> DataFrame:
     in_key = Window.partitionBy(quoted(keys)).orderBy("_item")
-    return items.withColumns(
-        {"_position": F.row_number().over(in_key).cast("bigint"), "_previous": F.lag("_item").over(in_key)}
+    numbering = {"_position": F.row_number().over(in_key).cast("bigint"), "_previous": F.lag("_item").over(in_key)}
+    return per_key(
+        rows.select(*quoted(keys), item.alias("_item")),
+        keys,
+        lambda items: items.withColumns(numbering),
+        lambda items: _sequence_by_ranges(items, keys),
     )
 
 
@@ -123,8 +168,9 @@ def _sequence_by_ranges(items: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _is_among(name: str, numbers: Sequence[int]) -> Column:
-    return F.expr(f"{name} IN ({', '.join(f'{number}L' for number in numbers)})" if numbers else "false")
+def _with_key_aliases(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    aliases = [f"_key{place}" for place in range(len(keys))]
+    return rows.withColumnsRenamed(dict(zip(keys, aliases))), aliases
 
 
 def _n_tasks(spark: SparkSession) -> int:

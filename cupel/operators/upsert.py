@@ -8,25 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import differs, quote, quoted, without
-from cupel.functions.metadata import Strategy, business_columns, stamp
+from cupel.functions.frames import overwritten, with_expressions
+from cupel.functions.metadata import Strategy, business_columns, inserted_metadata
 from cupel.operators import matching
-from cupel.operators.key_filter import narrow
 from cupel.operators.matching import CHANGED, INSERT, INSERTED, KEPT, UPDATE
-from cupel.operators.skew import lookup
 from cupel.run import Run
 
 
 def classify(batch: DataFrame, table: DataFrame, keys: Sequence[str], *, strict: bool = False) -> DataFrame:
-    """The change set of an upsert. `strict` rejects null and contested keys, and reads only the table's keys."""
-    if not strict:
-        return matching.lenient_changes(batch, table, keys)
-    distinct = batch.groupBy(quoted(batch.columns)).agg(F.expr("count(1) AS _copies"))
-    both = distinct.selectExpr(*quoted(keys), "false AS _stored").union(
-        narrow(table, batch, keys).selectExpr(*quoted(keys), "true")
-    )
-    per_key = both.groupBy(quoted(keys)).agg(F.expr("max(_stored) AS _known"), F.expr("count_if(!_stored) AS _rivals"))
-    compared = lookup(distinct, per_key.where("_rivals > 0"), keys)
-    return matching.change_set(compared, batch.columns, matching.doubtful_key(keys), ~F.col("_known"))
+    """The change set of an upsert. `strict` rejects null and contested keys."""
+    if strict:
+        return matching.strict_changes(batch, table, keys, is_new="_stored = 0")
+    return matching.lenient_changes(batch, table, keys)
 
 
 def apply(table: DataFrame, changes: DataFrame, keys: Sequence[str], run: Run, *, strict: bool = False) -> DataFrame:
@@ -37,20 +30,16 @@ def apply(table: DataFrame, changes: DataFrame, keys: Sequence[str], run: Run, *
     """
     values = without(matching.batch_columns(changes), keys)
     rows = matching.beside_incoming(table, matching.with_action(changes, UPDATE), keys)
-    rows = rows.withColumn("_changes", differs(values, "_incoming", see_nulls=strict))
-    updated = rows.withColumns(
-        {
-            **{name: F.expr(f"IF(_changes, _incoming.{quote(name)}, {quote(name)})") for name in values},
-            "updated_date": F.when(F.col("_changes"), run.time).otherwise(F.col("updated_date")),
-            "_effect": F.when(F.col("_changes"), CHANGED).otherwise(KEPT),
-        }
-    )
-    inserted = stamp(matching.with_action(changes, INSERT), Strategy.UPSERT, run).withColumn("_effect", F.lit(INSERTED))
-    return updated.drop("_incoming", "_changes").unionByName(inserted, allowMissingColumns=True)
+    effect = F.when(differs(values, "_incoming", see_nulls=strict), CHANGED).otherwise(KEPT)
+    metadata = inserted_metadata(Strategy.UPSERT, run)
+    new_values = {name: f"_incoming.{quote(name)}" for name in values} | {"updated_date": metadata["updated_date"]}
+    updated = overwritten(rows.withColumn("_effect", effect), f"_effect = '{CHANGED}'", new_values)
+    inserted = with_expressions(matching.with_action(changes, INSERT), metadata | {"_effect": f"'{INSERTED}'"})
+    return updated.drop("_incoming").unionByName(inserted, allowMissingColumns=True)
 
 
 def widen(table: DataFrame, batch: DataFrame) -> DataFrame:
     """The table with the batch's new columns, null in every row, placed before the metadata."""
     business = business_columns(table, Strategy.UPSERT)
     added = [F.lit(None).cast(batch.schema[name].dataType).alias(name) for name in without(batch.columns, business)]
-    return table.select(*quoted(business), *added, *quoted(without(table.columns, business)))
+    return table.select(*quoted(business), *added, *quoted(without(table.columns, business))) if added else table

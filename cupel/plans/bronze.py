@@ -8,24 +8,28 @@ from datetime import date
 from enum import Flag, auto
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.errors import GateError
-from cupel.functions.casts import conform
-from cupel.functions.columns import without
-from cupel.functions.metadata import Strategy, business_schema, is_current
-from cupel.operators import gates as checks
+from cupel.functions.columns import quoted, without
+from cupel.functions.metadata import IS_CURRENT, Strategy, business_schema
+from cupel.operators.gates import repeated_keys, schema_report
+from cupel.operators.matching import new_rows
 from cupel.parallel import for_each
+from cupel.plans.loads import fit_to_table
 from cupel.run import Run
 from cupel.sources.delivery import Delivery
 from cupel.sources.landing import Landing
 from cupel.sources.manifest import LoadSpec, MergeMode
 from cupel.storage.backups import Backups
-from cupel.storage.lake import Batch, Lake
+from cupel.storage.lake import Batch, Lake, Staged
 
 log = logging.getLogger(__name__)
 
+# The source under which a bronze table records the run that loaded it.
+LANDING = "landing"
+
 
 class Gates(Flag):
     """The checks that a delivery must pass."""
@@ -64,20 +68,19 @@ def run_bronze(
 ) -> list[BronzeOutcome]:
     """Load the deliveries of the run's day into bronze: all of them, or none if any is refused.
 
-    All gates come before any write, and all backups before any table is replaced. A refusal raises `GateError`
-    with every verdict, or without `fail` is only reported. Starting a stopped run again finishes it: tables that
-    it has replaced are neither checked, backed up nor written again.
+    Files are parsed once, into a work folder outside the tables. All gates pass before any table or backup is
+    touched, and all backups are done before any table is replaced. A refusal raises `GateError` with every verdict,
+    or without `fail` is only reported. Starting a stopped run again finishes it: tables that it has replaced are
+    neither checked, backed up nor written again.
     """
-    entries = for_each(lake.spark, lambda found: _Entry(lake, found, run), landing.deliveries(specs, run.day))
-    try:
-        for_each(lake.spark, lambda entry: entry.check(gates), entries)
-        refused = {entry.spec.name: entry.verdict for entry in entries if entry.verdict != "ok"}
+    entries = [_Entry(lake, delivery, run) for delivery in landing.deliveries(specs, run.day)]
+    pending = [entry for entry in entries if not entry.bronze.has_applied(entry.batch)]
+    with lake.files.work_folder(lake.root, "_incoming") as work_folder:
+        for_each(lake.spark, lambda entry: entry.check(work_folder, gates), pending)
+        refused = {entry.spec.name: entry.verdict for entry in pending if entry.verdict != "ok"}
         if not refused:
-            for_each(lake.spark, lambda entry: entry.back_up(backups), entries if backups else [])
-            for_each(lake.spark, _Entry.replace, entries)
-    finally:
-        for entry in entries:
-            entry.records.unpersist()
+            for_each(lake.spark, lambda entry: entry.back_up(backups), pending if backups else [])
+            for_each(lake.spark, _Entry.replace, pending)
     if refused:
         log.warning("nothing is loaded for %s; refused deliveries: %s", run.day, refused)
         if fail:
@@ -88,71 +91,82 @@ def run_bronze(
 class _Entry:
     """One delivery on its way through a run."""
 
-    def __init__(self, lake: Lake, delivery: Delivery, run: Run):
+    def __init__(self, lake: Lake, delivery: Delivery[LoadSpec], run: Run):
+        self.lake = lake
         self.delivery = delivery
         self.spec = delivery.spec
-        self.batch = Batch("landing", run.time.isoformat())
+        self.batch = Batch(LANDING, run.time.isoformat())
         self.bronze = lake.table(self.spec.bronze_name)
         self.silver = lake.table(self.spec.silver_name)
-        self.is_done = self.bronze.has_applied(self.batch)
-        self.records = delivery.records()
+        self.parsed: Staged | None = None
         self.verdict = "ok"
-        self.n_records: int | None = None
         self.n_backup = 0
 
-    def check(self, gates: Gates) -> None:
-        if gates and not self.is_done:
-            # The files are parsed once for all gates and for the load.
-            self.records.persist()
-            self.verdict = self._key_fault(gates) or self._silver_fault(gates) or "ok"
+    def check(self, work_folder: str, gates: Gates) -> None:
+        records = self.delivery.records()
+        # Files without a header and an entry that declares no columns leave nothing to parse.
+        if records.columns:
+            n_values = F.expr(f"array({', '.join(f'count({name})' for name in quoted(records.columns))})")
+            self.parsed = self.lake.stage(f"{work_folder}/{self.spec.name}", records, n_values=n_values)
+        key_fault = self._key_fault() if Gates.KEYS in gates else None
+        self.verdict = key_fault or self._silver_fault(gates) or "ok"
 
-    def _key_fault(self, gates: Gates) -> str | None:
-        if Gates.KEYS not in gates:
-            return None
+    def _has_nulls(self, names: Sequence[str]) -> bool:
+        n_values = dict(zip(self.parsed.schema.names, self.parsed.metrics["n_values"]))
+        return any(n_values[name] < self.parsed.n_rows for name in names if name in n_values)
+
+    def _key_fault(self) -> str | None:
         if self.delivery.skipped_files() is not None:
             return "unusable_file"
         if not set(self.spec.keys) <= set(self.delivery.column_names):
             return "missing_key_column"
-        counts = checks.key_counts(self.records, self.spec.keys).first()
-        self.n_records = counts.n_rows
-        return "null_key" if counts.n_null_keys else "duplicate_key" if counts.n_duplicates else None
+        if self._has_nulls(self.spec.keys):
+            return "null_key"
+        return None if repeated_keys(self.parsed.read(), self.spec.keys).isEmpty() else "duplicate_key"
 
     def _silver_fault(self, gates: Gates) -> str | None:
         if not self.silver.exists:
             return None
+        if self.parsed is None:
+            return "nothing_new" if Gates.NOVELTY in gates else None
         business = business_schema(self.silver.schema, self.spec.strategy)
-        if Gates.SCHEMA in gates and not checks.schema_report(self.records, business).where("NOT passed").isEmpty():
+        if Gates.SCHEMA in gates and not schema_report(self.parsed.read(), business).where("NOT passed").isEmpty():
             return "schema_mismatch"
         if Gates.NOVELTY not in gates:
             return None
-        if self.spec.mode is MergeMode.EVOLVE:
-            if not set(self.records.columns) <= set(business.names):
-                return None
-            business = StructType([business[name] for name in self.records.columns])
-        elif without(business.names, self.records.columns):
+        if self.spec.mode is not MergeMode.EVOLVE and without(business.names, self.parsed.schema.names):
             return "missing_column"
-        return None if checks.has_new_rows(conform(self.records, business), self._comparable_rows()) else "nothing_new"
-
-    def _comparable_rows(self) -> DataFrame:
-        """The silver rows that the entry's merge would take as loaded. A strict history can return to closed states."""
+        return None if self._brings_news() else "nothing_new"
+
+    def _brings_news(self) -> bool:
+        """Whether some record equals no silver row. One with a null or a new column never does."""
+        rows = fit_to_table(self.parsed.read(), self.silver, self.spec.strategy, self.spec.mode)
+        if self._has_nulls(rows.columns) or without(rows.columns, self.silver.schema.names):
+            return True
+        # A strict history can return to a closed state, so only its current versions count as loaded.
         sees_returns = self.spec.strategy is Strategy.SCD2 and self.spec.mode is MergeMode.STRICT
-        return self.silver.read().where(is_current()) if sees_returns else self.silver.read()
+        loaded = self.silver.read().where(IS_CURRENT) if sees_returns else self.silver.read()
+        return not new_rows(rows, loaded).isEmpty()
 
     def back_up(self, backups: Backups) -> None:
-        if self.bronze.exists and self.silver.exists and not self.is_done:
+        if self.bronze.exists and self.silver.exists:
             self.n_backup = backups.save(self.spec.name, self.delivery.day, self.bronze.read())
 
     def replace(self) -> None:
-        if self.is_done:
-            return
         if (skipped := self.delivery.skipped_files()) is not None:
-            report = self.bronze.lake.table(f"quarantine.{self.spec.name}_files")
+            report = self.lake.table(f"quarantine.{self.spec.name}_files")
             log.warning("some %s files of %s are skipped; see %s", self.spec.name, self.delivery.day, report.name)
             if not report.has_applied(self.batch):
                 report.append(skipped, self.batch)
-        self.bronze = self.bronze.replace(self.records, self.batch)
+        if self.parsed is None:
+            self.bronze = self.bronze.publish(StructType(), {}, 0, self.batch)
+        else:
+            self.bronze = self.bronze.take_over(self.parsed, self.batch)
 
     def outcome(self, loaded: bool) -> BronzeOutcome:
         n_bronze = self.bronze.count()
-        n_records = n_bronze if loaded else self.records.count() if self.n_records is None else self.n_records
-        return BronzeOutcome(self.spec.name, self.delivery.day, self.verdict, loaded, n_records, self.n_backup, n_bronze)
+        n_parsed = self.parsed.n_rows if self.parsed else 0
+        n_records = n_bronze if self.bronze.has_applied(self.batch) else n_parsed
+        return BronzeOutcome(
+            self.spec.name, self.delivery.day, self.verdict, loaded, n_records, self.n_backup, n_bronze
+        )

@@ -38,7 +38,9 @@ def key_gate(spark: SparkSession, deliveries: Sequence[Delivery], *, fail: bool
         for place, key in enumerate(found.spec.keys):
             checks.append((found.spec.name, found.day, "present", key, None, int(key not in found.column_names)))
             checks.append((found.spec.name, found.day, "not_null", key, place, None))
-    checks = from_rows(spark, checks, f"{_DELIVERY_COLUMNS}, check_name string, column_name string, place int, absent int")
+    checks = from_rows(
+        spark, checks, f"{_DELIVERY_COLUMNS}, check_name string, column_name string, place int, absent int"
+    )
 
     violations = "CASE check_name WHEN 'present' THEN absent WHEN 'unique' THEN n_duplicates ELSE n_nulls[place] END"
     report = checks.join(union_all(counts), _DELIVERY, "left").selectExpr(
@@ -61,8 +63,9 @@ def duplicate_gate(lake: Lake, deliveries: Sequence[Delivery], *, fail: bool = F
         per_day = gates.overlap(alike[0].read_together(alike, schema), silver.read(), schema.names, by=["_day"])
         counts.append(labelled(per_day.withColumnRenamed("_day", "delivery_date"), bronze_table=spec.name))
         checked += [(spec.name, found.day, n_target) for found in alike]
-    report = from_rows(lake.spark, checked, f"{_DELIVERY_COLUMNS}, n_target long").join(union_all(counts), _DELIVERY, "left")
-    report = report.fillna(0).selectExpr(*_DELIVERY, "n_batch", "n_target", "n_overlap", "n_new", "n_new > 0 AS passed")
+    checked = from_rows(lake.spark, checked, f"{_DELIVERY_COLUMNS}, n_target long")
+    report = checked.join(union_all(counts), _DELIVERY, "left").fillna(0)
+    report = report.selectExpr(*_DELIVERY, "n_batch", "n_target", "n_overlap", "n_new", "n_new > 0 AS passed")
     return _finish(report, "passed", fail)
 
 
@@ -73,7 +76,8 @@ def schema_gate(lake: Lake, deliveries: Sequence[Delivery], *, fail: bool = Fals
     for silver, alike in _with_silver(lake, deliveries):
         name, table_types = alike[0].spec.name, gates.type_names(silver.schema)
         types.append(labelled(alike[0].types_together(alike), bronze_table=name))
-        columns += [(name, found.day, column, table_types.get(column)) for found in alike for column in found.column_names]
+        for found in alike:
+            columns += [(name, found.day, column, table_types.get(column)) for column in found.column_names]
     columns = from_rows(lake.spark, columns, f"{_DELIVERY_COLUMNS}, column_name string, table_type string")
     report = columns.join(union_all(types), [*_DELIVERY, "column_name"], "left").select(
         *_DELIVERY, "column_name", narrowest_type_name("type_bits").alias("delivery_type"), "table_type"

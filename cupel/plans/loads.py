@@ -1,39 +1,30 @@
 """Loading one batch into one stored silver table.
 
 A merge writes its change set before applying it. The set is then computed once, serves as the side output of
-rejected rows, and has a known size, by which Spark decides whether the table can be rewritten without a shuffle.
+rejected rows, tells which files to rewrite, and has a known size, by which Spark decides whether they can be
+rewritten without a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.functions.casts import conform
-from cupel.functions.columns import require_columns, storable_names
-from cupel.functions.metadata import (
-    METADATA,
-    Strategy,
-    business_schema,
-    has_real_end_dates,
-    is_current,
-    stamp,
-    with_real_end_dates,
-)
-from cupel.operators import insert_only, scd2, upsert
-from cupel.operators.matching import CHANGED, INSERT, INSERTED, KEPT, REJECT
+from cupel.functions.columns import require_columns, storable_names, without
+from cupel.functions.metadata import METADATA, Strategy, business_schema, has_real_end_dates, stamp, with_real_end_dates
+from cupel.operators import insert_only, matching, scd2, upsert
+from cupel.operators.matching import INSERT, REJECT, UPDATE
 from cupel.plans.quarantine import set_aside
+from cupel.plans.rewrites import effect_counts, open_parts, paths_with_keys, publish_history, stage_history
 from cupel.run import Run
 from cupel.sources.manifest import MergeMode
 from cupel.storage.lake import Batch, Staged, Table
 
-# The label of a type 2 table's folders that hold no current version. Merges never rewrite them.
-CLOSED = "closed"
-
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -58,99 +49,102 @@ def load(
     """Create the table from `rows`, or merge them into it. A `batch` that the table has applied is skipped."""
     if table.has_applied(batch):
         return LoadResult(table)
-    require_columns(rows, keys, "key")
+    require_columns(rows.columns, keys, "key")
     strict = mode is not MergeMode.LENIENT
     if not table.exists:
         first_rows = stamp(rows, strategy, run, real_end_dates=strict)
         if not strict:
             created = table.replace(first_rows, batch)
             return LoadResult(created, n_inserted=created.count())
+        # Even a first strict load must keep doubtful keys out, so it is a merge into an empty table.
         table = table.publish(first_rows.schema, {}, n_rows=0)
-    require_columns(table.read([]), METADATA[strategy], f"{strategy.value} metadata")
+    require_columns(table.schema.names, METADATA[strategy], f"{strategy.value} metadata")
+    merge = _Merge(table, fit_to_table(rows, table, strategy, mode), keys, run, strict, batch)
+    match strategy:
+        case Strategy.SCD2:
+            return merge.into_history()
+        case Strategy.UPSERT:
+            return merge.upsert()
+        case Strategy.INSERT_ONLY:
+            return merge.append_once() if strict else merge.append()
+
+
+def fit_to_table(rows: DataFrame, table: Table, strategy: Strategy, mode: MergeMode) -> DataFrame:
+    """The batch with the table's business columns and types. For an evolving table it keeps its own columns."""
     business = business_schema(table.schema, strategy)
     if mode is MergeMode.EVOLVE:
         rows = rows.toDF(*storable_names(rows.columns, business.names, METADATA[strategy]))
         business = StructType([business[c.name] if c.name in business.names else c for c in rows.schema])
-    merge = {Strategy.SCD2: _merge_history, Strategy.UPSERT: _upsert, Strategy.INSERT_ONLY: _append}[strategy]
-    return merge(table, conform(rows, business), keys, run, strict, batch)
-
-
-def open_folders(table: Table) -> list[str]:
-    """The folders of a type 2 table that may hold current versions."""
-    return [folder for folder, label in table.folders.items() if label != CLOSED]
-
-
-def stage_history(table: Table, versions: DataFrame) -> Staged:
-    """Write type 2 rows split into `current` versions, those `just_closed` and those `closed` before."""
-    if "_effect" not in versions.columns:
-        versions = versions.withColumn("_effect", F.lit(KEPT))
-    part = F.when(is_current(), "current").when(F.col("_effect") == CHANGED, "just_closed").otherwise(CLOSED)
-    return table.stage(versions.withColumn("_part", part), "_part", drop=["_effect"], **_effect_counts())
-
-
-def publish_history(
-    table: Table, staged: Staged, replaced: Iterable[str], n_rows: int | None, batch: Batch | None = None
-) -> Table:
-    """Publish what `stage_history` wrote in place of the `replaced` folders. Closed and new versions appear together."""
-    replaced = set(replaced)
-    kept = {folder: label for folder, label in table.folders.items() if folder not in replaced}
-    written = {folder: "" if part == "current" else CLOSED for part, folder in staged.splits().items()}
-    return table.publish(staged.row_schema, kept | written, n_rows, batch)
-
-
-def _merge_history(
-    table: Table, rows: DataFrame, keys: Sequence[str], run: Run, strict: bool, batch: Batch | None
-) -> LoadResult:
-    history = table.read()
-    converts_end_dates = strict and not has_real_end_dates(history)
-    replaced = list(table.folders) if converts_end_dates else open_folders(table)
-    versions = with_real_end_dates(table.read(replaced)) if strict else table.read(replaced)
-    changes = stage_changes(table, scd2.classify(rows, versions if strict else history, keys, strict=strict), run, batch)
-    staged = stage_history(table, scd2.apply(versions, changes.read(), keys, run, strict=strict))
-    n_rows = table.grown_by(staged.metrics["n_inserted"])
-    return _result(publish_history(table, staged, replaced, n_rows, batch), staged, changes)
-
-
-def _upsert(
-    table: Table, rows: DataFrame, keys: Sequence[str], run: Run, strict: bool, batch: Batch | None
-) -> LoadResult:
-    stored = upsert.widen(table.read(), rows)
-    changes = stage_changes(table, upsert.classify(rows, stored, keys, strict=strict), run, batch)
-    next_state = upsert.apply(stored, changes.read(), keys, run, strict=strict)
-    staged = table.stage(next_state, drop=["_effect"], **_effect_counts())
-    return _result(table.publish(staged.schema, {staged.folder: ""}, staged.metrics["n_rows"], batch), staged, changes)
-
-
-def _append(
-    table: Table, rows: DataFrame, keys: Sequence[str], run: Run, strict: bool, batch: Batch | None
-) -> LoadResult:
-    if not strict:
-        unseen = insert_only.unseen_rows(rows, table.read(), keys)
-        return LoadResult(*table.append(stamp(unseen, Strategy.INSERT_ONLY, run), batch))
-    action = f"CASE WHEN _reason IS NULL THEN '{INSERT}' WHEN _reason = 'loaded' THEN 'none' ELSE '{REJECT}' END"
-    judged = insert_only.classify(rows, table.read(), keys).withColumn("_action", F.expr(action))
-    changes = stage_changes(table, stamp(judged, Strategy.INSERT_ONLY, run), run, batch)
-    if n_inserted := changes.metrics["n_inserted"]:
-        table = table.extend(table.schema, changes.splits()[INSERT], n_inserted, batch)
-    return LoadResult(table, n_inserted, 0, changes.metrics["n_rejected"], changes)
+    return conform(rows, business)
 
 
 def stage_changes(table: Table, changes: DataFrame, run: Run, batch: Batch | None = None) -> Staged:
-    """Write a change set, split by action, and add its rejected rows to the table's quarantine."""
-    staged = table.stage(
-        changes.withColumn("_run_time", F.lit(run.time)),
-        "_action",
-        n_inserted=F.expr(f"count_if(_action = '{INSERT}')"),
-        n_rejected=F.expr(f"count_if(_action = '{REJECT}')"),
-    )
-    set_aside(table, staged, REJECT, staged.metrics["n_rejected"], batch)
+    """Write a change set, split and counted by action, and add its rejected rows to the table's quarantine."""
+    counts = {action: F.expr(f"count_if(_action = '{action}')") for action in (INSERT, UPDATE, REJECT)}
+    staged = table.stage(changes.withColumn("_run_time", F.lit(run.time)), "_action", **counts)
+    set_aside(table, staged, REJECT, staged.metrics[REJECT], batch)
     return staged
 
 
-def _effect_counts() -> dict[str, Column]:
-    return {f"n_{effect}": F.expr(f"count_if(_effect = '{effect}')") for effect in (INSERTED, CHANGED)}
-
+@dataclass(frozen=True)
+class _Merge:
+    """A batch that has the columns of an existing table, and the ways to get it in."""
 
-def _result(table: Table, staged: Staged, changes: Staged) -> LoadResult:
-    counts = staged.metrics
-    return LoadResult(table, counts["n_inserted"], counts["n_changed"], changes.metrics["n_rejected"], changes)
+    table: Table
+    rows: DataFrame
+    keys: Sequence[str]
+    run: Run
+    strict: bool
+    batch: Batch | None
+
+    def into_history(self) -> LoadResult:
+        table, keys, strict = self.table, self.keys, self.strict
+        compared = table.read(open_parts(table) if strict else None)
+        staged_changes = self._stage(scd2.classify(self.rows, compared, keys, strict=strict))
+        changes = staged_changes.read()
+        if strict and not has_real_end_dates(compared):
+            replaced = list(table.parts)
+            versions = with_real_end_dates(table.read())
+        else:
+            replaced = paths_with_keys(table, open_parts(table), scd2.closers(changes, strict=strict), keys)
+            versions = table.read(replaced)
+        staged = stage_history(table, scd2.apply(versions, changes, keys, self.run, strict=strict))
+        merged = publish_history(table, staged, replaced, staged.metrics["n_inserted"], self.batch)
+        return _result(merged, staged, staged_changes)
+
+    def upsert(self) -> LoadResult:
+        table, keys, strict = self.table, self.keys, self.strict
+        compared = upsert.widen(table.read(), self.rows)
+        staged_changes = self._stage(upsert.classify(self.rows, compared, keys, strict=strict))
+        changes = staged_changes.read()
+        if without(self.rows.columns, table.schema.names):
+            replaced = list(table.parts)
+        else:
+            replaced = paths_with_keys(table, table.parts, matching.with_action(changes, UPDATE), keys)
+        stored = upsert.widen(table.read(replaced), self.rows)
+        next_state = upsert.apply(stored, changes, keys, self.run, strict=strict)
+        staged = table.stage(next_state, drop=["_effect"], **effect_counts())
+        written = {staged.folder: ""} if staged.n_rows else {}
+        merged = table.swap(replaced, written, staged.schema, staged.metrics["n_inserted"], self.batch)
+        return _result(merged, staged, staged_changes)
+
+    def append(self) -> LoadResult:
+        unseen = insert_only.unseen_rows(self.rows, self.table.read(), self.keys)
+        return LoadResult(*self.table.append(stamp(unseen, Strategy.INSERT_ONLY, self.run), self.batch))
+
+    def append_once(self) -> LoadResult:
+        """The change set's folder of inserts becomes part of the table as it is."""
+        table = self.table
+        judged = insert_only.classify(self.rows, table.read(), self.keys)
+        changes = self._stage(stamp(judged, Strategy.INSERT_ONLY, self.run))
+        if n_inserted := changes.metrics[INSERT]:
+            table = table.extend(table.schema, changes.splits()[INSERT], n_inserted, self.batch)
+        return LoadResult(table, n_inserted, 0, changes.metrics[REJECT], changes)
+
+    def _stage(self, changes: DataFrame) -> Staged:
+        return stage_changes(self.table, changes, self.run, self.batch)
+
+
+def _result(table: Table, next_state: Staged, changes: Staged) -> LoadResult:
+    effects = next_state.metrics
+    return LoadResult(table, effects["n_inserted"], effects["n_changed"], changes.metrics[REJECT], changes)

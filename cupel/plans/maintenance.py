@@ -6,41 +6,53 @@ from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cupel.functions.casts import conform
 from cupel.functions.columns import quoted
-from cupel.functions.metadata import Strategy, business_schema
+from cupel.functions.metadata import Strategy, business_schema, end_day
 from cupel.operators import gates, history_edits, insert_only, matching, scd2
 from cupel.operators.skew import repeat_rows
-from cupel.plans.loads import open_folders, publish_history, stage_changes, stage_history
+from cupel.plans.loads import stage_changes
 from cupel.plans.quarantine import set_aside
+from cupel.plans.rewrites import (
+    open_parts,
+    paths_with_keys,
+    paths_with_rows,
+    publish_history,
+    stage_history,
+    store_history,
+)
 from cupel.run import Run
 from cupel.storage.backups import Backups
 from cupel.storage.lake import Lake, Table
+from cupel.storage.scratch import materialize
 
-SMALL_FOLDER_BYTES = 256 * 2**20
-
-
-def store_history(table: Table, history: DataFrame) -> Table:
-    """Replace a type 2 table. Closed versions are kept apart, so that later merges need not rewrite them."""
-    staged = stage_history(table, history)
-    return publish_history(table, staged, table.folders, staged.metrics["n_rows"])
+# Compaction merges the parts that are smaller than this.
+SMALL_PART_BYTES = 16 * 2**20
 
 
 def close_missing(table: Table, extract: DataFrame, keys: Sequence[str], run: Run) -> DataFrame:
     """Close the current versions of the keys that a full extract lacks. Returns those versions as they now stand."""
-    replaced = open_folders(table)
-    staged = stage_history(table, scd2.close_missing(table.read(replaced), extract, keys, run))
+    gone = materialize(scd2.missing_keys(table.read(open_parts(table)), extract, keys), "missing-keys")
+    replaced = paths_with_keys(table, open_parts(table), gone, keys)
+    staged = stage_history(table, scd2.close_keys(table.read(replaced), gone, keys, run))
     just_closed = [folder for part, folder in staged.splits().items() if part == "just_closed"]
-    return publish_history(table, staged, replaced, table.n_rows).read(just_closed)
+    return publish_history(table, staged, replaced, n_added=0).read(just_closed)
 
 
 def roll_back(table: Table, day: date) -> Table:
     """Undo the type 2 loads after `day`. The table forgets its last batch, so that it can be merged again."""
-    return store_history(replace(table, applied={}), history_edits.roll_back(table.read(), day))
+
+    def loaded_later(versions: DataFrame) -> DataFrame:
+        return versions.where(F.greatest("start_date", end_day(versions)) > day)
+
+    replaced = paths_with_rows(table, table.parts, loaded_later)
+    staged = stage_history(table, history_edits.roll_back(table.read(replaced), day))
+    return publish_history(replace(table, applied={}), staged, replaced)
 
 
 def repair_history(table: Table, keys: Sequence[str]) -> Table:
@@ -58,12 +70,12 @@ def splice_late_batch(table: Table, rows: DataFrame, keys: Sequence[str], day: d
 
 def remove_surplus(table: Table, keys: Sequence[str]) -> DataFrame:
     """Keep one row per key in an insert-only table. Returns every removed row with its `reason`."""
-    part = F.expr("IF(_reason IS NULL, 'kept', 'surplus')")
-    judged = insert_only.find_surplus(table.read(), keys).withColumn("_part", part)
+    replaced = paths_with_keys(table, table.parts, gates.repeated_keys(table.read(), keys), keys)
+    judged = insert_only.find_surplus(table.read(replaced), keys)
+    judged = judged.withColumn("_part", F.expr("IF(_reason IS NULL, 'kept', 'surplus')"))
     staged = table.stage(judged, "_part", n_surplus=F.count("_reason"))
     set_aside(table, staged, "surplus", staged.metrics["n_surplus"])
-    kept = {folder: "" for part, folder in staged.splits().items() if part == "kept"}
-    table.publish(table.schema, kept, staged.metrics["n_rows"] - staged.metrics["n_surplus"])
+    table.swap(replaced, {folder: "" for part, folder in staged.splits().items() if part == "kept"}, table.schema)
     removed = repeat_rows(staged.read().where("_part = 'surplus'"), "_copies")
     return removed.selectExpr(*quoted(table.schema.names), "_reason AS reason")
 
@@ -77,14 +89,25 @@ def restore_bronze(lake: Lake, backups: Backups, name: str, day: date) -> str |
 
 
 def compact(table: Table) -> Table:
-    """Merge the small folders that frequent loads leave behind. Large ones are not rewritten, and no row changes."""
+    """Merge the small parts that frequent loads leave behind. Large ones are not rewritten, and no row changes."""
     small = defaultdict(list)
-    for folder, label in table.folders.items():
-        if table.lake.files.size(folder) < SMALL_FOLDER_BYTES:
-            small[label].append(folder)
-    folders = dict(table.folders)
-    for label, group in small.items():
-        if len(group) > 1:
-            folders = {folder: kept for folder, kept in folders.items() if folder not in group}
-            folders[table.stage(table.read(group).hint("rebalance")).folder] = label
-    return table if folders == table.folders else table.publish(table.schema, folders, table.n_rows)
+    for part, label in table.parts.items():
+        if table.lake.files.size(part) < SMALL_PART_BYTES:
+            small[label].append(part)
+    groups = {label: parts for label, parts in small.items() if len(parts) > 1}
+    written = {table.stage(table.read(parts).hint("rebalance")).folder: label for label, parts in groups.items()}
+    return table.swap(chain(*groups.values()), written, table.schema, n_added=0) if written else table
+
+
+def unused_files(lake: Lake, keep_versions: int = 1) -> list[str]:
+    """The data files under the lake that the last `keep_versions` of no table need.
+
+    Nothing is deleted: that is for an operator to do, at a time when no job is staging rows.
+    """
+    found, used = set(), set()
+    for name in lake.table_names():
+        found.update(*(lake.files.glob(f"{lake.home(name)}/load-*/{pattern}") for pattern in ("part-*", "*/part-*")))
+        latest = lake.table(name).version
+        for version in range(latest, max(0, latest - max(1, keep_versions)), -1):
+            used |= lake.table(name, version).files()
+    return sorted(found - used)

@@ -1,4 +1,4 @@
-"""Keeping what the jobs did in audit tables."""
+"""Telling what the jobs did: audit tables of their outcomes, and the rows that they changed."""
 
 from __future__ import annotations
 
@@ -9,7 +9,8 @@ from typing import get_type_hints
 from pyspark.sql import DataFrame
 
 from cupel.functions.frames import from_rows
-from cupel.storage.lake import Lake
+from cupel.operators.matching import difference
+from cupel.storage.lake import Lake, Table
 
 _COLUMN_TYPES = {str: "string", int: "bigint", bool: "boolean", date: "date"}
 
@@ -20,3 +21,11 @@ def keep_report(lake: Lake, job: str, outcomes: Sequence[tuple], kind: type) ->
     before = lake.table(f"audit.{job}")
     after, _ = before.append(from_rows(lake.spark, outcomes, schema))
     return after.read_since(before)
+
+
+def change_feed(before: Table, after: Table) -> DataFrame:
+    """The rows that were added and removed between two versions of a table, for the jobs that build on it.
+
+    An updated row is removed in its old form and added in its new one. Files that both versions share are not read.
+    """
+    return difference(before.read_since(after), after.read_since(before))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from cupel.functions.frames import from_rows, labelled, union_all
 from cupel.operators.profiling import DESCRIPTION, describe
 from cupel.parallel import for_each
-from cupel.plans.bronze import Gates, run_bronze
+from cupel.plans.bronze import LANDING, Gates, run_bronze
 from cupel.plans.reports import keep_report
 from cupel.plans.silver import run_silver
 from cupel.run import Run
@@ -64,7 +64,7 @@ def catch_up(
     is run again, which finishes it if it was stopped. The outcomes are also added to the table `audit.deliveries`.
     """
     backlog = Backlog(landing, specs)
-    last_runs = [lake.table(spec.bronze_name).applied.get("landing") for spec in specs]
+    last_runs = [lake.table(spec.bronze_name).applied.get(LANDING) for spec in specs]
     last = max((Run.at(time) for time in last_runs if time), key=lambda run: run.time, default=None)
     runs = [last if last and day == last.day else Run.at(day) for day in backlog.days if not last or day >= last.day]
     outcomes = [outcome for run in runs for outcome in run_day(lake, specs, backlog, run, backups, gates)]

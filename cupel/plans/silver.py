@@ -41,12 +41,12 @@ def run_silver(lake: Lake, specs: Sequence[LoadSpec], run: Run) -> list[SilverOu
         if not bronze.schema:
             log.info("%s has nothing to load yet", spec.bronze_name)
             return None
-        n_before = silver.count()
+        silver = silver.counted()
         batch = Batch(bronze.name, str(bronze.version))
         result = load(silver, bronze.read(), spec.strategy, spec.keys, run, spec.mode, batch)
         if result.n_rejected:
             log.warning("%d rows are rejected; see %s", result.n_rejected, quarantine_of(silver).name)
-        counts = n_before, result.n_inserted, result.n_changed, result.n_rejected, result.table.count()
+        counts = silver.n_rows, result.n_inserted, result.n_changed, result.n_rejected, result.table.count()
         return SilverOutcome(spec.name, spec.strategy.value, bronze.count(), *counts)
 
     return [outcome for outcome in for_each(lake.spark, load_entry, specs) if outcome]

@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cupel.functions.frames import from_rows
-from cupel.functions.metadata import Strategy
-from cupel.operators import file_checks
+from cupel.operators import file_checks, timeliness
 from cupel.plans import delivery_checks, triage
-from cupel.queries.datasets import ACCOUNT_KEY, SILVER_TABLES, declared_columns, manifest, new_lake, read
+from cupel.queries.datasets import SILVER_TABLES, declared_columns, manifest, new_lake, read
 from cupel.sources import csv_files, csv_text
 from cupel.sources.delivery import Delivery
 from cupel.sources.landing import CsvArchive
-from cupel.sources.manifest import LoadSpec, key_columns, read_entries
+from cupel.sources.manifest import Source, key_columns, read_entries
 from cupel.storage.lake import Lake
 from cupel.storage.scratch import scratch_folder
 
@@ -28,8 +27,8 @@ def manifest_specs(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record of every accounts file, typed by the declared columns, with the file that it came from."""
     columns = declared_columns("accounts")
-    spec = LoadSpec("accounts", "landing/accounts.csv", "csv", Strategy.SCD2, ACCOUNT_KEY, columns=columns)
-    deliveries = CsvArchive(read(spark, data_dir, "csv_files"), "file_id").deliveries([spec])
+    source = Source("accounts", "landing/accounts.csv", "csv", columns=columns)
+    deliveries = CsvArchive(read(spark, data_dir, "csv_files"), "file_id").deliveries([source])
     if not deliveries:
         return from_rows(spark, [], StructType([*StructType.fromDDL("file_id bigint, delivery_date date"), *columns]))
     return csv_files.read_records(deliveries, columns, "bigint(file_id) AS file_id", "delivery_date")
@@ -69,6 +68,11 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return file_checks.resent_files(read(spark, data_dir, "csv_files"))
 
 
+def delivery_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every CSV delivery: how many of its files came after its date, and when it was complete."""
+    return timeliness.delivery_punctuality(read(spark, data_dir, "csv_files"))
+
+
 def _deliveries_for_silver(spark: SparkSession, data_dir: str) -> tuple[Lake, list[Delivery]]:
     lake = new_lake(spark, data_dir, *SILVER_TABLES)
     specs = [spec for spec in manifest(spark, data_dir, file_type="csv") if lake.table(spec.silver_name).exists]

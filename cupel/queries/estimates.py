@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.functions.frames import labelled, union_all
 from cupel.functions.metadata import business_columns
-from cupel.operators import anomalies, key_filter, sketches, skew
+from cupel.operators import anomalies, key_filter, sketches
 from cupel.operators.extracts import calendar
 from cupel.queries.datasets import ACCOUNT_KEY, PAYMENT_KEY, STOCK, STORED, manifest, new_lake, read, read_all
 
@@ -15,10 +15,11 @@ def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated distinct keys and distinct business rows of every silver table."""
     specs = manifest(spark, data_dir, *STORED)
     tables = read_all(spark, data_dir, *(f"silver_{spec.name}" for spec in specs))
-    return union_all(
-        labelled(sketches.key_estimates(table, spec.keys, business_columns(table, spec.strategy)), silver_table=spec.name)
-        for spec, table in zip(specs, tables)
-    )
+    reports = []
+    for spec, table in zip(specs, tables):
+        estimates = sketches.key_estimates(table, spec.keys, business_columns(table, spec.strategy))
+        reports.append(labelled(estimates, silver_table=spec.name))
+    return union_all(reports)
 
 
 def approx_extract_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +47,7 @@ def approx_amount_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that hold at least 1% of silver's payments, and would skew a join on account_id."""
     payments = read(spark, data_dir, "silver_payments").dropna(subset=list(ACCOUNT_KEY))
-    return skew.hot_keys(payments, ACCOUNT_KEY, share=0.01).withColumnRenamed("n_rows", "est_rows")
+    return sketches.hot_keys(payments, ACCOUNT_KEY, share=0.01).withColumnRenamed("n_rows", "est_rows")
 
 
 def learned_volume_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,5 +60,6 @@ def learned_amount_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batch payments whose amount is implausible for their currency and channel, by what silver holds."""
     batch, silver = read_all(spark, data_dir, "bronze_payments", "silver_payments")
     groups = ["currency", "pay_channel"]
-    limits = anomalies.learn_limits(silver, "amount", groups)
+    learned = anomalies.learn_limits(silver, "amount", groups)
+    limits = new_lake(spark, data_dir).table("summary.amount_limits").replace(learned).read()
     return anomalies.outside_limits(batch.select("payment_id", *groups, "amount"), limits, "amount", groups)

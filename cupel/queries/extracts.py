@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.operators import extracts
-from cupel.plans.maintenance import store_history
+from cupel.plans.rewrites import store_history
 from cupel.queries.datasets import STOCK, new_lake, read
 
 

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.frames import labelled, union_all
-from cupel.functions.metadata import METADATA, Strategy, business_schema, is_current
+from cupel.functions.metadata import IS_CURRENT, METADATA, Strategy, business_schema
 from cupel.operators import matching, scd2
 from cupel.plans import maintenance
 from cupel.plans.loads import LoadResult, load
+from cupel.plans.reports import change_feed
 from cupel.plans.silver import run_silver
 from cupel.queries.datasets import (
     ACCOUNT_KEY,
@@ -53,6 +54,18 @@ def upsert_merge_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, "subscriptions", Strategy.UPSERT, SUBSCRIPTION_KEY, MergeMode.STRICT).table.read()
 
 
+def upsert_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What `upsert_merge` would do with each distinct batch row, including the null-only changes that it would drop."""
+    batch, silver = read_all(spark, data_dir, "bronze_subscriptions", "silver_subscriptions")
+    return matching.preview(batch, silver, SUBSCRIPTION_KEY)
+
+
+def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that `upsert_merge` adds to and removes from the stored table, for the jobs that build on it."""
+    silver = _load(spark, data_dir, "subscriptions", Strategy.UPSERT, SUBSCRIPTION_KEY).table
+    return change_feed(silver.lake.table(silver.name, version=1), silver)
+
+
 def insert_only_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments that an insert-only load appends: all batch rows whose key is not in silver."""
     silver = _load(spark, data_dir, "payments", Strategy.INSERT_ONLY, PAYMENT_KEY).table
@@ -71,7 +84,8 @@ def insert_only_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def insert_only_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the repeated and rival payments that earlier loads let into silver, and return them."""
-    return maintenance.remove_surplus(new_lake(spark, data_dir, "silver.payments").table("silver.payments"), PAYMENT_KEY)
+    silver = new_lake(spark, data_dir, "silver.payments").table("silver.payments")
+    return maintenance.remove_surplus(silver, PAYMENT_KEY)
 
 
 def new_rows_filter(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +100,9 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = []
     for spec in specs:
         silver = lake.read(spec.silver_name)
-        live = silver.where(is_current()) if spec.strategy is Strategy.SCD2 else silver
-        reports.append(labelled(matching.reconcile(lake.read(spec.bronze_name), live, spec.keys), bronze_table=spec.name))
+        live = silver.where(IS_CURRENT) if spec.strategy is Strategy.SCD2 else silver
+        outcomes = matching.reconcile(lake.read(spec.bronze_name), live, spec.keys)
+        reports.append(labelled(outcomes, bronze_table=spec.name))
     return union_all(reports)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cupel.functions.frames import labelled, union_all
 from cupel.functions.metadata import Strategy
-from cupel.operators import gates, profiling
+from cupel.operators import gates, key_search, profiling, timeliness
 from cupel.plans import triage
 from cupel.queries.datasets import ACCOUNT_KEY, STORED, SUBSCRIPTION_KEY, manifest, new_lake, read, read_all
 
@@ -47,7 +47,7 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smallest column sets that nearly identify the rows of the subscriptions batch."""
-    return profiling.candidate_keys(read(spark, data_dir, "bronze_subscriptions"))
+    return key_search.candidate_keys(read(spark, data_dir, "bronze_subscriptions"))
 
 
 def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,3 +55,8 @@ def run_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     strategies = {"accounts": Strategy.SCD2, "subscriptions": Strategy.UPSERT, "payments": Strategy.INSERT_ONLY}
     tables = read_all(spark, data_dir, *(f"silver_{name}" for name in strategies))
     return profiling.run_audit({name: (table, strategies[name]) for name, table in zip(strategies, tables)})
+
+
+def payment_load_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per channel, how many days after they were made payments reached silver: how far back extracts must reach."""
+    return timeliness.load_lag(read(spark, data_dir, "silver_payments"), "paid_at", ["pay_channel"])

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.columns import any_null
 from cupel.functions.frames import from_rows, labelled, union_all
-from cupel.functions.metadata import Strategy, is_current
+from cupel.functions.metadata import IS_CURRENT, Strategy
 from cupel.operators import gates
 from cupel.plans.bronze import run_bronze
 from cupel.plans.drills import stop_after_one_table
@@ -70,7 +70,7 @@ def silver_job_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     def stock_of(spec: LoadSpec) -> DataFrame:
         counts = [F.expr("count(1) AS n_rows"), F.count_if(any_null(spec.keys)).alias("n_null_keys")]
         if spec.strategy is Strategy.SCD2:
-            counts.append(F.count_if(is_current()).alias("n_current"))
+            counts.append(F.count_if(F.expr(IS_CURRENT)).alias("n_current"))
         if spec.strategy is Strategy.UPSERT:
             counts.append(F.count_if(F.col("updated_date") == PENDING_RUN.time).alias("n_updated"))
         return labelled(lake.read(spec.silver_name).groupBy("jobrunid").agg(*counts), bronze_table=spec.name)

@@ -5,10 +5,13 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cupel.functions.frames import labelled, union_all
+from cupel.functions.frames import labelled, total, union_all
+from cupel.operators.matching import difference
+from cupel.parallel import for_each
 from cupel.plans.maintenance import restore_bronze
-from cupel.queries.datasets import PENDING_RUN, STOCK, backups_of, new_lake, read
+from cupel.queries.datasets import PENDING_RUN, STOCK, STORED, backups_of, new_lake, read
 from cupel.storage.backups import Backups, backup_folder
 from cupel.storage.scratch import scratch_folder
 
@@ -23,6 +26,23 @@ def bronze_snapshot(spark: SparkSession, data_dir: str, backup_root: str | None
     return labelled(backups.read(folder), folder=folder)
 
 
+def snapshot_verification(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Back up every bronze table and compare it with its backup: how many rows would a restore not bring back intact?
+
+    CSV cannot tell empty text from null, so rows with empty text count as altered.
+    """
+    backups = Backups(spark, scratch_folder(spark, "backups"))
+
+    def verify(name: str) -> DataFrame:
+        rows = read(spark, data_dir, f"bronze_{name}")
+        n_rows = backups.save(name, PENDING_RUN.day, rows)
+        lost = difference(rows, backups.read(backup_folder(name, PENDING_RUN.day))).where("change = 'removed'")
+        report = lost.select(F.lit(n_rows).cast("bigint").alias("n_rows"), total("n_copies").alias("n_altered"))
+        return labelled(report, bronze_table=name)
+
+    return union_all(for_each(spark, verify, STORED))
+
+
 def snapshot_restore(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every stock extract as a backup, restore bronze to two past days, and return its rows after each restore."""
     lake, archive = new_lake(spark, data_dir), read(spark, data_dir, "stock_extracts")

@@ -5,13 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cupel.queries.datasets import PAYMENT_KEY, PENDING_RUN, STOCK, declared_columns, new_lake, read
-from cupel.streaming.buckets import Buckets
 from cupel.streaming.runner import replay
 from cupel.streaming.sinks import BronzeSink, HistorySink, InsertOnlySink, KeyMonitorSink, UpsertSink
 
-# A depot sends its rows together, so a micro-batch tends to touch few of these buckets.
-_BY_DEPOT = Buckets(("depot_id",))
-
 
 def stream_files_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The append-only bronze table after every payments file has been taken in exactly once."""
@@ -25,21 +21,22 @@ def stream_insert_only(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a stream of repeating payments appends to silver: one per new payment_id."""
     lake = new_lake(spark, data_dir, "silver.payments")
     before = lake.table("silver.payments")
-    replay(read(spark, data_dir, "bronze_payments"), InsertOnlySink(lake, before.name, PAYMENT_KEY, lambda: PENDING_RUN))
+    sink = InsertOnlySink(lake, before.name, PAYMENT_KEY, clock=lambda: PENDING_RUN)
+    replay(read(spark, data_dir, "bronze_payments"), sink)
     return lake.table(before.name).read_since(before)
 
 
 def stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stock key's newest row, kept current from extracts whose rows come late and out of order."""
     lake = new_lake(spark, data_dir)
-    replay(read(spark, data_dir, "stock_extracts"), UpsertSink(lake, "silver.stock", STOCK, _BY_DEPOT))
+    replay(read(spark, data_dir, "stock_extracts"), UpsertSink(lake, "silver.stock", STOCK))
     return lake.read("silver.stock").drop("arrived_at")
 
 
 def stream_scd2(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock's type 2 history, kept right while late rows and corrections stream in."""
     lake = new_lake(spark, data_dir)
-    replay(read(spark, data_dir, "stock_extracts"), HistorySink(lake, "silver.stock", STOCK, _BY_DEPOT))
+    replay(read(spark, data_dir, "stock_extracts"), HistorySink(lake, "silver.stock", STOCK))
     return lake.read("silver.stock").drop("jobrunid")
 
 

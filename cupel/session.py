@@ -6,9 +6,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_UNATTENDED = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    # Loads split their output three or four ways. With a writer for each, Spark need not sort the rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+    # Every delivery date runs the same plans, which together have more generated classes than Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def open_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session for unattended jobs, without the web UI. With no `master`, the one given to spark-submit is used."""
-    builder = SparkSession.builder.appName("cupel")
-    builder = builder.config(map={"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **(settings or {})})
+    """The running session, else a new one for unattended jobs. With no `master`, that of spark-submit is used."""
+    if running := SparkSession.getActiveSession():
+        return running
+    builder = SparkSession.builder.appName("cupel").config(map={**_UNATTENDED, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -7,25 +7,44 @@ the header of every file, and files with the same header are then read together,
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from enum import IntEnum
 from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.functions.casts import fitting_types, parse_sql
 from cupel.functions.columns import quote
 from cupel.functions.frames import labelled, union_all
-from cupel.sources import csv_text
+from cupel.sources import csv_splits, csv_text
 from cupel.sources.delivery import Delivery, Drop
-from cupel.sources.manifest import LoadSpec
+from cupel.sources.manifest import Source
 
 Header = tuple[str | None, ...]
 
 
+class Splitting(IntEnum):
+    """How a file is shared out among tasks, by rising effort."""
+
+    NONE = 0
+    BY_LINES = 1
+    STITCHED = 2
+
+
+class FileKind(NamedTuple):
+    """What some of the non-empty files under a read path have in common."""
+
+    read_path: str
+    day: date
+    header: Sequence[str | None]
+    splitting: int
+
+
 @dataclass(frozen=True)
 class CsvDelivery(Delivery):
     """`headers` are the different headers of its files: none if all are empty, and normally one."""
@@ -33,6 +52,7 @@ class CsvDelivery(Delivery):
     spark: SparkSession
     drop: Drop
     headers: tuple[Header, ...]
+    splitting: Splitting
 
     @staticmethod
     def read_together(deliveries: Sequence[CsvDelivery], schema: StructType) -> DataFrame:
@@ -44,30 +64,35 @@ class CsvDelivery(Delivery):
         return cells.groupBy("delivery_date", "column_name").agg(F.bit_and(fitting_types("text")).alias("type_bits"))
 
 
-def find_deliveries(spark: SparkSession, drops: Mapping[LoadSpec, Drop]) -> list[CsvDelivery]:
-    """The deliveries in the given drops, with their headers. One job serves all entries and days."""
+def survey(spark: SparkSession, drops: Mapping[str, Drop]) -> list[FileKind]:
+    """The kinds of files in the drops of the given read paths. One job serves all paths and days."""
 
-    def distinct_headers(whole_files: bool) -> list:
+    def distinct_kinds(whole_files: bool) -> list:
         files = union_all(
-            labelled(_first_records(spark, drop, drop.days, whole_files), entry=spec.name)
-            for spec, drop in drops.items()
+            labelled(_first_records(spark, drop, drop.days, whole_files), read_path=read_path)
+            for read_path, drop in drops.items()
         )
-        is_cut_off = F.regexp_count("first_record", F.lit('"')) % 2 == 1
-        header = csv_text.split_cells("first_record")
-        return files.select("entry", "delivery_date", header, is_cut_off).distinct().collect()
+        header, is_cut_off = csv_text.split_cells("first_record"), csv_splits.leaves_cell_open("first_record")
+        return files.select("read_path", "delivery_date", header, "splitting", is_cut_off).distinct().collect()
 
-    found = distinct_headers(whole_files=False) if drops else []
+    found = distinct_kinds(whole_files=False) if drops else []
     if any(is_cut_off for *_, is_cut_off in found):
-        found = distinct_headers(whole_files=True)
-    headers = defaultdict(list)
-    for entry, day, header, _ in found:
-        headers[entry, day].append(tuple(header))
+        found = distinct_kinds(whole_files=True)
+    return [FileKind(*kind) for *kind, _ in found]
+
+
+def to_deliveries(spark: SparkSession, spec: Source, drop: Drop, kinds: Iterable[FileKind]) -> list[CsvDelivery]:
+    """An entry's delivery for each day of its drop."""
+    by_day = defaultdict(list)
+    for kind in kinds:
+        if kind.read_path == spec.read_path:
+            by_day[kind.day].append(kind)
     deliveries = []
-    for spec, drop in drops.items():
-        for day in drop.days:
-            variants = tuple(sorted(set(headers[spec.name, day]), key=repr))
-            names = tuple(dict.fromkeys(name for header in variants for name in header if name is not None))
-            deliveries.append(CsvDelivery(spec, day, names, spark, drop, variants))
+    for day in drop.days:
+        headers = tuple(sorted({tuple(kind.header) for kind in by_day[day]}, key=repr))
+        names = tuple(dict.fromkeys(name for header in headers for name in header if name is not None))
+        splitting = Splitting(max((kind.splitting for kind in by_day[day]), default=Splitting.NONE))
+        deliveries.append(CsvDelivery(spec, day, names, spark, drop, headers, splitting))
     return deliveries
 
 
@@ -75,7 +100,7 @@ def read_records(deliveries: Sequence[CsvDelivery], schema: StructType, *origin:
     """The typed records of deliveries of one entry.
 
     `origin` are SQL expressions for leading columns. They can use `delivery_date`, any other `name=value`
-    folder in a file's path, and Spark's `_metadata` column.
+    folder in a file's path, and the whole path as `_file`.
     """
 
     def values(header: Header) -> Iterator[str]:
@@ -100,28 +125,59 @@ def _scans(deliveries: Sequence[CsvDelivery]) -> Iterator[tuple[Header, DataFram
     days_by_layout = defaultdict(list)
     for delivery in deliveries:
         for header in delivery.headers or [(None,)]:
-            days_by_layout[header, len(delivery.headers) > 1].append(delivery.day)
-    for (header, is_mixed), days in days_by_layout.items():
-        texts = ", ".join(f"_c{place} string" for place in range(len(header)))
-        cells = drop.scan(spark.read.format("csv").schema(texts).options(**csv_text.READER_OPTIONS), days)
+            days_by_layout[header, len(delivery.headers) > 1, delivery.splitting].append(delivery.day)
+    for (header, is_mixed, splitting), days in days_by_layout.items():
+        cells = _text_cells(spark, drop, days, len(header), splitting)
         if is_mixed:
             spans_lines = any("\n" in name for name in header if name)
             files = _first_records(spark, drop, days, whole_files=spans_lines)
             alike = files.where(csv_text.split_cells("first_record") == F.lit(list(header)))
-            cells = cells.join(alike.select("_file"), F.col("_metadata.file_path") == F.col("_file"), "left_semi")
+            cells = cells.join(alike.select("_file"), "_file", "left_semi")
         yield header, cells
 
 
+def _text_cells(spark: SparkSession, drop: Drop, days: Sequence[date], width: int, splitting: Splitting) -> DataFrame:
+    """The first `width` cells of every record, with its `_file`."""
+    schema = ", ".join(f"_c{place} string" for place in range(width))
+
+    def scan(which_files: Column, **options: str) -> DataFrame:
+        reader = spark.read.format("csv").schema(schema).options(**csv_text.READER_OPTIONS | options)
+        return drop.scan(reader, days).where(which_files).selectExpr("*", "_metadata.file_path AS _file")
+
+    if splitting is Splitting.NONE:
+        return scan(F.lit(True))
+    is_large = csv_splits.is_large_file()
+    if splitting is Splitting.BY_LINES:
+        large = scan(is_large, multiLine="false")
+    else:
+        records = csv_splits.stitched_records(_lines(spark, drop, days).where(is_large))
+        parsed = records.withColumn("_record", F.from_csv("_record", schema, csv_text.RECORD_OPTIONS))
+        large = parsed.select("*", "_record.*").drop("_record")
+    return scan(~is_large).unionByName(large)
+
+
+def _lines(spark: SparkSession, drop: Drop, days: Sequence[date], whole_files: bool = False) -> DataFrame:
+    return drop.scan(spark.read.format("text").options(wholetext=whole_files, lineSep="\n"), days)
+
+
 def _first_records(spark: SparkSession, drop: Drop, days: Sequence[date], whole_files: bool) -> DataFrame:
-    """The `first_record` of every `_file` that has one.
+    """The `first_record` of every `_file` that has one, and the `splitting` that the file needs.
 
-    Normally this is the first line that is not blank, and only a file's first split is read. `whole_files` is
-    for the rare header with a line break inside a quoted name.
+    Normally that record is the first line that is not blank. `whole_files` is for the rare header with a line break
+    inside a quoted name.
     """
-    reader = spark.read.format("text").options(wholetext=whole_files, lineSep="\n")
-    lines = drop.scan(reader, days).where(r"_metadata.file_block_start = 0 AND value RLIKE r'[^\x{FEFF} \t\r\n]'")
-    numbered = lines.selectExpr(
-        "delivery_date", "_metadata.file_path AS _file", "value", "monotonically_increasing_id() AS place"
+    has_line_breaks = F.lit(True) if whole_files else csv_splits.leaves_cell_open("value")
+    if_large = F.when(has_line_breaks, Splitting.STITCHED.value).otherwise(Splitting.BY_LINES.value)
+    lines = _lines(spark, drop, days, whole_files).where(F.col("value").rlike(csv_text.NOT_BLANK))
+    numbered = lines.select(
+        "delivery_date",
+        "value",
+        F.col("_metadata.file_path").alias("_file"),
+        F.expr("IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS place"),
+        F.when(csv_splits.is_large_file(), if_large).otherwise(Splitting.NONE.value).alias("splitting"),
+    )
+    # With a collecting aggregate among them, Spark groups by hashing. Otherwise it would sort all lines.
+    return numbered.groupBy("delivery_date", "_file").agg(
+        csv_text.first_record(F.min_by("value", "place")).alias("first_record"),
+        F.array_max(F.collect_set("splitting")).alias("splitting"),
     )
-    first_line = F.min_by("value", "place")
-    return numbered.groupBy("delivery_date", "_file").agg(csv_text.first_record(first_line).alias("first_record"))

@@ -15,20 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from cupel.functions.casts import parse_sql
-from cupel.functions.columns import quote, quoted
-
-# The dialect as options of Spark's CSV reader. With LF as the stated line end, a CR before it is mere
-# padding and a CRLF inside quotes stays as it is.
-READER_OPTIONS = dict(
-    header=True,
-    multiLine=True,
-    escape='"',
-    lineSep="\n",
-    ignoreLeadingWhiteSpace=True,
-    ignoreTrailingWhiteSpace=True,
-)
+from cupel.functions.columns import quote, quoted, text_literal
+
+# The dialect as options of Spark's CSV parser, for a single record and for files. With LF as the stated line end, a
+# CR before it is mere padding and a CRLF inside quotes stays as it is.
+RECORD_OPTIONS = dict(escape='"', ignoreLeadingWhiteSpace="true", ignoreTrailingWhiteSpace="true")
+READER_OPTIONS = dict(RECORD_OPTIONS, header="true", multiLine="true", lineSep="\n")
 
 # The dialect as Java regular expressions. All loops are possessive: linear time and no recursion in long cells.
+NOT_BLANK = r"[^\x{FEFF} \t\r\n]"
 _RECORD = r'\G(?:\A\x{FEFF})?+[ \t\r\n]*+((?:[^"\n]++|"[^"]*+"?+)++)'
 _CELL = r'\G[ \t\r]*+((?:[ \t\r]*+(?:[^", \t\r]++|"[^"]*+"))*+)[ \t\r]*+,'
 
@@ -38,20 +33,19 @@ def first_record(text: Column | str) -> Column:
     return F.regexp_extract(text, _RECORD, 1)
 
 
-def split_cells(record: Column | str) -> Column:
-    """The cells of one record as an array, empty cells included as nulls."""
-
-    def unquote(cell: Column) -> Column:
-        inside = F.replace(F.substring(cell, 2, F.length(cell) - 2), F.lit('""'), F.lit('"'))
-        return F.when(cell.isin("", '""'), None).when(cell.startswith('"'), inside).otherwise(cell)
-
-    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL), 1), unquote)
+def split_cells(record: str) -> Column:
+    """The cells of the SQL expression `record` as an array, empty cells included as nulls."""
+    unquoted = """CASE
+        WHEN cell IN ('', '""') THEN NULL
+        WHEN startswith(cell, '"') THEN replace(substring(cell, 2, length(cell) - 2), '""', '"')
+        ELSE cell END"""
+    return F.expr(f"transform(regexp_extract_all({record} || ',', r'{_CELL}', 1), cell -> {unquoted})")
 
 
 def headers(files: DataFrame, text: str = "csv_text") -> DataFrame:
     """`files` with their `header` names in place of the text. Files without a header are left out."""
     records = files.withColumn(text, first_record(text)).where(F.col(text) != "")
-    return records.withColumn("header", split_cells(text)).drop(text)
+    return records.withColumn("header", split_cells(quote(text))).drop(text)
 
 
 def typed_records(files: DataFrame, schema: StructType, text: str = "csv_text") -> DataFrame:
@@ -68,21 +62,19 @@ def checked_records(files: DataFrame, schema: StructType, text: str = "csv_text"
 
     A fault is a struct of `fault` (too_few_cells, too_many_cells or bad_value) and `column_name`.
     """
-    n_surplus = F.size("_cells") - F.col("_width")
-    tests = [("too_few_cells", "*", n_surplus < 0), ("too_many_cells", "*", n_surplus > 0)]
-    for place, field in enumerate(schema):
-        if not isinstance(field.dataType, StringType):
-            is_lost = f"_c{place} IS NOT NULL AND {parse_sql(f'_c{place}', field.dataType)} IS NULL"
-            tests.append(("bad_value", field.name, F.expr(is_lost)))
-    faults = [
-        F.when(found, F.struct(F.lit(fault).alias("fault"), F.lit(name).alias("column_name")))
-        for fault, name, found in tests
+    tests = [("too_few_cells", "*", "size(_cells) < _width"), ("too_many_cells", "*", "size(_cells) > _width")]
+    tests += [
+        ("bad_value", field.name, f"_c{place} IS NOT NULL AND {parse_sql(f'_c{place}', field.dataType)} IS NULL")
+        for place, field in enumerate(schema)
+        if not isinstance(field.dataType, StringType)
     ]
-    return _records(files, schema, text).select(
-        *quoted(files.drop(text).columns),
-        *map(F.expr, _values(schema)),
-        F.col("_cells").alias("cells"),
-        F.array_compact(F.array(*faults)).alias("faults"),
+    faults = ", ".join(
+        f"IF({is_found}, struct('{fault}' AS fault, {text_literal(name)} AS column_name), NULL)"
+        for fault, name, is_found in tests
+    )
+    kept = quoted(files.drop(text).columns)
+    return _records(files, schema, text).selectExpr(
+        *kept, *_values(schema), "_cells AS cells", f"array_compact(array({faults})) AS faults"
     )
 
 
@@ -90,11 +82,11 @@ def _records(files: DataFrame, schema: StructType, text: str) -> DataFrame:
     """One row per record with its `_cells`, the header's `_width`, and the text of the n-th wanted column as `_cn`."""
     kept = quoted(files.drop(text).columns)
     split = files.select(*kept, F.regexp_extract_all(text, F.lit(_RECORD), 1).alias("_records"))
-    headed = split.withColumn("_header", split_cells(F.get("_records", 0)))
-    places = F.array(*[F.array_position("_header", name).cast("int") for name in schema.names])
-    located = headed.select(*kept, "_records", places.alias("_places"), F.size("_header").alias("_width"))
-    body = F.slice("_records", 2, F.greatest(F.size("_records"), F.lit(0)))
-    records = located.select(*kept, "_places", "_width", F.explode(body).alias("_record"))
+    headed = split.withColumn("_header", split_cells("get(_records, 0)"))
+    places = ", ".join(f"int(array_position(_header, {text_literal(name)}))" for name in schema.names)
+    located = headed.selectExpr(*kept, "_records", f"array({places}) AS _places", "size(_header) AS _width")
+    body = "slice(_records, 2, greatest(size(_records), 0))"
+    records = located.selectExpr(*kept, "_places", "_width", f"explode({body}) AS _record")
     cells = records.withColumn("_cells", split_cells("_record"))
     return cells.selectExpr("*", *[f"get(_cells, _places[{n}] - 1) AS _c{n}" for n in range(len(schema))])
 

@@ -6,6 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
@@ -13,7 +14,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from cupel.functions.casts import narrowest_type
 from cupel.functions.columns import storable_names
-from cupel.sources.manifest import LoadSpec, MergeMode
+from cupel.sources.manifest import Source
+
+Spec = TypeVar("Spec", bound=Source)
 
 DAY_FOLDER_PREFIX = "delivery_date="
 
@@ -37,10 +40,10 @@ class Drop:
 
 
 @dataclass(frozen=True)
-class Delivery(ABC):
+class Delivery(ABC, Generic[Spec]):
     """All files of one manifest entry for one day. `column_names` are the names found in any of their headers."""
 
-    spec: LoadSpec
+    spec: Spec
     day: date
     column_names: tuple[str, ...]
 
@@ -73,9 +76,9 @@ class Delivery(ABC):
         An evolving entry keeps exactly the delivered columns, the undeclared ones as text.
         """
         schema = self.spec.columns or self.inferred_schema()
-        if self.spec.columns and self.spec.mode is MergeMode.EVOLVE:
+        if self.spec.columns and self.spec.keeps_undeclared_columns:
             declared = [field for field in schema if field.name in self.column_names]
             added = [StructField(name, StringType()) for name in self.column_names if name not in schema.names]
             schema = StructType(declared + added)
-        known = self.spec.columns.names if self.spec.columns else self.spec.keys
+        known = self.spec.columns.names if self.spec.columns else ()
         return self.read(schema).toDF(*storable_names(schema.names, existing=known))

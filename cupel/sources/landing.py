@@ -6,14 +6,15 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.frames import labelled, spread, union_all
 from cupel.run import Run
-from cupel.sources import csv_files, workbooks
-from cupel.sources.delivery import DAY_FOLDER_PREFIX, Delivery, Drop
-from cupel.sources.manifest import LoadSpec
+from cupel.sources import csv_files, csv_splits, csv_text, workbooks
+from cupel.sources.csv_files import FileKind, Splitting
+from cupel.sources.delivery import DAY_FOLDER_PREFIX, Delivery, Drop, Spec
+from cupel.sources.manifest import FILE_TYPES, Source
 from cupel.storage.files import Files
 from cupel.storage.scratch import scratch_folder
 
@@ -21,12 +22,12 @@ from cupel.storage.scratch import scratch_folder
 class Landing(ABC):
     """A place where deliveries arrive."""
 
-    def deliveries(self, specs: Sequence[LoadSpec], day: date | None = None) -> list[Delivery]:
+    def deliveries(self, specs: Sequence[Spec], day: date | None = None) -> list[Delivery[Spec]]:
         """The entries' deliveries of one day, or of all days, ordered by day and entry."""
         return sorted(self._find(specs, day), key=lambda delivery: (delivery.day, delivery.spec.name))
 
     @abstractmethod
-    def _find(self, specs: Sequence[LoadSpec], day: date | None) -> Sequence[Delivery]:
+    def _find(self, specs: Sequence[Source], day: date | None) -> Sequence[Delivery]:
         """The same deliveries in any order."""
 
 
@@ -42,21 +43,23 @@ class LandingFolder(Landing):
         self.files = Files(spark)
         self.root = root
 
-    def _find(self, specs: Sequence[LoadSpec], day: date | None) -> Sequence[Delivery]:
-        drops = {spec: drop for spec in specs if (drop := self._drop(spec, day)).days}
-        csv_drops = {spec: drop for spec, drop in drops.items() if spec.file_type == "csv"}
-        excel_drops = {spec.read_path: drop for spec, drop in drops.items() if spec.file_type == "excel"}
-        found: list[Delivery] = [*csv_files.find_deliveries(self.spark, csv_drops)]
-        if excel_drops:
+    def _find(self, specs: Sequence[Source], day: date | None) -> Sequence[Delivery]:
+        drops = {spec.read_path: drop for spec in specs if (drop := self._drop(spec, day)).days}
+        csv_specs, excel_specs = ([s for s in specs if s.file_type == t and s.read_path in drops] for t in FILE_TYPES)
+        kinds = csv_files.survey(self.spark, {spec.read_path: drops[spec.read_path] for spec in csv_specs})
+        found: list[Delivery] = []
+        for spec in csv_specs:
+            found += csv_files.to_deliveries(self.spark, spec, drops[spec.read_path], kinds)
+        if excel_specs:
             uploads = union_all(
-                labelled(drop.scan(self.spark.read.format("binaryFile")), read_path=read_path)
-                for read_path, drop in excel_drops.items()
+                labelled(drops[read_path].scan(self.spark.read.format("binaryFile")), read_path=read_path)
+                for read_path in {spec.read_path for spec in excel_specs}
             )
             uploads = uploads.selectExpr("path AS file_id", "read_path", "delivery_date", "content AS xlsx_bytes")
-            found += workbooks.find_deliveries(uploads, [spec for spec in drops if spec.file_type == "excel"])
+            found += workbooks.find_deliveries(uploads, excel_specs)
         return found
 
-    def _drop(self, spec: LoadSpec, day: date | None) -> Drop:
+    def _drop(self, spec: Source, day: date | None) -> Drop:
         is_absolute = spec.read_path.startswith("/") or ":/" in spec.read_path
         path = spec.read_path if is_absolute else f"{self.root}/{spec.read_path}"
         dated = _dated_drop(self.files, path)
@@ -78,18 +81,33 @@ class CsvArchive(Landing):
         self.files = files
         self.origin = origin
 
-    def _find(self, specs: Sequence[LoadSpec], day: date | None) -> Sequence[Delivery]:
+    def _find(self, specs: Sequence[Source], day: date | None) -> Sequence[Delivery]:
         spark = self.files.sparkSession
         specs = [spec for spec in specs if spec.file_type == "csv"]
         paths = sorted({spec.read_path for spec in specs})
-        sender = F.array_position(F.lit(paths).cast("array<string>"), F.col("read_path")).alias("sender")
-        wanted = _on_day(self.files, day).where(F.col("read_path").isin(paths))
-        texts = spread(wanted.select(sender, "delivery_date", *self.origin, "csv_text"))
         folder = f"{scratch_folder(spark, 'landing')}/files"
-        texts.write.partitionBy("sender", "delivery_date", *self.origin).option("maxRecordsPerFile", 1).text(folder)
-        files = Files(spark)
-        drops = {spec: _dated_drop(files, f"{folder}/sender={paths.index(spec.read_path) + 1}") for spec in specs}
-        return csv_files.find_deliveries(spark, {spec: drop for spec, drop in drops.items() if drop.days})
+        kinds, files = self._unpack(paths, day, folder), Files(spark)
+        found = []
+        for spec in specs:
+            drop = _dated_drop(files, f"{folder}/sender={paths.index(spec.read_path) + 1}")
+            found += csv_files.to_deliveries(spark, spec, drop, kinds)
+        return found
+
+    def _unpack(self, paths: list[str], day: date | None, folder: str) -> list[FileKind]:
+        """Write one file per row, in a subfolder per read path and day. The same pass notes their different kinds."""
+        wanted = _on_day(self.files, day).where(F.col("read_path").isin(paths))
+        texts = spread(wanted.select("read_path", "delivery_date", *self.origin, "csv_text"))
+        described = texts.withColumn("first_record", csv_text.first_record("csv_text"))
+        is_large = F.octet_length("csv_text") > csv_splits.LARGE_FILE_BYTES
+        splitting = F.when(is_large, Splitting.STITCHED.value).otherwise(Splitting.NONE.value)
+        kind = F.struct("read_path", "delivery_date", csv_text.split_cells("first_record"), splitting)
+        observation = Observation()
+        observed = described.observe(observation, F.collect_set(F.when(F.expr("first_record <> ''"), kind)))
+        sender = F.array_position(F.lit(paths).cast("array<string>"), F.col("read_path")).alias("sender")
+        writer = observed.select(sender, "delivery_date", *self.origin, "csv_text").write
+        writer.partitionBy("sender", "delivery_date", *self.origin).option("maxRecordsPerFile", 1).text(folder)
+        (kinds,) = observation.get.values()
+        return [FileKind(*kind) for kind in kinds]
 
 
 class WorkbookArchive(Landing):
@@ -98,18 +116,18 @@ class WorkbookArchive(Landing):
     def __init__(self, files: DataFrame):
         self.files = files
 
-    def _find(self, specs: Sequence[LoadSpec], day: date | None) -> Sequence[Delivery]:
+    def _find(self, specs: Sequence[Source], day: date | None) -> Sequence[Delivery]:
         return workbooks.find_deliveries(_on_day(self.files, day), [s for s in specs if s.file_type == "excel"])
 
 
 class Backlog(Landing):
     """All deliveries of a landing, found in one pass, to be loaded day by day."""
 
-    def __init__(self, landing: Landing, specs: Sequence[LoadSpec]):
+    def __init__(self, landing: Landing, specs: Sequence[Source]):
         self._deliveries = landing.deliveries(specs)
         self.days = sorted({delivery.day for delivery in self._deliveries})
 
-    def _find(self, specs: Sequence[LoadSpec], day: date | None) -> Sequence[Delivery]:
+    def _find(self, specs: Sequence[Source], day: date | None) -> Sequence[Delivery]:
         return [found for found in self._deliveries if found.spec in specs and day in (None, found.day)]
 
 

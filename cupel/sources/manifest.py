@@ -5,10 +5,11 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import KW_ONLY, dataclass, replace
 from enum import Enum
 from typing import Any
 
+from pyspark.errors import ParseException
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -38,17 +39,29 @@ class MergeMode(Enum):
 
 
 @dataclass(frozen=True)
-class LoadSpec:
-    """A checked manifest entry. Without declared `columns`, types are inferred from each delivery."""
+class Source:
+    """Where a dataset's files land and how to read them. Without declared `columns`, types are inferred."""
 
     name: str
     read_path: str
     file_type: str
+    _: KW_ONLY
+    sheet_name: str | None = None
+    columns: StructType | None = None
+
+    @property
+    def keeps_undeclared_columns(self) -> bool:
+        return False
+
+
+@dataclass(frozen=True)
+class LoadSpec(Source):
+    """A checked manifest entry: a source, and how its rows get into silver."""
+
     strategy: Strategy
     keys: tuple[str, ...]
-    sheet_name: str | None = None
+    _: KW_ONLY
     target_table: str | None = None
-    columns: StructType | None = None
     mode: MergeMode = MergeMode.LENIENT
 
     def __post_init__(self) -> None:
@@ -61,6 +74,10 @@ class LoadSpec:
         if self.mode is MergeMode.EVOLVE and self.strategy is not Strategy.UPSERT:
             raise ManifestError("only an upserted table can evolve")
 
+    @property
+    def keeps_undeclared_columns(self) -> bool:
+        return self.mode is MergeMode.EVOLVE
+
     @property
     def bronze_name(self) -> str:
         return f"bronze.{self.name}"
@@ -87,7 +104,10 @@ def read_entries(spark: SparkSession, path: str) -> DataFrame:
     if suffix not in ("json", "yaml", "yml"):
         raise ManifestError(f"{path}: a manifest must be a .csv, .json, .yaml or .yml file")
     text = Files(spark).read_text(path)
-    document = json.loads(text) if suffix == "json" else _load_yaml(text)
+    try:
+        document = json.loads(text) if suffix == "json" else _load_yaml(text)
+    except ValueError as problem:
+        raise ManifestError(f"{path}: {problem}") from problem
     rows = [[_as_text(entry.get(name)) for name in FIELDS] for entry in _document_entries(document)]
     return from_rows(spark, rows, StructType([StructField(name, StringType()) for name in FIELDS]))
 
@@ -141,7 +161,7 @@ def _to_spec(row: Row, declared: Mapping[str, StructType]) -> LoadSpec:
             columns=StructType.fromDDL(ddl) if (ddl := entry.get("columns")) else declared.get(entry["bronze_table"]),
             mode=MergeMode(entry.get("merge_mode") or "lenient"),
         )
-    except ValueError as problem:
+    except (ValueError, ParseException) as problem:
         raise ManifestError(f"manifest entry {entry.get('bronze_table')!r}: {problem}") from problem
 
 
@@ -150,7 +170,10 @@ def _load_yaml(text: str) -> Any:
         import yaml
     except ImportError as missing:
         raise ManifestError("reading a YAML manifest needs the PyYAML package") from missing
-    return yaml.safe_load(text)
+    try:
+        return yaml.safe_load(text)
+    except yaml.YAMLError as problem:
+        raise ManifestError(str(problem)) from problem
 
 
 def _document_entries(document: Any) -> Iterator[Mapping]:

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain, islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -19,11 +20,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from cupel.errors import SchemaError
 from cupel.functions.casts import type_bits
-from cupel.functions.columns import quote
+from cupel.functions.columns import text_literal
 from cupel.functions.frames import spread
 from cupel.sources import xlsx
 from cupel.sources.delivery import Delivery
-from cupel.sources.manifest import LoadSpec
+from cupel.sources.manifest import Source
 from cupel.storage.scratch import materialize
 
 cloudpickle.register_pickle_by_value(xlsx)
@@ -53,14 +54,16 @@ def scan_sheets(workbooks: DataFrame, sheets: Column) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
     sheet_rows = xlsx.sheet_rows
 
+    def rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
+        for place in range(batch.num_rows):
+            (file,) = batch.slice(place, 1).to_pylist()
+            for row in sheet_rows(file.pop("xlsx_bytes") or b"", file.pop("sheets")):
+                yield file | row
+
     def open_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for place in range(batch.num_rows):
-                (file,) = batch.slice(place, 1).to_pylist()
-                rows = sheet_rows(file.pop("xlsx_bytes") or b"", file.pop("sheets"))
-                for start in range(0, len(rows), _ROWS_PER_BATCH):
-                    chunk = [file | row for row in rows[start : start + _ROWS_PER_BATCH]]
-                    yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+        rows = chain.from_iterable(map(rows_of, batches))
+        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
     return spread(wanted.where("size(sheets) > 0")).mapInArrow(open_workbooks, schema)
 
@@ -70,7 +73,7 @@ def sheet_map(**sheets: str | None) -> Column:
     return F.map_from_arrays(F.lit(list(sheets)), F.lit(list(sheets.values()))).cast("map<string, string>")
 
 
-def manifest_sheets(specs: Sequence[LoadSpec]) -> Column:
+def manifest_sheets(specs: Sequence[Source]) -> Column:
     """The `sheets` argument that reads from each workbook what the entries with its `read_path` ask for."""
     sheets = sheet_map()
     for path in sorted({spec.read_path for spec in specs}):
@@ -89,7 +92,7 @@ def cell_value(name: str, data_type: T.DataType | None) -> Column:
 
     Without a type, a cell of any kind is written as text.
     """
-    cell = f"try_element_at(cells, string(X'{name.encode().hex()}'))"
+    cell = f"try_element_at(cells, {text_literal(name)})"
     if data_type is not None:
         return F.expr(_value_sql(cell, data_type))
     return F.coalesce(*[F.expr(_value_sql(cell, form)).cast("string") for form in _TEXT_FORMS])
@@ -150,7 +153,7 @@ class SheetDelivery(Delivery):
         return skipped_workbooks(_scanned([self])) if self.n_skipped else None
 
 
-def find_deliveries(workbooks: DataFrame, specs: Sequence[LoadSpec]) -> list[SheetDelivery]:
+def find_deliveries(workbooks: DataFrame, specs: Sequence[Source]) -> list[SheetDelivery]:
     """The entries' deliveries among `workbooks`, which also have a `read_path`. Each file is opened once."""
     scanned = materialize(scan_sheets(workbooks, manifest_sheets(specs)), "sheets", "bronze_table", "delivery_date")
     sheets = scanned.where("status IS NOT NULL").select(

@@ -1,7 +1,7 @@
 """The per-file step of the workbook scan: unzip an .xlsx file and list the stored cell values of a sheet.
 
-This is the only code that runs in Python workers. It imports nothing from the package and is sent along with
-the job, so executors need no installation.
+This module runs in Python workers. It imports nothing from the package and is sent along with the job, so
+executors need no installation.
 """
 
 from __future__ import annotations
@@ -125,11 +125,12 @@ def _local(tag: str) -> str:
 
 def _text(item: Element) -> str:
     """Plain or rich text with its pieces joined. Phonetic hints are not part of it."""
-    return _unescape("".join(piece.text or "" for piece in [*item.findall("{*}t"), *item.findall("{*}r/{*}t")]))
+    pieces = [piece for child in item for piece in (child if _local(child.tag) == "r" else [child])]
+    return _unescape("".join(piece.text or "" for piece in pieces if _local(piece.tag) == "t"))
 
 
 def _unescape(text: str) -> str:
-    return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text)
+    return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
 
 
 def _column_number(address: str) -> int:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,6 +14,11 @@ def unique_name(prefix: str) -> str:
     return f"{prefix}-{uuid4().hex[:16]}"
 
 
+def path_of_uri(uri: str) -> str:
+    """A file's address as Spark reports it, spelled the way that `Files` spells paths."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 class Files:
     """Lists and renames folders and keeps small text files. Table data is left to Spark's readers and writers."""
 
@@ -71,3 +79,13 @@ class Files:
         system.mkdirs(location)
         system.deleteOnExit(location)
         return location.toString()
+
+    @contextmanager
+    def work_folder(self, parent: str, prefix: str) -> Iterator[str]:
+        """Make a new folder under `parent` for the length of a `with` block. That folder alone is then removed."""
+        system, location = self._resolve(f"{parent}/{unique_name(prefix)}")
+        system.mkdirs(location)
+        try:
+            yield location.toString()
+        finally:
+            system.delete(location, True)

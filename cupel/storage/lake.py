@@ -1,20 +1,23 @@
-"""Tables as folders of Parquet files that are written once and never changed.
+"""Tables of Parquet files that are written once and never changed.
 
 Plain Parquet has no MERGE and cannot be overwritten while it is read. So a load *stages* its output in a
-new folder and then *publishes* one small file that lists the folders which now make up the table::
+new folder and then *publishes* one small file that lists the parts which now make up the table::
 
     <root>/silver/accounts/load-3f9c…/        rows written by one load
-    <root>/silver/accounts/_versions/7.json   the folders, schema and applied batches of version 7
+    <root>/silver/accounts/_versions/7.json   the parts, schema and applied batches of version 7
 
-Readers see a table wholly old or wholly new, a stopped job leaves nothing half done, and folders that a load
+Readers see a table wholly old or wholly new, a stopped job leaves nothing half done, and parts that a load
 does not touch are listed again instead of being rewritten. Each table takes one writer at a time.
 """
 
 from __future__ import annotations
 
+import dataclasses
 import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
+from functools import cached_property
+from posixpath import dirname
 from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -22,8 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.errors import ConcurrentWriteError, MissingTableError, SchemaError
-from cupel.functions.columns import quote, quoted
-from cupel.storage.files import Files, unique_name
+from cupel.storage.catalog import point_view_at
+from cupel.storage.files import Files, path_of_uri, unique_name
 
 
 class Batch(NamedTuple):
@@ -43,6 +46,10 @@ class Staged:
     split_by: str | None
     metrics: Mapping[str, Any]
 
+    @property
+    def n_rows(self) -> int:
+        return self.metrics["n_rows"]
+
     @property
     def row_schema(self) -> StructType:
         return StructType([column for column in self.schema if column.name != self.split_by])
@@ -59,14 +66,15 @@ class Staged:
 class Table:
     """One version of a table; version 0 is a table that does not exist yet.
 
-    `folders` gives each folder a label, by which a load finds the part of the table that it has to rewrite.
+    `parts` are its folders and single files. Each has a label, by which a load can tell what it need not read.
+    `applied` has the id of the last batch from every source, and `n_rows` the row count if it is known.
     """
 
     lake: Lake
     name: str
     version: int = 0
     schema: StructType = field(default_factory=StructType)
-    folders: Mapping[str, str] = field(default_factory=dict)
+    parts: Mapping[str, str] = field(default_factory=dict)
     applied: Mapping[str, str] = field(default_factory=dict)
     n_rows: int | None = 0
 
@@ -77,46 +85,82 @@ class Table:
     def has_applied(self, batch: Batch | None) -> bool:
         return batch is not None and self.applied.get(batch.source) == batch.id
 
-    def read(self, folders: Iterable[str] | None = None) -> DataFrame:
-        """The table's rows, or those in some of its folders. Later loads do not change the result."""
+    def read(self, paths: Iterable[str] | None = None) -> DataFrame:
+        """The table's rows, or those in some of its folders and files. Later loads do not change the result."""
         if not self.exists:
             raise MissingTableError(f"no table {self.name} under {self.lake.root}")
-        return self.lake.spark.read.schema(self.schema).parquet(*(self.folders if folders is None else folders))
+        paths = tuple(self.parts if paths is None else paths)
+        if paths not in self._scans:
+            self._scans[paths] = self.lake.spark.read.schema(self.schema).parquet(*paths)
+        return self._scans[paths]
+
+    @cached_property
+    def _scans(self) -> dict[tuple[str, ...], DataFrame]:
+        """A version's files never change, so they are listed only once."""
+        return {}
 
     def read_since(self, earlier: Table) -> DataFrame:
-        """The rows that appends have added since an earlier version."""
-        return self.read(folder for folder in self.folders if folder not in earlier.folders)
+        """The rows in the files written since an earlier version: after appends, exactly the added rows."""
+        return self.read(self.files() - earlier.files())
+
+    def files(self, parts: Iterable[str] | None = None) -> set[str]:
+        return set(map(path_of_uri, self.read(parts).inputFiles())) if self.parts else set()
+
+    def counted(self) -> Table:
+        """The same version with a known `n_rows`, which loads then carry forward without counting again."""
+        return self if self.n_rows is not None else dataclasses.replace(self, n_rows=self.read().count())
 
     def count(self) -> int:
-        return self.read().count() if self.n_rows is None else self.n_rows
+        return self.counted().n_rows
 
-    def stage(self, rows: DataFrame, split_by: str | None = None, drop: Iterable[str] = (), **metrics: Column) -> Staged:
-        """Write `rows` to a new folder. The same pass counts them (`n_rows`) and computes the aggregates `metrics`.
+    def stage(
+        self, rows: DataFrame, split_by: str | None = None, drop: Iterable[str] = (), **metrics: Column
+    ) -> Staged:
+        """Write `rows` to a new folder. The same pass counts them and computes the aggregates `metrics`.
 
         The columns in `drop` only serve the metrics and are not written.
         """
-        folder = f"{self.lake.home(self.name)}/{unique_name('load')}"
-        observation = Observation()
-        named = [metric.alias(name) for name, metric in metrics.items()]
-        written = rows.observe(observation, F.expr("count(1) AS n_rows"), *named).drop(*drop)
-        written.write.parquet(folder, partitionBy=split_by)
-        return Staged(self.lake, folder, written.schema, split_by, observation.get)
+        return self.lake.stage(f"{self.lake.home(self.name)}/{unique_name('load')}", rows, split_by, drop, **metrics)
 
     def publish(
-        self, schema: StructType, folders: Mapping[str, str], n_rows: int | None = None, batch: Batch | None = None
+        self, schema: StructType, parts: Mapping[str, str], n_rows: int | None = None, batch: Batch | None = None
     ) -> Table:
-        """Make `folders` the table's next version and, in the same step, record `batch` as applied."""
-        applied = {**self.applied, **dict([batch] if batch else [])}
-        successor = Table(self.lake, self.name, self.version + 1, schema, dict(folders), applied, n_rows)
+        """Make `parts` the table's next version and, in the same step, record `batch` as applied."""
+        applied = {**self.applied, batch.source: batch.id} if batch else self.applied
+        successor = Table(self.lake, self.name, self.version + 1, schema, dict(parts), applied, n_rows)
         self.lake.record(successor)
         return successor
 
+    def swap(
+        self,
+        replaced: Iterable[str],
+        written: Mapping[str, str],
+        schema: StructType,
+        n_added: int | None = None,
+        batch: Batch | None = None,
+    ) -> Table:
+        """Publish the parts `written` in place of some folders and files. All others stay as they are."""
+        replaced = set(replaced)
+        partly_replaced = set(map(dirname, replaced))
+        kept = {
+            path: label
+            for part, label in self.parts.items()
+            for path in (self.files([part]) if part in partly_replaced else [part])
+            if path not in replaced
+        }
+        n_rows = None if self.n_rows is None or n_added is None else self.n_rows + n_added
+        return self.publish(schema, {**kept, **written}, n_rows, batch)
+
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> Table:
         """Replace both the rows and the schema."""
-        if not rows.columns:
-            return self.publish(rows.schema, {}, 0, batch)
         staged = self.stage(rows)
-        return self.publish(rows.schema, {staged.folder: ""}, staged.metrics["n_rows"], batch)
+        return self.publish(rows.schema, {staged.folder: ""}, staged.n_rows, batch)
+
+    def take_over(self, staged: Staged, batch: Batch | None = None) -> Table:
+        """`replace` with rows that were staged outside the table; their folder moves into it."""
+        folder = f"{self.lake.home(self.name)}/{unique_name('load')}"
+        self.lake.files.rename_if_free(staged.folder, folder)
+        return self.publish(staged.schema, {folder: ""}, staged.n_rows, batch)
 
     def accepts(self, schema: StructType) -> bool:
         """Whether rows of this schema can be appended."""
@@ -126,22 +170,22 @@ class Table:
         """Add a staged folder to the table, which is created if it is missing. Stored rows are not touched."""
         if not self.accepts(schema):
             raise SchemaError(f"{self.name} is {self.schema.simpleString()}, not {schema.simpleString()}")
-        folders = {**self.folders, folder: ""}
-        return self.publish(self.schema if self.exists else schema, folders, self.grown_by(n_added), batch)
+        return self.swap([], {folder: ""}, self.schema if self.exists else schema, n_added, batch)
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> tuple[Table, int]:
         """Add rows; returns the table and their number. Without rows, neither a data file nor a version is written."""
         staged = self.stage(rows.withColumn("_part", F.lit("added")), "_part")
-        if n_added := staged.metrics["n_rows"]:
-            return self.extend(rows.schema, staged.splits()["added"], n_added, batch), n_added
+        if staged.n_rows:
+            return self.extend(rows.schema, staged.splits()["added"], staged.n_rows, batch), staged.n_rows
         return self if self.exists else self.publish(rows.schema, {}, 0, batch), 0
 
     def adopt(self, path: str) -> Table:
-        """Make existing Parquet data the table's content. It is not copied, and no load ever changes it."""
-        return self.publish(self.lake.spark.read.parquet(path).schema, {self.lake.files.absolute(path): ""})
+        """Make existing Parquet data the table's content. No load ever changes it.
 
-    def grown_by(self, n_added: int) -> int | None:
-        return None if self.n_rows is None else self.n_rows + n_added
+        It stays where it is, unless it keeps column values in folder names: then it is copied.
+        """
+        rows, path = self.lake.spark.read.parquet(path), self.lake.files.absolute(path)
+        return self.replace(rows) if self.lake.files.glob(f"{path}/*=*") else self.publish(rows.schema, {path: ""})
 
 
 class Lake:
@@ -159,10 +203,14 @@ class Lake:
 
     def home(self, name: str) -> str:
         levels = name.split(".")
-        if not all(levels) or set(name) & set("/\\:*?[]{}"):
+        if not all(levels) or len(levels) > 3 or set(name) & set("/\\:*?[]{}"):
             raise ValueError(f"{name!r} is not a table name")
         return "/".join([self.root, *levels])
 
+    def table_names(self) -> list[str]:
+        homes = [path for depth in (1, 2, 3) for path in self.files.glob(f"{self.root}{'/*' * depth}/_versions")]
+        return sorted(dirname(path).removeprefix(f"{self.root}/").replace("/", ".") for path in homes)
+
     def table(self, name: str, version: int | None = None) -> Table:
         """The latest version of a table, or an earlier one."""
         version = self._latest_version(name) if version is None else version
@@ -170,33 +218,30 @@ class Lake:
             return Table(self, name)
         stored = json.loads(self.files.read_text(self._version_file(name, version)))
         schema = StructType.fromJson(stored["schema"])
-        return Table(self, name, version, schema, stored["folders"], stored["applied"], stored["n_rows"])
+        return Table(self, name, version, schema, stored["parts"], stored["applied"], stored["n_rows"])
 
     def read(self, name: str) -> DataFrame:
         return self.table(name).read()
 
+    def stage(
+        self, folder: str, rows: DataFrame, split_by: str | None = None, drop: Iterable[str] = (), **metrics: Column
+    ) -> Staged:
+        """`Table.stage` into a folder of the caller's choice, which must not exist."""
+        observation = Observation()
+        named = [metric.alias(name) for name, metric in metrics.items()]
+        written = rows.observe(observation, F.expr("count(1) AS n_rows"), *named).drop(*drop)
+        written.write.parquet(folder, partitionBy=split_by)
+        return Staged(self, folder, written.schema, split_by, observation.get)
+
     def record(self, table: Table) -> None:
         """Store the file of a new version: the single step with which a load becomes visible."""
-        content = dict(
-            schema=table.schema.jsonValue(), folders=table.folders, applied=table.applied, n_rows=table.n_rows
-        )
+        content = dict(schema=table.schema.jsonValue(), parts=table.parts, applied=table.applied, n_rows=table.n_rows)
         draft = self._version_file(table.name, unique_name("draft"))
         self.files.write_text(draft, json.dumps(content, indent=1))
         if not self.files.rename_if_free(draft, self._version_file(table.name, table.version)):
             raise ConcurrentWriteError(f"version {table.version} of {table.name} was written by another job")
         if self.catalog and table.schema:
-            self._point_view_at(table)
-
-    def unused_folders(self, name: str, keep_versions: int = 1) -> list[str]:
-        """The table's load folders that its last versions do not need. Deleting them is left to the operator."""
-        latest = self._latest_version(name)
-        kept = range(max(1, latest - max(1, keep_versions) + 1), latest + 1)
-        used = {folder for version in kept for folder in self.table(name, version).folders}
-        partly_used = {folder.rpartition("/")[0] for folder in used}
-        found = []
-        for load in self.files.glob(f"{self.home(name)}/load-*"):
-            found += self.files.glob(f"{load}/*=*") if load in partly_used else [load]
-        return [folder for folder in found if folder not in used]
+            point_view_at(self.spark, table.name, table.schema, table.parts)
 
     def _version_file(self, name: str, version: int | str) -> str:
         return f"{self.home(name)}/_versions/{version}.json"
@@ -211,16 +256,6 @@ class Lake:
                 step //= 2
         return latest
 
-    def _point_view_at(self, table: Table) -> None:
-        columns = ", ".join(quoted(table.schema.names))
-        nulls = ", ".join(f"CAST(NULL AS {c.dataType.simpleString()}) AS {quote(c.name)}" for c in table.schema)
-        selects = [f"SELECT {nulls} WHERE false"]
-        selects += [f"SELECT {columns} FROM parquet.{quote(folder)}" for folder in table.folders]
-        levels = quoted(table.name.split("."))
-        if len(levels) > 1:
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {'.'.join(levels[:-1])}")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {'.'.join(levels)} AS {' UNION ALL '.join(selects)}")
-
 
 def _column_types(schema: StructType) -> dict[str, str]:
     return {column.name.lower(): column.dataType.simpleString() for column in schema}

@@ -34,7 +34,8 @@ def replay(table: DataFrame, sink: Sink, n_waves: int = 3) -> None:
     """
     spark = table.sparkSession
     files, folder = Files(spark), scratch_folder(spark, "replay")
-    table.withColumn("_wave", F.pmod(row_hash(table.columns), n_waves)).write.parquet(f"{folder}/waves", partitionBy="_wave")
+    waves = table.withColumn("_wave", F.pmod(row_hash(table.columns), n_waves))
+    waves.write.parquet(f"{folder}/waves", partitionBy="_wave")
     for number, wave in enumerate(files.glob(f"{folder}/waves/_wave=*") or [None]):
         if wave is None:
             table.limit(0).write.parquet(f"{folder}/inbox/{number}")

@@ -9,25 +9,28 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cupel.errors import MissingTableError
 from cupel.functions.columns import any_null, column, packed, quote, quoted, unpacked
 from cupel.functions.dates import utc_day
 from cupel.functions.frames import spread
 from cupel.functions.metadata import Strategy
 from cupel.operators import extracts, insert_only
 from cupel.operators.extracts import ExtractLayout
+from cupel.operators.key_filter import narrow
+from cupel.operators.skew import lookup
 from cupel.plans.loads import load
 from cupel.plans.maintenance import compact
 from cupel.plans.quarantine import set_aside
+from cupel.plans.rewrites import clustered, paths_with_keys, publish_history, stage_history
 from cupel.run import Run
 from cupel.sources import csv_text
 from cupel.storage.lake import Batch, Lake, Staged, Table
-from cupel.streaming.buckets import Buckets
 
-APPENDS_PER_COMPACTION = 32
+VERSIONS_PER_COMPACTION = 32
 
 
 @dataclass(frozen=True)
@@ -66,59 +69,64 @@ class InsertOnlySink:
 class UpsertSink:
     """Keeps every key's newest row, with the `first_seen` and `last_seen` days of the key.
 
-    The precedence columns are stored too, so that a late row can never overwrite a newer one.
+    The precedence columns are stored too, so that a late row can never overwrite a newer one. A micro-batch rewrites
+    only the files that hold its keys.
     """
 
     lake: Lake
     table: str
     layout: ExtractLayout
-    buckets: Buckets
 
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
         table, layout = self.lake.table(self.table), self.layout
         if table.has_applied(batch):
             return
-        arrived = _take_in(table, rows, layout.keys, batch, buckets=F.collect_set(self.buckets.number()))
-        touched = arrived.metrics["buckets"]
         keys, carried, day = quoted(layout.keys), [*layout.values, *layout.precedence], quote(layout.day)
-        contenders = _keyed_rows(arrived).selectExpr(*keys, *quoted(carried), f"{day} AS first_seen", f"{day} AS last_seen")
-        if table.exists:
-            contenders = contenders.unionByName(table.read(self.buckets.folders(table, touched)))
+        arrived = _keyed_rows(_take_in(table, rows, layout.keys, batch))
+        contenders = arrived.selectExpr(*keys, *quoted(carried), f"{day} AS first_seen", f"{day} AS last_seen")
+        if replaced := paths_with_keys(table, table.parts, arrived, layout.keys):
+            contenders = contenders.unionByName(table.read(replaced))
         folded = contenders.groupBy(keys).agg(
             F.max(packed(["last_seen", *layout.precedence, *layout.values])).alias("_newest"),
             F.min("first_seen").alias("first_seen"),
         )
         state = folded.select(*keys, *unpacked("_newest", carried), "first_seen", "_newest.last_seen")
-        self.buckets.rewrite(table, touched, state, batch)
+        staged = table.stage(clustered(state, layout.keys, contenders))
+        _tidy(table.swap(replaced, {staged.folder: ""}, staged.schema, batch=batch))
 
 
 @dataclass(frozen=True)
 class HistorySink:
     """Keeps type 2 history, and rewrites a key's versions when late rows or corrections arrive.
 
-    A late row can split a version in two. What held on the days after it is not in the history, so each key's row of
-    every day is kept in the table `<table>_days`, and the history is derived from that.
+    A late row can split a version in two. What held on the days after it is not in the history, so all rows are also
+    appended to the table `<table>_rows`. The versions of a micro-batch's keys, and only those, are derived from that.
     """
 
     lake: Lake
     table: str
     layout: ExtractLayout
-    buckets: Buckets
 
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
-        history, days = self.lake.table(self.table), self.lake.table(f"{self.table}_days")
+        history, log, keys = self.lake.table(self.table), self.lake.table(f"{self.table}_rows"), self.layout.keys
         if history.has_applied(batch):
             return
-        arrived = _take_in(history, rows, self.layout.keys, batch, buckets=F.collect_set(self.buckets.number()))
-        is_laid_out = not self.buckets.folders(history, ())
-        touched = arrived.metrics["buckets"] if is_laid_out else range(self.buckets.count)
-        if not days.has_applied(batch):
-            known = _keyed_rows(arrived)
-            if days.exists:
-                known = known.select(quoted(days.schema.names)).union(days.read(self.buckets.folders(days, touched)))
-            days = self.buckets.rewrite(days, touched, extracts.daily_winners(known, self.layout), batch)
-        versions = extracts.change_history(days.read(self.buckets.folders(days, touched)), self.layout)
-        self.buckets.rewrite(history, touched, versions, batch)
+        if history.parts and not log.exists:
+            raise MissingTableError(f"{history.name} cannot be continued without the rows behind it in {log.name}")
+        staged = _take_in(history, rows, keys, batch)
+        if (n_keyed := staged.n_rows - staged.metrics["n_keyless"]) and not log.has_applied(batch):
+            log = _tidy(log.extend(rows.schema, staged.splits()["keyed"], n_keyed, batch))
+
+        arrived = _keyed_rows(staged)
+        replaced = paths_with_keys(history, history.parts, arrived, keys)
+        if replaced:
+            touched, stored = arrived.select(quoted(keys)).distinct(), history.read(replaced)
+            known = lookup(narrow(log.read(), arrived, keys), touched, keys, "left_semi")
+            versions = lookup(stored, touched, keys, "left_anti").union(extracts.change_history(known, self.layout))
+            versions = clustered(versions, keys, arrived, stored)
+        else:
+            versions = clustered(extracts.change_history(arrived, self.layout), keys, arrived)
+        _tidy(publish_history(history, stage_history(history, versions), replaced, batch=batch))
 
 
 @dataclass(frozen=True)
@@ -142,8 +150,7 @@ class KeyMonitorSink:
         is_late = (utc_day(column(self.arrived_at)) > column(self.day)).cast("int")
         arrived = rows.select(*quoted(identity), F.lit(1).alias("_n"), is_late.alias("_late"))
         if seen.exists:
-            days = arrived.agg(F.collect_set(column(self.day))).scalar()
-            arrived = arrived.union(seen.read().where(F.array_contains(days, column(self.day))).selectExpr("*", "0", "0"))
+            arrived = arrived.union(narrow(seen.read(), rows, identity).selectExpr("*", "0", "0"))
         per_key = arrived.groupBy(quoted(identity)).agg(
             F.expr("sum(_n) AS _n"), F.expr("sum(_late) AS _late"), F.expr("IF(min(_n) = 1, 'new', 'seen') AS _part")
         )
@@ -168,11 +175,11 @@ class KeyMonitorSink:
         return totals.withColumn("passed", F.expr("n_null_keys = 0 AND n_duplicates = 0"))
 
 
-def _take_in(table: Table, rows: DataFrame, keys: Sequence[str], batch: Batch, **metrics: Column) -> Staged:
+def _take_in(table: Table, rows: DataFrame, keys: Sequence[str], batch: Batch) -> Staged:
     """Write a micro-batch once, which also tells the planner its size, and quarantine the rows without a key."""
     marked = rows.withColumn("_reason", F.when(any_null(keys), "null_key"))
     marked = marked.withColumn("_part", F.expr("IF(_reason IS NULL, 'keyed', 'keyless')"))
-    staged = table.stage(marked, "_part", n_keyless=F.count("_reason"), **metrics)
+    staged = table.stage(marked, "_part", n_keyless=F.count("_reason"))
     set_aside(table, staged, "keyless", staged.metrics["n_keyless"], batch)
     return staged
 
@@ -181,6 +188,5 @@ def _keyed_rows(arrived: Staged) -> DataFrame:
     return arrived.read().where("_part = 'keyed'").drop("_part", "_reason")
 
 
-def _tidy(table: Table) -> None:
-    if table.version % APPENDS_PER_COMPACTION == 0:
-        compact(table)
+def _tidy(table: Table) -> Table:
+    return compact(table) if table.version % VERSIONS_PER_COMPACTION == 0 else table
