@@ -42,7 +42,8 @@ COLUMNS = {
     "bronze_accounts": DECLARED["accounts"],
     "bronze_subscriptions": DECLARED["subscriptions"],
     "bronze_payments": DECLARED["payments"],
-    "silver_accounts": DECLARED["accounts"] | dict(start_date="date", end_date="string", iscurrent="int", jobrunid="int"),
+    "silver_accounts": DECLARED["accounts"]
+    | dict(start_date="date", end_date="string", iscurrent="int", jobrunid="int"),
     "silver_subscriptions": DECLARED["subscriptions"]
     | dict(created_date="timestamp", updated_date="timestamp", jobrunid="int"),
     "silver_payments": DECLARED["payments"] | dict(start_date="timestamp", jobrunid="int"),
@@ -58,7 +59,8 @@ COLUMNS = {
     ),
 }
 
-TEXTS = ["a", "A", " a ", "", "null", 'say "x", \\', "two\r\nlines\n", "\N{MUSICAL SYMBOL G CLEF}", "\N{FULLWIDTH TILDE}"]
+TEXTS = ["a", "A", " a ", "", "null", 'say "x", \\', "two\r\nlines\n"]
+TEXTS += ["\N{MUSICAL SYMBOL G CLEF}", "\N{FULLWIDTH TILDE}"]
 DAYS = [date.fromisoformat(day) for day in "2023-02-01 2023-06-30 2023-12-31 2024-03-01 2024-03-31 2024-05-31".split()]
 ODD_ENDS = ["null"] * 4 + ["2024", "2024-02-30", "2024-4-1", ""]
 MISFITS = ["n/a", "1.5", "yes", "2024-02-30", "2024-1-1", "1e3", "1d", "NaN", " 7", "9" * 12, "9" * 25, "9" * 40]
@@ -160,7 +162,8 @@ class _Maker(random.Random):
                 if day_no == 4:
                     texts = {"accounts": [""], "payments": texts[2:3] * 2, "tariffs": [files[-3][-1]]}.get(name, [])
                 files += [(f"landing/{name}.csv", day, moment(day, self.choice([0, 300])), text) for text in texts]
-        files += [("landing/other.csv", day, moment(day), text) for day, text in zip(DAYS, ["a,b", "\n", '"b\n",B,a\n1'])]
+        for day, text in zip(DAYS, ["a,b", "\n", '"b\n",B,a\n1']):
+            files.append(("landing/other.csv", day, moment(day), text))
         return [dict(zip(COLUMNS["csv_files"], (file_id, *file))) for file_id, file in enumerate(files, 2**31 - 3)]
 
     def csv_text(self, header, rows, keys):

@@ -5,11 +5,26 @@ import os
 import pytest
 
 from cupel import Backups, Lake
+from cupel.functions.frames import from_rows
+from cupel.operators import key_filter, skew
+from cupel.plans import rewrites
 from cupel.session import open_session
+from cupel.sources import csv_splits
 from tests import awkward
 
 BUILT_BY_TESTS = {"awkward": awkward.write_tables, "empty": awkward.write_empty_tables}
 
+# Limits under which a few rows take the paths that are meant for large tables, keys and files.
+TINY_LIMITS = [
+    (skew, "LARGE_KEY_ROWS", 6),
+    (skew, "MIN_BYTES_TO_SAMPLE", 0),
+    (skew, "COPIES_PER_CHUNK", 4),
+    (key_filter, "MIN_BYTES_TO_FILTER", 0),
+    (key_filter, "MIN_SIZE_RATIO", 0),
+    (rewrites, "MIN_BYTES_TO_SEARCH", 0),
+    (csv_splits, "LARGE_FILE_BYTES", 100),
+]
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -17,11 +32,14 @@ def pytest_addoption(parser):
         default="sf0.001,awkward,empty",
         help="what the queries run on: folders under TEST_DATA_DIR, 'empty', 'awkward' or 'awkward:<seed>'",
     )
+    parser.addoption("--as-if-large", action="store_true", help="run the queries on the paths meant for large data")
 
 
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
         metafunc.parametrize("data_dir", metafunc.config.getoption("tables").split(","), indirect=True, scope="session")
+        if metafunc.config.getoption("as_if_large"):
+            metafunc.fixturenames.append("as_if_large")
 
 
 @pytest.fixture(scope="session")
@@ -31,9 +49,12 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.driver.memory": "4g",
+        # Tiny jobs never repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = open_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
 
@@ -48,9 +69,15 @@ def data_dir(request, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture
+def frame(spark):
+    """A function that makes a DataFrame of a schema and rows."""
+    return lambda schema, rows=(): from_rows(spark, rows, schema)
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
-    return Lake(spark, str(tmp_path / "lake"))
+    return Lake(spark, str(tmp_path / "my lake"))
 
 
 @pytest.fixture
@@ -58,6 +85,19 @@ def backups(spark, tmp_path):
     return Backups(spark, str(tmp_path / "backups"))
 
 
+@pytest.fixture
+def write(tmp_path):
+    """A function that writes text or bytes to a path under the test's folder, and returns the whole path."""
+
+    def write_file(name, content):
+        path = tmp_path / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content if isinstance(content, bytes) else content.encode())
+        return str(path)
+
+    return write_file
+
+
 @pytest.fixture
 def settings(spark):
     """A function that changes session settings for the length of one test."""
@@ -71,3 +111,11 @@ def settings(spark):
     yield change
     for key, value in changed.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_if_large(monkeypatch, settings):
+    """Make small data take the paths of large data, and let Spark broadcast nothing by its own choice."""
+    for module, name, value in TINY_LIMITS:
+        monkeypatch.setattr(module, name, value)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})

@@ -156,7 +156,8 @@ def read_sheet(content, name):
     tabs = [tab for tab in part("workbook.xml").findall(".//{*}sheet") if name in (None, tab.get("name"))]
     if not tabs:
         return "no_sheet"
-    target = next(link.get("Target") for link in part("_rels/workbook.xml.rels") if link.get("Id") in tabs[0].attrib.values())
+    links = part("_rels/workbook.xml.rels")
+    target = next(link.get("Target") for link in links if link.get("Id") in tabs[0].attrib.values())
     strings = ["".join(item.itertext()) for item in part("sharedStrings.xml")]
     rows = defaultdict(dict)
     for cell in part(target).findall(".//{*}c"):
@@ -185,7 +186,8 @@ def cell_value(value, kind):
 
 def sheet_deliveries(data_dir):
     """(day, entry name, entry, what `read_sheet` gives by file id, all records) of every delivery, by day."""
-    for (day, path), files in sorted(grouped(table_rows(data_dir, "workbooks"), ["delivery_date", "read_path"]).items()):
+    uploads = grouped(table_rows(data_dir, "workbooks"), ["delivery_date", "read_path"])
+    for (day, path), files in sorted(uploads.items()):
         for name, entry in entries(data_dir, "excel").items():
             if entry["read_path"] == path:
                 sheets = {file["file_id"]: read_sheet(file["xlsx_bytes"], entry["sheet_name"]) for file in files}

@@ -42,7 +42,8 @@ def test_loaded_key_screen(spark, data_dir):
 
 
 def test_amount_drift(spark, data_dir):
-    rows = [row | {"layer": layer} for layer in ("bronze", "silver") for row in table_rows(data_dir, f"{layer}_payments")]
+    layers = ("bronze", "silver")
+    rows = [row | {"layer": layer} for layer in layers for row in table_rows(data_dir, f"{layer}_payments")]
     groups = grouped([row for row in rows if row["amount"] is not None], ["layer", "currency"])
     found = grouped(rows_of(estimates.approx_amount_drift(spark, data_dir)), ["layer", "currency"])
     assert found.keys() == groups.keys()

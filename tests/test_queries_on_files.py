@@ -131,7 +131,8 @@ def test_excel_key_gate(spark, data_dir):
         n_without_key = sum(isinstance(sheet, tuple) and not set(entry["keys"]) <= set(sheet[0]) for sheet in sheets)
         file_faults = sheets.count("unreadable"), sheets.count("no_sheet"), n_without_key
         key_faults = sum(None in key for key in keys), len(keys) - len(set(keys))
-        expected.append((name, day, len(sheets), *file_faults, len(keys), *key_faults, not any(file_faults + key_faults)))
+        passed = not any(file_faults + key_faults)
+        expected.append((name, day, len(sheets), *file_faults, len(keys), *key_faults, passed))
     assert_rows(uploads.excel_key_gate(spark, data_dir), expected)
 
 

@@ -17,7 +17,9 @@ def daily_runs(data_dir, silver):
     for day, name, entry, header, records in models.csv_deliveries(data_dir):
         days[day].append((name, entry, header, typed(records, DECLARED[name])))
     for day, found in days.items():
-        verdicts = [models.verdict(header, rows, entry["keys"], silver.get(name)) for name, entry, header, rows in found]
+        verdicts = [
+            models.verdict(header, rows, entry["keys"], silver.get(name)) for name, entry, header, rows in found
+        ]
         for (name, entry, _, rows), verdict in zip(found, verdicts):
             yield day, name, entry, rows, verdict, set(verdicts) == {"ok"}
 
@@ -52,7 +54,8 @@ def test_files_to_silver_job(spark, data_dir):
     for day, name, entry, records, verdict, loaded in daily_runs(data_dir, silver):
         n_before, n_changed = len(silver.get(name, [])), 0
         if loaded:
-            silver[name], n_changed, _ = models.merge(silver.get(name), records, entry["load_strategy"], entry["keys"], day)
+            strategy, keys = entry["load_strategy"], entry["keys"]
+            silver[name], n_changed, _ = models.merge(silver.get(name), records, strategy, keys, day)
         n_after = len(silver.get(name, []))
         expected.append((name, day, verdict, loaded, n_after - n_before, n_changed, n_after))
     assert_rows(jobs.files_to_silver_job(spark, data_dir), expected)
@@ -133,7 +136,8 @@ def test_load_reconciliation(spark, data_dir):
         live_rows, live_keys = grouped(live, DECLARED[name]), grouped(live, entry["keys"])
         for row in batch:
             key = pick(row, entry["keys"])
-            found = "reflected" if pick(row, DECLARED[name]) in live_rows else "differs" if key in live_keys else "absent"
+            is_live = pick(row, DECLARED[name]) in live_rows
+            found = "reflected" if is_live else "differs" if key in live_keys else "absent"
             keys_by_outcome[name, "null_key" if None in key else found].append(key)
     expected = [(*outcome, len(keys), len(set(keys))) for outcome, keys in keys_by_outcome.items()]
     assert_rows(merges.load_reconciliation(spark, data_dir), expected)

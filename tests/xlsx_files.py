@@ -48,11 +48,13 @@ def workbook(sheets, properties=""):
             f'<row r="{n}">{"".join(cell(f"{chr(65 + place)}{n}", value) for place, value in enumerate(row))}</row>'
             for n, row in enumerate(rows, 1)
         )
-        parts[f"xl/worksheets/sheet{number}.xml"] = f'<worksheet xmlns="{MAIN}"><sheetData>{body}</sheetData></worksheet>'
+        sheet = f'<worksheet xmlns="{MAIN}"><sheetData>{body}</sheetData></worksheet>'
+        parts[f"xl/worksheets/sheet{number}.xml"] = sheet
         tabs += f'<sheet name={quoteattr(name)} sheetId="{number}" r:id="tab{number}"/>'
         links += link(f"tab{number}", "worksheet", f"worksheets/sheet{number}.xml")
+    main_link = link("a", "officeDocument", "xl/workbook.xml")
     parts |= {
-        "_rels/.rels": f'<Relationships xmlns="{PACKAGE}">{link("a", "officeDocument", "xl/workbook.xml")}</Relationships>',
+        "_rels/.rels": f'<Relationships xmlns="{PACKAGE}">{main_link}</Relationships>',
         "xl/workbook.xml": f'<workbook xmlns="{MAIN}" xmlns:r="{LINKS}">{properties}<sheets>{tabs}</sheets></workbook>',
         "xl/_rels/workbook.xml.rels": f'<Relationships xmlns="{PACKAGE}">{links}</Relationships>',
         "xl/styles.xml": f'<styleSheet xmlns="{MAIN}">{STYLES}</styleSheet>',
