@@ -13,6 +13,9 @@ from pyspark.sql.types import StructType
 
 from cupel.functions.columns import quote, quoted
 
+# The usual size of a Parquet row group, which a scan cannot share among tasks.
+_ROW_GROUP_BYTES = 128 * 2**20
+
 
 def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few Python rows. Going through Arrow lets the planner see its exact size."""
@@ -54,7 +57,7 @@ def total(values: Column | str) -> Column:
 def spread(files: DataFrame) -> DataFrame:
     """Deal rows that each mean much work, such as whole files, to all cores if the scan would leave some idle."""
     n_cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if files.rdd.getNumPartitions() >= n_cores else files.repartition(n_cores)
+    return files if estimated_bytes(files) >= n_cores * _ROW_GROUP_BYTES else files.repartition(n_cores)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -67,7 +67,8 @@ def flag_candidates(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) ->
     """
     if estimated_bytes(table) < MIN_BYTES_TO_FILTER or _key_types(table, keys) != _key_types(wanted, keys):
         return table.withColumn("_candidate", F.lit(True))
-    return _flagged(table, wanted, keys, BROADCAST_WORDS)
+    words = materialize(_words(wanted, keys, BROADCAST_WORDS), "key-filter")
+    return _probe(table, F.broadcast(words), keys, BROADCAST_WORDS, "_candidate")
 
 
 def narrow(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -88,12 +89,8 @@ def narrow(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFram
     if n_wanted > MAX_BROADCAST_KEYS:
         return table
     n_words = min(BROADCAST_WORDS, n_wanted // KEYS_PER_WORD + 1)
-    return _flagged(table, wanted, keys, n_words).where("_candidate").drop("_candidate")
-
-
-def _flagged(table: DataFrame, wanted: DataFrame, keys: Sequence[str], n_words: int) -> DataFrame:
-    words = materialize(_words(wanted, keys, n_words), "key-filter")
-    return _probe(table, F.broadcast(words), keys, n_words, "_candidate")
+    words = F.broadcast(_words(wanted, keys, n_words))
+    return _probe(table, words, keys, n_words, "_candidate").where("_candidate").drop("_candidate")
 
 
 def _located(rows: DataFrame, keys: Sequence[str], n_words: int) -> DataFrame:

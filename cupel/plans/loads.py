@@ -7,6 +7,7 @@ rewritten without a shuffle.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -25,6 +26,8 @@ from cupel.run import Run
 from cupel.sources.manifest import MergeMode
 from cupel.storage.lake import Batch, Staged, Table
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LoadResult:
@@ -51,22 +54,17 @@ def load(
         return LoadResult(table)
     require_columns(rows.columns, keys, "key")
     strict = mode is not MergeMode.LENIENT
-    if not table.exists:
-        first_rows = stamp(rows, strategy, run, real_end_dates=strict)
-        if not strict:
-            created = table.replace(first_rows, batch)
-            return LoadResult(created, n_inserted=created.count())
+    if strict and not table.exists:
         # Even a first strict load must keep doubtful keys out, so it is a merge into an empty table.
-        table = table.publish(first_rows.schema, {}, n_rows=0)
-    require_columns(table.schema.names, METADATA[strategy], f"{strategy.value} metadata")
-    merge = _Merge(table, fit_to_table(rows, table, strategy, mode), keys, run, strict, batch)
-    match strategy:
-        case Strategy.SCD2:
-            return merge.into_history()
-        case Strategy.UPSERT:
-            return merge.upsert()
-        case Strategy.INSERT_ONLY:
-            return merge.append_once() if strict else merge.append()
+        table = table.publish(stamp(rows, strategy, run, real_end_dates=True).schema, {}, n_rows=0)
+    if table.exists:
+        require_columns(table.schema.names, METADATA[strategy], f"{strategy.value} metadata")
+        result = _Merge(table, fit_to_table(rows, table, strategy, mode), keys, run, strict, batch).by(strategy)
+    else:
+        created = table.replace(stamp(rows, strategy, run), batch)
+        result = LoadResult(created, n_inserted=created.count())
+    log.info("%s: %d rows inserted and %d changed", table.name, result.n_inserted, result.n_changed)
+    return result
 
 
 def fit_to_table(rows: DataFrame, table: Table, strategy: Strategy, mode: MergeMode) -> DataFrame:
@@ -97,7 +95,16 @@ class _Merge:
     strict: bool
     batch: Batch | None
 
-    def into_history(self) -> LoadResult:
+    def by(self, strategy: Strategy) -> LoadResult:
+        match strategy:
+            case Strategy.SCD2:
+                return self._into_history()
+            case Strategy.UPSERT:
+                return self._upsert()
+            case Strategy.INSERT_ONLY:
+                return self._append_once() if self.strict else self._append()
+
+    def _into_history(self) -> LoadResult:
         table, keys, strict = self.table, self.keys, self.strict
         compared = table.read(open_parts(table) if strict else None)
         staged_changes = self._stage(scd2.classify(self.rows, compared, keys, strict=strict))
@@ -112,7 +119,7 @@ class _Merge:
         merged = publish_history(table, staged, replaced, staged.metrics["n_inserted"], self.batch)
         return _result(merged, staged, staged_changes)
 
-    def upsert(self) -> LoadResult:
+    def _upsert(self) -> LoadResult:
         table, keys, strict = self.table, self.keys, self.strict
         compared = upsert.widen(table.read(), self.rows)
         staged_changes = self._stage(upsert.classify(self.rows, compared, keys, strict=strict))
@@ -128,11 +135,11 @@ class _Merge:
         merged = table.swap(replaced, written, staged.schema, staged.metrics["n_inserted"], self.batch)
         return _result(merged, staged, staged_changes)
 
-    def append(self) -> LoadResult:
+    def _append(self) -> LoadResult:
         unseen = insert_only.unseen_rows(self.rows, self.table.read(), self.keys)
         return LoadResult(*self.table.append(stamp(unseen, Strategy.INSERT_ONLY, self.run), self.batch))
 
-    def append_once(self) -> LoadResult:
+    def _append_once(self) -> LoadResult:
         """The change set's folder of inserts becomes part of the table as it is."""
         table = self.table
         judged = insert_only.classify(self.rows, table.read(), self.keys)

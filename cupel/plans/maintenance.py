@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
@@ -31,8 +31,8 @@ from cupel.storage.backups import Backups
 from cupel.storage.lake import Lake, Table
 from cupel.storage.scratch import materialize
 
-# Compaction merges the parts that are smaller than this.
-SMALL_PART_BYTES = 16 * 2**20
+# Compaction merges the parts whose average file is smaller than this.
+SMALL_FILE_BYTES = 16 * 2**20
 
 
 def close_missing(table: Table, extract: DataFrame, keys: Sequence[str], run: Run) -> DataFrame:
@@ -89,12 +89,14 @@ def restore_bronze(lake: Lake, backups: Backups, name: str, day: date) -> str |
 
 
 def compact(table: Table) -> Table:
-    """Merge the small parts that frequent loads leave behind. Large ones are not rewritten, and no row changes."""
-    small = defaultdict(list)
+    """Merge the small files that frequent loads leave behind. Large ones are not rewritten, and no row changes."""
+    fragmented, n_files = defaultdict(list), Counter()
     for part, label in table.parts.items():
-        if table.lake.files.size(part) < SMALL_PART_BYTES:
-            small[label].append(part)
-    groups = {label: parts for label, parts in small.items() if len(parts) > 1}
+        sizes = table.lake.files.data_file_sizes(part)
+        if sum(sizes) < SMALL_FILE_BYTES * len(sizes):
+            fragmented[label].append(part)
+            n_files[label] += len(sizes)
+    groups = {label: parts for label, parts in fragmented.items() if n_files[label] > 1}
     written = {table.stage(table.read(parts).hint("rebalance")).folder: label for label, parts in groups.items()}
     return table.swap(chain(*groups.values()), written, table.schema, n_added=0) if written else table
 

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import logging
+
 from cupel.functions.frames import union_all
 from cupel.storage.lake import Batch, Staged, Table
 
+log = logging.getLogger(__name__)
+
 
 def quarantine_of(table: Table) -> Table:
     """The side output of a table: `quarantine.silver_accounts` for `silver.accounts`."""
@@ -18,6 +22,7 @@ def set_aside(table: Table, staged: Staged, split: str, n_rows: int, batch: Batc
     """
     if n_rows == 0 or (quarantine := quarantine_of(table)).has_applied(batch):
         return
+    log.warning("%d rows are kept out of %s; see %s", n_rows, table.name, quarantine.name)
     folder = staged.splits()[split]
     if quarantine.accepts(staged.row_schema):
         quarantine.extend(staged.row_schema, folder, n_rows, batch)

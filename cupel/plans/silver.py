@@ -6,11 +6,13 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
+from pyspark.sql import DataFrame
+
+from cupel.functions.columns import without
 from cupel.parallel import for_each
 from cupel.plans.loads import load
-from cupel.plans.quarantine import quarantine_of
 from cupel.run import Run
-from cupel.sources.manifest import LoadSpec
+from cupel.sources.manifest import LoadSpec, MergeMode
 from cupel.storage.lake import Batch, Lake
 
 log = logging.getLogger(__name__)
@@ -43,10 +45,16 @@ def run_silver(lake: Lake, specs: Sequence[LoadSpec], run: Run) -> list[SilverOu
             return None
         silver = silver.counted()
         batch = Batch(bronze.name, str(bronze.version))
-        result = load(silver, bronze.read(), spec.strategy, spec.keys, run, spec.mode, batch)
-        if result.n_rejected:
-            log.warning("%d rows are rejected; see %s", result.n_rejected, quarantine_of(silver).name)
+        rows = _columns_for_silver(bronze.read(), spec)
+        result = load(silver, rows, spec.strategy, spec.keys, run, spec.mode, batch)
         counts = silver.n_rows, result.n_inserted, result.n_changed, result.n_rejected, result.table.count()
         return SilverOutcome(spec.name, spec.strategy.value, bronze.count(), *counts)
 
     return [outcome for outcome in for_each(lake.spark, load_entry, specs) if outcome]
+
+
+def _columns_for_silver(bronze: DataFrame, spec: LoadSpec) -> DataFrame:
+    """Bronze keeps whatever was delivered. Columns beyond the declared ones only reach an evolving table."""
+    if not spec.columns or spec.mode is MergeMode.EVOLVE:
+        return bronze
+    return bronze.drop(*without(bronze.columns, spec.columns.names))

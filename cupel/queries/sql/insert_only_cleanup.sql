@@ -8,6 +8,6 @@ SELECT * EXCLUDE (business),
 FROM packed
 WINDOW rivals AS (
     PARTITION BY payment_id, if(payment_id IS NULL, business, NULL)
-    ORDER BY start_date, account_id NULLS FIRST, paid_at NULLS FIRST, amount NULLS FIRST, currency NULLS FIRST
-       , pay_channel NULLS FIRST, memo NULLS FIRST, jobrunid)
+    ORDER BY start_date, account_id NULLS FIRST, paid_at NULLS FIRST, amount NULLS FIRST, currency NULLS FIRST,
+        pay_channel NULLS FIRST, memo NULLS FIRST, jobrunid)
 QUALIFY row_number() OVER rivals > 1

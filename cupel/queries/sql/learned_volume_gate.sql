@@ -1,6 +1,6 @@
 -- Every depot's daily extract size against the trend of its earlier days.
 WITH calendar AS (
-    SELECT extract_date, row_number() OVER by_day AS day_no, lead(extract_date) OVER by_day AS day_after
+    SELECT extract_date, row_number() OVER by_day AS day_no
     FROM (SELECT DISTINCT extract_date FROM stock_extracts)
     WINDOW by_day AS (ORDER BY extract_date)
 ), sent AS (

@@ -1,6 +1,7 @@
 -- The rows that each day's run inserted and changed in each silver table.
 WITH dated AS (
-    SELECT * REPLACE (CASE WHEN regexp_full_match(end_date, '\d{4}-\d\d-\d\d') THEN try_cast(end_date AS DATE) END AS end_date)
+    SELECT * REPLACE (
+        CASE WHEN regexp_full_match(end_date, '\d{4}-\d\d-\d\d') THEN try_cast(end_date AS DATE) END AS end_date)
     FROM silver_accounts
 ), row_events(silver_table, run_date, is_change) AS (
     SELECT 'accounts', start_date, false FROM dated

@@ -1,6 +1,7 @@
 -- The account versions in force at the end of each reporting period.
 WITH dated AS (
-    SELECT * REPLACE (CASE WHEN regexp_full_match(end_date, '\d{4}-\d\d-\d\d') THEN try_cast(end_date AS DATE) END AS end_date)
+    SELECT * REPLACE (
+        CASE WHEN regexp_full_match(end_date, '\d{4}-\d\d-\d\d') THEN try_cast(end_date AS DATE) END AS end_date)
     FROM silver_accounts
 ), periods(as_of_date) AS (
     VALUES (DATE '2023-06-30'), (DATE '2023-12-31'), (DATE '2024-05-31')

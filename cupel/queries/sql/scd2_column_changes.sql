@@ -1,6 +1,7 @@
 -- The columns that changed with each account version.
 WITH dated AS (
-    SELECT * REPLACE (CASE WHEN regexp_full_match(end_date, '\d{4}-\d\d-\d\d') THEN try_cast(end_date AS DATE) END AS end_date)
+    SELECT * REPLACE (
+        CASE WHEN regexp_full_match(end_date, '\d{4}-\d\d-\d\d') THEN try_cast(end_date AS DATE) END AS end_date)
     FROM silver_accounts
 )
 SELECT account_id, CAST(row_number() OVER versions AS INTEGER) AS version_no, start_date,
@@ -18,6 +19,6 @@ WHERE account_id IS NOT NULL
 WINDOW versions AS (
     PARTITION BY account_id
     ORDER BY start_date, end_date NULLS LAST,
-        account_name NULLS FIRST, tier NULLS FIRST, country NULLS FIRST, address NULLS FIRST
-       , credit_limit NULLS FIRST, opened_on NULLS FIRST)
+        account_name NULLS FIRST, tier NULLS FIRST, country NULLS FIRST, address NULLS FIRST,
+        credit_limit NULLS FIRST, opened_on NULLS FIRST)
 QUALIFY version_no > 1

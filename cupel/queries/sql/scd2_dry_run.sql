@@ -3,7 +3,8 @@ WITH batch AS (
     SELECT DISTINCT * FROM bronze_accounts
 ), matched AS (
     SELECT b.*, bool_or(t.iscurrent = 1) AS equals_current
-    FROM batch b LEFT JOIN silver_accounts t USING (account_id, account_name, tier, country, address, credit_limit, opened_on)
+    FROM batch b
+    LEFT JOIN silver_accounts t USING (account_id, account_name, tier, country, address, credit_limit, opened_on)
     GROUP BY ALL
 ), counted AS (
     SELECT *, count_if(equals_current IS NULL) OVER (PARTITION BY account_id) AS n_pending FROM matched

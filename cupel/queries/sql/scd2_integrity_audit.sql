@@ -1,6 +1,7 @@
 -- The accounts whose history is broken.
 WITH dated AS (
-    SELECT * REPLACE (CASE WHEN regexp_full_match(end_date, '\d{4}-\d\d-\d\d') THEN try_cast(end_date AS DATE) END AS end_date)
+    SELECT * REPLACE (
+        CASE WHEN regexp_full_match(end_date, '\d{4}-\d\d-\d\d') THEN try_cast(end_date AS DATE) END AS end_date)
     FROM silver_accounts
 ), chained AS (
     SELECT *, coalesce(end_date, DATE 'infinity') AS ends,

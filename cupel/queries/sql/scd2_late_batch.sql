@@ -1,6 +1,7 @@
 -- The accounts' history with the pending batch spliced in as the state of 2024-03-01.
 WITH dated AS (
-    SELECT * REPLACE (CASE WHEN regexp_full_match(end_date, '\d{4}-\d\d-\d\d') THEN try_cast(end_date AS DATE) END AS end_date)
+    SELECT * REPLACE (
+        CASE WHEN regexp_full_match(end_date, '\d{4}-\d\d-\d\d') THEN try_cast(end_date AS DATE) END AS end_date)
     FROM silver_accounts
 ), accepted AS (
     SELECT * FROM (SELECT DISTINCT * FROM bronze_accounts)

@@ -1,6 +1,7 @@
 -- Every payment with the account version in force on its day.
 WITH dated AS (
-    SELECT * REPLACE (CASE WHEN regexp_full_match(end_date, '\d{4}-\d\d-\d\d') THEN try_cast(end_date AS DATE) END AS end_date)
+    SELECT * REPLACE (
+        CASE WHEN regexp_full_match(end_date, '\d{4}-\d\d-\d\d') THEN try_cast(end_date AS DATE) END AS end_date)
     FROM silver_accounts
 ), facts AS (
     SELECT *, CAST(paid_at AT TIME ZONE 'UTC' AS DATE) AS paid_on FROM silver_payments

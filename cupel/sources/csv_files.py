@@ -64,7 +64,7 @@ class CsvDelivery(Delivery):
         return cells.groupBy("delivery_date", "column_name").agg(F.bit_and(fitting_types("text")).alias("type_bits"))
 
 
-def survey(spark: SparkSession, drops: Mapping[str, Drop]) -> list[FileKind]:
+def find_file_kinds(spark: SparkSession, drops: Mapping[str, Drop]) -> list[FileKind]:
     """The kinds of files in the drops of the given read paths. One job serves all paths and days."""
 
     def distinct_kinds(whole_files: bool) -> list:

@@ -71,14 +71,15 @@ class Delivery(ABC, Generic[Spec]):
         return StructType([StructField(name, narrowest_type(bits.get(name))) for name in self.column_names])
 
     def records(self) -> DataFrame:
-        """The rows for bronze: with the declared columns, else with inferred ones.
+        """All delivered columns: with inferred types, or with the declared ones and the undeclared as text.
 
-        An evolving entry keeps exactly the delivered columns, the undeclared ones as text.
+        A declared column that was not delivered is null, unless the source may leave columns out.
         """
-        schema = self.spec.columns or self.inferred_schema()
-        if self.spec.columns and self.spec.keeps_undeclared_columns:
-            declared = [field for field in schema if field.name in self.column_names]
-            added = [StructField(name, StringType()) for name in self.column_names if name not in schema.names]
-            schema = StructType(declared + added)
-        known = self.spec.columns.names if self.spec.columns else ()
-        return self.read(schema).toDF(*storable_names(schema.names, existing=known))
+        if not self.spec.columns:
+            schema = self.inferred_schema()
+            return self.read(schema).toDF(*storable_names(schema.names))
+        declared = self.spec.columns
+        fields = [field for field in declared if field.name in self.column_names or not self.spec.may_omit_columns]
+        fields += [StructField(name, StringType()) for name in self.column_names if name not in declared.names]
+        schema = StructType(fields)
+        return self.read(schema).toDF(*storable_names(schema.names, existing=declared.names))

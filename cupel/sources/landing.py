@@ -46,7 +46,7 @@ class LandingFolder(Landing):
     def _find(self, specs: Sequence[Source], day: date | None) -> Sequence[Delivery]:
         drops = {spec.read_path: drop for spec in specs if (drop := self._drop(spec, day)).days}
         csv_specs, excel_specs = ([s for s in specs if s.file_type == t and s.read_path in drops] for t in FILE_TYPES)
-        kinds = csv_files.survey(self.spark, {spec.read_path: drops[spec.read_path] for spec in csv_specs})
+        kinds = csv_files.find_file_kinds(self.spark, {spec.read_path: drops[spec.read_path] for spec in csv_specs})
         found: list[Delivery] = []
         for spec in csv_specs:
             found += csv_files.to_deliveries(self.spark, spec, drops[spec.read_path], kinds)

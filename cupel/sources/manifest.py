@@ -50,7 +50,7 @@ class Source:
     columns: StructType | None = None
 
     @property
-    def keeps_undeclared_columns(self) -> bool:
+    def may_omit_columns(self) -> bool:
         return False
 
 
@@ -75,7 +75,7 @@ class LoadSpec(Source):
             raise ManifestError("only an upserted table can evolve")
 
     @property
-    def keeps_undeclared_columns(self) -> bool:
+    def may_omit_columns(self) -> bool:
         return self.mode is MergeMode.EVOLVE
 
     @property

@@ -38,9 +38,10 @@ class Files:
         system, location = self._resolve(path)
         return system.exists(location)
 
-    def size(self, path: str) -> int:
+    def data_file_sizes(self, path: str) -> list[int]:
+        """The size of a file, or of each file in a folder except for markers such as _SUCCESS."""
         system, location = self._resolve(path)
-        return system.getContentSummary(location).getLength()
+        return [found.getLen() for found in system.listStatus(location) if found.getPath().getName()[0] not in "_."]
 
     def glob(self, pattern: str) -> list[str]:
         system, location = self._resolve(pattern)

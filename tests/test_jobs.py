@@ -4,6 +4,7 @@ from dataclasses import replace
 from functools import partial
 
 import pytest
+from pyspark.sql.types import StructType
 
 from cupel import (
     GateError,
@@ -20,7 +21,7 @@ from cupel import (
 )
 from cupel.plans import delivery_checks
 from cupel.plans.drills import stop_after_one_table
-from tests.helpers import values_of
+from tests.helpers import rows_of, values_of
 from tests.xlsx_files import workbook
 
 TREES = LoadSpec("trees", "trees.csv", "csv", Strategy.SCD2, ("id",))
@@ -57,6 +58,13 @@ def test_an_accepted_day_is_backed_up_and_merged(loaded_lake, landing, backups,
     assert values_of(loaded_lake.read("silver.trees").where("iscurrent = 1"), "name") == ["Ash", "Fir", "Oak"]
 
 
+def test_undeclared_columns_stay_in_bronze(lake, landing, write):
+    write("in/trees.csv", "height,id,NAME\n30,2,Oak\n")
+    run_day(lake, [replace(TREES, columns=StructType.fromDDL("id bigint, name string"))], landing, MONDAY, None)
+    assert rows_of(lake.read("bronze.trees")) == [dict(id=2, name=None, height="30", NAME_2="Oak")]
+    assert lake.read("silver.trees").columns[:3] == ["id", "name", "start_date"]
+
+
 @pytest.mark.parametrize(
     "text, gates, verdict",
     [
