@@ -146,7 +146,7 @@ def conform(batch: DataFrame, schema: T.StructType) -> DataFrame:
 def _checked_cast(field: T.StructField, data_type: T.DataType) -> Column:
     value = column(field.name)
     if isinstance(field.dataType, T.StringType):
-        converted = parse(field.name, data_type)
+        converted = _iso_time(field.name) if isinstance(data_type, T.TimestampType) else parse(field.name, data_type)
     elif {type(field.dataType), type(data_type)} == {T.DateType, T.TimestampType}:
         converted = utc_day(value) if isinstance(data_type, T.DateType) else utc_midnight(value)
     else:
@@ -157,3 +157,14 @@ def _checked_cast(field: T.StructField, data_type: T.DataType) -> Column:
     return F.when(value.isNull() | is_intact, converted).otherwise(
         F.raise_error(F.concat(complaint, value.cast("string")))
     )
+
+
+def _iso_time(name: str) -> Column:
+    """A text column of ISO 8601 dates or times as timestamps, in UTC unless they state an offset; else null."""
+    text, local = quote(name), _DATE + r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
+    with_offset = local + r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+    zoned = f"""CASE
+        WHEN {_has_form(text, _DATE)} THEN {text} || ' 00:00:00Z'
+        WHEN {_has_form(text, local)} THEN {text} || 'Z'
+        WHEN {_has_form(text, with_offset)} THEN {text} END"""
+    return F.expr(f"try_cast({zoned} AS timestamp_ltz)")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.casts import conform
 from cupel.functions.columns import quoted
-from cupel.functions.metadata import Strategy, business_schema, end_day
+from cupel.functions.metadata import Strategy, business_schema, end_day, has_real_end_dates
 from cupel.operators import gates, history_edits, insert_only, matching, scd2
 from cupel.operators.skew import repeat_rows
 from cupel.plans.loads import stage_changes
@@ -65,7 +65,10 @@ def splice_late_batch(table: Table, rows: DataFrame, keys: Sequence[str], day: d
     rows = conform(rows, business_schema(table.schema, Strategy.SCD2))
     judged = matching.change_set(gates.split_by_key(rows, keys), rows.columns, F.col("_reason"), F.lit(False))
     accepted = matching.with_action(stage_changes(table, judged, run).read(), matching.UPDATE)
-    return store_history(table, history_edits.splice(table.read(), accepted, keys, day, run))
+    # Text end dates become real ones, which takes a rewrite of the whole table.
+    replaced = paths_with_keys(table, table.parts, accepted, keys) if has_real_end_dates(table.read()) else table.parts
+    spliced = history_edits.splice(table.read(replaced), accepted, keys, day, run)
+    return publish_history(table, stage_history(table, spliced), replaced)
 
 
 def remove_surplus(table: Table, keys: Sequence[str]) -> DataFrame:

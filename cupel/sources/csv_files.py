@@ -166,9 +166,10 @@ def _first_records(spark: SparkSession, drop: Drop, days: Sequence[date], whole_
     Normally that record is the first line that is not blank. `whole_files` is for the rare header with a line break
     inside a quoted name.
     """
-    has_line_breaks = F.lit(True) if whole_files else csv_splits.leaves_cell_open("value")
+    breaks_a_cell = F.expr(f"{csv_splits.FLIPS} = 1") & csv_splits.leaves_cell_open("value")
+    has_line_breaks = F.lit(True) if whole_files else breaks_a_cell
     if_large = F.when(has_line_breaks, Splitting.STITCHED.value).otherwise(Splitting.BY_LINES.value)
-    lines = _lines(spark, drop, days, whole_files).where(F.col("value").rlike(csv_text.NOT_BLANK))
+    lines = _lines(spark, drop, days, whole_files).where(csv_text.HAS_TEXT)
     numbered = lines.select(
         "delivery_date",
         "value",

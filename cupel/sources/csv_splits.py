@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from cupel.functions.columns import quoted
-from cupel.sources.csv_text import NOT_BLANK
+from cupel.sources.csv_text import HAS_TEXT
 from cupel.storage.scratch import materialize
 
-# A file of up to this size is read by one task.
-LARGE_FILE_BYTES = 256 * 2**20
+# A file of up to this size is read by one task. Stitching is several times the work of plain reading, so it only
+# pays where a single task would take minutes.
+LARGE_FILE_BYTES = 2**30
 
 # Spark cannot split files with these suffixes, whatever they hold.
-_COMPRESSED = r"\.(?:gz|gzip|zst|zstd|snappy|lz4|deflate)\z"
+_COMPRESSED_SUFFIXES = (".gz", ".gzip", ".zst", ".zstd", ".snappy", ".lz4", ".deflate")
+
+# SQL for whether the line `value` flips, as 0 or 1.
+FLIPS = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
 
 # Whole cells, and then a quoted cell that the line does not close.
 _LEAVES_CELL_OPEN = r'\A(?:[ \t]*+(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+[ \t]*+"(?:[^"]++|"")*+\z'
@@ -33,22 +37,22 @@ _LEAVES_CELL_OPEN = r'\A(?:[ \t]*+(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+[ \t]*+"(
 
 def is_large_file() -> Column:
     """A filter for any file scan, which Spark applies while it lists the files."""
-    return F.expr(f"_metadata.file_size > {LARGE_FILE_BYTES} AND NOT _metadata.file_name RLIKE r'{_COMPRESSED}'")
+    is_compressed = " OR ".join(f"endswith(_metadata.file_name, '{suffix}')" for suffix in _COMPRESSED_SUFFIXES)
+    return F.expr(f"_metadata.file_size > {LARGE_FILE_BYTES} AND NOT ({is_compressed})")
 
 
 def leaves_cell_open(line: str) -> Column:
     """Whether the SQL expression `line`, read as the start of a record, ends inside a quoted cell."""
-    return F.expr(f"""contains({line}, '"') AND {line} RLIKE r'{_LEAVES_CELL_OPEN}'""")
+    return F.expr(f"{line} RLIKE r'{_LEAVES_CELL_OPEN}'")
 
 
 def stitched_records(lines: DataFrame) -> DataFrame:
     """Every `_record` after the header, with its `_file` and folder columns, from a text scan by lines.
 
-    A quote that neither opens nor closes a cell would shift all later records, and so fails the job.
+    A lone quote in an unquoted cell would shift all later records, and so fails the job.
     """
     origin = [*quoted(lines.drop("value").columns), "_file"]
-    ends_inside = leaves_cell_open("""IF(_before % 2 = 1, '"' || value, value)""")
-    is_consistent = ends_inside == F.expr("(_before + _flips) % 2 = 1")
+    is_consistent = F.expr("_flips = 0 OR _before % 2 = 1") | leaves_cell_open("value")
     complaint = F.expr("raise_error('a stray quote in ' || _file || ' hides where this record ends: ' || value)")
     placed = _placed(lines).withColumn("value", F.when(is_consistent, F.col("value")).otherwise(complaint))
 
@@ -69,8 +73,8 @@ def _placed(lines: DataFrame) -> DataFrame:
         "_metadata.file_path AS _file",
         "_metadata.file_block_start AS _split",
         "monotonically_increasing_id() AS _line_no",
-        """bigint(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS _flips""",
-        f"value RLIKE r'{NOT_BLANK}' AS _has_text",
+        f"bigint({FLIPS}) AS _flips",
+        f"{HAS_TEXT} AS _has_text",
     )
     # A second scan could split the files elsewhere, so the lines are stored before they are used twice.
     lines = materialize(_with_flips_in_task(lines), "csv-lines")

@@ -23,10 +23,12 @@ RECORD_OPTIONS = dict(escape='"', ignoreLeadingWhiteSpace="true", ignoreTrailing
 READER_OPTIONS = dict(RECORD_OPTIONS, header="true", multiLine="true", lineSep="\n")
 
 # The dialect as Java regular expressions. All loops are possessive: linear time and no recursion in long cells.
-NOT_BLANK = r"[^\x{FEFF} \t\r\n]"
 _RECORD = r'\G(?:\A\x{FEFF})?+[ \t\r\n]*+((?:[^"\n]++|"[^"]*+"?+)++)'
 _CELL = r'\G[ \t\r]*+((?:[ \t\r]*+(?:[^", \t\r]++|"[^"]*+"))*+)[ \t\r]*+,'
 
+# SQL for whether the line `value` is not blank. The first test spares most lines the second.
+HAS_TEXT = r"(contains(value, ',') OR value RLIKE r'[^\x{FEFF} \t\r\n]')"
+
 
 def first_record(text: Column | str) -> Column:
     """The first record of a text, not yet split into cells; empty if there is none."""

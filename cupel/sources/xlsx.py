@@ -14,6 +14,7 @@ import zipfile
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from string import digits
 from xml.etree.ElementTree import Element, ParseError, iterparse
 
 # What a damaged, encrypted or foreign file raises on its way through zipfile and the XML parser.
@@ -61,17 +62,16 @@ class Workbook:
         for row in self._elements(self.sheets[sheet], "row"):
             row_no, column_no, cells = int(row.get("r", row_no + 1)), 0, {}
             for element in row:
-                column_no = _column_number(element.get("r", "")) or column_no + 1
+                column_no = _column_number(element.get("r", "").rstrip(digits)) or column_no + 1
                 if cell := self._cell(element):
                     cells[column_no] = cell
             yield row_no, cells
 
     def _cell(self, element: Element) -> Cell | None:
-        children = {_local(child.tag): child for child in element}
-        kind = element.get("t", "n")
-        value = children["v"].text if "v" in children else None
-        if kind == "inlineStr" and "is" in children:
-            value = _text(children["is"])
+        namespace, kind = element.tag.removesuffix("c"), element.get("t", "n")
+        value = element.findtext(namespace + "v")
+        if kind == "inlineStr":
+            value = "".join(map(_text, element.findall(namespace + "is")))
         elif kind == "s" and value:
             value = self._strings[int(value)]
         elif kind == "str" and value:
@@ -112,9 +112,10 @@ class Workbook:
         """Stream the elements of one name from a part; each is freed once it has been seen."""
         if part is None:
             return
+        in_any_namespace = "}" + tag
         with self._zip.open(part) as stream:
             for _, element in iterparse(stream):
-                if _local(element.tag) == tag:
+                if element.tag.endswith(in_any_namespace) or element.tag == tag:
                     yield element
                     element.clear()
 
@@ -133,9 +134,9 @@ def _unescape(text: str) -> str:
     return _ESCAPED_CHARACTER.sub(lambda found: chr(int(found[1], 16)), text) if "_x" in text else text
 
 
-def _column_number(address: str) -> int:
+def _column_number(letters: str) -> int:
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter.upper()) - ord("A") + 1
     return number
 

@@ -43,11 +43,13 @@ class Backups:
     """The backups under one root folder: at most one per table and day.
 
     A backup is written under a draft name and renamed when it is complete. A finished backup is never
-    replaced, so a repeated job cannot overwrite the old rows with the new ones.
+    replaced, so a repeated job cannot overwrite the old rows with the new ones. `compression` is a codec of
+    Spark's CSV writer, such as gzip.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compression: str = "none"):
         self.spark = spark
+        self.compression = compression
         self.files = Files(spark)
         self.root = self.files.absolute(root)
 
@@ -91,7 +93,8 @@ class Backups:
 
     def _write_draft(self, rows: DataFrame, *split_by: str) -> str:
         draft = f"{self.root}/_drafts/{unique_name('backup')}"
-        rows.write.partitionBy(*split_by).options(maxRecordsPerFile=_RECORDS_PER_FILE, **_DIALECT).csv(draft)
+        writer = rows.write.partitionBy(*split_by).options(maxRecordsPerFile=_RECORDS_PER_FILE, **_DIALECT)
+        writer.csv(draft, compression=self.compression)
         return draft
 
     def _finish(self, draft: str, folder: str, schema: StructType) -> bool:

@@ -41,6 +41,12 @@ def test_conform_reorders_widens_and_drops(frame):
     assert values_of(fitted) == [(1, 5.0, date(2024, 6, 1)), (2, None, None)]
 
 
+def test_conform_reads_iso_times_that_inference_left_as_text(frame):
+    texts = ["2024-06-01", "2024-06-01T00:00:00", "2024-06-01 00:00:00.000Z", "2024-06-01T02:00:00+02:00"]
+    fitted = conform(frame("at string", zip(texts)), StructType.fromDDL("at timestamp"))
+    assert values_of(fitted) == [models.midnight(date(2024, 6, 1))] * len(texts)
+
+
 @pytest.mark.parametrize("schema, value", [("n double", 1.5), ("n bigint", 2**40), ("n string", "n/a")])
 def test_conform_fails_rather_than_lose_a_value(frame, schema, value):
     with pytest.raises(PySparkException, match="does not fit int"):

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import PySparkException
 
-from cupel import ConcurrentWriteError, Lake, MissingTableError, SchemaError
+from cupel import Backups, ConcurrentWriteError, Lake, MissingTableError, SchemaError
 from cupel.storage.lake import Batch
 from cupel.storage.scratch import scratch_folder
 from tests.helpers import assert_rows, values_of
@@ -97,7 +97,7 @@ def test_a_backup_gives_back_every_value_but_empty_text(backups, frame):
     schema = "`a b` string, n bigint, x double, d decimal(20, 2), flag boolean, day date, moment timestamp"
     moment = datetime(2024, 3, 10, 10, 30, 0, 123456, timezone.utc)
     filled = (-(2**63), 0.1 + 0.2, Decimal("-1.50"), True, date(1500, 1, 1), moment)
-    texts = [' "a", \\', "\r\n\r", "null", "a b", "#", '""', "\\", "﻿x", "\x00", "é" * 40_000]
+    texts = [' "a", \\', "\r\n\r", "null", "a b", "#", '""', "\\", "\ufeffx", "\x00", "é" * 40_000]
     rows = [*((text, *filled) for text in texts), (None,) * 7, (None,) * 7]
     assert backups.save("t", date(2024, 6, 1), frame(schema, [*rows, ("", *filled)])) == len(rows) + 1
     assert_rows(backups.read("RAW/t/2024/June/2024-06-01"), [*rows, (None, *filled)])
@@ -108,6 +108,12 @@ def test_a_backup_of_one_column_keeps_its_null_rows(backups, frame):
     assert values_of(backups.read("RAW/t/2024/June/2024-06-01")) == [None, 1]
 
 
+def test_backups_can_be_compressed(spark, backups, frame, tmp_path):
+    Backups(spark, backups.root, compression="gzip").save("t", date(2024, 6, 1), frame("note string", [("a\nb",)]))
+    assert any(tmp_path.rglob("*.csv.gz"))
+    assert values_of(backups.read("RAW/t/2024/June/2024-06-01")) == ["a\nb"]
+
+
 def test_a_finished_backup_is_never_replaced(backups, frame):
     backups.save("t", date(2024, 6, 1), frame("id int", [(1,)]))
     assert backups.save("t", date(2024, 6, 1), frame("id int", [(2,)])) == 0

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from cupel import Run, Strategy, load
+from cupel import MergeMode, Run, Strategy, load
 from cupel.plans import maintenance
 from cupel.plans.quarantine import quarantine_of
 from cupel.plans.rewrites import open_parts
@@ -38,8 +38,9 @@ def test_rolling_back_undoes_a_merge(trees, frame, as_if_large):
     assert values_of(maintenance.roll_back(merged, MARCH.day).read()) == values_of(trees.read())
 
 
-def test_a_late_batch_lands_between_the_versions_around_it(trees, frame):
-    merged = load(trees, frame(COLUMNS, [(1, "Oak")]), Strategy.SCD2, ["id"], JUNE).table
+@pytest.mark.parametrize("mode", [MergeMode.LENIENT, MergeMode.STRICT])
+def test_a_late_batch_lands_between_the_versions_around_it(trees, frame, as_if_large, mode):
+    merged = load(trees, frame(COLUMNS, [(1, "Oak")]), Strategy.SCD2, ["id"], JUNE, mode).table
     late = frame(COLUMNS, [(1, "Fir"), (2, "one"), (2, "other")])
     spliced = maintenance.splice_late_batch(merged, late, ["id"], MARCH.day, JUNE)
     assert values_of(spliced.read().where("id = 1"), "start_date", "end_date", "name") == [
@@ -47,6 +48,7 @@ def test_a_late_batch_lands_between_the_versions_around_it(trees, frame):
         (MARCH.day, JUNE.day, "Fir"),
         (JUNE.day, None, "Oak"),
     ]
+    assert spliced.count() == merged.count() + 1
     assert values_of(quarantine_of(trees).read(), "name") == ["one", "other"]
 
 
