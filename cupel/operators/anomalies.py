@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import any_null, column, quoted
-from cupel.operators.skew import lookup
+from cupel.operators.skew import salted_join
 
 # Keeps floating-point noise from flagging an extract that lies exactly on its limit.
 _TOLERANCE = 0.001
@@ -40,7 +40,7 @@ def outside_limits(batch: DataFrame, limits: DataFrame, value: str, by: Sequence
     """The batch rows whose positive value lies outside the range that their group has learned, with that range."""
     amount = column(value)
     is_plausible = amount.between(F.col("low_limit"), F.col("high_limit"))
-    return lookup(batch.where(amount > 0), limits, by, "inner").where(~is_plausible)
+    return salted_join(batch.where(amount > 0), limits, by, "inner").where(~is_plausible)
 
 
 def short_extracts(

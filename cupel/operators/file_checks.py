@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.operators.skew import lookup
+from cupel.operators.skew import salted_join
 from cupel.storage.scratch import materialize
 
 
@@ -38,7 +38,7 @@ def resent_files(files: DataFrame) -> DataFrame:
         F.expr("min(struct(arrived_at, file_id, delivery_date)) AS original"), F.expr("count(1) AS n_files")
     )
     return (
-        lookup(digests, originals.where("n_files > 1"), ["read_path", "digest"], "inner")
+        salted_join(digests, originals.where("n_files > 1"), ["read_path", "digest"], "inner")
         .where("file_id <> original.file_id")
         .selectExpr(
             "file_id",

@@ -8,9 +8,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import any_null, column, quote, quoted, unpacked, without
+from cupel.functions.columns import any_null, quote, quoted, unpacked, without
 from cupel.functions.metadata import IS_CURRENT, Strategy, business_columns, end_day
-from cupel.operators.skew import in_sequence, per_key, salted_left_join, with_key_totals
+from cupel.operators.skew import in_sequence, per_key, salted_join, with_key_totals
 
 # Stands for an open end among day numbers; it is later than any date.
 NEVER = 2**31 - 1
@@ -90,11 +90,8 @@ def point_in_time_join(
 
     Overlaps are settled on the dimension's side, so the facts take a single join, in which hot keys are salted.
     """
-    fact_types = facts.select(quoted(keys)).schema
-    history = history.withColumns({key: column(key).try_cast(kind.dataType) for key, kind in zip(keys, fact_types)})
     dated = facts.withColumn("_day", F.unix_date(day))
-    stretches = timeline(history, keys, attributes)
-    joined = salted_left_join(dated, stretches, keys, F.expr("_from <= _day AND _day < _until"))
+    joined = salted_join(dated, timeline(history, keys, attributes), keys, "left", "_from <= _day AND _day < _until")
     return joined.drop("_day", "_from", "_until")
 
 

@@ -12,7 +12,7 @@ from cupel.functions.metadata import Strategy, business_columns
 from cupel.operators.gates import repeated_keys
 from cupel.operators.key_filter import flag_candidates, narrow
 from cupel.operators.matching import INSERT, REJECT, SKIP, compare
-from cupel.operators.skew import lookup, with_key_totals
+from cupel.operators.skew import salted_join, with_key_totals
 
 
 def unseen_rows(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -23,7 +23,7 @@ def unseen_rows(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> Data
     stored = narrow(table, batch, keys).selectExpr(*quoted(keys), "true AS _stored")
     both = stored.union(batch.selectExpr(*quoted(keys), "false")).where(~any_null(keys))
     sides = both.groupBy(quoted(keys)).agg(F.expr("min(_stored) <> max(_stored) AS _in_both"))
-    return lookup(batch, sides.where("_in_both"), keys, "left_anti")
+    return salted_join(batch, sides.where("_in_both"), keys, "left_anti")
 
 
 def one_per_key(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

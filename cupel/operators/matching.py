@@ -12,10 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import any_null, packed, quoted, without
-from cupel.functions.frames import union_all
+from cupel.functions.columns import any_null, packed, quoted
 from cupel.operators.key_filter import narrow
-from cupel.operators.skew import lookup, with_key_totals
+from cupel.operators.skew import salted_join, with_key_totals
 
 # Values of `_action`. An update takes effect only on those rows of its key that it differs from.
 INSERT, UPDATE, REJECT, SKIP = "insert", "update", "reject", "skip"
@@ -104,66 +103,12 @@ def change_set(rows: DataFrame, columns: Sequence[str], reason: Column, is_new:
     return rows.select(*quoted(columns), reason.alias("_reason"), action.alias("_action"))
 
 
-def batch_columns(changes: DataFrame) -> list[str]:
-    return without(changes.columns, ["_action", "_reason", "_run_time"])
-
-
-def with_action(changes: DataFrame, *actions: str) -> DataFrame:
-    """The batch rows of a change set that have one of the actions."""
-    return changes.where(F.col("_action").isin(*actions)).selectExpr(*quoted(batch_columns(changes)))
+def with_action(changes: DataFrame, action: str) -> DataFrame:
+    """The batch rows of a change set that have this action."""
+    return changes.where(F.col("_action") == action).drop("_action", "_reason")
 
 
 def beside_incoming(table: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:
     """`table` with its key's row of `incoming`, which has unique keys, as the struct `_incoming`; else null."""
-    return lookup(table, incoming.select(*quoted(keys), packed(incoming.columns).alias("_incoming")), keys)
-
-
-def preview(batch: DataFrame, table: DataFrame, keys: Sequence[str], is_current: str = "true") -> DataFrame:
-    """Every distinct batch row with the `outcome` that a default merge would give it.
-
-    Inserted or applied are null_key, new_key and changed rows, and conflict rows are rejected. Silently dropped are
-    unchanged, old_state (equal to a row that is not `is_current`), closed_key (no row of the key is) and null_only
-    rows (the only differences are to or from null).
-    """
-    values = quoted(without(batch.columns, keys))
-    # A value differs from some current row exactly if it differs from their least or greatest value.
-    totals = {"_n_current": "count(IF(_rank = 1, 1, NULL))"}
-    for n, value in enumerate(values):
-        totals |= {f"_{total}{n}": f"{total}(IF(_rank = 1, {value}, NULL))" for total in ("min", "max", "count")}
-    changed = [f"{value} <> _min{n} OR {value} <> _max{n}" for n, value in enumerate(values)]
-    nulled = [f"IF({value} IS NULL, _count{n} > 0, _count{n} < _n_current)" for n, value in enumerate(values)]
-    keyed_outcome = f"""CASE
-        WHEN _stored = 0 THEN 'new_key'
-        WHEN _held THEN IF(_rank = 1, 'unchanged', 'old_state')
-        WHEN _pending > 1 THEN 'conflict'
-        WHEN _n_current = 0 THEN 'closed_key'
-        WHEN {" OR ".join(changed) or "false"} THEN 'changed'
-        WHEN {" OR ".join(nulled) or "false"} THEN 'null_only'
-        ELSE 'unchanged' END"""
-    outcome = F.when(any_null(keys), "null_key").otherwise(F.expr(keyed_outcome))
-    compared = compare(batch, table, keys, rank=f"int({is_current})", **totals)
-    return compared.select(*quoted(batch.columns), outcome.alias("outcome"))
-
-
-def reconcile(batch: DataFrame, live: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Count the batch's rows and keys by how the table's `live` rows reflect them.
-
-    The outcomes are null_key, reflected (an equal row is live), differs (only its key is) and absent.
-    """
-    outcome = F.when(any_null(keys), "null_key").otherwise(
-        F.expr("CASE WHEN _rank IS NOT NULL THEN 'reflected' WHEN _stored > 0 THEN 'differs' ELSE 'absent' END")
-    )
-    per_key = compare(batch, live, keys).groupBy(*quoted(keys), outcome.alias("_outcome"))
-    counts = per_key.agg(F.expr("sum(_copies) AS _n")).selectExpr("_outcome AS outcome", "_n")
-    return counts.groupBy("outcome").agg(F.expr("sum(_n) AS n_rows"), F.expr("count(1) AS n_keys"))
-
-
-def difference(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The distinct rows of which `after` has more or fewer copies than `before`, nulls being alike.
-
-    `change` is 'added' or 'removed', and `n_copies` tells by how many.
-    """
-    both = union_all([after.selectExpr("*", "1 AS _sign"), before.selectExpr("*", "-1 AS _sign")])
-    columns = quoted(both.drop("_sign").columns)
-    balances = both.groupBy(columns).agg(F.expr("sum(_sign) AS _net")).where("_net <> 0")
-    return balances.selectExpr(*columns, "IF(_net > 0, 'added', 'removed') AS change", "abs(_net) AS n_copies")
+    whole_rows = incoming.select(*quoted(keys), packed(incoming.columns).alias("_incoming"))
+    return salted_join(table, whole_rows, keys, "left")

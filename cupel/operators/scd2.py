@@ -12,10 +12,17 @@ from cupel.functions.frames import overwritten, with_expressions
 from cupel.functions.metadata import IS_CURRENT, Strategy, has_real_end_dates, inserted_metadata
 from cupel.operators import matching
 from cupel.operators.matching import CHANGED, INSERT, INSERTED, KEPT, UPDATE
-from cupel.operators.skew import lookup
+from cupel.operators.skew import salted_join
 from cupel.run import Run
 
 
+def merge(history: DataFrame, batch: DataFrame, keys: Sequence[str], run: Run, *, strict: bool = False) -> DataFrame:
+    """The next state of `history`. This stores nothing; `cupel.load` does, and also keeps the rejected rows."""
+    changes = classify(batch, history, keys, strict=strict)
+    updates, inserts = matching.with_action(changes, UPDATE), matching.with_action(changes, INSERT)
+    return apply(history, updates, inserts, keys, run, strict=strict).drop("_effect")
+
+
 def classify(batch: DataFrame, history: DataFrame, keys: Sequence[str], *, strict: bool = False) -> DataFrame:
     """The change set of a type 2 merge.
 
@@ -27,29 +34,30 @@ def classify(batch: DataFrame, history: DataFrame, keys: Sequence[str], *, stric
     return matching.lenient_changes(batch, history, keys)
 
 
-def closers(changes: DataFrame, *, strict: bool = False) -> DataFrame:
-    """The rows of a change set that close those current versions of their key from which they differ."""
-    return matching.with_action(changes, UPDATE, INSERT) if strict else matching.with_action(changes, UPDATE)
+def closers(updates: DataFrame, inserts: DataFrame, *, strict: bool = False) -> DataFrame:
+    """The rows that close those current versions of their key from which they differ."""
+    return updates.union(inserts) if strict else updates
 
 
-def apply(history: DataFrame, changes: DataFrame, keys: Sequence[str], run: Run, *, strict: bool = False) -> DataFrame:
+def apply(
+    history: DataFrame, updates: DataFrame, inserts: DataFrame, keys: Sequence[str], run: Run, *, strict: bool = False
+) -> DataFrame:
     """The next state of `history`, which need only hold the current versions; others pass through unchanged.
 
     By default a row is inserted once for every version that it closes. `strict` inserts it once, unless a current
     version equals it, and also counts a change to or from null.
     """
-    columns = matching.batch_columns(changes)
-    current = matching.beside_incoming(history.where(IS_CURRENT), closers(changes, strict=strict), keys)
-    closes = differs(without(columns, keys), "_incoming", see_nulls=strict)
+    current = matching.beside_incoming(history.where(IS_CURRENT), closers(updates, inserts, strict=strict), keys)
+    closes = differs(without(updates.columns, keys), "_incoming", see_nulls=strict)
 
     # One pass over the current versions gives both the closed version and its successor.
     effects = F.when(closes, F.lit([CHANGED] if strict else [CHANGED, INSERTED])).otherwise(F.lit([KEPT]))
     opening = inserted_metadata(Strategy.SCD2, run, real_end_dates=has_real_end_dates(history))
-    successor = {name: f"_incoming.{quote(name)}" for name in columns} | opening
+    successor = {name: f"_incoming.{quote(name)}" for name in updates.columns} | opening
     versions = _close(current.withColumn("_effect", F.explode(effects)), run)
     versions = overwritten(versions, f"_effect = '{INSERTED}'", successor).drop("_incoming")
 
-    inserted = with_expressions(matching.with_action(changes, INSERT), opening | {"_effect": f"'{INSERTED}'"})
+    inserted = with_expressions(inserts, opening | {"_effect": f"'{INSERTED}'"})
     return _not_current(history).unionByName(versions).unionByName(inserted)
 
 
@@ -66,15 +74,10 @@ def missing_keys(history: DataFrame, extract: DataFrame, keys: Sequence[str]) ->
 
 def close_keys(history: DataFrame, gone: DataFrame, keys: Sequence[str], run: Run) -> DataFrame:
     """The next state of `history` after closing the current versions of the keys in `gone`, which has each once."""
-    marked = lookup(history.where(IS_CURRENT), gone.withColumn("_effect", F.lit(CHANGED)), keys)
+    marked = salted_join(history.where(IS_CURRENT), gone.withColumn("_effect", F.lit(CHANGED)), keys, "left")
     return _not_current(history).unionByName(_close(marked.fillna({"_effect": KEPT}), run))
 
 
-def dry_run(batch: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """What the default merge would do with every distinct batch row; see `matching.preview`."""
-    return matching.preview(batch, history, keys, IS_CURRENT)
-
-
 def _close(versions: DataFrame, run: Run) -> DataFrame:
     """The versions, with those whose `_effect` is a change closed by `run`."""
     end = f"DATE '{run.day}'" if has_real_end_dates(versions) else f"'{run.day}'"

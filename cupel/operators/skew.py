@@ -1,7 +1,7 @@
 """Building blocks for data in which one key, the null key or one repeated row may be a third of everything.
 
 The rows of an ordinary key are shuffled once and meet in one task. The rows of a large key never meet: they are
-reduced by partial aggregation first, or are only joined to a side that has one row per key.
+reduced by partial aggregation first, salted for a join, or sorted across many tasks.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import quote, quoted, row_hash, row_hash_sql
+from cupel.functions.columns import column, quote, quoted, row_hash, row_hash_sql
 from cupel.functions.frames import estimated_bytes, from_rows
 from cupel.storage.scratch import materialize
 
@@ -24,7 +24,10 @@ LARGE_KEY_ROWS = 50_000
 # At most this many large keys are listed by name, which bounds what is collected and broadcast.
 MAX_LISTED_KEYS = 10_000
 
-# Spark reads less than this with a single task anyway, so it is not searched for large keys.
+# The totals of up to this many large keys are broadcast. For more, adaptive execution picks the join.
+MAX_BROADCAST_TOTALS = 1_000
+
+# Spark reads less than this with a single task, or broadcasts it in a join, so large keys are of no concern there.
 MIN_BYTES_TO_SAMPLE = 4 * 2**20
 
 COPIES_PER_CHUNK = 10_000
@@ -39,15 +42,7 @@ def per_key(rows: DataFrame, keys: Sequence[str], step: Step, step_for_large_key
     Ordinary keys are partitioned by key beforehand, so the step's groupings and windows need no further shuffle.
     The rows of large keys are left where they are, and their step must reduce them before it brings a key together.
     """
-    step_for_large_keys = step_for_large_keys or step
-    large = large_keys(rows, keys)
-    if not large:
-        return step(rows.repartition(*quoted(keys)))
-    if len(large) >= MAX_LISTED_KEYS:
-        return step_for_large_keys(rows)
-    is_large = F.expr(f"{row_hash_sql(keys)} IN ({', '.join(f'{key_hash}L' for key_hash in large)})")
-    ordinary = step(rows.where(~is_large).repartition(*quoted(keys)))
-    return ordinary.unionByName(step_for_large_keys(rows.where(is_large)))
+    return _routed(rows, keys, large_keys(rows, keys), step, step_for_large_keys or step)
 
 
 def large_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
@@ -67,6 +62,7 @@ def with_key_totals(
     rows: DataFrame, keys: Sequence[str], totals: Mapping[str, str], reduce: Step = lambda rows: rows
 ) -> DataFrame:
     """Every row of `reduce(rows)` with the `totals`, which are SQL aggregates, of all such rows of its key."""
+    large = large_keys(rows, keys)
 
     def by_window(part: DataFrame) -> DataFrame:
         whole_key = f"OVER (PARTITION BY {', '.join(quoted(keys))})"
@@ -74,10 +70,10 @@ def with_key_totals(
 
     def by_join(part: DataFrame) -> DataFrame:
         reduced = reduce(part)
-        aggregates = [F.expr(f"{total} AS {name}") for name, total in totals.items()]
-        return lookup(reduced, reduced.groupBy(quoted(keys)).agg(*aggregates), keys)
+        summed = reduced.groupBy(quoted(keys)).agg(*[F.expr(f"{total} AS {name}") for name, total in totals.items()])
+        return lookup(reduced, F.broadcast(summed) if len(large) <= MAX_BROADCAST_TOTALS else summed, keys)
 
-    return per_key(rows, keys, by_window, by_join)
+    return _routed(rows, keys, large, by_window, by_join)
 
 
 def lookup(rows: DataFrame, one_per_key: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -92,28 +88,18 @@ def lookup(rows: DataFrame, one_per_key: DataFrame, keys: Sequence[str], how: st
     return rows.join(renamed, F.expr(same_key), how).drop(*aliases)
 
 
-def salted_left_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], condition: Column) -> DataFrame:
-    """Left join on equal keys and `condition`, with each large key of `rows` cut into slices by its size.
+def salted_join(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str, condition: str = "true") -> DataFrame:
+    """Join on equal, non-null keys and the SQL `condition`, with each large key of `rows` cut into slices by its size.
 
-    Only the rows of `other` that have a large key are copied, once per slice. Both sides need the same key types.
+    Only the rows of `other` that have a large key are copied, once per slice, so `how` must not keep its unmatched
+    rows: it can be inner, left, left_semi or left_anti.
     """
-    if large := large_keys(rows, keys):
-        most = 4 * _n_tasks(rows.sparkSession)
-        slices = [(key_hash, min(most, math.ceil(n_rows / LARGE_KEY_ROWS))) for key_hash, n_rows in large.items()]
-        listed = F.broadcast(from_rows(rows.sparkSession, slices, "_hash bigint, _n_slices int"))
-        n_slices = F.coalesce("_n_slices", F.lit(1))
-
-        def salted(side: DataFrame, salt: Column) -> DataFrame:
-            sized = side.withColumn("_hash", row_hash(keys)).join(listed, "_hash", "left")
-            return sized.withColumn("_salt", salt).drop("_hash", "_n_slices")
-
-        # The salt is a function of the row, so a task that is run again sends its rows to the same places.
-        rows = salted(rows, F.pmod(row_hash(rows.columns), n_slices))
-        other = salted(other, F.explode(F.sequence(F.lit(0), n_slices - 1)))
-    join_keys = [*keys, "_salt"] if large else keys
-    renamed, aliases = _with_key_aliases(other, join_keys)
-    same_slice = " AND ".join(f"{quote(key)} = {alias}" for key, alias in zip(join_keys, aliases))
-    return rows.join(renamed, F.expr(same_slice) & condition, "left").drop("_salt", *aliases)
+    if estimated_bytes(other) >= MIN_BYTES_TO_SAMPLE and (large := large_keys(rows, keys)):
+        rows, other = _salted(rows, other, keys, large)
+        keys = [*keys, "_salt"]
+    renamed, aliases = _with_key_aliases(other, keys)
+    same_key = " AND ".join(f"{quote(key)} = {alias}" for key, alias in zip(keys, aliases))
+    return rows.join(renamed, F.expr(f"{same_key} AND ({condition})"), how).drop("_salt", *aliases)
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
@@ -139,6 +125,38 @@ def in_sequence(rows: DataFrame, keys: Sequence[str], item: Column) -> DataFrame
     )
 
 
+def _routed(
+    rows: DataFrame, keys: Sequence[str], large: Mapping[int, int], step: Step, step_for_large_keys: Step
+) -> DataFrame:
+    if not large:
+        return step(rows.repartition(*quoted(keys)))
+    if len(large) >= MAX_LISTED_KEYS:
+        # There may be more large keys than were listed, so no key can be taken for ordinary.
+        return step_for_large_keys(rows)
+    is_large = F.expr(f"{row_hash_sql(keys)} IN ({', '.join(f'{key_hash}L' for key_hash in large)})")
+    ordinary = step(rows.where(~is_large).repartition(*quoted(keys)))
+    return ordinary.unionByName(step_for_large_keys(rows.where(is_large)))
+
+
+def _salted(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], large: Mapping[int, int]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a `_salt`: one of its key's slices for each of `rows`, and all of them for each of `other`."""
+    most = 4 * _n_tasks(rows.sparkSession)
+    slices = [(key_hash, min(most, math.ceil(n_rows / LARGE_KEY_ROWS))) for key_hash, n_rows in large.items()]
+    listed = F.broadcast(from_rows(rows.sparkSession, slices, "_hash bigint, _n_slices int"))
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        sized = side.withColumn("_hash", row_hash(keys)).join(listed, "_hash", "left")
+        return sized.withColumn("_salt", F.expr(salt)).drop("_hash", "_n_slices")
+
+    # The task's number spreads exact copies too. Nothing is random: a repeated task sends its rows to the same places.
+    one_slice = f"IF(_n_slices IS NULL, 0, pmod(hash(spark_partition_id(), {row_hash_sql(rows.columns)}), _n_slices))"
+    key_types = rows.select(quoted(keys)).schema
+    other = other.withColumns({key: column(key).try_cast(field.dataType) for key, field in zip(keys, key_types)})
+    return with_salt(rows, one_slice), with_salt(other, "explode(sequence(0, coalesce(_n_slices, 1) - 1))")
+
+
 def _sequence_by_ranges(items: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Number rows within sorted ranges, and carry each range's size and last item over to the next range."""
     key_columns = quoted(keys)

@@ -15,6 +15,13 @@ from cupel.operators.matching import CHANGED, INSERT, INSERTED, KEPT, UPDATE
 from cupel.run import Run
 
 
+def merge(table: DataFrame, batch: DataFrame, keys: Sequence[str], run: Run, *, strict: bool = False) -> DataFrame:
+    """The table's next state. This stores nothing; `cupel.load` does, and also keeps the rejected rows."""
+    changes = classify(batch, table, keys, strict=strict)
+    updates, inserts = matching.with_action(changes, UPDATE), matching.with_action(changes, INSERT)
+    return apply(table, updates, inserts, keys, run, strict=strict).drop("_effect")
+
+
 def classify(batch: DataFrame, table: DataFrame, keys: Sequence[str], *, strict: bool = False) -> DataFrame:
     """The change set of an upsert. `strict` rejects null and contested keys."""
     if strict:
@@ -22,19 +29,21 @@ def classify(batch: DataFrame, table: DataFrame, keys: Sequence[str], *, strict:
     return matching.lenient_changes(batch, table, keys)
 
 
-def apply(table: DataFrame, changes: DataFrame, keys: Sequence[str], run: Run, *, strict: bool = False) -> DataFrame:
+def apply(
+    table: DataFrame, updates: DataFrame, inserts: DataFrame, keys: Sequence[str], run: Run, *, strict: bool = False
+) -> DataFrame:
     """The table's next state. A changed row takes all the batch's columns, nulls too, and a new updated_date.
 
     By default only two unequal non-null values make a change; `strict` also counts one to or from null.
     Columns that the batch lacks stay as they are, and are null in inserted rows.
     """
-    values = without(matching.batch_columns(changes), keys)
-    rows = matching.beside_incoming(table, matching.with_action(changes, UPDATE), keys)
+    values = without(updates.columns, keys)
+    rows = matching.beside_incoming(table, updates, keys)
     effect = F.when(differs(values, "_incoming", see_nulls=strict), CHANGED).otherwise(KEPT)
     metadata = inserted_metadata(Strategy.UPSERT, run)
     new_values = {name: f"_incoming.{quote(name)}" for name in values} | {"updated_date": metadata["updated_date"]}
     updated = overwritten(rows.withColumn("_effect", effect), f"_effect = '{CHANGED}'", new_values)
-    inserted = with_expressions(matching.with_action(changes, INSERT), metadata | {"_effect": f"'{INSERTED}'"})
+    inserted = with_expressions(inserts, metadata | {"_effect": f"'{INSERTED}'"})
     return updated.drop("_incoming").unionByName(inserted, allowMissingColumns=True)
 
 

@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from cupel.functions.casts import conform
 from cupel.functions.columns import require_columns, storable_names, without
 from cupel.functions.metadata import METADATA, Strategy, business_schema, has_real_end_dates, stamp, with_real_end_dates
-from cupel.operators import insert_only, matching, scd2, upsert
+from cupel.operators import insert_only, scd2, upsert
 from cupel.operators.matching import INSERT, REJECT, UPDATE
 from cupel.plans.quarantine import set_aside
 from cupel.plans.rewrites import effect_counts, open_parts, paths_with_keys, publish_history, stage_history
@@ -67,7 +67,7 @@ def load(
     return result
 
 
-def fit_to_table(rows: DataFrame, table: Table, strategy: Strategy, mode: MergeMode) -> DataFrame:
+def fit_to_table(rows: DataFrame, table: Table, strategy: Strategy, mode: MergeMode = MergeMode.LENIENT) -> DataFrame:
     """The batch with the table's business columns and types. For an evolving table it keeps its own columns."""
     business = business_schema(table.schema, strategy)
     if mode is MergeMode.EVOLVE:
@@ -84,6 +84,11 @@ def stage_changes(table: Table, changes: DataFrame, run: Run, batch: Batch | Non
     return staged
 
 
+def rows_to(action: str, changes: Staged) -> DataFrame:
+    """The batch rows of a written change set that have this action."""
+    return changes.read_split(action).drop("_reason", "_run_time")
+
+
 @dataclass(frozen=True)
 class _Merge:
     """A batch that has the columns of an existing table, and the ways to get it in."""
@@ -107,33 +112,30 @@ class _Merge:
     def _into_history(self) -> LoadResult:
         table, keys, strict = self.table, self.keys, self.strict
         compared = table.read(open_parts(table) if strict else None)
-        staged_changes = self._stage(scd2.classify(self.rows, compared, keys, strict=strict))
-        changes = staged_changes.read()
+        changes = self._stage(scd2.classify(self.rows, compared, keys, strict=strict))
+        updates, inserts = rows_to(UPDATE, changes), rows_to(INSERT, changes)
         if strict and not has_real_end_dates(compared):
             replaced = list(table.parts)
             versions = with_real_end_dates(table.read())
         else:
-            replaced = paths_with_keys(table, open_parts(table), scd2.closers(changes, strict=strict), keys)
+            replaced = paths_with_keys(table, open_parts(table), scd2.closers(updates, inserts, strict=strict), keys)
             versions = table.read(replaced)
-        staged = stage_history(table, scd2.apply(versions, changes, keys, self.run, strict=strict))
+        staged = stage_history(table, scd2.apply(versions, updates, inserts, keys, self.run, strict=strict))
         merged = publish_history(table, staged, replaced, staged.metrics["n_inserted"], self.batch)
-        return _result(merged, staged, staged_changes)
+        return _result(merged, staged, changes)
 
     def _upsert(self) -> LoadResult:
         table, keys, strict = self.table, self.keys, self.strict
-        compared = upsert.widen(table.read(), self.rows)
-        staged_changes = self._stage(upsert.classify(self.rows, compared, keys, strict=strict))
-        changes = staged_changes.read()
-        if without(self.rows.columns, table.schema.names):
-            replaced = list(table.parts)
-        else:
-            replaced = paths_with_keys(table, table.parts, matching.with_action(changes, UPDATE), keys)
+        changes = self._stage(upsert.classify(self.rows, upsert.widen(table.read(), self.rows), keys, strict=strict))
+        updates, inserts = rows_to(UPDATE, changes), rows_to(INSERT, changes)
+        gains_columns = bool(without(self.rows.columns, table.schema.names))
+        replaced = list(table.parts) if gains_columns else paths_with_keys(table, table.parts, updates, keys)
         stored = upsert.widen(table.read(replaced), self.rows)
-        next_state = upsert.apply(stored, changes, keys, self.run, strict=strict)
+        next_state = upsert.apply(stored, updates, inserts, keys, self.run, strict=strict)
         staged = table.stage(next_state, drop=["_effect"], **effect_counts())
         written = {staged.folder: ""} if staged.n_rows else {}
         merged = table.swap(replaced, written, staged.schema, staged.metrics["n_inserted"], self.batch)
-        return _result(merged, staged, staged_changes)
+        return _result(merged, staged, changes)
 
     def _append(self) -> LoadResult:
         unseen = insert_only.unseen_rows(self.rows, self.table.read(), self.keys)
@@ -145,7 +147,7 @@ class _Merge:
         judged = insert_only.classify(self.rows, table.read(), self.keys)
         changes = self._stage(stamp(judged, Strategy.INSERT_ONLY, self.run))
         if n_inserted := changes.metrics[INSERT]:
-            table = table.extend(table.schema, changes.splits()[INSERT], n_inserted, self.batch)
+            table = table.extend(table.schema, changes.splits[INSERT], n_inserted, self.batch)
         return LoadResult(table, n_inserted, 0, changes.metrics[REJECT], changes)
 
     def _stage(self, changes: DataFrame) -> Staged:

@@ -16,7 +16,7 @@ from cupel.functions.columns import quoted
 from cupel.functions.metadata import Strategy, business_schema, end_day, has_real_end_dates
 from cupel.operators import gates, history_edits, insert_only, matching, scd2
 from cupel.operators.skew import repeat_rows
-from cupel.plans.loads import stage_changes
+from cupel.plans.loads import rows_to, stage_changes
 from cupel.plans.quarantine import set_aside
 from cupel.plans.rewrites import (
     open_parts,
@@ -40,8 +40,7 @@ def close_missing(table: Table, extract: DataFrame, keys: Sequence[str], run: Ru
     gone = materialize(scd2.missing_keys(table.read(open_parts(table)), extract, keys), "missing-keys")
     replaced = paths_with_keys(table, open_parts(table), gone, keys)
     staged = stage_history(table, scd2.close_keys(table.read(replaced), gone, keys, run))
-    just_closed = [folder for part, folder in staged.splits().items() if part == "just_closed"]
-    return publish_history(table, staged, replaced, n_added=0).read(just_closed)
+    return publish_history(table, staged, replaced, n_added=0).read(staged.parts("just_closed"))
 
 
 def roll_back(table: Table, day: date) -> Table:
@@ -64,7 +63,7 @@ def splice_late_batch(table: Table, rows: DataFrame, keys: Sequence[str], day: d
     """Make `rows` the state of the past `day` in a type 2 table. Null and contested keys go to quarantine."""
     rows = conform(rows, business_schema(table.schema, Strategy.SCD2))
     judged = matching.change_set(gates.split_by_key(rows, keys), rows.columns, F.col("_reason"), F.lit(False))
-    accepted = matching.with_action(stage_changes(table, judged, run).read(), matching.UPDATE)
+    accepted = rows_to(matching.UPDATE, stage_changes(table, judged, run))
     # Text end dates become real ones, which takes a rewrite of the whole table.
     replaced = paths_with_keys(table, table.parts, accepted, keys) if has_real_end_dates(table.read()) else table.parts
     spliced = history_edits.splice(table.read(replaced), accepted, keys, day, run)
@@ -78,8 +77,8 @@ def remove_surplus(table: Table, keys: Sequence[str]) -> DataFrame:
     judged = judged.withColumn("_part", F.expr("IF(_reason IS NULL, 'kept', 'surplus')"))
     staged = table.stage(judged, "_part", n_surplus=F.count("_reason"))
     set_aside(table, staged, "surplus", staged.metrics["n_surplus"])
-    table.swap(replaced, {folder: "" for part, folder in staged.splits().items() if part == "kept"}, table.schema)
-    removed = repeat_rows(staged.read().where("_part = 'surplus'"), "_copies")
+    table.swap(replaced, staged.parts("kept"), table.schema)
+    removed = repeat_rows(staged.read_split("surplus"), "_copies")
     return removed.selectExpr(*quoted(table.schema.names), "_reason AS reason")
 
 

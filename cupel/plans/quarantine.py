@@ -23,7 +23,7 @@ def set_aside(table: Table, staged: Staged, split: str, n_rows: int, batch: Batc
     if n_rows == 0 or (quarantine := quarantine_of(table)).has_applied(batch):
         return
     log.warning("%d rows are kept out of %s; see %s", n_rows, table.name, quarantine.name)
-    folder = staged.splits()[split]
+    folder = staged.splits[split]
     if quarantine.accepts(staged.row_schema):
         quarantine.extend(staged.row_schema, folder, n_rows, batch)
     else:

@@ -9,7 +9,7 @@ from typing import get_type_hints
 from pyspark.sql import DataFrame
 
 from cupel.functions.frames import from_rows
-from cupel.operators.matching import difference
+from cupel.operators.reconciliation import difference
 from cupel.storage.lake import Lake, Table
 
 _COLUMN_TYPES = {str: "string", int: "bigint", bool: "boolean", date: "date"}

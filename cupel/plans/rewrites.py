@@ -88,4 +88,4 @@ def effect_counts() -> dict[str, Column]:
 
 
 def _history_parts(staged: Staged) -> dict[str, str]:
-    return {folder: "" if split == "current" else CLOSED for split, folder in staged.splits().items()}
+    return {folder: "" if split == "current" else CLOSED for split, folder in staged.splits.items()}

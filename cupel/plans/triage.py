@@ -70,7 +70,6 @@ def _split(
     table: Table, rows: DataFrame, is_sound: Column, sound_schema: StructType, faulty_schema: StructType
 ) -> tuple[Table, Table]:
     """Replace a table with the sound rows and its quarantine with the others, by a single write."""
-    splits = table.stage(rows.withColumn("_part", F.when(is_sound, "sound").otherwise("faulty")), "_part").splits()
-    sound, faulty = ({splits[part]: ""} if part in splits else {} for part in ("sound", "faulty"))
-    quarantine = quarantine_of(table).publish(faulty_schema, faulty)
-    return table.publish(sound_schema, sound), quarantine
+    staged = table.stage(rows.withColumn("_part", F.when(is_sound, "sound").otherwise("faulty")), "_part")
+    quarantine = quarantine_of(table).publish(faulty_schema, staged.parts("faulty"))
+    return table.publish(sound_schema, staged.parts("sound")), quarantine

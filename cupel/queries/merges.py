@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cupel.functions.frames import labelled, union_all
 from cupel.functions.metadata import IS_CURRENT, METADATA, Strategy, business_schema
-from cupel.operators import matching, scd2
+from cupel.operators import matching, reconciliation
 from cupel.plans import maintenance
 from cupel.plans.loads import LoadResult, load
 from cupel.plans.reports import change_feed
@@ -41,7 +41,8 @@ def scd2_merge_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scd2_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What `scd2_merge` would do with each distinct batch row, including the changes that it would drop."""
-    return scd2.dry_run(*read_all(spark, data_dir, "bronze_accounts", "silver_accounts"), ACCOUNT_KEY)
+    batch, history = read_all(spark, data_dir, "bronze_accounts", "silver_accounts")
+    return reconciliation.preview(batch, history, ACCOUNT_KEY, IS_CURRENT)
 
 
 def upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +58,7 @@ def upsert_merge_strict(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What `upsert_merge` would do with each distinct batch row, including the null-only changes that it would drop."""
     batch, silver = read_all(spark, data_dir, "bronze_subscriptions", "silver_subscriptions")
-    return matching.preview(batch, silver, SUBSCRIPTION_KEY)
+    return reconciliation.preview(batch, silver, SUBSCRIPTION_KEY)
 
 
 def upsert_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +102,7 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     for spec in specs:
         silver = lake.read(spec.silver_name)
         live = silver.where(IS_CURRENT) if spec.strategy is Strategy.SCD2 else silver
-        outcomes = matching.reconcile(lake.read(spec.bronze_name), live, spec.keys)
+        outcomes = reconciliation.reconcile(lake.read(spec.bronze_name), live, spec.keys)
         reports.append(labelled(outcomes, bronze_table=spec.name))
     return union_all(reports)
 

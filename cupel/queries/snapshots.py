@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.frames import labelled, total, union_all
-from cupel.operators.matching import difference
+from cupel.operators.reconciliation import difference
 from cupel.parallel import for_each
 from cupel.plans.maintenance import restore_bronze
 from cupel.queries.datasets import PENDING_RUN, STOCK, STORED, backups_of, new_lake, read

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -14,7 +14,7 @@ from cupel.run import Run
 from cupel.sources import csv_files, csv_splits, csv_text, workbooks
 from cupel.sources.csv_files import FileKind, Splitting
 from cupel.sources.delivery import DAY_FOLDER_PREFIX, Delivery, Drop, Spec
-from cupel.sources.manifest import FILE_TYPES, Source
+from cupel.sources.manifest import Source
 from cupel.storage.files import Files
 from cupel.storage.scratch import scratch_folder
 
@@ -45,19 +45,23 @@ class LandingFolder(Landing):
 
     def _find(self, specs: Sequence[Source], day: date | None) -> Sequence[Delivery]:
         drops = {spec.read_path: drop for spec in specs if (drop := self._drop(spec, day)).days}
-        csv_specs, excel_specs = ([s for s in specs if s.file_type == t and s.read_path in drops] for t in FILE_TYPES)
-        kinds = csv_files.find_file_kinds(self.spark, {spec.read_path: drops[spec.read_path] for spec in csv_specs})
-        found: list[Delivery] = []
-        for spec in csv_specs:
-            found += csv_files.to_deliveries(self.spark, spec, drops[spec.read_path], kinds)
-        if excel_specs:
-            uploads = union_all(
-                labelled(drops[read_path].scan(self.spark.read.format("binaryFile")), read_path=read_path)
-                for read_path in {spec.read_path for spec in excel_specs}
-            )
-            uploads = uploads.selectExpr("path AS file_id", "read_path", "delivery_date", "content AS xlsx_bytes")
-            found += workbooks.find_deliveries(uploads, excel_specs)
-        return found
+        delivered = [spec for spec in specs if spec.read_path in drops]
+        return [*self._csv(_of_type(delivered, "csv"), drops), *self._sheets(_of_type(delivered, "excel"), drops)]
+
+    def _csv(self, specs: Sequence[Source], drops: Mapping[str, Drop]) -> Iterator[Delivery]:
+        kinds = csv_files.find_file_kinds(self.spark, {spec.read_path: drops[spec.read_path] for spec in specs})
+        for spec in specs:
+            yield from csv_files.to_deliveries(self.spark, spec, drops[spec.read_path], kinds)
+
+    def _sheets(self, specs: Sequence[Source], drops: Mapping[str, Drop]) -> Sequence[Delivery]:
+        if not specs:
+            return []
+        files = union_all(
+            labelled(drops[read_path].scan(self.spark.read.format("binaryFile")), read_path=read_path)
+            for read_path in {spec.read_path for spec in specs}
+        )
+        uploads = files.selectExpr("path AS file_id", "read_path", "delivery_date", "content AS xlsx_bytes")
+        return workbooks.find_deliveries(uploads, specs)
 
     def _drop(self, spec: Source, day: date | None) -> Drop:
         is_absolute = spec.read_path.startswith("/") or ":/" in spec.read_path
@@ -83,7 +87,7 @@ class CsvArchive(Landing):
 
     def _find(self, specs: Sequence[Source], day: date | None) -> Sequence[Delivery]:
         spark = self.files.sparkSession
-        specs = [spec for spec in specs if spec.file_type == "csv"]
+        specs = _of_type(specs, "csv")
         paths = sorted({spec.read_path for spec in specs})
         folder = f"{scratch_folder(spark, 'landing')}/files"
         kinds, files = self._unpack(paths, day, folder), Files(spark)
@@ -117,7 +121,7 @@ class WorkbookArchive(Landing):
         self.files = files
 
     def _find(self, specs: Sequence[Source], day: date | None) -> Sequence[Delivery]:
-        return workbooks.find_deliveries(_on_day(self.files, day), [s for s in specs if s.file_type == "excel"])
+        return workbooks.find_deliveries(_on_day(self.files, day), _of_type(specs, "excel"))
 
 
 class Backlog(Landing):
@@ -131,6 +135,10 @@ class Backlog(Landing):
         return [found for found in self._deliveries if found.spec in specs and day in (None, found.day)]
 
 
+def _of_type(specs: Sequence[Source], file_type: str) -> list[Source]:
+    return [spec for spec in specs if spec.file_type == file_type]
+
+
 def _on_day(files: DataFrame, day: date | None) -> DataFrame:
     return files.where(F.col("delivery_date").isNotNull() if day is None else F.col("delivery_date") == day)
 

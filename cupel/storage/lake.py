@@ -57,6 +57,15 @@ class Staged:
     def read(self) -> DataFrame:
         return self.lake.spark.read.schema(self.schema).parquet(self.folder)
 
+    def read_split(self, value: str) -> DataFrame:
+        """The rows with one value in the `split_by` column. The planner sees the size of just these."""
+        return self.lake.spark.read.schema(self.row_schema).parquet(*self.parts(value))
+
+    def parts(self, value: str) -> dict[str, str]:
+        """One split as the parts of a table: none if the value did not occur."""
+        return {self.splits[value]: ""} if value in self.splits else {}
+
+    @cached_property
     def splits(self) -> dict[str, str]:
         """The subfolder of every value of the `split_by` column that occurred."""
         return {path.rpartition("=")[2]: path for path in self.lake.files.glob(f"{self.folder}/{self.split_by}=*")}
@@ -176,7 +185,7 @@ class Table:
         """Add rows; returns the table and their number. Without rows, neither a data file nor a version is written."""
         staged = self.stage(rows.withColumn("_part", F.lit("added")), "_part")
         if staged.n_rows:
-            return self.extend(rows.schema, staged.splits()["added"], staged.n_rows, batch), staged.n_rows
+            return self.extend(rows.schema, staged.splits["added"], staged.n_rows, batch), staged.n_rows
         return self if self.exists else self.publish(rows.schema, {}, 0, batch), 0
 
     def adopt(self, path: str) -> Table:

@@ -17,12 +17,12 @@ from cupel.errors import MissingTableError
 from cupel.functions.columns import any_null, column, packed, quote, quoted, unpacked
 from cupel.functions.dates import utc_day
 from cupel.functions.frames import spread
-from cupel.functions.metadata import Strategy
+from cupel.functions.metadata import Strategy, stamp
 from cupel.operators import extracts, insert_only
 from cupel.operators.extracts import ExtractLayout
 from cupel.operators.key_filter import narrow
-from cupel.operators.skew import lookup
-from cupel.plans.loads import load
+from cupel.operators.skew import salted_join
+from cupel.plans.loads import fit_to_table
 from cupel.plans.maintenance import compact
 from cupel.plans.quarantine import set_aside
 from cupel.plans.rewrites import clustered, paths_with_keys, publish_history, stage_history
@@ -60,9 +60,14 @@ class InsertOnlySink:
 
     def __call__(self, rows: DataFrame, batch: Batch) -> None:
         table = self.lake.table(self.table)
-        if not table.has_applied(batch):
-            candidates = insert_only.one_per_key(_keyed_rows(_take_in(table, rows, self.keys, batch)), self.keys)
-            _tidy(load(table, candidates, Strategy.INSERT_ONLY, self.keys, self.clock(), batch=batch).table)
+        if table.has_applied(batch):
+            return
+        new = _keyed_rows(_take_in(table, rows, self.keys, batch))
+        if table.exists:
+            new = insert_only.unseen_rows(fit_to_table(new, table, Strategy.INSERT_ONLY), table.read(), self.keys)
+        stamped = stamp(insert_only.one_per_key(new, self.keys), Strategy.INSERT_ONLY, self.clock())
+        table, _ = table.append(stamped, batch)
+        _tidy(table)
 
 
 @dataclass(frozen=True)
@@ -115,15 +120,15 @@ class HistorySink:
             raise MissingTableError(f"{history.name} cannot be continued without the rows behind it in {log.name}")
         staged = _take_in(history, rows, keys, batch)
         if (n_keyed := staged.n_rows - staged.metrics["n_keyless"]) and not log.has_applied(batch):
-            log = _tidy(log.extend(rows.schema, staged.splits()["keyed"], n_keyed, batch))
+            log = _tidy(log.extend(rows.schema, staged.splits["keyed"], n_keyed, batch))
 
         arrived = _keyed_rows(staged)
         replaced = paths_with_keys(history, history.parts, arrived, keys)
         if replaced:
             touched, stored = arrived.select(quoted(keys)).distinct(), history.read(replaced)
-            known = lookup(narrow(log.read(), arrived, keys), touched, keys, "left_semi")
-            versions = lookup(stored, touched, keys, "left_anti").union(extracts.change_history(known, self.layout))
-            versions = clustered(versions, keys, arrived, stored)
+            known = salted_join(narrow(log.read(), arrived, keys), touched, keys, "left_semi")
+            untouched = salted_join(stored, touched, keys, "left_anti")
+            versions = clustered(untouched.union(extracts.change_history(known, self.layout)), keys, arrived, stored)
         else:
             versions = clustered(extracts.change_history(arrived, self.layout), keys, arrived)
         _tidy(publish_history(history, stage_history(history, versions), replaced, batch=batch))
@@ -159,7 +164,7 @@ class KeyMonitorSink:
         if not report.has_applied(batch):
             report.replace(self._updated(report, staged.read()), batch)
         if n_new := staged.metrics["n_new"]:
-            _tidy(seen.extend(rows.select(quoted(identity)).schema, staged.splits()["new"], n_new, batch))
+            _tidy(seen.extend(rows.select(quoted(identity)).schema, staged.splits["new"], n_new, batch))
 
     def _updated(self, report: Table, per_key: DataFrame) -> DataFrame:
         counts = per_key.select(
@@ -185,7 +190,7 @@ def _take_in(table: Table, rows: DataFrame, keys: Sequence[str], batch: Batch) -
 
 
 def _keyed_rows(arrived: Staged) -> DataFrame:
-    return arrived.read().where("_part = 'keyed'").drop("_part", "_reason")
+    return arrived.read_split("keyed").drop("_reason")
 
 
 def _tidy(table: Table) -> Table:

@@ -1,8 +1,10 @@
 """Shared fixtures. The session's time zone is far from UTC, so that any dependence on it shows."""
 
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from cupel import Backups, Lake
 from cupel.functions.frames import from_rows
@@ -14,6 +16,9 @@ from tests import awkward
 
 BUILT_BY_TESTS = {"awkward": awkward.write_tables, "empty": awkward.write_empty_tables}
 
+QUERY_TESTS_AT_ONCE = 6
+OUTCOME = pytest.StashKey[Future]()
+
 # Limits under which a few rows take the paths that are meant for large tables, keys and files.
 TINY_LIMITS = [
     (skew, "LARGE_KEY_ROWS", 6),
@@ -38,8 +43,14 @@ def pytest_addoption(parser):
 def pytest_generate_tests(metafunc):
     if "data_dir" in metafunc.fixturenames:
         metafunc.parametrize("data_dir", metafunc.config.getoption("tables").split(","), indirect=True, scope="session")
-        if metafunc.config.getoption("as_if_large"):
-            metafunc.fixturenames.append("as_if_large")
+
+
+def pytest_pyfunc_call(pyfuncitem):
+    """A query test has been started by `data_dir` already, so only its outcome is awaited."""
+    if OUTCOME in pyfuncitem.stash:
+        pyfuncitem.stash[OUTCOME].result()
+        return True
+    return None
 
 
 @pytest.fixture(scope="session")
@@ -49,9 +60,7 @@ def spark(tmp_path_factory):
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        "spark.driver.memory": "4g",
-        # Tiny jobs never repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.memory": "6g",
     }
     session = open_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
@@ -60,13 +69,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request, tmp_path_factory):
+def data_dir(request, spark, tmp_path_factory):
+    """The folder of one set of tables. Its tests mostly wait for small Spark jobs, so they all run side by side."""
     name, _, seed = request.param.partition(":")
-    if name not in BUILT_BY_TESTS:
-        return os.path.join(os.environ["TEST_DATA_DIR"], name)
-    folder = tmp_path_factory.mktemp(name)
-    BUILT_BY_TESTS[name](folder, *([int(seed)] if seed else []))
-    return str(folder)
+    if name in BUILT_BY_TESTS:
+        folder = str(tmp_path_factory.mktemp(name))
+        BUILT_BY_TESTS[name](folder, *([int(seed)] if seed else []))
+    else:
+        folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(QUERY_TESTS_AT_ONCE) as pool:
+        for limit in TINY_LIMITS if request.config.getoption("as_if_large") else []:
+            patch.setattr(*limit)
+        for test in request.session.items:
+            if "data_dir" in test.fixturenames and test.callspec.params["data_dir"] == request.param:
+                arguments = test.callspec.params | dict(spark=spark, data_dir=folder)
+                test.stash[OUTCOME] = pool.submit(inheritable_thread_target(spark)(test.obj), **arguments)
+        yield folder
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture

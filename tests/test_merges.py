@@ -9,11 +9,13 @@ from hypothesis import settings as hypothesis_settings
 from hypothesis import strategies as st
 
 from cupel import MergeMode, Run, SchemaError, Strategy, load
+from cupel.functions.metadata import stamp
+from cupel.operators import scd2, upsert
 from cupel.plans.quarantine import quarantine_of
 from cupel.plans.reports import change_feed
 from cupel.storage.lake import Batch
 from tests import models
-from tests.helpers import assert_rows, values_of
+from tests.helpers import assert_rows, rows_of, values_of
 
 COLUMNS = "id int, a string, b string"
 HISTORY = f"{COLUMNS}, start_date date, end_date string, iscurrent int, jobrunid int"
@@ -128,6 +130,13 @@ def test_a_table_keeps_the_spelling_of_its_metadata_columns(lake, frame):
     assert values_of(merged.read(), "a", "IsCurrent") == [("a", 0), ("c", 1)]
 
 
+@pytest.mark.parametrize("strategy, operator", [(Strategy.SCD2, scd2), (Strategy.UPSERT, upsert)])
+def test_merges_also_work_on_plain_dataframes(frame, strategy, operator):
+    table, batch = stamp(frame(COLUMNS, [row[:3] for row in STORED_VERSIONS]), strategy, EARLIER), frame(COLUMNS, BATCH)
+    expected, _, _ = models.merge(rows_of(table), rows_of(batch), strategy.value, ["id"], TOMORROW.day)
+    assert_rows(operator.merge(table, batch, ["id"], TOMORROW), expected)
+
+
 def test_a_named_batch_takes_effect_once(lake, frame):
     rows, batch = frame(COLUMNS, [(None, "no key", "x")]), Batch("feed", "1")
     for _ in range(2):

@@ -46,11 +46,13 @@ def test_large_keys_are_put_in_sequence_across_tasks(frame, as_if_large):
     assert largest_share(ordered.where("k = 7")) < 0.5
 
 
-def test_a_salted_join_spreads_the_hot_key_and_keeps_every_row_once(frame, as_if_large, settings):
+@pytest.mark.parametrize("rows", [SKEWED, [(k, 0 if k == 7 else v) for k, v in SKEWED]], ids=["rivals", "copies"])
+def test_a_salted_join_spreads_the_hot_key_and_keeps_every_row_once(frame, as_if_large, settings, rows):
     settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    ranges = frame("k int, low int, high int", [(key, low, low + 15) for key in range(100) for low in (0, 15)])
-    joined = skew.salted_left_join(frame("k int, v int", SKEWED), ranges, ["k"], F.expr("low <= v AND v < high"))
-    expected = [(k, v, v // 15 * 15 if k is not None and k < 100 and v < 30 else None) for k, v in SKEWED]
+    ranges = frame("k bigint, low int, high int", [(key, low, low + 15) for key in range(100) for low in (0, 15)])
+    facts = frame("k int, v int", rows).repartition(24)
+    joined = skew.salted_join(facts, ranges, ["k"], "left", "low <= v AND v < high")
+    expected = [(k, v, v // 15 * 15 if k is not None and k < 100 and v < 30 else None) for k, v in rows]
     assert_rows(joined.drop("high"), expected)
     assert largest_share(joined.where("k = 7")) < 0.5
 
@@ -92,8 +94,9 @@ def test_narrowing_keeps_every_wanted_row_and_few_others(spark, frame, as_if_lar
     narrowed = key_filter.narrow(spark.read.parquet(f"{tmp_path}/table"), frame("k bigint", zip(wanted)), ["k"])
     found = values_of(narrowed)
     assert set(wanted) <= set(found) and len(found) < 1.1 * len(wanted)
-    plan = final_plan(narrowed)
-    assert "GreaterThanOrEqual(k,5000)" in plan and "Exchange hashpartitioning" not in plan
+    table_side, filter_side = final_plan(narrowed).split("BroadcastQueryStage")
+    assert "GreaterThanOrEqual(k,5000)" in table_side and "Exchange" not in table_side
+    assert "FileScan" not in filter_side
 
 
 def test_too_many_wanted_keys_are_not_broadcast(spark, as_if_large, monkeypatch):
