@@ -2,7 +2,7 @@
 
 from cupel.errors import ConcurrentWriteError, GateError, ManifestError, MissingTableError, SchemaError
 from cupel.functions.metadata import Strategy
-from cupel.plans.bronze import Gates, run_bronze
+from cupel.plans.bronze import Gates, check_bronze, run_bronze
 from cupel.plans.loads import load
 from cupel.plans.schedule import catch_up, run_day
 from cupel.plans.silver import run_silver
@@ -30,6 +30,7 @@ __all__ = [
     "Strategy",
     "WorkbookArchive",
     "catch_up",
+    "check_bronze",
     "load",
     "read_csv",
     "read_excel",

@@ -9,8 +9,8 @@ from functools import reduce
 from operator import or_
 
 from cupel.errors import GateError, ManifestError, SchemaError
-from cupel.plans import delivery_checks, maintenance
-from cupel.plans.bronze import BronzeOutcome, Gates, run_bronze
+from cupel.plans import maintenance
+from cupel.plans.bronze import BronzeOutcome, Gates, check_bronze, run_bronze
 from cupel.plans.reports import keep_report
 from cupel.plans.schedule import catch_up
 from cupel.plans.silver import SilverOutcome, run_silver
@@ -80,14 +80,10 @@ def _catch_up(lake: Lake, options: Namespace) -> None:
 def _check(lake: Lake, options: Namespace) -> None:
     """Run the gates on the day's deliveries and show what fails. Nothing is loaded."""
     specs, landing = read_manifest(lake.spark, options.manifest), LandingFolder(lake.spark, options.landing)
-    deliveries, gates = landing.deliveries(specs, (options.run or Run.now()).day), _gates(options)
-    if Gates.KEYS in gates:
-        delivery_checks.key_gate(lake.spark, deliveries, fail=True)
-    if Gates.SCHEMA in gates:
-        delivery_checks.schema_gate(lake, deliveries, fail=True)
-    if Gates.NOVELTY in gates:
-        delivery_checks.duplicate_gate(lake, deliveries, fail=True)
-    log.info("all %d deliveries pass", len(deliveries))
+    verdicts = check_bronze(lake, specs, landing, options.run or Run.now(), _gates(options))
+    if set(verdicts.values()) - {"ok"}:
+        raise GateError(f"the deliveries would be refused: {verdicts}")
+    log.info("all %d deliveries pass", len(verdicts))
 
 
 def _restore(lake: Lake, options: Namespace) -> None:

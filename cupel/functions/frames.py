@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,7 +25,12 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null in its rows."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if len(frames) < 2:
+        return frames[0]
+    # Every union analyzes all that lies below it, so many frames are combined in halves.
+    middle = len(frames) // 2
+    return union_all(frames[:middle]).unionByName(union_all(frames[middle:]), allowMissingColumns=True)
 
 
 def labelled(rows: DataFrame, **labels: object) -> DataFrame:

@@ -24,6 +24,7 @@ from cupel.sources.landing import Landing
 from cupel.sources.manifest import LoadSpec, MergeMode
 from cupel.storage.backups import Backups
 from cupel.storage.lake import Batch, Lake, Staged
+from cupel.storage.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -88,6 +89,16 @@ def run_bronze(
     return for_each(lake.spark, lambda entry: entry.outcome(loaded=not refused), entries)
 
 
+def check_bronze(
+    lake: Lake, specs: Sequence[LoadSpec], landing: Landing, run: Run, gates: Gates = Gates.DEFAULT
+) -> dict[str, str]:
+    """The verdict that `run_bronze` would give each entry's delivery. The lake is only read."""
+    entries = [_Entry(lake, delivery, run) for delivery in landing.deliveries(specs, run.day)]
+    work_folder = scratch_folder(lake.spark, "incoming")
+    for_each(lake.spark, lambda entry: entry.check(work_folder, gates), entries)
+    return {entry.spec.name: entry.verdict for entry in entries}
+
+
 class _Entry:
     """One delivery on its way through a run."""
 

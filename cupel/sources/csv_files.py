@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.functions.casts import fitting_types, parse_sql
-from cupel.functions.columns import quote
+from cupel.functions.columns import quote, quoted, storable_names
 from cupel.functions.frames import labelled, union_all
 from cupel.sources import csv_splits, csv_text
 from cupel.sources.delivery import Delivery, Drop
@@ -27,6 +27,9 @@ from cupel.sources.manifest import Source
 
 Header = tuple[str | None, ...]
 
+# Names that mean something else in a scan of files.
+_RESERVED_NAMES = ("delivery_date", "_metadata", "_corrupt_record")
+
 
 class Splitting(IntEnum):
     """How a file is shared out among tasks, by rising effort."""
@@ -99,8 +102,8 @@ def to_deliveries(spark: SparkSession, spec: Source, drop: Drop, kinds: Iterable
 def read_records(deliveries: Sequence[CsvDelivery], schema: StructType, *origin: str) -> DataFrame:
     """The typed records of deliveries of one entry.
 
-    `origin` are SQL expressions for leading columns. They can use `delivery_date`, any other `name=value`
-    folder in a file's path, and the whole path as `_file`.
+    `origin` are SQL expressions for leading columns. They can use `delivery_date`, any `name=value` folder below
+    the day's, and the file's whole path as `_file`.
     """
 
     def values(header: Header) -> Iterator[str]:
@@ -127,7 +130,7 @@ def _scans(deliveries: Sequence[CsvDelivery]) -> Iterator[tuple[Header, DataFram
         for header in delivery.headers or [(None,)]:
             days_by_layout[header, len(delivery.headers) > 1, delivery.splitting].append(delivery.day)
     for (header, is_mixed, splitting), days in days_by_layout.items():
-        cells = _text_cells(spark, drop, days, len(header), splitting)
+        cells = _text_cells(spark, drop, days, header, splitting)
         if is_mixed:
             spans_lines = any("\n" in name for name in header if name)
             files = _first_records(spark, drop, days, whole_files=spans_lines)
@@ -136,13 +139,23 @@ def _scans(deliveries: Sequence[CsvDelivery]) -> Iterator[tuple[Header, DataFram
         yield header, cells
 
 
-def _text_cells(spark: SparkSession, drop: Drop, days: Sequence[date], width: int, splitting: Splitting) -> DataFrame:
-    """The first `width` cells of every record, with its `_file`."""
-    schema = ", ".join(f"_c{place} string" for place in range(width))
+def _text_cells(
+    spark: SparkSession, drop: Drop, days: Sequence[date], header: Header, splitting: Splitting
+) -> DataFrame:
+    """The cells of every record that lie under the header, with the record's `_file`."""
+    places = [f"_c{place}" for place in range(len(header))]
 
     def scan(which_files: Column, **options: str) -> DataFrame:
-        reader = spark.read.format("csv").schema(schema).options(**csv_text.READER_OPTIONS | options)
-        return drop.scan(reader, days).where(which_files).selectExpr("*", "_metadata.file_path AS _file")
+        reader = spark.read.format("csv").options(**csv_text.READER_OPTIONS | options)
+        # Given other names than the header's, Spark logs a warning for every file. But a `name=value` folder would
+        # take the place of a column of that name.
+        names = storable_names([name or "_" for name in header], reserved=_RESERVED_NAMES)
+        rows = drop.scan(reader.schema(_text_schema(names)), days)
+        if rows.columns[: len(names)] != names:
+            names, rows = places, drop.scan(reader.schema(_text_schema(places)), days)
+        cells = [f"{quote(name)} AS {place}" for name, place in zip(names, places)]
+        folders = quoted(rows.columns[len(names) :])
+        return rows.where(which_files).selectExpr(*cells, *folders, "_metadata.file_path AS _file")
 
     if splitting is Splitting.NONE:
         return scan(F.lit(True))
@@ -151,11 +164,15 @@ def _text_cells(spark: SparkSession, drop: Drop, days: Sequence[date], width: in
         large = scan(is_large, multiLine="false")
     else:
         records = csv_splits.stitched_records(_lines(spark, drop, days).where(is_large))
-        parsed = records.withColumn("_record", F.from_csv("_record", schema, csv_text.RECORD_OPTIONS))
-        large = parsed.select("*", "_record.*").drop("_record")
+        parsed = F.from_csv("_record", _text_schema(places), csv_text.RECORD_OPTIONS)
+        large = records.withColumn("_record", parsed).select("*", "_record.*").drop("_record")
     return scan(~is_large).unionByName(large)
 
 
+def _text_schema(names: Sequence[str]) -> str:
+    return ", ".join(f"{name} string" for name in quoted(names))
+
+
 def _lines(spark: SparkSession, drop: Drop, days: Sequence[date], whole_files: bool = False) -> DataFrame:
     return drop.scan(spark.read.format("text").options(wholetext=whole_files, lineSep="\n"), days)
 

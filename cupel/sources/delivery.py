@@ -33,7 +33,7 @@ class Drop:
         """The files of some or all days through `reader`, with their `delivery_date`."""
         days = days or self.days
         if not self.is_dated:
-            return reader.load(self.path).withColumn("delivery_date", F.lit(days[0]))
+            return reader.load(self.path, recursiveFileLookup=True).withColumn("delivery_date", F.lit(days[0]))
         rows = reader.option("basePath", self.path).load([f"{self.path}/{DAY_FOLDER_PREFIX}{day}" for day in days])
         day = F.col("delivery_date") if "delivery_date" in rows.columns else F.lit(None)
         return rows.withColumn("delivery_date", day.cast("date"))

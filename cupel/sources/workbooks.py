@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from cupel.errors import SchemaError
 from cupel.functions.casts import type_bits
-from cupel.functions.columns import text_literal
+from cupel.functions.columns import quote, text_literal
 from cupel.functions.frames import spread
 from cupel.sources import xlsx
 from cupel.sources.delivery import Delivery
@@ -92,10 +92,7 @@ def cell_value(name: str, data_type: T.DataType | None) -> Column:
 
     Without a type, a cell of any kind is written as text.
     """
-    cell = f"try_element_at(cells, {text_literal(name)})"
-    if data_type is not None:
-        return F.expr(_value_sql(cell, data_type))
-    return F.coalesce(*[F.expr(_value_sql(cell, form)).cast("string") for form in _TEXT_FORMS])
+    return F.expr(_value_sql(_cell_sql(name), data_type))
 
 
 def typed_records(scanned: DataFrame, schema: T.StructType, *origin: str, keep_mixed: bool = False) -> DataFrame:
@@ -104,8 +101,9 @@ def typed_records(scanned: DataFrame, schema: T.StructType, *origin: str, keep_m
     With `keep_mixed`, string columns take cells of every kind, so that a mixed column loses no value.
     """
     types = [None if keep_mixed and field.dataType == T.StringType() else field.dataType for field in schema]
-    values = [cell_value(name, data_type).alias(name) for name, data_type in zip(schema.names, types)]
-    return scanned.where("row_no IS NOT NULL").select(*map(F.expr, origin), *values)
+    values = [f"{_value_sql(f'_c{n}', types[n])} AS {quote(name)}" for n, name in enumerate(schema.names)]
+    cells = [f"{_cell_sql(name)} AS _c{n}" for n, name in enumerate(schema.names)]
+    return scanned.where("row_no IS NOT NULL").selectExpr("*", *cells).selectExpr(*origin, *values)
 
 
 def single_cells(scanned: DataFrame) -> DataFrame:
@@ -185,13 +183,19 @@ def _scanned(deliveries: Sequence[SheetDelivery]) -> DataFrame:
     return deliveries[0].scanned.where(is_entry & F.col("delivery_date").isin([found.day for found in deliveries]))
 
 
+def _cell_sql(name: str) -> str:
+    return f"try_element_at(cells, {text_literal(name)})"
+
+
 def _is_whole_sql(cell: str, n_bits: int) -> str:
     limit = f"{2 ** (n_bits - 1)}D"
     return f"{cell}.number % 1 = 0 AND {cell}.number >= -{limit} AND {cell}.number < {limit}"
 
 
-def _value_sql(cell: str, data_type: T.DataType) -> str:
-    """SQL for the value of the cell struct `cell` as `data_type`; null if the cell is of another kind."""
+def _value_sql(cell: str, data_type: T.DataType | None) -> str:
+    """SQL for `cell_value` of the cell struct `cell`."""
+    if data_type is None:
+        return f"coalesce({', '.join(f'string({_value_sql(cell, form)})' for form in _TEXT_FORMS)})"
     millis = f"""CASE
         WHEN {cell}.number >= {_FIRST_DAY} AND {cell}.number < {_LAST_DAY + 1}
         THEN CAST(rint(({cell}.number - {_UNIX_EPOCH}) * 86400000) AS bigint) END"""

@@ -79,6 +79,12 @@ def test_each_file_is_read_by_its_own_header(spark, write, tmp_path):
     assert values_of(records, "id", "name", "two\nlines") == [(1, "Ash", None), (2, "Elm", "x")]
 
 
+@pytest.mark.parametrize("folder", ["zone=north", "delivery_date=2024-06-03", "delivery_date=2024-06-03/zone=north"])
+def test_folder_names_never_replace_cells(spark, write, tmp_path, folder):
+    write(f"in/{folder}/1.csv", "delivery_date,id,ID,zone\nlate,1,2,south\n")
+    assert values_of(read_csv(spark, f"{tmp_path}/in")) == [("late", 1, 2, "south")]
+
+
 def test_a_missing_path_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_csv(spark, f"{tmp_path}/nothing.csv")
