@@ -58,10 +58,13 @@ def total(values: Column | str) -> Column:
     return F.coalesce(F.sum(values), F.lit(0))
 
 
-def spread(files: DataFrame) -> DataFrame:
-    """Deal rows that each mean much work, such as whole files, to all cores if the scan would leave some idle."""
-    n_cores = files.sparkSession.sparkContext.defaultParallelism
-    return files if estimated_bytes(files) >= n_cores * _ROW_GROUP_BYTES else files.repartition(n_cores)
+def spread(rows: DataFrame, *together: Column | str) -> DataFrame:
+    """Deal rows that mean much work to all cores if their scan would leave some idle. Large inputs are not shuffled.
+
+    Rows that are equal in `together` go to the same task.
+    """
+    n_cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows if estimated_bytes(rows) >= n_cores * _ROW_GROUP_BYTES else rows.repartition(n_cores, *together)
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.errors import ManifestError
-from cupel.functions.frames import labelled, spread, union_all
+from cupel.functions.frames import labelled, union_all
 from cupel.operators import gates
 from cupel.parallel import for_each
 from cupel.plans.quarantine import quarantine_of
@@ -42,12 +42,11 @@ def split_bad_records(lake: Lake, files: DataFrame, specs: Sequence[LoadSpec]) -
         if not spec.columns:
             raise ManifestError(f"checking the records of {spec.name!r} needs its declared columns")
         texts = files.where(F.col("read_path") == spec.read_path).select("file_id", "delivery_date", "csv_text")
-        checked = csv_text.checked_records(spread(texts), spec.columns)
-        is_sound = F.size("faults") == 0
+        checked = csv_text.checked_records(texts, spec.columns)
         _, quarantine = _split(
             lake.table(f"sound.{spec.name}"),
-            checked.withColumn("cells", F.when(~is_sound, F.col("cells"))),
-            is_sound,
+            checked,
+            F.col("faults").isNull(),
             checked.drop("cells", "faults").schema,
             checked.select("file_id", "delivery_date", "cells", "faults").schema,
         )

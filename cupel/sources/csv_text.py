@@ -12,10 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StructType
 
 from cupel.functions.casts import parse_sql
 from cupel.functions.columns import quote, quoted, text_literal
+from cupel.functions.frames import spread
 
 # The dialect as options of Spark's CSV parser, for a single record and for files. With LF as the stated line end, a
 # CR before it is mere padding and a CRLF inside quotes stays as it is.
@@ -29,6 +30,8 @@ _CELL = r'\G[ \t\r]*+((?:[ \t\r]*+(?:[^", \t\r]++|"[^"]*+"))*+)[ \t\r]*+,'
 # SQL for whether the line `value` is not blank. The first test spares most lines the second.
 HAS_TEXT = r"(contains(value, ',') OR value RLIKE r'[^\x{FEFF} \t\r\n]')"
 
+_RECORDS_PER_RUN = 2_000
+
 
 def first_record(text: Column | str) -> Column:
     """The first record of a text, not yet split into cells; empty if there is none."""
@@ -37,11 +40,7 @@ def first_record(text: Column | str) -> Column:
 
 def split_cells(record: str) -> Column:
     """The cells of the SQL expression `record` as an array, empty cells included as nulls."""
-    unquoted = """CASE
-        WHEN cell IN ('', '""') THEN NULL
-        WHEN startswith(cell, '"') THEN replace(substring(cell, 2, length(cell) - 2), '""', '"')
-        ELSE cell END"""
-    return F.expr(f"transform(regexp_extract_all({record} || ',', r'{_CELL}', 1), cell -> {unquoted})")
+    return F.expr(f"transform({_raw_cells(record)}, cell -> {_unquoted('cell')})")
 
 
 def headers(files: DataFrame, text: str = "csv_text") -> DataFrame:
@@ -56,42 +55,60 @@ def typed_records(files: DataFrame, schema: StructType, text: str = "csv_text")
     Columns are found by exact name in each file's own header. An absent column or cell, or a cell that does
     not fit its type, is null. Surplus cells are dropped.
     """
-    return _records(files, schema, text).selectExpr(*quoted(files.drop(text).columns), *_values(schema))
+    return _records(files, schema, text).selectExpr(*quoted(files.drop(text).columns), *_named_values(schema))
 
 
 def checked_records(files: DataFrame, schema: StructType, text: str = "csv_text") -> DataFrame:
-    """`typed_records` with each record's raw `cells` and the `faults` that typing it has covered up.
+    """`typed_records` with the `faults` that typing a record has covered up, and its `cells`; else both are null.
 
     A fault is a struct of `fault` (too_few_cells, too_many_cells or bad_value) and `column_name`.
     """
-    tests = [("too_few_cells", "*", "size(_cells) < _width"), ("too_many_cells", "*", "size(_cells) > _width")]
-    tests += [
-        ("bad_value", field.name, f"_c{place} IS NOT NULL AND {parse_sql(f'_c{place}', field.dataType)} IS NULL")
-        for place, field in enumerate(schema)
-        if not isinstance(field.dataType, StringType)
-    ]
+    tests = [("too_few_cells", "*", "size(_raw) < _width"), ("too_many_cells", "*", "size(_raw) > _width")]
+    tests += [("bad_value", name, f"_text{n} IS NOT NULL AND _value{n} IS NULL") for n, name in enumerate(schema.names)]
     faults = ", ".join(
         f"IF({is_found}, struct('{fault}' AS fault, {text_literal(name)} AS column_name), NULL)"
         for fault, name, is_found in tests
     )
-    kept = quoted(files.drop(text).columns)
-    return _records(files, schema, text).selectExpr(
-        *kept, *_values(schema), "_cells AS cells", f"array_compact(array({faults})) AS faults"
+    is_faulty = F.expr(" OR ".join(is_found for *_, is_found in tests))
+    return _records(files, schema, text).select(
+        *quoted(files.drop(text).columns),
+        *map(F.expr, _named_values(schema)),
+        F.when(is_faulty, split_cells("_record")).alias("cells"),
+        F.when(is_faulty, F.expr(f"array_compact(array({faults}))")).alias("faults"),
     )
 
 
 def _records(files: DataFrame, schema: StructType, text: str) -> DataFrame:
-    """One row per record with its `_cells`, the header's `_width`, and the text of the n-th wanted column as `_cn`."""
+    """One row per `_record`, with its `_raw` cells and the header's `_width`.
+
+    For the n-th column of `schema`, `_text<n>` is the cell and `_value<n>` its typed value.
+    """
     kept = quoted(files.drop(text).columns)
     split = files.select(*kept, F.regexp_extract_all(text, F.lit(_RECORD), 1).alias("_records"))
     headed = split.withColumn("_header", split_cells("get(_records, 0)"))
     places = ", ".join(f"int(array_position(_header, {text_literal(name)}))" for name in schema.names)
     located = headed.selectExpr(*kept, "_records", f"array({places}) AS _places", "size(_header) AS _width")
     body = "slice(_records, 2, greatest(size(_records), 0))"
-    records = located.selectExpr(*kept, "_places", "_width", f"explode({body}) AS _record")
-    cells = records.withColumn("_cells", split_cells("_record"))
-    return cells.selectExpr("*", *[f"get(_cells, _places[{n}] - 1) AS _c{n}" for n in range(len(schema))])
+    records = located.selectExpr(*kept, "_places", "_width", f"posexplode({body}) AS (_record_no, _record)")
+    # Splitting and typing cells is most of the work, so a long file is shared out in runs of records first.
+    records = spread(records, *kept, F.expr(f"_record_no DIV {_RECORDS_PER_RUN}"))
+
+    texts = [f"{_unquoted(f'get(_raw, _places[{n}] - 1)')} AS _text{n}" for n in range(len(schema))]
+    values = [f"{parse_sql(f'_text{n}', field.dataType)} AS _value{n}" for n, field in enumerate(schema)]
+    return records.selectExpr("*", f"{_raw_cells('_record')} AS _raw").selectExpr("*", *texts).selectExpr("*", *values)
+
+
+def _raw_cells(record: str) -> str:
+    """SQL for the cells of a record without their padding, but still in their quotes."""
+    return f"regexp_extract_all({record} || ',', r'{_CELL}', 1)"
+
+
+def _unquoted(cell: str) -> str:
+    return f"""CASE
+        WHEN {cell} IN ('', '""') THEN NULL
+        WHEN startswith({cell}, '"') THEN replace(substring({cell}, 2, length({cell}) - 2), '""', '"')
+        ELSE {cell} END"""
 
 
-def _values(schema: StructType) -> list[str]:
-    return [f"{parse_sql(f'_c{n}', field.dataType)} AS {quote(field.name)}" for n, field in enumerate(schema)]
+def _named_values(schema: StructType) -> list[str]:
+    return [f"_value{n} AS {quote(name)}" for n, name in enumerate(schema.names)]

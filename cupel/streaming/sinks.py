@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 from cupel.errors import MissingTableError
 from cupel.functions.columns import any_null, column, packed, quote, quoted, unpacked
 from cupel.functions.dates import utc_day
-from cupel.functions.frames import spread
 from cupel.functions.metadata import Strategy, stamp
 from cupel.operators import extracts, insert_only
 from cupel.operators.extracts import ExtractLayout
@@ -44,7 +43,7 @@ class BronzeSink:
     def __call__(self, files: DataFrame, batch: Batch) -> None:
         table = self.lake.table(self.table)
         if not table.has_applied(batch):
-            texts = spread(files.select("file_id", "delivery_date", "csv_text"))
+            texts = files.select("file_id", "delivery_date", "csv_text")
             table, _ = table.append(csv_text.typed_records(texts, self.columns), batch)
             _tidy(table)
 
