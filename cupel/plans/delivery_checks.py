@@ -7,6 +7,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Sequence
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from cupel.functions.casts import narrowest_type_name
 from cupel.functions.frames import from_rows, labelled, total, union_all
 from cupel.functions.metadata import business_schema
 from cupel.operators import gates
+from cupel.parallel import for_each
 from cupel.sources import workbooks
 from cupel.sources.delivery import Delivery
 from cupel.sources.manifest import LoadSpec
@@ -30,7 +32,7 @@ def key_gate(spark: SparkSession, deliveries: Sequence[Delivery], *, fail: bool
     counts = [from_rows(spark, [], f"{_DELIVERY_COLUMNS}, n_rows long, n_nulls array<long>, n_duplicates long")]
     for (spec, schema), alike in _grouped(deliveries, lambda found: (found.spec, _key_schema(found))).items():
         per_day = gates.key_counts(alike[0].read_together(alike, schema), spec.keys, by=["_day"])
-        counts.append(labelled(per_day.withColumnRenamed("_day", "delivery_date"), bronze_table=spec.name))
+        counts.append(_of_entry(per_day, spec))
 
     checks = []
     for found in deliveries:
@@ -55,16 +57,19 @@ def key_gate(spark: SparkSession, deliveries: Sequence[Delivery], *, fail: bool
 
 def duplicate_gate(lake: Lake, deliveries: Sequence[Delivery], *, fail: bool = False) -> DataFrame:
     """Per delivery whose silver table exists: how much of it is loaded already, and whether it brings anything new."""
-    counts = [from_rows(lake.spark, [], f"{_DELIVERY_COLUMNS}, n_batch long, n_overlap long, n_new long")]
-    checked = []
-    for silver, alike in _with_silver(lake, deliveries):
+
+    def compare(group: tuple[Table, list[Delivery]]) -> tuple[list[tuple], DataFrame]:
+        silver, alike = group
         spec, n_target = alike[0].spec, silver.count()
         schema = business_schema(silver.schema, spec.strategy)
         per_day = gates.overlap(alike[0].read_together(alike, schema), silver.read(), schema.names, by=["_day"])
-        counts.append(labelled(per_day.withColumnRenamed("_day", "delivery_date"), bronze_table=spec.name))
-        checked += [(spec.name, found.day, n_target) for found in alike]
-    checked = from_rows(lake.spark, checked, f"{_DELIVERY_COLUMNS}, n_target long")
-    report = checked.join(union_all(counts), _DELIVERY, "left").fillna(0)
+        return [(spec.name, found.day, n_target) for found in alike], _of_entry(per_day, spec)
+
+    compared = for_each(lake.spark, compare, _with_silver(lake, deliveries))
+    checked = from_rows(lake.spark, chain(*(rows for rows, _ in compared)), f"{_DELIVERY_COLUMNS}, n_target long")
+    no_counts = from_rows(lake.spark, [], f"{_DELIVERY_COLUMNS}, n_batch long, n_overlap long, n_new long")
+    # A delivery without records has no counts, and is reported all the same.
+    report = checked.join(union_all([no_counts, *(counts for _, counts in compared)]), _DELIVERY, "left").fillna(0)
     report = report.selectExpr(*_DELIVERY, "n_batch", "n_target", "n_overlap", "n_new", "n_new > 0 AS passed")
     return _finish(report, "passed", fail)
 
@@ -118,6 +123,10 @@ def workbook_key_gate(uploads: DataFrame, specs: Sequence[LoadSpec], *, fail: bo
     return _finish(report.withColumn("passed", F.expr(f"{faults} = 0")), "passed", fail)
 
 
+def _of_entry(per_day: DataFrame, spec: LoadSpec) -> DataFrame:
+    return labelled(per_day.withColumnRenamed("_day", "delivery_date"), bronze_table=spec.name)
+
+
 def _grouped(deliveries: Sequence[Delivery], group_of: Callable[[Delivery], Hashable]) -> dict:
     groups = defaultdict(list)
     for delivery in deliveries:
