@@ -96,9 +96,9 @@ def _restore(lake: Lake, options: Namespace) -> None:
 
 
 def _tidy(lake: Lake, options: Namespace) -> None:
-    """Merge the small files of every table, and print the files that no table needs any more."""
+    """Merge small files, bring catalog views up to date, and print the files that no table needs any more."""
     for name in lake.table_names():
-        maintenance.compact(lake.table(name))
+        lake.refresh_view(maintenance.compact(lake.table(name)))
     print(*maintenance.unused_files(lake, keep_versions=2), sep="\n")
 
 

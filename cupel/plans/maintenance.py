@@ -44,11 +44,13 @@ def close_missing(table: Table, extract: DataFrame, keys: Sequence[str], run: Ru
 
 
 def roll_back(table: Table, day: date) -> Table:
-    """Undo the type 2 loads after `day`. The table forgets its last batch, so that it can be merged again."""
+    """Undo the type 2 loads after `day`, if any. The table then forgets its last batch, which can be merged again."""
 
     def loaded_later(versions: DataFrame) -> DataFrame:
         return versions.where(F.greatest("start_date", end_day(versions)) > day)
 
+    if loaded_later(table.read()).isEmpty():
+        return table
     replaced = paths_with_rows(table, table.parts, loaded_later)
     staged = stage_history(table, history_edits.roll_back(table.read(replaced), day))
     return publish_history(replace(table, applied={}), staged, replaced)

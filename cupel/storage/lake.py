@@ -249,6 +249,10 @@ class Lake:
         self.files.write_text(draft, json.dumps(content, indent=1))
         if not self.files.rename_if_free(draft, self._version_file(table.name, table.version)):
             raise ConcurrentWriteError(f"version {table.version} of {table.name} was written by another job")
+        self.refresh_view(table)
+
+    def refresh_view(self, table: Table) -> None:
+        """With `catalog`, make the table's view show this version."""
         if self.catalog and table.schema:
             point_view_at(self.spark, table.name, table.schema, table.parts)
 

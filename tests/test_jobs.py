@@ -167,8 +167,9 @@ def test_a_week_on_the_command_line(lake, command, write):
     assert command("check") == command("bronze", "--run", "2024-06-04") == 1
     write("in/trees.csv", "id,name\n1,Oak\n")
     assert command("check", "--gates", "keys", "schema") == command("bronze", "--run", "2024-06-05") == 0
-    assert command("silver") == command("tidy") == 0
+    assert command("silver") == command("tidy", "--catalog") == 0
     assert values_of(lake.read("silver.trees"), "name", "jobrunid") == [("Oak", 20240603)]
+    assert values_of(lake.spark.table("silver.trees")) == values_of(lake.read("silver.trees"))
     assert values_of(lake.read("audit.bronze"), "verdict") == ["nothing_new", "ok", "ok"]
     assert command("restore", "--table", "trees", "--run", "2024-06-04") == 1
     assert command("restore", "--table", "trees") == 0

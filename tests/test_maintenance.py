@@ -35,7 +35,9 @@ def test_an_extract_without_keys_closes_nothing(trees, frame):
 
 def test_rolling_back_undoes_a_merge(trees, frame, as_if_large):
     merged = load(trees, frame(COLUMNS, [(1, "Oak"), (3, "Fir")]), Strategy.SCD2, ["id"], JUNE).table
-    assert values_of(maintenance.roll_back(merged, MARCH.day).read()) == values_of(trees.read())
+    undone = maintenance.roll_back(merged, MARCH.day)
+    assert values_of(undone.read()) == values_of(trees.read())
+    assert maintenance.roll_back(undone, MARCH.day).version == undone.version
 
 
 @pytest.mark.parametrize("mode", [MergeMode.LENIENT, MergeMode.STRICT])
