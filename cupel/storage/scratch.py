@@ -3,28 +3,49 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cupel.storage.files import Files
+from cupel.storage.files import Files, unique_name
+
+
+@dataclass(frozen=True)
+class Scratch:
+    """A folder in shared storage that this application made for itself."""
+
+    folder: str
+
+    def materialize(self, rows: DataFrame, *partition_by: str) -> DataFrame:
+        """Compute `rows` once into the folder. This cuts the lineage and tells the planner their real size."""
+        path = f"{self.folder}/{unique_name('rows')}"
+        rows.write.partitionBy(*partition_by).parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder under the shared `spark.checkpoint.dir`, which lasts as long as the application."""
-    files = Files(spark)
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(files.temporary_folder(f"file:{tempfile.gettempdir()}", "cupel"))
-        shared = context.getCheckpointDir()
-    return files.temporary_folder(shared, purpose)
+    return Files(spark).temporary_folder(_shared_folder(spark), f"cupel-{purpose}")
+
+
+@contextmanager
+def scratch_space(spark: SparkSession, purpose: str) -> Iterator[Scratch]:
+    """A new folder under the shared `spark.checkpoint.dir`, which is removed at the end of the `with` block."""
+    with Files(spark).work_folder(_shared_folder(spark), f"cupel-{purpose}") as folder:
+        yield Scratch(folder)
 
 
 def materialize(rows: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
-    """Compute `rows` once into shared storage. This cuts the lineage and tells the planner their real size."""
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, purpose)}/rows"
-    rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    """Compute `rows` once into shared storage, for a result that the caller may read at any later time."""
+    return Scratch(scratch_folder(rows.sparkSession, purpose)).materialize(rows, *partition_by)
