@@ -24,6 +24,10 @@ BITS_PER_KEY = 7
 # With at most this many keys in the average word, about 0.2% of unknown keys pass for known.
 KEYS_PER_WORD = 3
 
+# A stored filter takes this much room, which lets about 0.7% pass, and keeps its words in rows of 8 KB.
+STORED_BITS_PER_KEY = 14
+WORDS_PER_BLOCK = 1024
+
 # A broadcast filter has at most this many rows of 16 bytes, whatever the data.
 BROADCAST_WORDS = 2**21
 
@@ -36,28 +40,33 @@ MIN_SIZE_RATIO = 8
 
 
 def summarize(rows: DataFrame, keys: Sequence[str], room_to_grow: float = 1.0) -> DataFrame:
-    """The filter (`word_no`, `bits`) of the null-free keys, sized for `room_to_grow` times as many.
+    """The filter (`block_no`, `words`) of the null-free keys, sized for `room_to_grow` times as many.
 
     Its size and key types travel in the schema, so a stored filter needs nothing else to be used again.
     """
     present = rows.select(quoted(keys)).where(~any_null(keys))
     n_keys = present.agg(distinct_estimate(row_hash(keys))).first()[0]
-    n_words = max(64, int(n_keys * room_to_grow / KEYS_PER_WORD))
+    n_words = max(64, int(n_keys * room_to_grow * STORED_BITS_PER_KEY / 64))
     layout = {"n_words": n_words, "key_types": _key_types(present, keys)}
-    return _words(present, keys, n_words).withMetadata("word_no", layout)
+    return _blocks(present, keys, n_words).withMetadata("block_no", layout)
 
 
 def add(summary: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The filter after a further batch was loaded. The table itself is not read again."""
     layout = _layout(summary, rows, keys)
-    words = summary.unionByName(_words(rows.where(~any_null(keys)), keys, layout["n_words"]))
-    return words.groupBy("word_no").agg(F.bit_or("bits").alias("bits")).withMetadata("word_no", layout)
+    added = _blocks(rows.where(~any_null(keys)), keys, layout["n_words"]).withColumnRenamed("words", "added")
+    merged = summary.join(added, "block_no").selectExpr("block_no", "zip_with(words, added, (a, b) -> a | b) AS words")
+    return merged.withMetadata("block_no", layout)
 
 
 def screen(rows: DataFrame, summary: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per null-free key of `rows`: its `n_rows`, and `maybe_loaded`, which is false only for surely new keys."""
     counts = rows.where(~any_null(keys)).groupBy(quoted(keys)).agg(F.expr("count(1) AS n_rows"))
-    return _probe(counts, summary, keys, _layout(summary, rows, keys)["n_words"], "maybe_loaded")
+    located = _located(counts, keys, _layout(summary, rows, keys)["n_words"])
+    blocks = summary.selectExpr("block_no AS _block", "words AS _words")
+    found = located.withColumn("_block", F.expr(f"_word DIV {WORDS_PER_BLOCK}")).join(blocks, "_block")
+    is_set = f"_words[int(_word % {WORDS_PER_BLOCK})] & _mask = _mask"
+    return found.selectExpr(*quoted(counts.columns), f"{is_set} AS maybe_loaded")
 
 
 def flag_candidates(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -105,6 +114,14 @@ def _words(rows: DataFrame, keys: Sequence[str], n_words: int) -> DataFrame:
     return located.groupBy(F.col("_word").alias("word_no")).agg(F.bit_or("_mask").alias("bits"))
 
 
+def _blocks(rows: DataFrame, keys: Sequence[str], n_words: int) -> DataFrame:
+    """All words, the empty ones too, packed in order: no word number has to be stored."""
+    empty = rows.sparkSession.range(n_words).selectExpr("id AS word_no", "0L AS bits")
+    words = _words(rows, keys, n_words).union(empty).withColumn("block_no", F.expr(f"word_no DIV {WORDS_PER_BLOCK}"))
+    merged = words.repartition("block_no").groupBy("block_no", "word_no").agg(F.bit_or("bits").alias("bits"))
+    return merged.groupBy("block_no").agg(F.expr("sort_array(collect_list(struct(word_no, bits))).bits AS words"))
+
+
 def _probe(rows: DataFrame, words: DataFrame, keys: Sequence[str], n_words: int, flag: str) -> DataFrame:
     found = lookup(_located(rows, keys, n_words), words.selectExpr("word_no AS _word", "bits AS _bits"), ["_word"])
     return found.selectExpr(*quoted(rows.columns), f"(_bits & _mask) <=> _mask AS {flag}")
@@ -115,7 +132,7 @@ def _key_types(rows: DataFrame, keys: Sequence[str]) -> str:
 
 
 def _layout(summary: DataFrame, rows: DataFrame, keys: Sequence[str]) -> dict:
-    layout = summary.schema["word_no"].metadata
+    layout = summary.schema["block_no"].metadata
     if _key_types(rows, keys) != layout["key_types"]:
         raise SchemaError(f"the filter holds keys of type {layout['key_types']}, not {_key_types(rows, keys)}")
     return layout

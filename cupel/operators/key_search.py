@@ -8,8 +8,8 @@ one merely costs another count.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator, Sequence
-from itertools import chain, combinations, islice
+from collections.abc import Collection, Sequence
+from itertools import islice
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -37,29 +37,43 @@ class _Counts(NamedTuple):
     filled_rows: int = 0
 
 
-def candidate_keys(table: DataFrame, *, min_percent: int = 90, max_columns: int | None = None) -> DataFrame:
+def candidate_keys(table: DataFrame, *, min_percent: int = 90) -> DataFrame:
     """The smallest column sets whose null-free value combinations number `min_percent` of the distinct rows.
 
-    The number of sets doubles with every column, so a wide table needs `max_columns`, the size of the largest key.
+    Sets grow level by level, and only from sets that are no key but can still become one. The search ends when all
+    their columns together have too few combinations.
     """
     rows = materialize(table.distinct(), "distinct-rows")
     n_rows = rows.count()
     needed = max(1, -(-min_percent * n_rows // 100))
     counted: dict[ColumnSet, _Counts] = {}
 
-    def is_undecided(columns: ColumnSet) -> bool:
-        return columns not in counted and not any(
-            (columns < other and counts.combinations < needed)
-            or (columns > other and (counts.complete >= needed or counts.filled_rows < needed))
+    def cannot_grow(columns: ColumnSet) -> bool:
+        """Whether the set holds a key, or a part with too many nulls."""
+        return any(
+            columns >= other and (counts.complete >= needed or counts.filled_rows < needed)
             for other, counts in counted.items()
         )
 
-    waiting = filter(is_undecided, _sets_by_size(len(rows.columns) if n_rows else 0, max_columns))
-    while sets := list(islice(waiting, _SETS_PER_ESTIMATE)):
-        likely = {columns for columns, estimate in zip(sets, _estimate(rows, sets, n_rows)) if estimate >= needed}
-        while undecided := set(filter(is_undecided, sets)):
-            border = sorted(_smallest(undecided & likely) + _largest(undecided - likely), key=sorted)
-            counted |= _count(rows, border[:_SETS_PER_COUNT])
+    def has_too_few(columns: ColumnSet) -> bool:
+        return any(columns <= other and counts.combinations < needed for other, counts in counted.items())
+
+    def is_undecided(columns: ColumnSet) -> bool:
+        return not (columns in counted or has_too_few(columns) or cannot_grow(columns))
+
+    level = [frozenset([place]) for place in range(len(rows.columns))] if n_rows else []
+    while level and not has_too_few(together := frozenset().union(*level)):
+        # Sets of a few sizes share a pass, as long as they are few.
+        sets = [*level, together]
+        while 0 < len(larger := _next_level(level)) <= _SETS_PER_ESTIMATE - len(sets):
+            sets, level = sets + larger, larger
+        waiting = filter(is_undecided, dict.fromkeys(sets))
+        while some := list(islice(waiting, _SETS_PER_ESTIMATE)):
+            likely = {columns for columns, estimate in zip(some, _estimate(rows, some, n_rows)) if estimate >= needed}
+            while undecided := set(filter(is_undecided, some)):
+                border = sorted(_smallest(undecided & likely) + _largest(undecided - likely), key=sorted)
+                counted |= _count(rows, border[:_SETS_PER_COUNT])
+        level = _next_level([columns for columns in level if not cannot_grow(columns)])
 
     found = [
         (",".join(rows.columns[place] for place in sorted(key)), len(key), counted[key].complete, n_rows)
@@ -68,9 +82,11 @@ def candidate_keys(table: DataFrame, *, min_percent: int = 90, max_columns: int
     return from_rows(table.sparkSession, found, "key_columns string, n_columns int, n_distinct bigint, n_rows bigint")
 
 
-def _sets_by_size(n_columns: int, max_size: int | None) -> Iterator[ColumnSet]:
-    sizes = range(1, (max_size or n_columns) + 1)
-    return map(frozenset, chain.from_iterable(combinations(range(n_columns), size) for size in sizes))
+def _next_level(level: Collection[ColumnSet]) -> list[ColumnSet]:
+    """The sets with one column more, all of whose subsets of the present size are in `level`."""
+    known, places = set(level), frozenset().union(*level)
+    grown = (columns | {place} for columns in level for place in sorted(places) if place > max(columns))
+    return [columns for columns in grown if all(columns - {place} in known for place in columns)]
 
 
 def _smallest(sets: Collection[ColumnSet]) -> list[ColumnSet]:
