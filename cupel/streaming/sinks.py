@@ -6,7 +6,9 @@ tables themselves, where it is columnar and pruned on reading, and not in a stat
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import logging
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -20,14 +22,17 @@ from cupel.functions.metadata import Strategy, stamp
 from cupel.operators import extracts, insert_only
 from cupel.operators.extracts import ExtractLayout
 from cupel.operators.key_filter import narrow
-from cupel.operators.skew import salted_join
+from cupel.operators.skew import Step, salted_join
 from cupel.plans.loads import fit_to_table
 from cupel.plans.maintenance import compact
-from cupel.plans.quarantine import set_aside
+from cupel.plans.quarantine import quarantine_of
 from cupel.plans.rewrites import clustered, paths_with_keys, publish_history, stage_history
 from cupel.run import Run
 from cupel.sources import csv_text
-from cupel.storage.lake import Batch, Lake, Staged, Table
+from cupel.storage.lake import Batch, Lake, Table
+from cupel.storage.scratch import scratch_space
+
+logger = logging.getLogger(__name__)
 
 VERSIONS_PER_COMPACTION = 32
 
@@ -61,12 +66,11 @@ class InsertOnlySink:
         table = self.lake.table(self.table)
         if table.has_applied(batch):
             return
-        new = _keyed_rows(_take_in(table, rows, self.keys, batch))
-        if table.exists:
-            new = insert_only.unseen_rows(fit_to_table(new, table, Strategy.INSERT_ONLY), table.read(), self.keys)
-        stamped = stamp(insert_only.one_per_key(new, self.keys), Strategy.INSERT_ONLY, self.clock())
-        table, _ = table.append(stamped, batch)
-        _tidy(table)
+        with _keyed_rows(table, rows, self.keys, batch) as new:
+            if table.exists:
+                new = insert_only.unseen_rows(fit_to_table(new, table, Strategy.INSERT_ONLY), table.read(), self.keys)
+            stamped = stamp(insert_only.one_per_key(new, self.keys), Strategy.INSERT_ONLY, self.clock())
+            _tidy(table.append(stamped, batch)[0])
 
 
 @dataclass(frozen=True)
@@ -86,25 +90,26 @@ class UpsertSink:
         if table.has_applied(batch):
             return
         keys, carried, day = quoted(layout.keys), [*layout.values, *layout.precedence], quote(layout.day)
-        arrived = _keyed_rows(_take_in(table, rows, layout.keys, batch))
-        contenders = arrived.selectExpr(*keys, *quoted(carried), f"{day} AS first_seen", f"{day} AS last_seen")
-        if replaced := paths_with_keys(table, table.parts, arrived, layout.keys):
-            contenders = contenders.unionByName(table.read(replaced))
-        folded = contenders.groupBy(keys).agg(
-            F.max(packed(["last_seen", *layout.precedence, *layout.values])).alias("_newest"),
-            F.min("first_seen").alias("first_seen"),
-        )
-        state = folded.select(*keys, *unpacked("_newest", carried), "first_seen", "_newest.last_seen")
-        staged = table.stage(clustered(state, layout.keys, contenders))
-        _tidy(table.swap(replaced, {staged.folder: ""}, staged.schema, batch=batch))
+
+        def newest(contenders: DataFrame) -> DataFrame:
+            folded = contenders.groupBy(keys).agg(
+                F.max(packed(["last_seen", *layout.precedence, *layout.values])).alias("_newest"),
+                F.min("first_seen").alias("first_seen"),
+            )
+            return folded.select(*keys, *unpacked("_newest", carried), "first_seen", "_newest.last_seen")
+
+        with _keyed_rows(table, rows, layout.keys, batch) as arrived:
+            seen = arrived.selectExpr(*keys, *quoted(carried), f"{day} AS first_seen", f"{day} AS last_seen")
+            _fold_in(table, seen, layout.keys, newest, batch)
 
 
 @dataclass(frozen=True)
 class HistorySink:
     """Keeps type 2 history, and rewrites a key's versions when late rows or corrections arrive.
 
-    A late row can split a version in two. What held on the days after it is not in the history, so all rows are also
-    appended to the table `<table>_rows`. The versions of a micro-batch's keys, and only those, are derived from that.
+    A late row can split a version in two. What held on the days after it is not in the history, so the winning row of
+    each key and day is kept in the table `<table>_rows`. The versions of a micro-batch's keys are derived from that. In
+    both tables, only the files that hold those keys are read in full and rewritten.
     """
 
     lake: Lake
@@ -117,20 +122,23 @@ class HistorySink:
             return
         if history.parts and not log.exists:
             raise MissingTableError(f"{history.name} cannot be continued without the rows behind it in {log.name}")
-        staged = _take_in(history, rows, keys, batch)
-        if (n_keyed := staged.n_rows - staged.metrics["n_keyless"]) and not log.has_applied(batch):
-            log = _tidy(log.extend(rows.schema, staged.splits["keyed"], n_keyed, batch))
-
-        arrived = _keyed_rows(staged)
-        replaced = paths_with_keys(history, history.parts, arrived, keys)
-        if replaced:
-            touched, stored = arrived.select(quoted(keys)).distinct(), history.read(replaced)
-            known = salted_join(narrow(log.read(), arrived, keys), touched, keys, "left_semi")
-            untouched = salted_join(stored, touched, keys, "left_anti")
-            versions = clustered(untouched.union(extracts.change_history(known, self.layout)), keys, arrived, stored)
-        else:
-            versions = clustered(extracts.change_history(arrived, self.layout), keys, arrived)
-        _tidy(publish_history(history, stage_history(history, versions), replaced, batch=batch))
+        with _keyed_rows(history, rows, keys, batch) as arrived:
+            if not log.has_applied(batch):
+                logged = arrived.select(quoted([*keys, self.layout.day, *self.layout.precedence, *self.layout.values]))
+                log = _fold_in(log, logged, keys, self._daily_winners, batch)
+            touched = arrived.select(quoted(keys)).distinct()
+            known = salted_join(log.read(paths_with_keys(log, log.parts, arrived, keys)), touched, keys, "left_semi")
+            versions, sources = extracts.change_history(known, self.layout), [arrived]
+            if replaced := paths_with_keys(history, history.parts, arrived, keys):
+                sources.append(history.read(replaced))
+                versions = salted_join(history.read(replaced), touched, keys, "left_anti").union(versions)
+            staged = stage_history(history, clustered(versions, keys, *sources))
+        _tidy(publish_history(history, staged, replaced, batch=batch))
+
+    def _daily_winners(self, rows: DataFrame) -> DataFrame:
+        identity, rest = [*self.layout.keys, self.layout.day], [*self.layout.precedence, *self.layout.values]
+        winners = rows.groupBy(quoted(identity)).agg(F.max(packed(rest)).alias("_winner"))
+        return winners.select(*quoted(identity), *unpacked("_winner", rest))
 
 
 @dataclass(frozen=True)
@@ -179,17 +187,29 @@ class KeyMonitorSink:
         return totals.withColumn("passed", F.expr("n_null_keys = 0 AND n_duplicates = 0"))
 
 
-def _take_in(table: Table, rows: DataFrame, keys: Sequence[str], batch: Batch) -> Staged:
-    """Write a micro-batch once, which also tells the planner its size, and quarantine the rows without a key."""
-    marked = rows.withColumn("_reason", F.when(any_null(keys), "null_key"))
-    marked = marked.withColumn("_part", F.expr("IF(_reason IS NULL, 'keyed', 'keyless')"))
-    staged = table.stage(marked, "_part", n_keyless=F.count("_reason"))
-    set_aside(table, staged, "keyless", staged.metrics["n_keyless"], batch)
-    return staged
-
+@contextmanager
+def _keyed_rows(table: Table, rows: DataFrame, keys: Sequence[str], batch: Batch) -> Iterator[DataFrame]:
+    """A micro-batch's rows that have a key; the others go to quarantine.
 
-def _keyed_rows(arrived: Staged) -> DataFrame:
-    return arrived.read_split("keyed").drop("_reason")
+    The batch is written once, which also tells the planner its size. That copy goes at the end of the block.
+    """
+    with scratch_space(rows.sparkSession, "micro-batch") as scratch:
+        staged = table.lake.stage(f"{scratch.folder}/rows", rows, n_keyless=F.count_if(any_null(keys)))
+        if (n_keyless := staged.metrics["n_keyless"]) and not (quarantine := quarantine_of(table)).has_applied(batch):
+            logger.warning("%d rows are kept out of %s; see %s", n_keyless, table.name, quarantine.name)
+            quarantine.append(staged.read().where(any_null(keys)).withColumn("_reason", F.lit("null_key")), batch)
+        yield staged.read().where(~any_null(keys))
+
+
+def _fold_in(table: Table, arrived: DataFrame, keys: Sequence[str], fold: Step, batch: Batch) -> Table:
+    """Replace the stored rows of the arrived keys by the `fold` of both. The other rows of their files pass through."""
+    state, sources = fold(arrived), [arrived]
+    if replaced := paths_with_keys(table, table.parts, arrived, keys):
+        stored, touched = table.read(replaced).select(quoted(arrived.columns)), arrived.select(quoted(keys)).distinct()
+        state = fold(arrived.union(salted_join(stored, touched, keys, "left_semi")))
+        state, sources = state.union(salted_join(stored, touched, keys, "left_anti")), [arrived, stored]
+    staged = table.stage(clustered(state, keys, *sources))
+    return _tidy(table.swap(replaced, {staged.folder: ""}, staged.schema, batch=batch))
 
 
 def _tidy(table: Table) -> Table:

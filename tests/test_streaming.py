@@ -1,6 +1,7 @@
 """Stream sinks apply every row exactly once, also when a micro-batch is stopped between two of its writes."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -9,6 +10,7 @@ from pyspark.sql.types import StructType
 from cupel import MissingTableError, Run
 from cupel.operators.extracts import ExtractLayout
 from cupel.plans.drills import stop_after_one_table
+from cupel.plans.maintenance import unused_files
 from cupel.storage.lake import Batch
 from cupel.streaming import runner, sinks
 from tests.helpers import assert_rows, values_of
@@ -86,3 +88,20 @@ def test_a_query_that_dies_after_its_write_does_not_double_rows(spark, lake, fra
     assert lake.table("bronze.t").count() == 2
     runner.start(stream, sink, f"{tmp_path}/checkpoint").awaitTermination()
     assert values_of(lake.read("bronze.t"), "n") == [0, 1, 2]
+
+
+@pytest.mark.parametrize("sink, tables", [(sinks.UpsertSink, ["t"]), (sinks.HistorySink, ["t", "t_rows"])])
+def test_a_batch_of_few_keys_rewrites_only_their_files_and_leaves_no_copy(
+    spark, lake, frame, as_if_large, settings, sink, tables
+):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = frame(SCHEMA, [(number * 37 % 400, MON, midnight(MON), "a") for number in range(800)])
+    sink(lake, "silver.t", LAYOUT)(rows, Batch("stream", "0"))
+    before = [lake.table(f"silver.{name}") for name in tables]
+    assert {(len(table.files()), table.read().count()) for table in before} == {(8, 400)}
+
+    sink(lake, "silver.t", LAYOUT)(frame(SCHEMA, [(7, TUE, midnight(TUE), "b")]), Batch("stream", "1"))
+    replaced = [table.files() - lake.table(table.name).files() for table in before]
+    assert {len(files) for files in replaced} == {1}
+    assert set(unused_files(lake)) == set.union(*replaced)
+    assert not list(Path(spark.conf.get("spark.checkpoint.dir")).glob("*micro-batch*"))
