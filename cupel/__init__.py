@@ -2,21 +2,25 @@
 
 from cupel.errors import ConcurrentWriteError, GateError, ManifestError, MissingTableError, SchemaError
 from cupel.functions.metadata import Strategy
-from cupel.plans.bronze import Gates, check_bronze, run_bronze
+from cupel.plans.bronze import check_bronze, run_bronze
 from cupel.plans.loads import load
-from cupel.plans.schedule import catch_up, run_day
+from cupel.plans.schedule import catch_up, load_arrivals, run_day
 from cupel.plans.silver import run_silver
+from cupel.plans.verdicts import Gates
 from cupel.run import Run
-from cupel.sources.landing import CsvArchive, LandingFolder, WorkbookArchive
+from cupel.sources.landing import CsvArchive, CsvPieces, LandingFolder, WorkbookArchive
 from cupel.sources.manifest import LoadSpec, MergeMode, read_manifest
 from cupel.sources.readers import read_csv, read_excel
 from cupel.storage.backups import Backups
+from cupel.storage.catalog_lake import CatalogLake
 from cupel.storage.lake import Lake
 
 __all__ = [
     "Backups",
+    "CatalogLake",
     "ConcurrentWriteError",
     "CsvArchive",
+    "CsvPieces",
     "GateError",
     "Gates",
     "Lake",
@@ -32,6 +36,7 @@ __all__ = [
     "catch_up",
     "check_bronze",
     "load",
+    "load_arrivals",
     "read_csv",
     "read_excel",
     "read_manifest",

@@ -8,17 +8,21 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import or_
 
+from pyspark.sql import DataFrame
+
 from cupel.errors import GateError, ManifestError, SchemaError
 from cupel.plans import maintenance
-from cupel.plans.bronze import BronzeOutcome, Gates, check_bronze, run_bronze
+from cupel.plans.bronze import BronzeOutcome, check_bronze, run_bronze
 from cupel.plans.reports import keep_report
-from cupel.plans.schedule import catch_up
+from cupel.plans.schedule import SUPERSEDED, catch_up, load_arrivals
 from cupel.plans.silver import SilverOutcome, run_silver
+from cupel.plans.verdicts import OK, Gates
 from cupel.run import Run
 from cupel.session import open_session
 from cupel.sources.landing import LandingFolder
 from cupel.sources.manifest import read_manifest
 from cupel.storage.backups import Backups
+from cupel.storage.catalog_lake import CatalogLake
 from cupel.storage.lake import Lake
 
 log = logging.getLogger(__name__)
@@ -45,7 +49,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("cupel").setLevel(logging.INFO)
     try:
-        options.command(Lake(open_session(), options.lake, catalog=options.catalog), options)
+        options.command(_lake(options), options)
     except (GateError, ManifestError, SchemaError, FileNotFoundError) as refusal:
         log.error("%s", refusal)
         return 1
@@ -71,10 +75,20 @@ def _silver(lake: Lake, options: Namespace) -> None:
 def _catch_up(lake: Lake, options: Namespace) -> None:
     """Run both jobs for every waiting delivery date, oldest first."""
     specs, landing = read_manifest(lake.spark, options.manifest), LandingFolder(lake.spark, options.landing)
-    report = catch_up(lake, specs, landing, _backups(lake, options), _gates(options))
+    _show_verdicts(catch_up(lake, specs, landing, _backups(lake, options), _gates(options)))
+
+
+def _arrivals(lake: Lake, options: Namespace) -> None:
+    """Run both jobs for every delivery, of any date, that has gained or changed a file."""
+    specs, landing = read_manifest(lake.spark, options.manifest), LandingFolder(lake.spark, options.landing)
+    run, backups = options.run or Run.now(), _backups(lake, options)
+    _show_verdicts(load_arrivals(lake, specs, landing, run, backups, _gates(options)))
+
+
+def _show_verdicts(report: DataFrame) -> None:
     report.orderBy("delivery_date", "bronze_table").show(_ROWS_SHOWN, truncate=False)
-    if not report.where("NOT loaded").isEmpty():
-        raise GateError("the deliveries of some dates were refused")
+    if not report.where(~report["verdict"].isin(OK, SUPERSEDED)).isEmpty():
+        raise GateError("some deliveries were refused")
 
 
 def _check(lake: Lake, options: Namespace) -> None:
@@ -102,6 +116,12 @@ def _tidy(lake: Lake, options: Namespace) -> None:
     print(*maintenance.unused_files(lake, keep_versions=2), sep="\n")
 
 
+def _lake(options: Namespace) -> Lake:
+    if options.catalog_tables:
+        return CatalogLake(open_session(), options.lake)
+    return Lake(open_session(), options.lake, catalog=options.catalog)
+
+
 def _backups(lake: Lake, options: Namespace) -> Backups:
     return Backups(lake.spark, options.backups or f"{lake.root}/backups")
 
@@ -118,13 +138,16 @@ def _parser() -> ArgumentParser:
         subparser = commands.add_parser(name, help=command.__doc__, description=command.__doc__)
         subparser.set_defaults(command=command)
         subparser.add_argument("--lake", required=True, help="the root folder of the tables")
-        subparser.add_argument("--catalog", action="store_true", help="also show the tables as views in the catalog")
+        where = subparser.add_mutually_exclusive_group()
+        where.add_argument("--catalog", action="store_true", help="also show the tables as views in the catalog")
+        where.add_argument("--catalog-tables", action="store_true", help="load into the catalog's own tables")
         for option in option_names:
             subparser.add_argument(option, **_OPTIONS[option])
 
     add("bronze", _bronze, "--manifest", "--landing", "--backups", "--run", "--gates")
     add("silver", _silver, "--manifest", "--run")
     add("catch-up", _catch_up, "--manifest", "--landing", "--backups", "--gates")
+    add("arrivals", _arrivals, "--manifest", "--landing", "--backups", "--run", "--gates")
     add("check", _check, "--manifest", "--landing", "--run", "--gates")
     add("restore", _restore, "--table", "--backups", "--run")
     add("tidy", _tidy)

@@ -30,6 +30,9 @@ _NUMBER = r"[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?"
 _BOOLEAN = r"(?i:true|false)"
 _DATE = r"\d{4}-\d\d-\d\d"
 _TIMESTAMP = _DATE + r"(?: \d\d:\d\d:\d\d)?"
+_ISO_LOCAL = _DATE + r"[T ](?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d{1,6})?"
+_ISO_ZONE = r"(?:Z|[+-]\d\d:\d\d)"
+_ANY_ISO_ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)"
 
 # Every one of these forms starts with one of these characters.
 _FIRST_CHARACTERS = "+-.0123456789tTfF"
@@ -44,7 +47,7 @@ def _has_form(text: str, form: str) -> str:
     return rf"{text} RLIKE r'\A{form}\z'"
 
 
-def parse_sql(text: str, data_type: T.DataType) -> str:
+def parse_sql(text: str, data_type: T.DataType, iso_times: bool = False) -> str:
     """SQL for the value of the SQL expression `text` as `data_type`; null where it does not fit."""
     value = f"try_cast({text} AS {data_type.simpleString()})"
     match data_type:
@@ -62,6 +65,8 @@ def parse_sql(text: str, data_type: T.DataType) -> str:
             fits = _has_form(text, _DATE)
         case T.TimestampNTZType():
             fits = _has_form(text, _TIMESTAMP)
+        case T.TimestampType() if iso_times:
+            return _iso_time_sql(text, _ISO_ZONE)
         case T.TimestampType():
             fits = _has_form(text, _TIMESTAMP)
             value = f"timestamp_seconds(bigint(try_cast({text} AS timestamp_ntz) - TIMESTAMP_NTZ '1970-01-01'))"
@@ -80,7 +85,7 @@ def type_bits(*names: str) -> int:
     return sum(1 << place for place, name in enumerate(INFERRED_TYPES) if name in names)
 
 
-def fitting_types(name: str) -> Column:
+def fitting_types(name: str, iso_times: bool = False) -> Column:
     """The `type_bits` of the types that the text column `name` fits; null for a null cell.
 
     This runs on every cell of a delivery, so the common cases are settled first and without a costly cast.
@@ -91,7 +96,7 @@ def fitting_types(name: str) -> Column:
     as_int = as_bigint | type_bits("int")
 
     def fits(data_type: T.DataType) -> str:
-        return f"({parse_sql(text, data_type)}) IS NOT NULL"
+        return f"({parse_sql(text, data_type, iso_times)}) IS NOT NULL"
 
     return F.expr(
         f"""CASE
@@ -106,7 +111,7 @@ def fitting_types(name: str) -> Column:
                 ELSE IF({fits(T.DoubleType())}, {type_bits("double")}, 0) END
             WHEN {fits(T.DoubleType())} THEN {type_bits("double")}
             WHEN {fits(T.DateType())} THEN {type_bits("date", "timestamp")}
-            WHEN {fits(T.TimestampNTZType())} THEN {type_bits("timestamp")}
+            WHEN {fits(T.TimestampType())} THEN {type_bits("timestamp")}
             WHEN {_has_form(text, _BOOLEAN)} THEN {type_bits("boolean")}
             ELSE 0 END"""
     )
@@ -126,6 +131,11 @@ def narrowest_type_name(bits: str) -> Column:
     return F.expr(f"CASE {cases} ELSE 'string' END")
 
 
+def wider_types(data_type: T.DataType) -> list[T.DataType]:
+    """The types, narrowest first, that a stored column can take on without any of its values changing."""
+    return [T.LongType(), T.DoubleType()] if data_type == T.IntegerType() else []
+
+
 def conform(batch: DataFrame, schema: T.StructType) -> DataFrame:
     """The batch with exactly the columns and types of `schema`.
 
@@ -145,8 +155,10 @@ def conform(batch: DataFrame, schema: T.StructType) -> DataFrame:
 
 def _checked_cast(field: T.StructField, data_type: T.DataType) -> Column:
     value = column(field.name)
-    if isinstance(field.dataType, T.StringType):
-        converted = _iso_time(field.name) if isinstance(data_type, T.TimestampType) else parse(field.name, data_type)
+    if isinstance(field.dataType, T.StringType) and isinstance(data_type, T.TimestampType):
+        converted = F.expr(_iso_time_sql(quote(field.name), _ANY_ISO_ZONE))
+    elif isinstance(field.dataType, T.StringType):
+        converted = parse(field.name, data_type)
     elif {type(field.dataType), type(data_type)} == {T.DateType, T.TimestampType}:
         converted = utc_day(value) if isinstance(data_type, T.DateType) else utc_midnight(value)
     else:
@@ -159,12 +171,10 @@ def _checked_cast(field: T.StructField, data_type: T.DataType) -> Column:
     )
 
 
-def _iso_time(name: str) -> Column:
-    """A text column of ISO 8601 dates or times as timestamps, in UTC unless they state an offset; else null."""
-    text, local = quote(name), _DATE + r"[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?"
-    with_offset = local + r"(?:Z|[+-]\d\d(?::?\d\d)?)"
+def _iso_time_sql(text: str, zone: str) -> str:
+    """SQL for an ISO 8601 date or time as a timestamp, in UTC unless it ends in a `zone`; else null."""
     zoned = f"""CASE
         WHEN {_has_form(text, _DATE)} THEN {text} || ' 00:00:00Z'
-        WHEN {_has_form(text, local)} THEN {text} || 'Z'
-        WHEN {_has_form(text, with_offset)} THEN {text} END"""
-    return F.expr(f"try_cast({zoned} AS timestamp_ltz)")
+        WHEN {_has_form(text, _ISO_LOCAL)} THEN {text} || 'Z'
+        WHEN {_has_form(text, _ISO_LOCAL + zone)} THEN {text} END"""
+    return f"try_cast({zoned} AS timestamp_ltz)"

@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField
 
 from cupel.errors import SchemaError
 
@@ -60,6 +61,21 @@ def storable_names(names: Sequence[str], existing: Sequence[str] = (), reserved:
     return stored
 
 
+def header_name(field: StructField) -> str:
+    """The name that a stored column has in the delivered files."""
+    return field.metadata.get("header", field.name)
+
+
+def renamed(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+    """`rows` under new names. Each column keeps its `header_name`."""
+    if list(names) == rows.columns:
+        return rows
+    headers, rows = [header_name(field) for field in rows.schema], rows.toDF(*names)
+    for name, header in zip(names, headers):
+        rows = rows if name == header else rows.withColumn(name, column(name).alias(name, metadata={"header": header}))
+    return rows
+
+
 def any_null(names: Iterable[str]) -> Column:
     return F.expr(" OR ".join(f"{name} IS NULL" for name in quoted(names)) or "false")
 

@@ -10,11 +10,11 @@ from pyspark.sql.types import StructType
 
 from cupel.errors import GateError
 from cupel.functions.casts import type_name
-from cupel.functions.columns import any_null, packed, quoted, require_columns
+from cupel.functions.columns import any_null, packed, quote, quoted, require_columns, row_hash
 from cupel.functions.frames import from_rows, total, union_all
 from cupel.functions.metadata import IS_CURRENT
 from cupel.operators.key_filter import flag_candidates, narrow
-from cupel.operators.matching import distinct_rows, doubtful_key
+from cupel.operators.matching import distinct_rows, doubtful_key, new_rows
 from cupel.operators.skew import lookup, with_key_totals
 
 _FAILURES_SHOWN = 20
@@ -85,14 +85,29 @@ def split_by_key(batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     return distinct_rows(batch, keys).withColumn("_reason", doubtful_key(keys)).drop("_rivals")
 
 
+def has_new_row(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether some batch row equals no table row in the batch's columns. Null equals nothing.
+
+    Nearly always a new key settles this, for which only key columns are read, or else a new row hash. Only a batch
+    that has neither is compared column by column.
+    """
+    rows = table.select(quoted(batch.columns))
+    return (
+        not new_rows(batch.select(quoted(keys)), rows).isEmpty()
+        or not new_rows(_hashed(batch, keys), _hashed(rows, keys)).isEmpty()
+        or not new_rows(_condensed(batch), _condensed(narrow(rows, batch.select(quoted(keys)), keys))).isEmpty()
+    )
+
+
 def overlap(batch: DataFrame, table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """How much of a batch, or of each group of `by`, the table holds already. Null equals nothing.
 
     `n_overlap` counts pairs of equal rows, by multiplying counts and without forming the pairs. `n_new` counts the
     distinct batch rows without an equal row.
     """
-    stored = narrow(table, batch, columns).where(~any_null(columns)).selectExpr(*quoted(columns), "true AS _is_stored")
-    both = union_all([batch.selectExpr(*quoted([*by, *columns]), "false AS _is_stored"), stored])
+    stored = _condensed(narrow(table, batch, columns).where(~any_null(columns)).select(quoted(columns)))
+    arrived = _condensed(batch.select(quoted([*by, *columns])), spared=by)
+    both = union_all([arrived.selectExpr("*", "false AS _is_stored"), stored.selectExpr("*", "true AS _is_stored")])
     distinct = with_key_totals(
         both,
         columns,
@@ -145,3 +160,15 @@ def orphans(
     best = parents.groupBy(quoted(keys)).agg(F.max("_rank").alias("_rank"))
     reason = "CASE _rank WHEN 2 THEN 'closed_only' WHEN 1 THEN 'in_this_batch' ELSE 'unknown' END AS reason"
     return lookup(counts, best, keys).where("NOT _rank <=> 3").selectExpr(*quoted([*by, *keys]), reason, "n_rows")
+
+
+def _hashed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys and a hash of each row. A row with a null gets none, so it still equals nothing."""
+    return rows.select(*quoted(keys), F.when(~any_null(rows.columns), row_hash(rows.columns)).alias("_row_hash"))
+
+
+def _condensed(rows: DataFrame, spared: Sequence[str] = ()) -> DataFrame:
+    """Rows that are equal exactly where `rows` are, but cheap to shuffle: a long text gives way to its SHA-256."""
+    digest = "IF(octet_length({0}) < 32, binary({0}), unhex(sha2({0}, 256))) AS {0}"
+    texts = {name for name, kind in rows.dtypes if kind == "string" and name not in spared}
+    return rows.selectExpr(*[digest.format(quote(name)) if name in texts else quote(name) for name in rows.columns])

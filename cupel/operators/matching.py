@@ -19,8 +19,8 @@ from cupel.operators.skew import salted_join, with_key_totals
 # Values of `_action`. An update takes effect only on those rows of its key that it differs from.
 INSERT, UPDATE, REJECT, SKIP = "insert", "update", "reject", "skip"
 
-# Values of `_effect`.
-KEPT, CHANGED, INSERTED = "kept", "changed", "inserted"
+# Values of `_effect`. A type 2 version is changed by closing it, and amended by overwriting untracked columns.
+KEPT, CHANGED, AMENDED, INSERTED = "kept", "changed", "amended", "inserted"
 
 
 def compare(batch: DataFrame, table: DataFrame, keys: Sequence[str], rank: str = "0", **totals: str) -> DataFrame:

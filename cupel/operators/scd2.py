@@ -11,7 +11,7 @@ from cupel.functions.columns import any_null, differs, quote, quoted, without
 from cupel.functions.frames import overwritten, with_expressions
 from cupel.functions.metadata import IS_CURRENT, Strategy, has_real_end_dates, inserted_metadata
 from cupel.operators import matching
-from cupel.operators.matching import CHANGED, INSERT, INSERTED, KEPT, UPDATE
+from cupel.operators.matching import AMENDED, CHANGED, INSERT, INSERTED, KEPT, UPDATE
 from cupel.operators.skew import salted_join
 from cupel.run import Run
 
@@ -40,22 +40,33 @@ def closers(updates: DataFrame, inserts: DataFrame, *, strict: bool = False) ->
 
 
 def apply(
-    history: DataFrame, updates: DataFrame, inserts: DataFrame, keys: Sequence[str], run: Run, *, strict: bool = False
+    history: DataFrame,
+    updates: DataFrame,
+    inserts: DataFrame,
+    keys: Sequence[str],
+    run: Run,
+    *,
+    strict: bool = False,
+    untracked: Sequence[str] = (),
 ) -> DataFrame:
     """The next state of `history`, which need only hold the current versions; others pass through unchanged.
 
     By default a row is inserted once for every version that it closes. `strict` inserts it once, unless a current
-    version equals it, and also counts a change to or from null.
+    version equals it, and also counts a change to or from null. A version that differs only in `untracked` columns
+    takes their new values and stays open.
     """
     current = matching.beside_incoming(history.where(IS_CURRENT), closers(updates, inserts, strict=strict), keys)
-    closes = differs(without(updates.columns, keys), "_incoming", see_nulls=strict)
+    closes = differs(without(updates.columns, [*keys, *untracked]), "_incoming", see_nulls=strict)
 
     # One pass over the current versions gives both the closed version and its successor.
-    effects = F.when(closes, F.lit([CHANGED] if strict else [CHANGED, INSERTED])).otherwise(F.lit([KEPT]))
+    effects = F.when(closes, F.lit([CHANGED] if strict else [CHANGED, INSERTED]))
+    effects = effects.when(differs(untracked, "_incoming", see_nulls=strict), F.lit([AMENDED])).otherwise(F.lit([KEPT]))
     opening = inserted_metadata(Strategy.SCD2, run, real_end_dates=has_real_end_dates(history))
     successor = {name: f"_incoming.{quote(name)}" for name in updates.columns} | opening
     versions = _close(current.withColumn("_effect", F.explode(effects)), run)
-    versions = overwritten(versions, f"_effect = '{INSERTED}'", successor).drop("_incoming")
+    versions = overwritten(versions, f"_effect = '{INSERTED}'", successor)
+    amendments = {name: f"_incoming.{quote(name)}" for name in untracked}
+    versions = overwritten(versions, f"_effect = '{AMENDED}'", amendments).drop("_incoming")
 
     inserted = with_expressions(inserts, opening | {"_effect": f"'{INSERTED}'"})
     return _not_current(history).unionByName(versions).unionByName(inserted)

@@ -50,5 +50,6 @@ def apply(
 def widen(table: DataFrame, batch: DataFrame) -> DataFrame:
     """The table with the batch's new columns, null in every row, placed before the metadata."""
     business = business_columns(table, Strategy.UPSERT)
-    added = [F.lit(None).cast(batch.schema[name].dataType).alias(name) for name in without(batch.columns, business)]
+    fields = [batch.schema[name] for name in without(batch.columns, business)]
+    added = [F.lit(None).cast(field.dataType).alias(field.name, metadata=field.metadata) for field in fields]
     return table.select(*quoted(business), *added, *quoted(without(table.columns, business))) if added else table

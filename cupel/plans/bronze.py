@@ -5,44 +5,24 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from datetime import date
-from enum import Flag, auto
 from typing import NamedTuple
 
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.errors import GateError
-from cupel.functions.columns import quoted, without
-from cupel.functions.metadata import IS_CURRENT, Strategy, business_schema
-from cupel.operators.gates import repeated_keys, schema_report
-from cupel.operators.matching import new_rows
 from cupel.parallel import for_each
-from cupel.plans.loads import fit_to_table
+from cupel.plans.verdicts import OK, Gates, Judge, Judgement
 from cupel.run import Run
 from cupel.sources.delivery import Delivery
 from cupel.sources.landing import Landing
-from cupel.sources.manifest import LoadSpec, MergeMode
+from cupel.sources.manifest import LoadSpec
 from cupel.storage.backups import Backups
-from cupel.storage.lake import Batch, Lake, Staged
-from cupel.storage.scratch import scratch_folder
+from cupel.storage.lake import Batch, Lake, Table
 
 log = logging.getLogger(__name__)
 
-# The source under which a bronze table records the run that loaded it.
-LANDING = "landing"
-
-
-class Gates(Flag):
-    """The checks that a delivery must pass."""
-
-    NONE = 0
-    KEYS = auto()
-    """Every file is usable, and the key columns are present, never null and unique together."""
-    SCHEMA = auto()
-    """Every column is in the silver table, with the same type."""
-    NOVELTY = auto()
-    """Some record is not in the silver table yet."""
-    DEFAULT = KEYS | NOVELTY
+# A bronze table records the fingerprint of every delivery that it has held under this prefix and the delivery's day.
+_LANDING = "landing/"
 
 
 class BronzeOutcome(NamedTuple):
@@ -69,115 +49,93 @@ def run_bronze(
 ) -> list[BronzeOutcome]:
     """Load the deliveries of the run's day into bronze: all of them, or none if any is refused.
 
-    Files are parsed once, into a work folder outside the tables. All gates pass before any table or backup is
-    touched, and all backups are done before any table is replaced. A refusal raises `GateError` with every verdict,
-    or without `fail` is only reported. Starting a stopped run again finishes it: tables that it has replaced are
-    neither checked, backed up nor written again.
+    All gates pass before any table or backup is touched, and all backups are done before any table is replaced. A
+    refusal raises `GateError` with every verdict, or without `fail` is only reported. Starting a stopped run again
+    finishes it: a table that holds its delivery's very files is neither checked, backed up nor written again. If a file
+    has come late or was corrected since, the delivery is judged anew.
     """
-    entries = [_Entry(lake, delivery, run) for delivery in landing.deliveries(specs, run.day)]
-    pending = [entry for entry in entries if not entry.bronze.has_applied(entry.batch)]
-    with lake.files.work_folder(lake.root, "_incoming") as work_folder:
-        for_each(lake.spark, lambda entry: entry.check(work_folder, gates), pending)
-        refused = {entry.spec.name: entry.verdict for entry in pending if entry.verdict != "ok"}
-        if not refused:
-            for_each(lake.spark, lambda entry: entry.back_up(backups), pending if backups else [])
-            for_each(lake.spark, _Entry.replace, pending)
-    if refused:
-        log.warning("nothing is loaded for %s; refused deliveries: %s", run.day, refused)
-        if fail:
-            raise GateError(f"deliveries of {run.day} were refused: {refused}")
-    return for_each(lake.spark, lambda entry: entry.outcome(loaded=not refused), entries)
+    deliveries = landing.deliveries(specs, run.day)
+    waiting = [found for found in deliveries if not holds(lake.table(found.spec.bronze_name), found)]
+    outcomes = load_bronze(lake, deliveries, Judge(lake.spark, gates, waiting), run, backups)
+    if fail and (refused := {outcome.bronze_table: outcome.verdict for outcome in outcomes if outcome.verdict != OK}):
+        raise GateError(f"deliveries of {run.day} were refused: {refused}")
+    return outcomes
 
 
 def check_bronze(
     lake: Lake, specs: Sequence[LoadSpec], landing: Landing, run: Run, gates: Gates = Gates.DEFAULT
 ) -> dict[str, str]:
     """The verdict that `run_bronze` would give each entry's delivery. The lake is only read."""
-    entries = [_Entry(lake, delivery, run) for delivery in landing.deliveries(specs, run.day)]
-    work_folder = scratch_folder(lake.spark, "incoming")
-    for_each(lake.spark, lambda entry: entry.check(work_folder, gates), entries)
-    return {entry.spec.name: entry.verdict for entry in entries}
+    deliveries = landing.deliveries(specs, run.day)
+    judge = Judge(lake.spark, gates, deliveries)
+    judged = for_each(lake.spark, lambda found: judge(found, lake.table(found.spec.silver_name)), deliveries)
+    return {delivery.spec.name: judgement.verdict for delivery, judgement in zip(deliveries, judged)}
+
+
+def load_bronze(
+    lake: Lake, deliveries: Sequence[Delivery[LoadSpec]], judge: Judge, run: Run, backups: Backups | None
+) -> list[BronzeOutcome]:
+    """Load deliveries of different entries together, or none of them."""
+    entries = [Intake(lake, delivery) for delivery in deliveries]
+    pending = [entry for entry in entries if not holds(entry.bronze, entry.delivery)]
+    for_each(lake.spark, lambda entry: entry.check(judge), pending)
+    if refused := {entry.spec.name: entry.judgement.verdict for entry in pending if entry.judgement.verdict != OK}:
+        log.warning("nothing is loaded for %s; refused deliveries: %s", run.day, refused)
+    else:
+        for_each(lake.spark, lambda entry: entry.back_up(backups, run), pending if backups else [])
+        for_each(lake.spark, Intake.replace, pending)
+    return for_each(lake.spark, lambda entry: entry.outcome(loaded=not refused), entries)
 
 
-class _Entry:
-    """One delivery on its way through a run."""
+def delivery_batch(delivery: Delivery) -> Batch:
+    return Batch(f"{_LANDING}{delivery.day}", delivery.fingerprint)
 
-    def __init__(self, lake: Lake, delivery: Delivery[LoadSpec], run: Run):
+
+def holds(bronze: Table, delivery: Delivery) -> bool:
+    """Whether the table's present rows are those of the delivery's present files."""
+    return bronze.last_batch == delivery_batch(delivery)
+
+
+def loaded_days(bronze: Table) -> dict[date, str]:
+    """The days of which the table has held a delivery, each with its source in `applied`."""
+    sources = [source for source in bronze.applied if source.startswith(_LANDING)]
+    return {date.fromisoformat(source.removeprefix(_LANDING)): source for source in sources}
+
+
+class Intake:
+    """One delivery on its way into its bronze table."""
+
+    def __init__(self, lake: Lake, delivery: Delivery[LoadSpec]):
         self.lake = lake
         self.delivery = delivery
         self.spec = delivery.spec
-        self.batch = Batch(LANDING, run.time.isoformat())
         self.bronze = lake.table(self.spec.bronze_name)
         self.silver = lake.table(self.spec.silver_name)
-        self.parsed: Staged | None = None
-        self.verdict = "ok"
+        self.judgement: Judgement | None = None
         self.n_backup = 0
 
-    def check(self, work_folder: str, gates: Gates) -> None:
-        records = self.delivery.records()
-        # Files without a header and an entry that declares no columns leave nothing to parse.
-        if records.columns:
-            n_values = F.expr(f"array({', '.join(f'count({name})' for name in quoted(records.columns))})")
-            self.parsed = self.lake.stage(f"{work_folder}/{self.spec.name}", records, n_values=n_values)
-        key_fault = self._key_fault() if Gates.KEYS in gates else None
-        self.verdict = key_fault or self._silver_fault(gates) or "ok"
-
-    def _has_nulls(self, names: Sequence[str]) -> bool:
-        n_values = dict(zip(self.parsed.schema.names, self.parsed.metrics["n_values"]))
-        return any(n_values[name] < self.parsed.n_rows for name in names if name in n_values)
-
-    def _key_fault(self) -> str | None:
-        if self.delivery.skipped_files() is not None:
-            return "unusable_file"
-        if not set(self.spec.keys) <= set(self.delivery.column_names):
-            return "missing_key_column"
-        if self._has_nulls(self.spec.keys):
-            return "null_key"
-        return None if repeated_keys(self.parsed.read(), self.spec.keys).isEmpty() else "duplicate_key"
-
-    def _silver_fault(self, gates: Gates) -> str | None:
-        if not self.silver.exists:
-            return None
-        if self.parsed is None:
-            return "nothing_new" if Gates.NOVELTY in gates else None
-        business = business_schema(self.silver.schema, self.spec.strategy)
-        if Gates.SCHEMA in gates and not schema_report(self.parsed.read(), business).where("NOT passed").isEmpty():
-            return "schema_mismatch"
-        if Gates.NOVELTY not in gates:
-            return None
-        if self.spec.mode is not MergeMode.EVOLVE and without(business.names, self.parsed.schema.names):
-            return "missing_column"
-        return None if self._brings_news() else "nothing_new"
-
-    def _brings_news(self) -> bool:
-        """Whether some record equals no silver row. One with a null or a new column never does."""
-        rows = fit_to_table(self.parsed.read(), self.silver, self.spec.strategy, self.spec.mode)
-        if self._has_nulls(rows.columns) or without(rows.columns, self.silver.schema.names):
-            return True
-        # A strict history can return to a closed state, so only its current versions count as loaded.
-        sees_returns = self.spec.strategy is Strategy.SCD2 and self.spec.mode is MergeMode.STRICT
-        loaded = self.silver.read().where(IS_CURRENT) if sees_returns else self.silver.read()
-        return not new_rows(rows, loaded).isEmpty()
-
-    def back_up(self, backups: Backups) -> None:
+    def check(self, judge: Judge) -> Judgement:
+        self.judgement = judge(self.delivery, self.silver)
+        return self.judgement
+
+    def back_up(self, backups: Backups, run: Run) -> None:
         if self.bronze.exists and self.silver.exists:
-            self.n_backup = backups.save(self.spec.name, self.delivery.day, self.bronze.read())
+            self.n_backup = backups.save(self.spec.name, run.day, self.bronze.read())
 
     def replace(self) -> None:
+        batch, records = delivery_batch(self.delivery), self.judgement.records
         if (skipped := self.delivery.skipped_files()) is not None:
             report = self.lake.table(f"quarantine.{self.spec.name}_files")
             log.warning("some %s files of %s are skipped; see %s", self.spec.name, self.delivery.day, report.name)
-            if not report.has_applied(self.batch):
-                report.append(skipped, self.batch)
-        if self.parsed is None:
-            self.bronze = self.bronze.publish(StructType(), {}, 0, self.batch)
+            if not report.has_applied(batch):
+                report.append(skipped, batch)
+        # Files without a header, of an entry that declares no columns, leave nothing that could be written.
+        if records.columns:
+            self.bronze = self.bronze.replace(records, batch)
         else:
-            self.bronze = self.bronze.take_over(self.parsed, self.batch)
+            self.bronze = self.bronze.publish(StructType(), {}, 0, batch)
 
     def outcome(self, loaded: bool) -> BronzeOutcome:
         n_bronze = self.bronze.count()
-        n_parsed = self.parsed.n_rows if self.parsed else 0
-        n_records = n_bronze if self.bronze.has_applied(self.batch) else n_parsed
-        return BronzeOutcome(
-            self.spec.name, self.delivery.day, self.verdict, loaded, n_records, self.n_backup, n_bronze
-        )
+        verdict, n_records = (self.judgement.verdict, self.judgement.n_records) if self.judgement else (OK, n_bronze)
+        return BronzeOutcome(self.spec.name, self.delivery.day, verdict, loaded, n_records, self.n_backup, n_bronze)

@@ -21,13 +21,14 @@ class _StoppingLake(Lake):
         self._has_stopped = False
         self._lock = Lock()
 
-    def record(self, table: Table) -> None:
+    def record(self, table: Table) -> Table:
         with self._lock:
             if not self._has_stopped:
                 super().record(table)
                 self._has_stopped = table.name in self._watched
             if self._has_stopped:
                 raise _Stopped
+        return table
 
 
 def stop_after_one_table(lake: Lake, tables: Collection[str], job: Callable[[Lake], object]) -> bool:

@@ -9,21 +9,29 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
-from cupel.functions.casts import conform
-from cupel.functions.columns import require_columns, storable_names, without
+from cupel.functions.casts import conform, wider_types
+from cupel.functions.columns import header_name, renamed, require_columns, storable_names, without
 from cupel.functions.metadata import METADATA, Strategy, business_schema, has_real_end_dates, stamp, with_real_end_dates
 from cupel.operators import insert_only, scd2, upsert
 from cupel.operators.matching import INSERT, REJECT, UPDATE
 from cupel.plans.quarantine import set_aside
-from cupel.plans.rewrites import effect_counts, open_parts, paths_with_keys, publish_history, stage_history
+from cupel.plans.rewrites import (
+    clustered,
+    effect_counts,
+    label_of,
+    open_parts,
+    paths_with_keys,
+    publish_history,
+    stage_history,
+)
 from cupel.run import Run
-from cupel.sources.manifest import MergeMode
+from cupel.sources.manifest import LoadSpec, MergeMode
 from cupel.storage.lake import Batch, Staged, Table
 
 log = logging.getLogger(__name__)
@@ -48,20 +56,33 @@ def load(
     run: Run,
     mode: MergeMode = MergeMode.LENIENT,
     batch: Batch | None = None,
+    untracked: Sequence[str] = (),
 ) -> LoadResult:
-    """Create the table from `rows`, or merge them into it. A `batch` that the table has applied is skipped."""
+    """Create the table from `rows`, or merge them into it. A `batch` that the table has applied is skipped.
+
+    In a lenient type 2 table, a change to `untracked` columns alone overwrites them and opens no version.
+    """
     if table.has_applied(batch):
         return LoadResult(table)
     require_columns(rows.columns, keys, "key")
+    require_columns(rows.columns, untracked, "untracked")
+    if untracked and (strategy, mode) != (Strategy.SCD2, MergeMode.LENIENT):
+        raise ValueError("only a lenient type 2 table can have untracked columns")
     strict = mode is not MergeMode.LENIENT
     if strict and not table.exists:
         # Even a first strict load must keep doubtful keys out, so it is a merge into an empty table.
         table = table.publish(stamp(rows, strategy, run, real_end_dates=True).schema, {}, n_rows=0)
     if table.exists:
         require_columns(table.schema.names, METADATA[strategy], f"{strategy.value} metadata")
-        result = _Merge(table, fit_to_table(rows, table, strategy, mode), keys, run, strict, batch).by(strategy)
+        rows = fit_to_table(rows, table, strategy, mode)
+        result = _Merge(table, rows, keys, run, strict, batch, untracked).by(strategy)
+        if batch and not result.table.has_applied(batch):
+            # A batch that added no row is done all the same.
+            result = replace(result, table=table.publish(table.schema, table.parts, table.n_rows, batch))
     else:
-        created = table.replace(stamp(rows, strategy, run), batch)
+        # An insert-only table is never rewritten, so nothing would be gained by ordering it.
+        ordered = rows if strategy is Strategy.INSERT_ONLY else clustered(rows, keys, rows)
+        created = table.replace(stamp(ordered, strategy, run), batch)
         result = LoadResult(created, n_inserted=created.count())
     log.info("%s: %d rows inserted and %d changed", table.name, result.n_inserted, result.n_changed)
     return result
@@ -71,11 +92,27 @@ def fit_to_table(rows: DataFrame, table: Table, strategy: Strategy, mode: MergeM
     """The batch with the table's business columns and types. For an evolving table it keeps its own columns."""
     business = business_schema(table.schema, strategy)
     if mode is MergeMode.EVOLVE:
-        rows = rows.toDF(*storable_names(rows.columns, business.names, METADATA[strategy]))
+        stored_as = {header_name(field): field.name for field in business}
+        added = [header for field in rows.schema if (header := header_name(field)) not in stored_as]
+        stored_as |= zip(added, storable_names(added, reserved=table.schema.names))
+        rows = renamed(rows, [stored_as[header_name(field)] for field in rows.schema])
         business = StructType([business[c.name] if c.name in business.names else c for c in rows.schema])
     return conform(rows, business)
 
 
+def widened_for(table: Table, delivered: StructType, spec: LoadSpec) -> Table:
+    """The table with the wider number types that an entry without declared columns has delivered.
+
+    Nothing is written: Parquet files are read into the wider types as they are, and the next version records them.
+    """
+    types = {field.name: field.dataType for field in delivered if not spec.columns}
+    fields = [
+        StructField(c.name, types[c.name], metadata=c.metadata) if types.get(c.name) in wider_types(c.dataType) else c
+        for c in table.schema
+    ]
+    return table if fields == table.schema.fields else replace(table, schema=StructType(fields))
+
+
 def stage_changes(table: Table, changes: DataFrame, run: Run, batch: Batch | None = None) -> Staged:
     """Write a change set, split and counted by action, and add its rejected rows to the table's quarantine."""
     counts = {action: F.expr(f"count_if(_action = '{action}')") for action in (INSERT, UPDATE, REJECT)}
@@ -99,6 +136,7 @@ class _Merge:
     run: Run
     strict: bool
     batch: Batch | None
+    untracked: Sequence[str]
 
     def by(self, strategy: Strategy) -> LoadResult:
         match strategy:
@@ -120,7 +158,8 @@ class _Merge:
         else:
             replaced = paths_with_keys(table, open_parts(table), scd2.closers(updates, inserts, strict=strict), keys)
             versions = table.read(replaced)
-        staged = stage_history(table, scd2.apply(versions, updates, inserts, keys, self.run, strict=strict))
+        next_state = scd2.apply(versions, updates, inserts, keys, self.run, strict=strict, untracked=self.untracked)
+        staged = stage_history(table, self._in_key_order(next_state, replaced, inserts))
         merged = publish_history(table, staged, replaced, staged.metrics["n_inserted"], self.batch)
         return _result(merged, staged, changes)
 
@@ -132,9 +171,9 @@ class _Merge:
         replaced = list(table.parts) if gains_columns else paths_with_keys(table, table.parts, updates, keys)
         stored = upsert.widen(table.read(replaced), self.rows)
         next_state = upsert.apply(stored, updates, inserts, keys, self.run, strict=strict)
-        staged = table.stage(next_state, drop=["_effect"], **effect_counts())
-        written = {staged.folder: ""} if staged.n_rows else {}
-        merged = table.swap(replaced, written, staged.schema, staged.metrics["n_inserted"], self.batch)
+        staged = table.stage(self._in_key_order(next_state, replaced, inserts), drop=["_effect"], **effect_counts())
+        written = {staged.folder: label_of(table)} if staged.n_rows else {}
+        merged = table.swap(replaced, written, stored.schema, staged.metrics["n_inserted"], self.batch)
         return _result(merged, staged, changes)
 
     def _append(self) -> LoadResult:
@@ -150,6 +189,10 @@ class _Merge:
             table = table.extend(table.schema, changes.splits[INSERT], n_inserted, self.batch)
         return LoadResult(table, n_inserted, 0, changes.metrics[REJECT], changes)
 
+    def _in_key_order(self, next_state: DataFrame, replaced: Sequence[str], inserts: DataFrame) -> DataFrame:
+        n_files = max(1, len(replaced)) if label_of(self.table) else 0
+        return clustered(next_state, self.keys, self.table.read(replaced), inserts, n_files=n_files)
+
     def _stage(self, changes: DataFrame) -> Staged:
         return stage_changes(self.table, changes, self.run, self.batch)
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date
 from itertools import chain
+from posixpath import basename
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +17,14 @@ from cupel.functions.casts import conform
 from cupel.functions.columns import quoted
 from cupel.functions.metadata import Strategy, business_schema, end_day, has_real_end_dates
 from cupel.operators import gates, history_edits, insert_only, matching, scd2
-from cupel.operators.skew import repeat_rows
-from cupel.plans.loads import rows_to, stage_changes
-from cupel.plans.quarantine import set_aside
+from cupel.operators.skew import lookup, repeat_rows, salted_join
+from cupel.plans.bronze import loaded_days
+from cupel.plans.loads import load, rows_to, stage_changes
+from cupel.plans.quarantine import quarantine_of, set_aside
 from cupel.plans.rewrites import (
+    BY_KEY,
+    CLOSED,
+    clustered,
     open_parts,
     paths_with_keys,
     paths_with_rows,
@@ -27,10 +33,13 @@ from cupel.plans.rewrites import (
     store_history,
 )
 from cupel.run import Run
+from cupel.sources.manifest import MergeMode
 from cupel.storage.backups import Backups
-from cupel.storage.lake import Lake, Table
+from cupel.storage.lake import Batch, Lake, Table
 from cupel.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # Compaction merges the parts whose average file is smaller than this.
 SMALL_FILE_BYTES = 16 * 2**20
 
@@ -84,20 +93,57 @@ def remove_surplus(table: Table, keys: Sequence[str]) -> DataFrame:
     return removed.selectExpr(*quoted(table.schema.names), "_reason AS reason")
 
 
+def release(table: Table, corrections: DataFrame, keys: Sequence[str], run: Run) -> DataFrame:
+    """Upsert the corrected form of quarantined rows, and then clear their keys from the quarantine.
+
+    A key is released if it is in quarantine and has exactly one distinct correction. Returns all other corrections,
+    which change nothing. A stop between the two writes is mended by releasing the same corrections again.
+    """
+    quarantine = quarantine_of(table)
+    corrections = conform(corrections, business_schema(table.schema, Strategy.UPSERT))
+    if not quarantine.exists:
+        return corrections.distinct()
+    waiting = quarantine.read().select(*quoted(keys), F.lit(True).alias("_is_waiting")).distinct()
+    judged = lookup(gates.split_by_key(corrections, keys), waiting, keys)
+    judged = materialize(judged.withColumn("_released", F.expr("_reason IS NULL AND _is_waiting IS TRUE")), "release")
+    released = judged.where("_released").select(quoted(corrections.columns))
+    if not released.isEmpty():
+        load(table, released, Strategy.UPSERT, keys, run, MergeMode.STRICT)
+        quarantine.replace(salted_join(quarantine.read(), released.select(quoted(keys)), keys, "left_anti"))
+    return judged.where("NOT _released").select(quoted(corrections.columns))
+
+
 def restore_bronze(lake: Lake, backups: Backups, name: str, day: date) -> str | None:
-    """Replace `bronze.<name>` with its newest backup of `day` or before. Returns that backup's folder, if any."""
+    """Replace `bronze.<name>` with its newest backup of `day` or before. Returns that backup's folder, if any.
+
+    A backup holds the rows from before its day's load, so the deliveries from that day on count as waiting again.
+    """
     folder = backups.newest(name, day)
     if folder:
-        lake.table(f"bronze.{name}").replace(backups.read(folder))
+        bronze, backup_day = lake.table(f"bronze.{name}"), date.fromisoformat(basename(folder))
+        earlier = {source: bronze.applied[source] for day, source in loaded_days(bronze).items() if day < backup_day}
+        replace(bronze, applied=earlier).replace(backups.read(folder), Batch("backup", folder))
     return folder
 
 
+def cluster(table: Table, keys: Sequence[str], n_files: int = 16) -> Table:
+    """Rewrite a table as key ranges, so that merges of neighbouring keys touch few files.
+
+    Loads keep large tables that way by themselves. This is for adopted data, and for small tables, which get `n_files`.
+    """
+    rows = clustered(table.read(), keys, table.read(), n_files=n_files)
+    if CLOSED in table.parts.values():
+        return store_history(table, rows, BY_KEY)
+    staged = table.stage(rows)
+    return table.publish(table.schema, {staged.folder: BY_KEY}, staged.n_rows)
+
+
 def compact(table: Table) -> Table:
     """Merge the small files that frequent loads leave behind. Large ones are not rewritten, and no row changes."""
     fragmented, n_files = defaultdict(list), Counter()
     for part, label in table.parts.items():
         sizes = table.lake.files.data_file_sizes(part)
-        if sum(sizes) < SMALL_FILE_BYTES * len(sizes):
+        if label != BY_KEY and sum(sizes) < SMALL_FILE_BYTES * len(sizes):
             fragmented[label].append(part)
             n_files[label] += len(sizes)
     groups = {label: parts for label, parts in fragmented.items() if n_files[label] > 1}
@@ -117,3 +163,13 @@ def unused_files(lake: Lake, keep_versions: int = 1) -> list[str]:
         for version in range(latest, max(0, latest - max(1, keep_versions)), -1):
             used |= lake.table(name, version).files()
     return sorted(found - used)
+
+
+def drop_own_unused_files(lake: Lake) -> list[str]:
+    """Remove the `unused_files` that this run wrote through `lake`, and with them the tables' earlier versions.
+
+    Returns the other unused files, which only an operator may delete.
+    """
+    if left := [file for file in unused_files(lake) if not lake.files.remove_if_own(file)]:
+        log.warning("%d unused files of earlier runs remain; `cupel tidy` lists them", len(left))
+    return left

@@ -1,7 +1,7 @@
 """Rewriting as little of a stored table as a change allows.
 
-Only the files that hold a changed key are written again. A type 2 table also keeps its closed versions in folders of
-their own, which merges never rewrite.
+Large tables are written in key order, and only the files that hold a changed key are written again. A type 2 table also
+keeps its closed versions in folders of their own, which merges never rewrite.
 """
 
 from __future__ import annotations
@@ -11,11 +11,11 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import quoted
+from cupel.functions.columns import column, quoted, row_hash
 from cupel.functions.frames import estimated_bytes
 from cupel.functions.metadata import IS_CURRENT
 from cupel.operators.key_filter import narrow
-from cupel.operators.matching import CHANGED, INSERTED, KEPT
+from cupel.operators.matching import AMENDED, CHANGED, INSERTED, KEPT
 from cupel.operators.skew import Step, lookup
 from cupel.storage.files import path_of_uri
 from cupel.storage.lake import Batch, Staged, Table
@@ -23,6 +23,9 @@ from cupel.storage.lake import Batch, Staged, Table
 # The label of a type 2 table's parts that hold no current version.
 CLOSED = "closed"
 
+# The label of parts that were cut into key ranges on request. Their files are searched, however small they are.
+BY_KEY = "by_key"
+
 # Less than this is cheaper to rewrite than to search, and a whole rewrite also keeps a small table compact.
 MIN_BYTES_TO_SEARCH = 256 * 2**20
 
@@ -32,13 +35,20 @@ def open_parts(table: Table) -> list[str]:
     return [part for part, label in table.parts.items() if label != CLOSED]
 
 
+def label_of(table: Table) -> str:
+    """The label for the open parts that a merge writes."""
+    return BY_KEY if BY_KEY in table.parts.values() else ""
+
+
 def paths_with_rows(table: Table, parts: Iterable[str], affected: Step) -> list[str]:
     """The files among `parts` with a row that the filter `affected` keeps, or simply all `parts` if they are small.
 
     Only the columns that the filter needs are read, and one name per file is collected.
     """
     parts = list(parts)
-    if not parts or estimated_bytes(stored := table.read(parts)) < MIN_BYTES_TO_SEARCH:
+    if not parts or not table.can_keep_files:
+        return parts
+    if estimated_bytes(stored := table.read(parts)) < MIN_BYTES_TO_SEARCH and not label_of(table):
         return parts
     files = affected(stored.selectExpr("*", "_metadata.file_path AS _file")).select("_file").distinct()
     return [path_of_uri(uri) for (uri,) in files.collect()]
@@ -49,16 +59,22 @@ def paths_with_keys(table: Table, parts: Iterable[str], wanted: DataFrame, keys:
 
     def with_wanted_key(stored: DataFrame) -> DataFrame:
         wanted_keys = wanted.select(quoted(keys))
-        return lookup(narrow(stored, wanted_keys, keys), wanted_keys.distinct(), keys, "left_semi")
+        holders = narrow(stored, wanted_keys, keys).select(*quoted(keys), "_file").distinct()
+        return lookup(holders, wanted_keys.distinct(), keys, "left_semi")
 
     return paths_with_rows(table, parts, with_wanted_key)
 
 
-def clustered(rows: DataFrame, keys: Sequence[str], *sources: DataFrame) -> DataFrame:
-    """`rows` in key order if their `sources` are large, so that later changes to neighbouring keys touch few files."""
-    if sum(map(estimated_bytes, sources)) < MIN_BYTES_TO_SEARCH:
-        return rows
-    return rows.repartitionByRange(*quoted(keys)).sortWithinPartitions(*quoted(keys))
+def clustered(rows: DataFrame, keys: Sequence[str], *sources: DataFrame, n_files: int = 0) -> DataFrame:
+    """`rows` in key order, so that later changes to neighbouring keys touch few files.
+
+    If their `sources` are large, adaptive execution sizes the files. Small ones are cut into `n_files`, or left as they
+    are. The row hash comes last in the order, so a hot key is spread over as many files as it needs.
+    """
+    order = [*map(column, keys), row_hash(rows.columns)]
+    if sum(map(estimated_bytes, sources)) >= MIN_BYTES_TO_SEARCH:
+        return rows.repartitionByRange(*order).sortWithinPartitions(*order[:-1])
+    return rows.repartitionByRange(n_files, *order).sortWithinPartitions(*order[:-1]) if n_files else rows
 
 
 def stage_history(table: Table, versions: DataFrame) -> Staged:
@@ -73,19 +89,20 @@ def publish_history(
     table: Table, staged: Staged, replaced: Iterable[str], n_added: int | None = None, batch: Batch | None = None
 ) -> Table:
     """Publish what `stage_history` wrote in place of `replaced`. Closed and new versions appear together."""
-    return table.swap(replaced, _history_parts(staged), staged.row_schema, n_added, batch)
+    return table.swap(replaced, _history_parts(staged, label_of(table)), staged.row_schema, n_added, batch)
 
 
-def store_history(table: Table, history: DataFrame) -> Table:
+def store_history(table: Table, history: DataFrame, label: str = "") -> Table:
     """Replace a whole type 2 table."""
     staged = stage_history(table, history)
-    return table.publish(staged.row_schema, _history_parts(staged), staged.n_rows)
+    return table.publish(staged.row_schema, _history_parts(staged, label), staged.n_rows)
 
 
 def effect_counts() -> dict[str, Column]:
     """The metrics `n_inserted` and `n_changed` of a table's next state."""
-    return {f"n_{effect}": F.expr(f"count_if(_effect = '{effect}')") for effect in (INSERTED, CHANGED)}
+    effect = F.col("_effect")
+    return {"n_inserted": F.count_if(effect == INSERTED), "n_changed": F.count_if(effect.isin(CHANGED, AMENDED))}
 
 
-def _history_parts(staged: Staged) -> dict[str, str]:
-    return {folder: "" if split == "current" else CLOSED for split, folder in staged.splits.items()}
+def _history_parts(staged: Staged, open_label: str) -> dict[str, str]:
+    return {folder: open_label if split == "current" else CLOSED for split, folder in staged.splits.items()}

@@ -2,24 +2,33 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import date
-from itertools import chain
+from itertools import chain, groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from cupel.functions.frames import from_rows, labelled, union_all
+from cupel.functions.metadata import Strategy
 from cupel.operators.profiling import DESCRIPTION, describe
 from cupel.parallel import for_each
-from cupel.plans.bronze import LANDING, Gates, run_bronze
+from cupel.plans.bronze import delivery_batch, holds, load_bronze, loaded_days
 from cupel.plans.reports import keep_report
 from cupel.plans.silver import run_silver
+from cupel.plans.verdicts import Gates, Judge
 from cupel.run import Run
-from cupel.sources.landing import Backlog, Landing
+from cupel.sources.delivery import Delivery
+from cupel.sources.landing import Landing
 from cupel.sources.manifest import LoadSpec
 from cupel.storage.backups import Backups
-from cupel.storage.lake import Lake
+from cupel.storage.lake import Batch, Lake
+
+log = logging.getLogger(__name__)
+
+# The verdict on a delivery that would put older values over those of a later one. Insert-only loads never do.
+SUPERSEDED = "superseded"
 
 
 class DeliveryOutcome(NamedTuple):
@@ -34,6 +43,18 @@ class DeliveryOutcome(NamedTuple):
     n_silver: int
 
 
+class ArrivalOutcome(NamedTuple):
+    """What one run did with the files that a delivery had by then."""
+
+    bronze_table: str
+    delivery_date: date
+    fingerprint: str
+    run_date: date
+    verdict: str
+    n_inserted: int
+    n_changed: int
+
+
 def run_day(
     lake: Lake,
     specs: Sequence[LoadSpec],
@@ -43,46 +64,70 @@ def run_day(
     gates: Gates = Gates.DEFAULT,
 ) -> list[DeliveryOutcome]:
     """The bronze job and, if it loads, the silver job for the delivered entries. A refusal is reported, not raised."""
-    checked = run_bronze(lake, specs, landing, run, backups, gates=gates, fail=False)
-    by_name = {spec.name: spec for spec in specs}
-    loaded = [by_name[outcome.bronze_table] for outcome in checked if outcome.loaded]
-    merged = {o.bronze_table: (o.n_inserted, o.n_changed, o.n_after) for o in run_silver(lake, loaded, run)}
-    return [
-        DeliveryOutcome(
-            name, day, verdict, is_loaded, *(merged.get(name) or (0, 0, lake.table(by_name[name].silver_name).count()))
-        )
-        for name, day, verdict, is_loaded, *_ in checked
-    ]
+    deliveries = landing.deliveries(specs, run.day)
+    return _load_together(lake, deliveries, Judge(lake.spark, gates, deliveries), run, backups)
 
 
 def catch_up(
     lake: Lake, specs: Sequence[LoadSpec], landing: Landing, backups: Backups | None, gates: Gates = Gates.DEFAULT
 ) -> DataFrame:
-    """Run the chain for every waiting delivery date, oldest first, each at its midnight. Returns the outcomes.
+    """Run the chain for every date with a waiting delivery, oldest first, each at its midnight.
 
-    A refused date does not hold up later ones. Dates before the last one that reached bronze are done; that one
-    is run again, which finishes it if it was stopped. The outcomes are also added to the table `audit.deliveries`.
+    A delivery waits until its entry has loaded its very files, so a new entry's backlog, a late or corrected file and a
+    stopped run are all taken up. A date's waiting deliveries are loaded together or not at all, and a refused date does
+    not hold up later ones. Returns an outcome for every waiting delivery, and adds them to `audit.deliveries`.
     """
-    backlog = Backlog(landing, specs)
-    last_runs = [lake.table(spec.bronze_name).applied.get(LANDING) for spec in specs]
-    last = max((Run.at(time) for time in last_runs if time), key=lambda run: run.time, default=None)
-    runs = [last if last and day == last.day else Run.at(day) for day in backlog.days if not last or day >= last.day]
-    outcomes = [outcome for run in runs for outcome in run_day(lake, specs, backlog, run, backups, gates)]
+    waiting = _waiting(lake, landing.deliveries(specs))
+    superseded = [delivery for delivery in waiting if _is_superseded(lake, delivery)]
+    wanted = [delivery for delivery in waiting if delivery not in superseded]
+    judge, outcomes = Judge(lake.spark, gates, wanted), [_set_aside(lake, delivery) for delivery in superseded]
+    for day, deliveries in groupby(wanted, key=lambda delivery: delivery.day):
+        outcomes += _load_together(lake, list(deliveries), judge, Run.at(day), backups)
     return keep_report(lake, "deliveries", outcomes, DeliveryOutcome)
 
 
+def load_arrivals(
+    lake: Lake,
+    specs: Sequence[LoadSpec],
+    landing: Landing,
+    run: Run,
+    backups: Backups | None,
+    gates: Gates = Gates.DEFAULT,
+) -> DataFrame:
+    """Judge and load, at the run's time, every delivery whose files have changed since it was last judged.
+
+    Unlike in `catch_up`, each delivery stands alone, and a refused one rests until it gains or changes a file. Returns
+    their outcomes and adds them to the table `audit.arrivals`, from which the next run tells what is new.
+    """
+    judged = lake.table("audit.arrivals")
+    seen = set(judged.read().select("bronze_table", "delivery_date", "fingerprint").collect()) if judged.exists else ()
+    unloaded = _waiting(lake, landing.deliveries(specs))
+    waiting = [found for found in unloaded if (found.spec.name, found.day, found.fingerprint) not in seen]
+    wanted = [delivery for delivery in waiting if not _is_superseded(lake, delivery)]
+    judge = Judge(lake.spark, gates, wanted)
+
+    def take_in(found: Delivery[LoadSpec]) -> ArrivalOutcome:
+        outcome = _load_together(lake, [found], judge, run, backups)[0] if found in wanted else _set_aside(lake, found)
+        counts = outcome.verdict, outcome.n_inserted, outcome.n_changed
+        return ArrivalOutcome(found.spec.name, found.day, found.fingerprint, run.day, *counts)
+
+    by_entry = for_each(lake.spark, lambda spec: [take_in(found) for found in waiting if found.spec == spec], specs)
+    return keep_report(lake, "arrivals", list(chain(*by_entry)), ArrivalOutcome)
+
+
 def refresh_with_inferred_types(lake: Lake, specs: Sequence[LoadSpec], landing: Landing) -> DataFrame:
     """Load every delivery into bronze, oldest first and without gates, and describe the stored table after each.
 
     This shows how the columns and types of entries that declare none drift over time. Entries do not wait for each
     other.
     """
-    backlog = Backlog(landing, specs)
+    deliveries = landing.deliveries(specs)
+    judge = Judge(lake.spark, Gates.NONE, deliveries)
 
     def refresh(spec: LoadSpec) -> list[DataFrame]:
         described = []
-        for delivery in backlog.deliveries([spec]):
-            run_bronze(lake, [spec], backlog, Run.at(delivery.day), backups=None, gates=Gates.NONE)
+        for delivery in (found for found in deliveries if found.spec == spec):
+            load_bronze(lake, [delivery], judge, Run.at(delivery.day), backups=None)
             if delivery.column_names:
                 columns = describe(lake.read(spec.bronze_name), names=delivery.column_names)
                 described.append(labelled(columns, bronze_table=spec.name, delivery_date=delivery.day))
@@ -90,3 +135,41 @@ def refresh_with_inferred_types(lake: Lake, specs: Sequence[LoadSpec], landing:
 
     nothing = from_rows(lake.spark, [], f"bronze_table string, delivery_date date, {DESCRIPTION}")
     return union_all([nothing, *chain.from_iterable(for_each(lake.spark, refresh, specs))])
+
+
+def _load_together(
+    lake: Lake, deliveries: Sequence[Delivery[LoadSpec]], judge: Judge, run: Run, backups: Backups | None
+) -> list[DeliveryOutcome]:
+    checked = load_bronze(lake, deliveries, judge, run, backups)
+    specs = [delivery.spec for delivery in deliveries]
+    loaded = [spec for spec, outcome in zip(specs, checked) if outcome.loaded]
+    merged = {o.bronze_table: (o.n_inserted, o.n_changed, o.n_after) for o in run_silver(lake, loaded, run)}
+    return [
+        DeliveryOutcome(*outcome[:4], *(merged.get(spec.name) or (0, 0, lake.table(spec.silver_name).count())))
+        for spec, outcome in zip(specs, checked)
+    ]
+
+
+def _waiting(lake: Lake, deliveries: Sequence[Delivery[LoadSpec]]) -> list[Delivery[LoadSpec]]:
+    """The deliveries whose files never reached bronze, or lie there and have not reached silver."""
+    specs = {delivery.spec for delivery in deliveries}
+    tables = {spec: (lake.table(spec.bronze_name), lake.table(spec.silver_name)) for spec in specs}
+
+    def is_waiting(delivery: Delivery[LoadSpec]) -> bool:
+        bronze, silver = tables[delivery.spec]
+        if holds(bronze, delivery):
+            return bool(bronze.schema) and not silver.has_applied(Batch(bronze.name, bronze.content_id))
+        return not bronze.has_applied(delivery_batch(delivery))
+
+    return list(filter(is_waiting, deliveries))
+
+
+def _is_superseded(lake: Lake, delivery: Delivery[LoadSpec]) -> bool:
+    later = [day for day in loaded_days(lake.table(delivery.spec.bronze_name)) if day > delivery.day]
+    return bool(later) and delivery.spec.strategy is not Strategy.INSERT_ONLY
+
+
+def _set_aside(lake: Lake, delivery: Delivery[LoadSpec]) -> DeliveryOutcome:
+    spec = delivery.spec
+    log.warning("the %s files of %s are not loaded, because a later delivery has been", spec.name, delivery.day)
+    return DeliveryOutcome(spec.name, delivery.day, SUPERSEDED, False, 0, 0, lake.table(spec.silver_name).count())

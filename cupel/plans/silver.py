@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame
 
 from cupel.functions.columns import without
 from cupel.parallel import for_each
-from cupel.plans.loads import load
+from cupel.plans.loads import load, widened_for
 from cupel.run import Run
 from cupel.sources.manifest import LoadSpec, MergeMode
-from cupel.storage.lake import Batch, Lake
+from cupel.storage.lake import Batch, Lake, Table
 
 log = logging.getLogger(__name__)
 
@@ -43,16 +43,26 @@ def run_silver(lake: Lake, specs: Sequence[LoadSpec], run: Run) -> list[SilverOu
         if not bronze.schema:
             log.info("%s has nothing to load yet", spec.bronze_name)
             return None
-        silver = silver.counted()
-        batch = Batch(bronze.name, str(bronze.version))
+        silver = _with_room_for(silver.counted(), bronze, spec)
+        batch = Batch(bronze.name, bronze.content_id)
         rows = _columns_for_silver(bronze.read(), spec)
-        result = load(silver, rows, spec.strategy, spec.keys, run, spec.mode, batch)
+        result = load(silver, rows, spec.strategy, spec.keys, run, spec.mode, batch, spec.untracked)
         counts = silver.n_rows, result.n_inserted, result.n_changed, result.n_rejected, result.table.count()
         return SilverOutcome(spec.name, spec.strategy.value, bronze.count(), *counts)
 
     return [outcome for outcome in for_each(lake.spark, load_entry, specs) if outcome]
 
 
+def _with_room_for(silver: Table, bronze: Table, spec: LoadSpec) -> Table:
+    """Store the wider types that the batch needs. Only readers through the catalog need the files rewritten for it."""
+    if (wider := widened_for(silver, bronze.schema, spec)) is silver:
+        return silver
+    log.warning("%s is widened to %s", silver.name, wider.schema.simpleString())
+    if silver.can_keep_files and not silver.lake.catalog:
+        return wider.publish(wider.schema, wider.parts, wider.n_rows)
+    return wider.replace(wider.read())
+
+
 def _columns_for_silver(bronze: DataFrame, spec: LoadSpec) -> DataFrame:
     """Bronze keeps whatever was delivered. Columns beyond the declared ones only reach an evolving table."""
     if not spec.columns or spec.mode is MergeMode.EVOLVE:

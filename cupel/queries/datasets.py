@@ -3,8 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cupel.functions.columns import column, key_text
+from cupel.functions.dates import utc_day
+from cupel.functions.metadata import Strategy, end_day
 from cupel.operators.extracts import ExtractLayout
 from cupel.parallel import for_each
 from cupel.run import Run
@@ -46,6 +50,21 @@ _DECLARED_COLUMNS = {
     "visits": "visit_id bigint, site_id bigint, visited_on date, remarks string",
 }
 
+# The text and the number by which the rows of each silver table are listed.
+_LISTED_VALUES = {
+    "accounts": ("tier", "credit_limit"),
+    "subscriptions": ("plan_code", "monthly_fee"),
+    "payments": ("currency", "amount"),
+    "tariffs": ("currency", "Unit Price"),
+    "sites": ("site_name", "floor_area"),
+    "devices": ("model_code", "watts"),
+    "visits": ("remarks",),
+}
+LISTING = (
+    "row_key string, text_value string, number_value double, loaded_on date, changed_on date, iscurrent int, "
+    "jobrunid int"
+)
+
 
 def declared_columns(name: str) -> StructType:
     return StructType.fromDDL(_DECLARED_COLUMNS[name])
@@ -75,3 +94,15 @@ def new_lake(spark: SparkSession, data_dir: str, *tables: str) -> Lake:
 
 def backups_of(lake: Lake) -> Backups:
     return Backups(lake.spark, f"{lake.root}/backups")
+
+
+def listing(spec: LoadSpec, silver: DataFrame) -> DataFrame:
+    """A silver table's rows with those columns of `LISTING` that its strategy has."""
+    if spec.strategy is Strategy.SCD2:
+        dates = [F.col("start_date").alias("loaded_on"), end_day(silver).alias("changed_on"), "iscurrent"]
+    elif spec.strategy is Strategy.UPSERT:
+        dates = [utc_day("created_date").alias("loaded_on"), utc_day("updated_date").alias("changed_on")]
+    else:
+        dates = [utc_day("start_date").alias("loaded_on")]
+    values = [column(name).alias(role) for name, role in zip(_LISTED_VALUES[spec.name], ("text_value", "number_value"))]
+    return silver.select(key_text(spec.keys).alias("row_key"), *values, *dates, "jobrunid")

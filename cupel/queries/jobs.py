@@ -2,44 +2,57 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import replace
+from datetime import date
+from itertools import chain, groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cupel.functions.columns import key_text
-from cupel.functions.dates import utc_midnight
+from cupel.functions.columns import column, header_name, key_text
+from cupel.functions.dates import utc_day, utc_midnight
 from cupel.functions.frames import from_rows, labelled, union_all
 from cupel.functions.metadata import METADATA, Strategy, stamp
 from cupel.operators import gates
-from cupel.plans.bronze import BronzeOutcome, Gates, run_bronze
+from cupel.parallel import for_each
+from cupel.plans.bronze import BronzeOutcome, Intake, load_bronze
 from cupel.plans.reports import keep_report
-from cupel.plans.schedule import catch_up, refresh_with_inferred_types
+from cupel.plans.schedule import catch_up, load_arrivals, refresh_with_inferred_types
 from cupel.plans.silver import SilverOutcome, run_silver
+from cupel.plans.verdicts import OK, Gates, Judge
 from cupel.queries.datasets import (
     BRONZE_TABLES,
+    LISTING,
     PENDING_RUN,
     SILVER_TABLES,
     STORED,
     backups_of,
+    listing,
     manifest,
     new_lake,
     read,
 )
 from cupel.run import Run
-from cupel.sources.landing import Backlog, CsvArchive
+from cupel.sources.landing import CsvArchive
 from cupel.sources.manifest import LoadSpec, MergeMode
+from cupel.storage.catalog_lake import CatalogLake
+from cupel.storage.files import unique_name
 from cupel.storage.lake import Lake, Table
+from cupel.storage.scratch import scratch_folder
+
+# The day on which each entry that came late was added to the manifest.
+ADDED_ON = {"tariffs": date(2024, 6, 17)}
 
 
 def bronze_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the bronze job for every delivery date; one row per delivery with its verdict and row counts."""
     lake = new_lake(spark, data_dir, *BRONZE_TABLES, *SILVER_TABLES)
     specs = manifest(spark, data_dir, file_type="csv")
-    backlog, backups = Backlog(CsvArchive(read(spark, data_dir, "csv_files")), specs), backups_of(lake)
-    outcomes = []
-    for day in backlog.days:
-        outcomes += run_bronze(lake, specs, backlog, Run.at(day), backups, fail=False)
+    deliveries = CsvArchive(read(spark, data_dir, "csv_files")).deliveries(specs)
+    judge, backups, outcomes = Judge(spark, Gates.DEFAULT, deliveries), backups_of(lake), []
+    for day, of_day in groupby(deliveries, key=lambda delivery: delivery.day):
+        outcomes += load_bronze(lake, list(of_day), judge, Run.at(day), backups)
     return keep_report(lake, "bronze", outcomes, BronzeOutcome)
 
 
@@ -116,10 +129,89 @@ def upsert_add_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     (spec,) = manifest(spark, data_dir, "subscriptions")
     lake = new_lake(spark, data_dir, spec.silver_name)
     widened = _load_deliveries(lake, data_dir, replace(spec, mode=MergeMode.EVOLVE), Gates.KEYS).read()
-    promo_code = F.col("promo_code") if "promo_code" in widened.columns else F.lit(None).cast("string")
+    by_header = {header_name(field): column(field.name) for field in widened.schema}
+    promo_code = by_header.get("promo_code", F.lit(None).cast("string"))
     return widened.select(*spec.columns.names, promo_code.alias("promo_code"), *METADATA[spec.strategy])
 
 
+def catalog_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take over a lake of ordinary catalog tables: run the pending silver job on it, then both jobs for every date.
+
+    Returns the rows of the CSV entries' silver tables, as a reader gets them who knows only their catalog names.
+    """
+    root, schemas = scratch_folder(spark, "lake"), {}
+    for layer in ("bronze", "silver"):
+        schemas[layer] = unique_name(layer).replace("-", "_")
+        spark.sql(f"CREATE SCHEMA {schemas[layer]} LOCATION :folder", {"folder": f"{root}/warehouse/{layer}"})
+
+    def create(name: str) -> None:
+        layer, table = name.split(".")
+        read(spark, data_dir, f"{layer}_{table}").write.saveAsTable(f"{schemas[layer]}.{table}")
+
+    for_each(spark, create, [*BRONZE_TABLES, *SILVER_TABLES])
+    lake, specs = CatalogLake(spark, f"{root}/loader", schemas), manifest(spark, data_dir, file_type="csv")
+    run_silver(lake, specs, PENDING_RUN)
+    catch_up(lake, specs, CsvArchive(read(spark, data_dir, "csv_files")), backups_of(lake))
+    listings = [
+        labelled(listing(spec, spark.table(name)), bronze_table=spec.name)
+        for spec in specs
+        if spark.catalog.tableExists(name := lake.catalog_name(spec.silver_name))
+    ]
+    return union_all([from_rows(spark, [], f"bronze_table string, {LISTING}"), *listings])
+
+
+def late_files_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every Monday, load whatever has arrived by then; one row per landing file with what its run did about it."""
+    lake, specs = new_lake(spark, data_dir), manifest(spark, data_dir, file_type="csv")
+    entries = [(spec.read_path, spec.name, ADDED_ON.get(spec.name)) for spec in specs]
+    entries = from_rows(spark, entries, "read_path string, bronze_table string, added_on date")
+    files = read(spark, data_dir, "csv_files").join(entries, "read_path", "left")
+    files = files.withColumn("run_date", F.greatest(F.next_day(utc_day("arrived_at") - 1, "Monday"), "added_on"))
+
+    mondays = sorted(day for (day,) in files.select("run_date").distinct().collect())
+    for monday in mondays or [PENDING_RUN.day]:
+        landing = CsvArchive(files.where(F.col("run_date") <= monday))
+        load_arrivals(lake, specs, landing, Run.at(monday), backups_of(lake))
+
+    run_of_file = ["bronze_table", "delivery_date", "run_date"]
+    accounted = files.join(lake.read("audit.arrivals"), run_of_file, "left")
+    outcome = F.coalesce("verdict", F.lit("no_entry")).alias("outcome")
+    return accounted.select("file_id", *run_of_file, outcome, "n_inserted", "n_changed").fillna(0)
+
+
+def type_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load files without declared columns into the existing silver tables, widening number columns that they outgrow.
+
+    One row per delivery and business column: the verdict, the cells that didn't fit, and the stored column afterwards.
+    """
+    lake = new_lake(spark, data_dir, *SILVER_TABLES)
+    specs = [spec.undeclared() for spec in manifest(spark, data_dir, *STORED)]
+    deliveries = CsvArchive(read(spark, data_dir, "csv_files")).deliveries(specs)
+    judge = Judge(spark, Gates.KEY_VALUES, deliveries)
+
+    def follow(spec: LoadSpec) -> Iterator[tuple]:
+        n_distinct = None
+        for delivery in (found for found in deliveries if found.spec == spec):
+            intake = Intake(lake, delivery)
+            verdict, _, _, fits = intake.check(judge)
+            if verdict == OK:
+                intake.replace()
+                run_silver(lake, [spec], Run.at(delivery.day))
+            silver = lake.read(spec.silver_name)
+            if verdict == OK or n_distinct is None:
+                n_distinct = silver.select([F.count_distinct(column(fit.name)) for fit in fits]).first()
+            shown = "bad_key" if verdict in ("null_key", "duplicate_key") else verdict
+            for fit, n_values in zip(fits, n_distinct):
+                yield spec.name, delivery.day, fit.name, shown, fit.n_misfits, dict(silver.dtypes)[fit.name], n_values
+
+    return from_rows(
+        spark,
+        chain(*for_each(spark, lambda spec: list(follow(spec)), specs)),
+        "bronze_table string, delivery_date date, column_name string, verdict string, n_misfits bigint, "
+        "data_type string, n_distinct bigint",
+    )
+
+
 def _load_deliveries(lake: Lake, data_dir: str, spec: LoadSpec, checks: Gates = Gates.DEFAULT) -> Table:
     """Run the chain for all deliveries of one entry, and return its silver table."""
     catch_up(lake, [spec], CsvArchive(read(lake.spark, data_dir, "csv_files")), backups_of(lake), checks)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from cupel.functions.frames import labelled, union_all
 from cupel.functions.metadata import IS_CURRENT, METADATA, Strategy, business_schema
 from cupel.operators import matching, reconciliation
+from cupel.operators.extracts import calendar
 from cupel.plans import maintenance
 from cupel.plans.loads import LoadResult, load
 from cupel.plans.reports import change_feed
@@ -24,8 +25,10 @@ from cupel.queries.datasets import (
     SUBSCRIPTION_KEY,
     manifest,
     new_lake,
+    read,
     read_all,
 )
+from cupel.run import Run
 from cupel.sources.manifest import MergeMode
 
 
@@ -39,6 +42,13 @@ def scd2_merge_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, "accounts", Strategy.SCD2, ACCOUNT_KEY, MergeMode.STRICT).table.read()
 
 
+def scd2_untracked_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The accounts' history after a type 2 merge in which a new name or address is overwritten and opens no version."""
+    lake = new_lake(spark, data_dir, "bronze.accounts", "silver.accounts")
+    history, batch, untracked = lake.table("silver.accounts"), lake.read("bronze.accounts"), ("account_name", "address")
+    return load(history, batch, Strategy.SCD2, ACCOUNT_KEY, PENDING_RUN, untracked=untracked).table.read()
+
+
 def scd2_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What `scd2_merge` would do with each distinct batch row, including the changes that it would drop."""
     batch, history = read_all(spark, data_dir, "bronze_accounts", "silver_accounts")
@@ -55,6 +65,16 @@ def upsert_merge_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load(spark, data_dir, "subscriptions", Strategy.UPSERT, SUBSCRIPTION_KEY, MergeMode.STRICT).table.read()
 
 
+def small_batch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The subscriptions, stored as many key ranges, after small daily upserts that rewrite only their keys' files."""
+    silver = new_lake(spark, data_dir, "silver.subscriptions").table("silver.subscriptions")
+    silver, followups = maintenance.cluster(silver, SUBSCRIPTION_KEY), read(spark, data_dir, "subscription_followups")
+    for day in calendar(followups, "batch_date"):
+        batch = followups.where(F.col("batch_date") == day)
+        silver = load(silver, batch, Strategy.UPSERT, SUBSCRIPTION_KEY, Run.at(day)).table
+    return silver.read()
+
+
 def upsert_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What `upsert_merge` would do with each distinct batch row, including the null-only changes that it would drop."""
     batch, silver = read_all(spark, data_dir, "bronze_subscriptions", "silver_subscriptions")

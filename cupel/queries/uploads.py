@@ -3,26 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from cupel.functions.columns import key_text
-from cupel.functions.dates import utc_day
-from cupel.functions.frames import from_rows, union_all
-from cupel.functions.metadata import Strategy, end_day
+from cupel.functions.frames import from_rows, labelled, union_all
 from cupel.plans import delivery_checks, triage
-from cupel.plans.bronze import Gates
 from cupel.plans.schedule import catch_up, refresh_with_inferred_types
-from cupel.queries.datasets import declared_columns, manifest, new_lake, read
+from cupel.plans.verdicts import Gates
+from cupel.queries.datasets import LISTING, declared_columns, listing, manifest, new_lake, read
 from cupel.sources import workbooks
 from cupel.sources.landing import Backlog, WorkbookArchive
-from cupel.sources.manifest import LoadSpec
-
-# The text and the number by which the rows of each sheet's silver table are listed.
-_LISTED_VALUES = {"sites": ("site_name", "floor_area"), "devices": ("model_code", "watts"), "visits": ("remarks",)}
-_LISTING = (
-    "target_table string, row_key string, text_value string, number_value double, "
-    "loaded_on date, changed_on date, iscurrent int, jobrunid int"
-)
 
 
 def excel_first_sheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,19 +50,6 @@ def excel_silver_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Take each day's workbooks through bronze into the silver tables that the manifest names, and list their rows."""
     lake, specs = new_lake(spark, data_dir), manifest(spark, data_dir, file_type="excel")
     catch_up(lake, specs, WorkbookArchive(read(spark, data_dir, "workbooks")), backups=None, gates=Gates.NONE)
-    listings = [_listing(spec, table.read()) for spec in specs if (table := lake.table(spec.silver_name)).exists]
-    return union_all([from_rows(spark, [], _LISTING), *listings])
-
-
-def _listing(spec: LoadSpec, silver: DataFrame) -> DataFrame:
-    """A silver table's rows in a shape that all three strategies share."""
-    if spec.strategy is Strategy.SCD2:
-        dates = [F.col("start_date").alias("loaded_on"), end_day(silver).alias("changed_on"), "iscurrent"]
-    elif spec.strategy is Strategy.UPSERT:
-        dates = [utc_day("created_date").alias("loaded_on"), utc_day("updated_date").alias("changed_on")]
-    else:
-        dates = [utc_day("start_date").alias("loaded_on")]
-    values = [F.col(name).alias(role) for name, role in zip(_LISTED_VALUES[spec.name], ("text_value", "number_value"))]
-    return silver.select(
-        F.lit(spec.silver_name).alias("target_table"), key_text(spec.keys).alias("row_key"), *values, *dates, "jobrunid"
-    )
+    tables = [(spec, table) for spec in specs if (table := lake.table(spec.silver_name)).exists]
+    listings = [labelled(listing(spec, table.read()), target_table=table.name) for spec, table in tables]
+    return union_all([from_rows(spark, [], f"target_table string, {LISTING}"), *listings])

@@ -1,61 +1,106 @@
-"""Reading delivered CSV files with Spark's CSV reader.
+"""Reading delivered CSV files, each exactly once.
 
-That reader matches columns by position, and senders add, rename and reorder them. So one job first finds
-the header of every file, and files with the same header are then read together, as text, and typed by name.
+One scan cuts the files into cells and keeps these as text in scratch space. Headers, inference, gates and typing all
+work from there. Every record knows its own file's header, so senders may add, rename and reorder columns.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date
-from enum import IntEnum
-from functools import reduce
-from typing import NamedTuple
+from threading import Lock
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cupel.errors import SchemaError
 from cupel.functions.casts import fitting_types, parse_sql
-from cupel.functions.columns import quote, quoted, storable_names
+from cupel.functions.columns import quote, quoted, text_literal
 from cupel.functions.frames import labelled, union_all
 from cupel.sources import csv_splits, csv_text
 from cupel.sources.delivery import Delivery, Drop
-from cupel.sources.manifest import Source
-
-Header = tuple[str | None, ...]
-
-# Names that mean something else in a scan of files.
-_RESERVED_NAMES = ("delivery_date", "_metadata", "_corrupt_record")
-
-
-class Splitting(IntEnum):
-    """How a file is shared out among tasks, by rising effort."""
-
-    NONE = 0
-    BY_LINES = 1
-    STITCHED = 2
-
-
-class FileKind(NamedTuple):
-    """What some of the non-empty files under a read path have in common."""
-
-    read_path: str
-    day: date
-    header: Sequence[str | None]
-    splitting: int
+from cupel.storage.scratch import Scratch, materialize, scratch_space
+
+# More different headers than this in one scan mean that the files have none.
+MAX_HEADERS = 100_000
+
+DeliveryKey = tuple[str, date]
+"""A read path and a day."""
+
+RecordScan = Callable[[Collection[DeliveryKey], Scratch], DataFrame]
+"""Gives `csv_text.split_records` of some deliveries' files, with their `read_path`, `delivery_date` and `_file`."""
+
+
+@dataclass
+class _Parsed:
+    """The stored cells of a delivery's read path, and its own headers by their id."""
+
+    cells: DataFrame
+    headers: dict[int, list[str | None]] = field(default_factory=dict)
+    has_unclosed_quote: bool = False
+
+
+class CsvFiles:
+    """The files of some deliveries. Each delivery is parsed when it is first needed, or with others on request."""
+
+    def __init__(self, spark: SparkSession, scan: RecordScan):
+        self._spark, self._scan = spark, scan
+        self._parsed: dict[DeliveryKey, _Parsed] = {}
+        self._lock = Lock()
+
+    def parse(self, wanted: Sequence[DeliveryKey]) -> list[_Parsed]:
+        with self._lock:
+            if missing := sorted(set(wanted) - set(self._parsed)):
+                self._parsed |= self._store(missing)
+        return [self._parsed[key] for key in wanted]
+
+    def _store(self, wanted: Sequence[DeliveryKey]) -> dict[DeliveryKey, _Parsed]:
+        paths = sorted({path for path, _ in wanted})
+        with scratch_space(self._spark, "csv-lines") as scratch:
+            cells = self._scan(wanted, scratch).withColumns(
+                {
+                    "read_path": F.array_position(F.lit(paths), F.col("read_path")) - 1,
+                    "_header": F.when(F.expr("_is_header AND NOT _is_unclosed"), csv_text.split_cells("_record")),
+                    "_cells": F.expr(f"IF(_is_header OR _is_unclosed, NULL, {csv_text.raw_cells('_record')})"),
+                    "_file": F.when(F.col("_is_unclosed"), F.col("_file")),
+                }
+            )
+            stored = materialize(cells.drop("_record"), "csv-cells", "read_path", "delivery_date")
+        by_path = {path: stored.where(F.col("read_path") == number) for number, path in enumerate(paths)}
+        parsed = {(path, day): _Parsed(by_path[path]) for path, day in wanted}
+
+        notable = stored.where("_is_header OR _is_unclosed")
+        found = notable.select("read_path", "delivery_date", "_header_id", "_header").distinct().take(MAX_HEADERS + 1)
+        if len(found) > MAX_HEADERS:
+            raise SchemaError(f"the files of {paths} have over {MAX_HEADERS} different first records, so no headers")
+        for number, day, header_id, header in found:
+            if header is None:
+                parsed[paths[number], day].has_unclosed_quote = True
+            else:
+                parsed[paths[number], day].headers[header_id] = header
+        return parsed
 
 
 @dataclass(frozen=True)
 class CsvDelivery(Delivery):
-    """`headers` are the different headers of its files: none if all are empty, and normally one."""
+    files: CsvFiles
+
+    @property
+    def key(self) -> DeliveryKey:
+        return self.spec.read_path, self.day
 
-    spark: SparkSession
-    drop: Drop
-    headers: tuple[Header, ...]
-    splitting: Splitting
+    @property
+    def column_names(self) -> tuple[str, ...]:
+        headers = sorted(self._parsed().headers.values(), key=repr)
+        return tuple(dict.fromkeys(name for header in headers for name in header if name is not None))
+
+    @staticmethod
+    def open_together(deliveries: Sequence[CsvDelivery]) -> None:
+        for files in {delivery.files for delivery in deliveries}:
+            files.parse([delivery.key for delivery in deliveries if delivery.files is files])
 
     @staticmethod
     def read_together(deliveries: Sequence[CsvDelivery], schema: StructType) -> DataFrame:
@@ -63,139 +108,88 @@ class CsvDelivery(Delivery):
 
     @staticmethod
     def types_together(deliveries: Sequence[CsvDelivery]) -> DataFrame:
-        cells = union_all(_named_cells(header, records) for header, records in _scans(deliveries))
-        return cells.groupBy("delivery_date", "column_name").agg(F.bit_and(fitting_types("text")).alias("type_bits"))
-
-
-def find_file_kinds(spark: SparkSession, drops: Mapping[str, Drop]) -> list[FileKind]:
-    """The kinds of files in the drops of the given read paths. One job serves all paths and days."""
-
-    def distinct_kinds(whole_files: bool) -> list:
-        files = union_all(
-            labelled(_first_records(spark, drop, drop.days, whole_files), read_path=read_path)
-            for read_path, drop in drops.items()
-        )
-        header, is_cut_off = csv_text.split_cells("first_record"), csv_splits.leaves_cell_open("first_record")
-        return files.select("read_path", "delivery_date", header, "splitting", is_cut_off).distinct().collect()
-
-    found = distinct_kinds(whole_files=False) if drops else []
-    if any(is_cut_off for *_, is_cut_off in found):
-        found = distinct_kinds(whole_files=True)
-    return [FileKind(*kind) for *kind, _ in found]
-
-
-def to_deliveries(spark: SparkSession, spec: Source, drop: Drop, kinds: Iterable[FileKind]) -> list[CsvDelivery]:
-    """An entry's delivery for each day of its drop."""
-    by_day = defaultdict(list)
-    for kind in kinds:
-        if kind.read_path == spec.read_path:
-            by_day[kind.day].append(kind)
-    deliveries = []
-    for day in drop.days:
-        headers = tuple(sorted({tuple(kind.header) for kind in by_day[day]}, key=repr))
-        names = tuple(dict.fromkeys(name for header in headers for name in header if name is not None))
-        splitting = Splitting(max((kind.splitting for kind in by_day[day]), default=Splitting.NONE))
-        deliveries.append(CsvDelivery(spec, day, names, spark, drop, headers, splitting))
-    return deliveries
+        records, headers = _records(deliveries)
+        cells = records.selectExpr("delivery_date", "_header_id", "posexplode(_cells) AS (place, cell)")
+        cells = cells.withColumn("text", F.expr(csv_text.cell_text("cell")))
+        bits = F.bit_and(fitting_types("text", deliveries[0].spec.iso_times)).alias("type_bits")
+        by_place = cells.groupBy("delivery_date", "_header_id", "place").agg(bits)
+
+        def name_at(header: list[str | None]) -> str:
+            return f"get(array({', '.join(text_literal(name) if name else 'NULL' for name in header)}), place)"
+
+        name = F.expr(_by_header(headers, name_at)).alias("column_name")
+        return by_place.groupBy("delivery_date", name).agg(F.bit_and("type_bits").alias("type_bits"))
+
+    def skipped_files(self) -> DataFrame | None:
+        if not self._parsed().has_unclosed_quote:
+            return None
+        unclosed = self._parsed().cells.where(F.col("_is_unclosed") & (F.col("delivery_date") == self.day))
+        return unclosed.selectExpr("_file AS file_id", "delivery_date", "'unclosed_quote' AS status")
+
+    def _parsed(self) -> _Parsed:
+        return self.files.parse([self.key])[0]
+
+
+def scan_drops(
+    spark: SparkSession, drops: Mapping[str, Drop], large: Collection[DeliveryKey], origin: Sequence[str] = ()
+) -> RecordScan:
+    """The scan of files in folders. The deliveries in `large` have a large file; `origin` are `name=value` folders."""
+
+    def texts(wanted: Iterable[DeliveryKey], **options: object) -> Iterable[DataFrame]:
+        days_by_path = defaultdict(list)
+        for path, day in wanted:
+            days_by_path[path].append(day)
+        for path, days in days_by_path.items():
+            yield labelled(drops[path].scan(spark.read.format("text").options(**options), days), read_path=path)
+
+    def scan(wanted: Collection[DeliveryKey], scratch: Scratch) -> DataFrame:
+        columns = ["read_path", "delivery_date", *quoted(origin), "_metadata.file_path AS _file", "value"]
+        numbering = ["_metadata.file_block_start AS _split", "monotonically_increasing_id() AS _line_no"]
+        is_large = csv_splits.is_large_file()
+        small = union_all(files.where(~is_large).selectExpr(*columns) for files in texts(wanted, wholetext=True))
+        stitched = [
+            csv_splits.stitched_records(lines.where(is_large).selectExpr(*columns, *numbering), scratch)
+            for lines in texts(set(wanted) & set(large), lineSep="\n")
+        ]
+        return union_all([csv_text.split_records(small, "value"), *stitched])
+
+    return scan
 
 
 def read_records(deliveries: Sequence[CsvDelivery], schema: StructType, *origin: str) -> DataFrame:
-    """The typed records of deliveries of one entry.
+    """The typed records of deliveries of one entry, after the SQL expressions `origin`.
 
-    `origin` are SQL expressions for leading columns. They can use `delivery_date`, any `name=value` folder below
-    the day's, and the file's whole path as `_file`.
+    These can use `delivery_date` and the origin columns of the scan.
     """
+    records, headers = _records(deliveries)
 
-    def values(header: Header) -> Iterator[str]:
-        for field in schema:
-            text = f"_c{header.index(field.name)}" if field.name in header else "CAST(NULL AS string)"
-            yield f"{parse_sql(text, field.dataType)} AS {quote(field.name)}"
+    def cell(name: str) -> str:
+        place = _by_header(headers, lambda header: str(header.index(name) if name in header else -1))
+        return f"get(_cells, int({place}))"
 
-    frames = [cells.selectExpr(*origin, *values(header)) for header, cells in _scans(deliveries)]
-    return reduce(DataFrame.union, frames)
+    texts = [f"{csv_text.cell_text(cell(name))} AS _text{n}" for n, name in enumerate(schema.names)]
+    values = [
+        f"{parse_sql(f'_text{n}', column.dataType, deliveries[0].spec.iso_times)} AS {quote(column.name)}"
+        for n, column in enumerate(schema)
+    ]
+    return records.selectExpr("*", *texts).selectExpr(*origin, *values)
 
 
-def _named_cells(header: Header, records: DataFrame) -> DataFrame:
-    texts = ", ".join(f"_c{place}" for place in range(len(header)))
-    cells = records.selectExpr("delivery_date", f"posexplode(array({texts})) AS (place, text)")
-    names = F.lit(list(header)).cast("array<string>")
-    return cells.select("delivery_date", F.get(names, "place").alias("column_name"), "text")
-
-
-def _scans(deliveries: Sequence[CsvDelivery]) -> Iterator[tuple[Header, DataFrame]]:
-    """Per header, the records of the files that have it, as the text columns `_c0`, `_c1` and so on."""
-    spark, drop = deliveries[0].spark, deliveries[0].drop
-    days_by_layout = defaultdict(list)
+def _records(deliveries: Sequence[CsvDelivery]) -> tuple[DataFrame, dict[int, list[str | None]]]:
+    """The stored records of deliveries of one entry, and all their headers."""
+    CsvDelivery.open_together(deliveries)
+    days_by_scan, headers = defaultdict(list), {}
     for delivery in deliveries:
-        for header in delivery.headers or [(None,)]:
-            days_by_layout[header, len(delivery.headers) > 1, delivery.splitting].append(delivery.day)
-    for (header, is_mixed, splitting), days in days_by_layout.items():
-        cells = _text_cells(spark, drop, days, header, splitting)
-        if is_mixed:
-            spans_lines = any("\n" in name for name in header if name)
-            files = _first_records(spark, drop, days, whole_files=spans_lines)
-            alike = files.where(csv_text.split_cells("first_record") == F.lit(list(header)))
-            cells = cells.join(alike.select("_file"), "_file", "left_semi")
-        yield header, cells
-
-
-def _text_cells(
-    spark: SparkSession, drop: Drop, days: Sequence[date], header: Header, splitting: Splitting
-) -> DataFrame:
-    """The cells of every record that lie under the header, with the record's `_file`."""
-    places = [f"_c{place}" for place in range(len(header))]
-
-    def scan(which_files: Column, **options: str) -> DataFrame:
-        reader = spark.read.format("csv").options(**csv_text.READER_OPTIONS | options)
-        # Given other names than the header's, Spark logs a warning for every file. But a `name=value` folder would
-        # take the place of a column of that name.
-        names = storable_names([name or "_" for name in header], reserved=_RESERVED_NAMES)
-        rows = drop.scan(reader.schema(_text_schema(names)), days)
-        if rows.columns[: len(names)] != names:
-            names, rows = places, drop.scan(reader.schema(_text_schema(places)), days)
-        cells = [f"{quote(name)} AS {place}" for name, place in zip(names, places)]
-        folders = quoted(rows.columns[len(names) :])
-        return rows.where(which_files).selectExpr(*cells, *folders, "_metadata.file_path AS _file")
-
-    if splitting is Splitting.NONE:
-        return scan(F.lit(True))
-    is_large = csv_splits.is_large_file()
-    if splitting is Splitting.BY_LINES:
-        large = scan(is_large, multiLine="false")
-    else:
-        records = csv_splits.stitched_records(_lines(spark, drop, days).where(is_large))
-        parsed = F.from_csv("_record", _text_schema(places), csv_text.RECORD_OPTIONS)
-        large = records.withColumn("_record", parsed).select("*", "_record.*").drop("_record")
-    return scan(~is_large).unionByName(large)
-
-
-def _text_schema(names: Sequence[str]) -> str:
-    return ", ".join(f"{name} string" for name in quoted(names))
-
-
-def _lines(spark: SparkSession, drop: Drop, days: Sequence[date], whole_files: bool = False) -> DataFrame:
-    return drop.scan(spark.read.format("text").options(wholetext=whole_files, lineSep="\n"), days)
-
-
-def _first_records(spark: SparkSession, drop: Drop, days: Sequence[date], whole_files: bool) -> DataFrame:
-    """The `first_record` of every `_file` that has one, and the `splitting` that the file needs.
-
-    Normally that record is the first line that is not blank. `whole_files` is for the rare header with a line break
-    inside a quoted name.
-    """
-    breaks_a_cell = F.expr(f"{csv_splits.FLIPS} = 1") & csv_splits.leaves_cell_open("value")
-    has_line_breaks = F.lit(True) if whole_files else breaks_a_cell
-    if_large = F.when(has_line_breaks, Splitting.STITCHED.value).otherwise(Splitting.BY_LINES.value)
-    lines = _lines(spark, drop, days, whole_files).where(csv_text.HAS_TEXT)
-    numbered = lines.select(
-        "delivery_date",
-        "value",
-        F.col("_metadata.file_path").alias("_file"),
-        F.expr("IF(_metadata.file_block_start = 0, monotonically_increasing_id(), NULL) AS place"),
-        F.when(csv_splits.is_large_file(), if_large).otherwise(Splitting.NONE.value).alias("splitting"),
-    )
-    # With a collecting aggregate among them, Spark groups by hashing. Otherwise it would sort all lines.
-    return numbered.groupBy("delivery_date", "_file").agg(
-        csv_text.first_record(F.min_by("value", "place")).alias("first_record"),
-        F.array_max(F.collect_set("splitting")).alias("splitting"),
-    )
+        (parsed,) = delivery.files.parse([delivery.key])
+        days_by_scan[parsed.cells].append(f"DATE '{delivery.day}'")
+        headers |= parsed.headers
+    rows = union_all(cells.where(f"delivery_date IN ({', '.join(days)})") for cells, days in days_by_scan.items())
+    return rows.where("_cells IS NOT NULL"), headers
+
+
+def _by_header(headers: Mapping[int, list[str | None]], sql_for: Callable[[list[str | None]], str]) -> str:
+    """SQL that is `sql_for` the header of each record."""
+    cases = {header_id: sql_for(header) for header_id, header in sorted(headers.items())}
+    if len(different := set(cases.values())) <= 1:
+        return different.pop() if different else "CAST(NULL AS string)"
+    return f"CASE _header_id {' '.join(f'WHEN {header_id}L THEN {sql}' for header_id, sql in cases.items())} END"

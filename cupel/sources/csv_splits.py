@@ -1,102 +1,163 @@
-"""Reading a CSV file that is too large for one task.
+"""Finding the records of a CSV file that is too large for one task.
 
-Spark cannot split a file whose quoted cells may hold line breaks, because a split does not know whether it starts
-inside quotes. Files without such cells are simply read by lines. The others are stitched together here.
-
-A line with an odd number of quotes *flips* between inside and outside. A record over several lines starts with a
-flip and ends with the next one, so the number of flips before a line tells which record it belongs to. That number
-is the sum over the file's earlier splits, plus a running count within the line's own split.
+A task that starts in the middle of a file does not know whether it starts inside a quoted cell. But there are only
+these two cases, so it follows both through each *stretch* of consecutive lines. Chaining the stretches' outcomes then
+tells which case held for each. Only the lines of records that span several are shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
-
-from cupel.functions.columns import quoted
-from cupel.sources.csv_text import HAS_TEXT
-from cupel.storage.scratch import materialize
+from pyspark.sql.types import StructType
 
-# A file of up to this size is read by one task. Stitching is several times the work of plain reading, so it only
-# pays where a single task would take minutes.
-LARGE_FILE_BYTES = 2**30
+from cupel.functions.columns import quoted, without
+from cupel.sources import csv_text
+from cupel.storage.scratch import Scratch
 
-# Spark cannot split files with these suffixes, whatever they hold.
-_COMPRESSED_SUFFIXES = (".gz", ".gzip", ".zst", ".zstd", ".snappy", ".lz4", ".deflate")
+# A file of up to this size is read as one text by one task. The records are the same either way.
+LARGE_FILE_BYTES = 2**24
 
-# SQL for whether the line `value` flips, as 0 or 1.
-FLIPS = """(octet_length(value) - octet_length(replace(value, '"'))) % 2"""
+# Files with these suffixes are taken to hold this many times their size.
+_COMPRESSED_SUFFIXES = (".gz", ".gzip", ".bz2", ".zst", ".zstd", ".snappy", ".lz4", ".deflate")
+_COMPRESSION_RATIO = 8
 
-# Whole cells, and then a quoted cell that the line does not close.
-_LEAVES_CELL_OPEN = r'\A(?:[ \t]*+(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+[ \t]*+"(?:[^"]++|"")*+\z'
+# In each case: the first line of a line's record, if that lies in the stretch, and whether the line leaves a cell open.
+_COURSE = "_first_if_out long, _open_if_out boolean, _first_if_in long, _open_if_in boolean"
 
 
 def is_large_file() -> Column:
     """A filter for any file scan, which Spark applies while it lists the files."""
     is_compressed = " OR ".join(f"endswith(_metadata.file_name, '{suffix}')" for suffix in _COMPRESSED_SUFFIXES)
-    return F.expr(f"_metadata.file_size > {LARGE_FILE_BYTES} AND NOT ({is_compressed})")
+    return F.expr(f"_metadata.file_size * IF({is_compressed}, {_COMPRESSION_RATIO}, 1) > {LARGE_FILE_BYTES}")
 
 
-def leaves_cell_open(line: str) -> Column:
-    """Whether the SQL expression `line`, read as the start of a record, ends inside a quoted cell."""
-    return F.expr(f"{line} RLIKE r'{_LEAVES_CELL_OPEN}'")
+def lines_of_pieces(pieces: DataFrame, scratch: Scratch) -> DataFrame:
+    """The lines (`_split`, `_line_no`, `value`) of one text that is stored as `piece_text`s in order of `piece_no`.
 
+    Pieces may end anywhere. Each task takes a range of them; the lines that cross its borders are glued afterwards.
+    """
 
-def stitched_records(lines: DataFrame) -> DataFrame:
-    """Every `_record` after the header, with its `_file` and folder columns, from a text scan by lines.
+    def cut_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def lines(texts: list[str], role: str) -> pa.RecordBatch:
+            return pa.record_batch({"value": pa.array(texts, pa.string()), "role": pa.repeat(role, len(texts))})
 
-    A lone quote in an unquoted cell would shift all later records, and so fails the job.
-    """
-    origin = [*quoted(lines.drop("value").columns), "_file"]
-    is_consistent = F.expr("_flips = 0 OR _before % 2 = 1") | leaves_cell_open("value")
-    complaint = F.expr("raise_error('a stray quote in ' || _file || ' hides where this record ends: ' || value)")
-    placed = _placed(lines).withColumn("value", F.when(is_consistent, F.col("value")).otherwise(complaint))
-
-    is_whole = "_before % 2 = 0 AND _flips = 0"
-    whole = placed.where(f"{is_whole} AND _has_text AND NOT _is_header").selectExpr(*origin, "value AS _record")
-    pieces = placed.where(f"NOT ({is_whole})").groupBy(*origin, F.expr("_before DIV 2"))
-    stitched = pieces.agg(
-        F.expr(r"array_join(sort_array(collect_list(struct(_split, _line_no, value))).value, '\n') AS _record"),
-        F.expr("max(_is_header) AS _is_header"),
+        rest, role = "", "head"
+        for batch in batches:
+            *ended, rest = "".join([rest, *batch["piece_text"].to_pylist()]).split("\n")
+            if ended:
+                yield pa.concat_batches([lines(ended[:1], role), lines(ended[1:], "line")])
+                role = "line"
+        yield lines([rest], "tail")
+
+    n_tasks = int(pieces.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = pieces.repartitionByRange(n_tasks, "piece_no").sortWithinPartitions("piece_no").select("piece_text")
+    cut = ordered.mapInArrow(cut_lines, "value string, role string")
+    cut = cut.selectExpr("*", "2L * spark_partition_id() AS _split", "monotonically_increasing_id() AS _line_no")
+    cut = scratch.materialize(cut)
+
+    # There are at most two fragments to a task.
+    heads_after = F.count_if(F.col("role") == "head").over(Window.orderBy(F.desc("_line_no")))
+    fragments = cut.where("role <> 'line'").withColumn("_heads_after", heads_after)
+    glued = fragments.groupBy("_heads_after").agg(
+        F.expr("min(_split + IF(role = 'head', -1, 1)) AS _split"),
+        F.expr("min(_line_no) AS _line_no"),
+        F.expr("array_join(sort_array(collect_list(struct(_line_no, value))).value, '') AS value"),
     )
-    return whole.union(stitched.where("NOT _is_header").select(*origin, "_record"))
+    glued = glued.withColumn("value", F.expr(r"IF(_line_no = 0, regexp_replace(value, r'\A\x{FEFF}', ''), value)"))
+    return cut.where("role = 'line'").drop("role").unionByName(glued.drop("_heads_after"))
 
 
-def _placed(lines: DataFrame) -> DataFrame:
-    """The lines with their own `_flips` (0 or 1), the flips `_before` them in their file, and `_is_header`."""
-    lines = lines.selectExpr(
-        "*",
-        "_metadata.file_path AS _file",
-        "_metadata.file_block_start AS _split",
-        "monotonically_increasing_id() AS _line_no",
-        f"bigint({FLIPS}) AS _flips",
-        f"{HAS_TEXT} AS _has_text",
-    )
-    # A second scan could split the files elsewhere, so the lines are stored before they are used twice.
-    lines = materialize(_with_flips_in_task(lines), "csv-lines")
-    splits = lines.groupBy("_file", "_split").agg(
-        F.expr("sum(_flips) AS _n"),
-        F.expr("min(_in_task) AS _at_start"),
-        F.expr("min(_line_no) FILTER (WHERE _split = 0 AND _has_text) AS _header_no"),
+def stitched_records(lines: DataFrame, scratch: Scratch) -> DataFrame:
+    """What `csv_text.split_records` gives, from the lines (`_file`, `_split`, `_line_no`, `value`) of large files.
+
+    Line numbers are unique, and consecutive within a split. Any other columns must be the same throughout a file.
+    """
+    origin = quoted(without(lines.columns, ["_split", "_line_no", "value"]))
+    lines = scratch.materialize(_in_both_cases(lines))
+    placed = lines.join(scratch.materialize(_chained_stretches(lines)), "_stretch").selectExpr(
+        *origin,
+        "_split",
+        "_line_no",
+        "value",
+        "_header_id",
+        "IF(_starts_in, coalesce(_first_if_in, _carried), _first_if_out) AS _first",
+        "IF(_starts_in, _open_if_in, _open_if_out) AS _open",
+        "_first <=> _header_no AS _is_header",
+        "_first <=> _unclosed_no AS _is_unclosed",
     )
-    in_earlier_splits = F.sum("_n").over(Window.partitionBy("_file").orderBy("_split")) - F.col("_n")
-    shifts = splits.select("_file", "_split", "_header_no", (in_earlier_splits - F.col("_at_start")).alias("_shift"))
-    shifted = lines.join(materialize(shifts, "csv-splits"), ["_file", "_split"])
-    return shifted.selectExpr("*", "_in_task + _shift AS _before", "_line_no <=> _header_no AS _is_header")
+    marks = [*origin, "_header_id", "_is_header", "_is_unclosed"]
+    is_single = F.expr("_first = _line_no AND (_is_unclosed OR NOT _open)")
+    single = placed.where(is_single & F.expr(csv_text.HAS_TEXT)).selectExpr(*marks, "value AS _record")
+    joined = r"array_join(sort_array(collect_list(struct(_split, _line_no, value))).value, '\n') AS _record"
+    several = placed.where(~is_single & ~F.col("_is_unclosed")).groupBy(*marks, "_first").agg(F.expr(joined))
+    return single.unionByName(several.drop("_first"))
 
 
-def _with_flips_in_task(lines: DataFrame) -> DataFrame:
-    """The lines with `_in_task`, the flips that their task has read before them. A window would shuffle every line."""
+def _in_both_cases(lines: DataFrame) -> DataFrame:
+    """The lines with their `_stretch` and `_COURSE`. Tasks see their lines in order; a window would shuffle them."""
+    kept, added = lines.columns, StructType.fromDDL(f"_stretch long, _leads boolean, {_COURSE}")
 
-    def running_count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_seen = 0
+    def follow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            flips = batch["_flips"].to_numpy()
-            yield batch.append_column("_in_task", pa.array(n_seen + flips.cumsum() - flips))
-            n_seen += flips.sum()
+            facts = [batch["_line_no"], *batch.columns[len(kept) :]]
+            number, place, has_text, opens, stays_open = (values.to_numpy(zero_copy_only=False) for values in facts)
+
+            def latest(flags: np.ndarray) -> np.ndarray:
+                return np.maximum.accumulate(np.where(flags, np.arange(len(flags)), 0))
+
+            begins = np.r_[True, (np.diff(number) != 1) | (np.diff(place) != 0)]
+            beginning, n_texts, n_flips = latest(begins), np.cumsum(has_text) - has_text, np.cumsum(opens & ~stays_open)
+            found = [number[beginning], has_text & (n_texts == n_texts[beginning])]
+            for starts_in, after_first in ((False, opens), (True, stays_open)):
+                # A line that ends alike in both cases settles the state. Each of the others keeps or flips it.
+                settled = latest(begins | (opens == stays_open))
+                is_open = after_first[settled] ^ ((n_flips - n_flips[settled]) % 2 == 1)
+                continues = np.where(begins, starts_in, np.roll(is_open, 1))
+                first = latest(begins | ~continues)
+                found += [pa.array(number[first], mask=continues[first]), is_open]
+            yield pa.record_batch([*batch.columns[: len(kept)], *found], [*kept, *added.names])
+
+    described = lines.select(
+        "*",
+        F.xxhash64("_file", "_split").alias("_place"),
+        F.expr(f"{csv_text.HAS_TEXT} AS _has_text"),
+        csv_text.leaves_cell_open("value").alias("_opens"),
+        (~F.col("value").contains('"') | csv_text.leaves_cell_open("""('"' || value)""")).alias("_stays_open"),
+    )
+    return described.mapInArrow(follow, StructType([*lines.schema, *added]))
+
 
-    return lines.mapInArrow(running_count, StructType([*lines.schema, StructField("_in_task", LongType())]))
+def _chained_stretches(lines: DataFrame) -> DataFrame:
+    """Per `_stretch`: whether it `_starts_in` a cell, the first line of the record `_carried` into it, and its file's
+    `_header_id`, first line of the header and first line of a record that is never closed.
+    """
+    # Only the first line with text in each stretch can be the file's first.
+    first_line = F.expr("min(struct(_split, _line_no, value)) AS line")
+    opening = lines.where("_leads").groupBy("_file").agg(first_line)
+    # A header of several lines isn't known yet, so it counts as its file's own.
+    header_id = F.when(csv_text.leaves_cell_open("line.value"), F.xxhash64("_file"))
+    header_id = header_id.otherwise(csv_text.header_id("line.value"))
+    headers = opening.select("_file", F.col("line._line_no").alias("_header_no"), header_id.alias("_header_id"))
+
+    outcomes = StructType.fromDDL(_COURSE).names
+    ends = lines.groupBy("_file", "_split", "_stretch").agg(*[F.max_by(n, "_line_no").alias(n) for n in outcomes])
+    so_far = Window.partitionBy("_file").orderBy("_split", "_stretch")
+    whole_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    settled = F.expr("IF(_open_if_out = _open_if_in, int(_open_if_out) + _n_flips, NULL)")
+    chain = {
+        "_n_flips": F.count_if(F.expr("_open_if_out AND NOT _open_if_in")).over(so_far),
+        "_ends_in": (F.coalesce(F.last(settled, True).over(so_far), F.lit(0)) + F.col("_n_flips")) % 2 == 1,
+        "_starts_in": F.lag("_ends_in", 1, False).over(so_far),
+        "_last_record": F.last(F.expr("IF(_starts_in, _first_if_in, _first_if_out)"), True).over(so_far),
+        "_carried": F.lag("_last_record").over(so_far),
+        "_unclosed_no": F.last(F.expr("IF(_ends_in, _last_record, NULL)")).over(whole_file),
+    }
+    for name, value in chain.items():
+        ends = ends.withColumn(name, value)
+    chained = ends.select("_file", "_stretch", "_starts_in", "_carried", "_unclosed_no")
+    return chained.join(headers, "_file").drop("_file")

@@ -1,11 +1,11 @@
-"""The CSV dialect of deliveries, and reading it from a column that holds whole files.
+"""The CSV dialect of deliveries, as expressions that every way of reading them shares.
 
-The first record is the header. Commas separate cells and LF or CRLF ends a record. A quoted cell keeps its
-commas, line breaks and spaces, and a doubled quote in it is one quote. Padding outside quotes, blank lines and
-a byte order mark are not data. An empty cell is null.
+The first record is the header. Commas separate cells and LF or CRLF ends a record. A cell that starts with a quote
+keeps its commas, line breaks and spaces up to the closing one, and a doubled quote in it is one quote. Any other quote
+is plain text. Spaces and tabs around a cell, blank lines and a byte order mark are not data. An empty cell is null.
 
-Files in a folder go through Spark's CSV reader (see `csv_files`). That reader cannot take a column, and does
-not tell how many cells a record had; the expressions here do both without leaving the JVM.
+Spark's own CSV reader is not used for deliveries: it trims control characters, ends a record at U+FFFF, limits the
+number of cells and does not tell how many a record had.
 """
 
 from __future__ import annotations
@@ -18,17 +18,15 @@ from cupel.functions.casts import parse_sql
 from cupel.functions.columns import quote, quoted, text_literal
 from cupel.functions.frames import spread
 
-# The dialect as options of Spark's CSV parser, for a single record and for files. With LF as the stated line end, a
-# CR before it is mere padding and a CRLF inside quotes stays as it is.
-RECORD_OPTIONS = dict(escape='"', ignoreLeadingWhiteSpace="true", ignoreTrailingWhiteSpace="true")
-READER_OPTIONS = dict(RECORD_OPTIONS, header="true", multiLine="true", lineSep="\n")
-
 # The dialect as Java regular expressions. All loops are possessive: linear time and no recursion in long cells.
-_RECORD = r'\G(?:\A\x{FEFF})?+[ \t\r\n]*+((?:[^"\n]++|"[^"]*+"?+)++)'
-_CELL = r'\G[ \t\r]*+((?:[ \t\r]*+(?:[^", \t\r]++|"[^"]*+"))*+)[ \t\r]*+,'
+_OPENED = r'[ \t]*+"(?:[^"]++|"")*+'
+_CELL = rf'(?:{_OPENED}"?+)?+[^,\n]*+'
+_NO_DATA = r"(?:\A\x{FEFF})?+(?:[ \t]*+\r?+(?:\n|\z))*+"
+_RECORD = rf'\G{_NO_DATA}(?!\z)([^"\n]*+(?!")|{_CELL}(?:,{_CELL})*+)'
+_LEAVES_CELL_OPEN = rf"\A(?:{_CELL},)*+{_OPENED}\z"
 
 # SQL for whether the line `value` is not blank. The first test spares most lines the second.
-HAS_TEXT = r"(contains(value, ',') OR value RLIKE r'[^\x{FEFF} \t\r\n]')"
+HAS_TEXT = r"(contains(value, ',') OR NOT value RLIKE r'\A[ \t]*+\r?+\z')"
 
 _RECORDS_PER_RUN = 2_000
 
@@ -38,9 +36,55 @@ def first_record(text: Column | str) -> Column:
     return F.regexp_extract(text, _RECORD, 1)
 
 
+def split_records(files: DataFrame, text: str) -> DataFrame:
+    """One row per `_record` of the files, in place of their text.
+
+    Each has the `_header_id` of its file, and tells whether it `_is_header` and whether it `_is_unclosed`: a last
+    record that has swallowed the rest of the file, because one of its cells lacks the closing quote.
+    """
+    kept = quoted(files.drop(text).columns)
+    split = files.select(*kept, F.regexp_extract_all(text, F.lit(_RECORD), 1).alias("_records"))
+    last = "size(_records) - 1"
+    unclosed_no = F.when(leaves_cell_open(f"get(_records, {last})"), F.expr(last)).alias("_unclosed_no")
+    marked = split.select("*", header_id("get(_records, 0)").alias("_header_id"), unclosed_no)
+    records = marked.selectExpr("*", "posexplode_outer(_records) AS (_no, _record)").where("_no >= 0")
+    return records.selectExpr(
+        *kept, "_header_id", "_no = 0 AS _is_header", "_no <=> _unclosed_no AS _is_unclosed", "_record"
+    )
+
+
+def leaves_cell_open(record: str) -> Column:
+    """Whether the SQL expression `record` ends inside a quoted cell."""
+    return F.expr(f"""contains({record}, '"') AND {record} RLIKE r'{_LEAVES_CELL_OPEN}'""")
+
+
+def raw_cells(record: str) -> str:
+    """SQL for the cells of a record as they were written. The CR of its line end is no part of the last."""
+    line = rf"IF(endswith({record}, '\r'), left({record}, length({record}) - 1), {record})"
+    with_quotes = rf"regexp_extract_all(',' || {line}, r'\G,({_CELL})', 1)"
+    return f"""IF(contains({record}, '"'), {with_quotes}, split({line}, ','))"""
+
+
+def cell_text(raw_cell: str) -> str:
+    """SQL for what one of the `raw_cells` says."""
+    cell = rf"btrim({raw_cell}, ' \t')"
+    unquoted = f"""replace(substring({cell}, 2, length({cell}) - 2), '""', '"')"""
+    # Most cells need nothing done: space, tab and quote all sort before '#'.
+    return rf"""CASE
+        WHEN {raw_cell} >= '#' AND NOT (endswith({raw_cell}, ' ') OR endswith({raw_cell}, '\t')) THEN {raw_cell}
+        WHEN {cell} IN ('', '""') THEN NULL
+        WHEN {cell} LIKE '"%"' THEN {unquoted}
+        ELSE {cell} END"""
+
+
 def split_cells(record: str) -> Column:
     """The cells of the SQL expression `record` as an array, empty cells included as nulls."""
-    return F.expr(f"transform({_raw_cells(record)}, cell -> {_unquoted('cell')})")
+    return F.expr(f"transform({raw_cells(record)}, cell -> {cell_text('cell')})")
+
+
+def header_id(record: str) -> Column:
+    """A hash of the names in the SQL expression `record`, however they are quoted and padded."""
+    return F.xxhash64(F.to_json(split_cells(record)))
 
 
 def headers(files: DataFrame, text: str = "csv_text") -> DataFrame:
@@ -93,21 +137,9 @@ def _records(files: DataFrame, schema: StructType, text: str) -> DataFrame:
     # Splitting and typing cells is most of the work, so a long file is shared out in runs of records first.
     records = spread(records, *kept, F.expr(f"_record_no DIV {_RECORDS_PER_RUN}"))
 
-    texts = [f"{_unquoted(f'get(_raw, _places[{n}] - 1)')} AS _text{n}" for n in range(len(schema))]
+    texts = [f"{cell_text(f'get(_raw, _places[{n}] - 1)')} AS _text{n}" for n in range(len(schema))]
     values = [f"{parse_sql(f'_text{n}', field.dataType)} AS _value{n}" for n, field in enumerate(schema)]
-    return records.selectExpr("*", f"{_raw_cells('_record')} AS _raw").selectExpr("*", *texts).selectExpr("*", *values)
-
-
-def _raw_cells(record: str) -> str:
-    """SQL for the cells of a record without their padding, but still in their quotes."""
-    return f"regexp_extract_all({record} || ',', r'{_CELL}', 1)"
-
-
-def _unquoted(cell: str) -> str:
-    return f"""CASE
-        WHEN {cell} IN ('', '""') THEN NULL
-        WHEN startswith({cell}, '"') THEN replace(substring({cell}, 2, length({cell}) - 2), '""', '"')
-        ELSE {cell} END"""
+    return records.selectExpr("*", f"{raw_cells('_record')} AS _raw").selectExpr("*", *texts).selectExpr("*", *values)
 
 
 def _named_values(schema: StructType) -> list[str]:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from cupel.functions.casts import narrowest_type
-from cupel.functions.columns import storable_names
+from cupel.functions.columns import renamed, storable_names
 from cupel.sources.manifest import Source
 
 Spec = TypeVar("Spec", bound=Source)
@@ -41,11 +41,21 @@ class Drop:
 
 @dataclass(frozen=True)
 class Delivery(ABC, Generic[Spec]):
-    """All files of one manifest entry for one day. `column_names` are the names found in any of their headers."""
+    """All files of one manifest entry for one day. The `fingerprint` changes when one is added, altered or removed."""
 
     spec: Spec
     day: date
-    column_names: tuple[str, ...]
+    fingerprint: str
+
+    @property
+    @abstractmethod
+    def column_names(self) -> tuple[str, ...]:
+        """The names found in any of the files' headers."""
+
+    @staticmethod
+    @abstractmethod
+    def open_together(deliveries: Sequence[Delivery]) -> None:
+        """Parse the files of several deliveries in one job. Otherwise each is parsed when it is first needed."""
 
     @staticmethod
     @abstractmethod
@@ -57,29 +67,41 @@ class Delivery(ABC, Generic[Spec]):
     def types_together(deliveries: Sequence[Delivery]) -> DataFrame:
         """Per `delivery_date` and `column_name` of one entry, the `type_bits` of the types that all values fit."""
 
+    @abstractmethod
+    def skipped_files(self) -> DataFrame | None:
+        """The files that could not be read to their end, if there are any."""
+
     def read(self, schema: StructType) -> DataFrame:
         """The records with the columns of `schema`, found by exact name; what is absent or does not fit is null."""
         return self.read_together([self], schema).drop("_day")
 
-    def skipped_files(self) -> DataFrame | None:
-        """The files that gave no records because they could not be used, if there are any."""
-        return None
-
-    def inferred_schema(self) -> StructType:
-        """The narrowest type for every column, judged by all cells of all files."""
-        bits = {row.column_name: row.type_bits for row in self.types_together([self]).collect()}
-        return StructType([StructField(name, narrowest_type(bits.get(name))) for name in self.column_names])
+    def inferred_schema(self, known: StructType | None = None) -> StructType:
+        """Every column with its type in `known`, else with the narrowest that all its cells in all files fit."""
+        types = {column.name: column.dataType for column in known or ()}
+        if unknown := set(self.column_names) - set(types):
+            bits = {row.column_name: row.type_bits for row in self.types_together([self]).collect()}
+            types |= {name: narrowest_type(bits.get(name)) for name in unknown}
+        return StructType([StructField(name, types[name]) for name in self.column_names])
 
-    def records(self) -> DataFrame:
-        """All delivered columns: with inferred types, or with the declared ones and the undeclared as text.
+    def records(self, stored: StructType | None = None) -> DataFrame:
+        """All delivered columns: with the declared types and the undeclared as text, or else with inferred types.
 
-        A declared column that was not delivered is null, unless the source may leave columns out.
+        The columns that a table has `stored` are not inferred but read straight into its types, so the text 007 never
+        passes through a number. A declared or stored column that was not delivered is null, unless the source may leave
+        columns out. A column that must be stored under another name keeps its `header_name`.
         """
-        if not self.spec.columns:
-            schema = self.inferred_schema()
-            return self.read(schema).toDF(*storable_names(schema.names))
-        declared = self.spec.columns
-        fields = [field for field in declared if field.name in self.column_names or not self.spec.may_omit_columns]
-        fields += [StructField(name, StringType()) for name in self.column_names if name not in declared.names]
-        schema = StructType(fields)
-        return self.read(schema).toDF(*storable_names(schema.names, existing=declared.names))
+        expected = self.spec.columns or stored or StructType()
+        wanted = [column for column in expected if column.name in self.column_names or not self.spec.may_omit_columns]
+        if self.spec.columns:
+            others = [StructField(name, StringType()) for name in self.column_names if name not in expected.names]
+            schema = StructType(wanted + others)
+        else:
+            absent = [column for column in wanted if column.name not in self.column_names]
+            schema = StructType([*self.inferred_schema(expected), *absent])
+        return renamed(self.read(schema), storable_names(schema.names, existing=storable_names(expected.names)))
+
+
+def open_all(deliveries: Sequence[Delivery]) -> None:
+    """Parse the deliveries' files in one job per file type."""
+    for kind in {type(delivery) for delivery in deliveries}:
+        kind.open_together([delivery for delivery in deliveries if type(delivery) is kind])

@@ -1,29 +1,31 @@
-"""Finding deliveries: in a landing folder, or in an archive table that keeps each received file as a row."""
+"""Finding deliveries: in a landing folder, or in tables that keep received files as rows."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cupel.functions.frames import labelled, spread, union_all
 from cupel.run import Run
-from cupel.sources import csv_files, csv_splits, csv_text, workbooks
-from cupel.sources.csv_files import FileKind, Splitting
+from cupel.sources import csv_splits, workbooks
+from cupel.sources.csv_files import CsvDelivery, CsvFiles, DeliveryKey, scan_drops
 from cupel.sources.delivery import DAY_FOLDER_PREFIX, Delivery, Drop, Spec
 from cupel.sources.manifest import Source
 from cupel.storage.files import Files
-from cupel.storage.scratch import scratch_folder
+from cupel.storage.scratch import Scratch
+
+Fingerprints = dict[DeliveryKey, str]
 
 
 class Landing(ABC):
     """A place where deliveries arrive."""
 
     def deliveries(self, specs: Sequence[Spec], day: date | None = None) -> list[Delivery[Spec]]:
-        """The entries' deliveries of one day, or of all days, ordered by day and entry."""
+        """The entries' deliveries of one day, or of all days, ordered by day and entry. No file is parsed yet."""
         return sorted(self._find(specs, day), key=lambda delivery: (delivery.day, delivery.spec.name))
 
     @abstractmethod
@@ -36,6 +38,7 @@ class LandingFolder(Landing):
 
     A read path holds one `delivery_date=yyyy-MM-dd` subfolder per delivery. A read path without such
     subfolders is a file or folder that the sender overwrites, and is the delivery of whichever day is loaded.
+    A delivery's fingerprint covers the names, sizes and modification times of its files.
     """
 
     def __init__(self, spark: SparkSession, root: str = "."):
@@ -45,30 +48,27 @@ class LandingFolder(Landing):
 
     def _find(self, specs: Sequence[Source], day: date | None) -> Sequence[Delivery]:
         drops = {spec.read_path: drop for spec in specs if (drop := self._drop(spec, day)).days}
-        delivered = [spec for spec in specs if spec.read_path in drops]
-        return [*self._csv(_of_type(delivered, "csv"), drops), *self._sheets(_of_type(delivered, "excel"), drops)]
-
-    def _csv(self, specs: Sequence[Source], drops: Mapping[str, Drop]) -> Iterator[Delivery]:
-        kinds = csv_files.find_file_kinds(self.spark, {spec.read_path: drops[spec.read_path] for spec in specs})
-        for spec in specs:
-            yield from csv_files.to_deliveries(self.spark, spec, drops[spec.read_path], kinds)
-
-    def _sheets(self, specs: Sequence[Source], drops: Mapping[str, Drop]) -> Sequence[Delivery]:
-        if not specs:
+        if not drops:
             return []
         files = union_all(
-            labelled(drops[read_path].scan(self.spark.read.format("binaryFile")), read_path=read_path)
-            for read_path in {spec.read_path for spec in specs}
+            labelled(drop.scan(self.spark.read.format("binaryFile")), read_path=path).select("*", "_metadata")
+            for path, drop in drops.items()
         )
+        identity = F.xxhash64("_metadata.file_name", "length", "modificationTime")
+        found, large = _take_stock(files, identity, csv_splits.is_large_file())
+        fingerprints = {(path, day): found.get((path, day), "") for path, drop in drops.items() for day in drop.days}
         uploads = files.selectExpr("path AS file_id", "read_path", "delivery_date", "content AS xlsx_bytes")
-        return workbooks.find_deliveries(uploads, specs)
+        return [
+            *_csv_deliveries(specs, fingerprints, CsvFiles(self.spark, scan_drops(self.spark, drops, large))),
+            *workbooks.find_deliveries(uploads, _of_type(specs, "excel"), fingerprints),
+        ]
 
     def _drop(self, spec: Source, day: date | None) -> Drop:
         is_absolute = spec.read_path.startswith("/") or ":/" in spec.read_path
         path = spec.read_path if is_absolute else f"{self.root}/{spec.read_path}"
-        dated = _dated_drop(self.files, path)
-        if dated.days:
-            return Drop(path, tuple(found for found in dated.days if day in (None, found)), is_dated=True)
+        folders = self.files.glob(f"{path}/{DAY_FOLDER_PREFIX}*")
+        if days := sorted({date.fromisoformat(folder.rpartition("=")[2]) for folder in folders}):
+            return Drop(path, tuple(found for found in days if day in (None, found)), is_dated=True)
         if not self.files.glob(path):
             raise FileNotFoundError(f"the read path of {spec.name!r} does not exist: {path}")
         return Drop(path, (day or Run.now().day,), is_dated=False)
@@ -86,32 +86,38 @@ class CsvArchive(Landing):
         self.origin = origin
 
     def _find(self, specs: Sequence[Source], day: date | None) -> Sequence[Delivery]:
-        spark = self.files.sparkSession
-        specs = _of_type(specs, "csv")
-        paths = sorted({spec.read_path for spec in specs})
-        folder = f"{scratch_folder(spark, 'landing')}/files"
-        kinds, files = self._unpack(paths, day, folder), Files(spark)
-        found = []
-        for spec in specs:
-            drop = _dated_drop(files, f"{folder}/sender={paths.index(spec.read_path) + 1}")
-            found += csv_files.to_deliveries(spark, spec, drop, kinds)
-        return found
-
-    def _unpack(self, paths: list[str], day: date | None, folder: str) -> list[FileKind]:
-        """Write one file per row, in a subfolder per read path and day. The same pass notes their different kinds."""
-        wanted = _on_day(self.files, day).where(F.col("read_path").isin(paths))
-        texts = spread(wanted.select("read_path", "delivery_date", *self.origin, "csv_text"))
-        described = texts.withColumn("first_record", csv_text.first_record("csv_text"))
-        is_large = F.octet_length("csv_text") > csv_splits.LARGE_FILE_BYTES
-        splitting = F.when(is_large, Splitting.STITCHED.value).otherwise(Splitting.NONE.value)
-        kind = F.struct("read_path", "delivery_date", csv_text.split_cells("first_record"), splitting)
-        observation = Observation()
-        observed = described.observe(observation, F.collect_set(F.when(F.expr("first_record <> ''"), kind)))
-        sender = F.array_position(F.lit(paths).cast("array<string>"), F.col("read_path")).alias("sender")
-        writer = observed.select(sender, "delivery_date", *self.origin, "csv_text").write
-        writer.partitionBy("sender", "delivery_date", *self.origin).option("maxRecordsPerFile", 1).text(folder)
-        (kinds,) = observation.get.values()
-        return [FileKind(*kind) for kind in kinds]
+        spark, paths = self.files.sparkSession, sorted({spec.read_path for spec in _of_type(specs, "csv")})
+        files = _on_day(self.files, day).where(F.col("read_path").isin(paths))
+        is_large = F.octet_length("csv_text") >= csv_splits.LARGE_FILE_BYTES
+        fingerprints, large = _take_stock(files, F.xxhash64("csv_text"), is_large)
+
+        def scan(wanted: Collection[DeliveryKey], scratch: Scratch) -> DataFrame:
+            folder = f"{scratch.folder}/files"
+            sender = F.array_position(F.lit(paths), F.col("read_path")) - 1
+            is_wanted = F.concat_ws("/", sender, "delivery_date").isin([f"{paths.index(p)}/{d}" for p, d in wanted])
+            texts = files.where(is_wanted).select(sender.alias("sender"), "delivery_date", *self.origin, "csv_text")
+            spread(texts).write.partitionBy(*texts.columns[:-1]).option("maxRecordsPerFile", 1).text(folder)
+            drops = {path: Drop(f"{folder}/sender={number}", (), is_dated=True) for number, path in enumerate(paths)}
+            return scan_drops(spark, drops, large, self.origin)(wanted, scratch)
+
+        return _csv_deliveries(specs, fingerprints, CsvFiles(spark, scan))
+
+
+class CsvPieces(Landing):
+    """One CSV file of any size, stored as rows (`piece_no`, `piece_text`) that may end between any two characters."""
+
+    def __init__(self, pieces: DataFrame, read_path: str, day: date):
+        self.pieces = pieces
+        self.origin = dict(read_path=read_path, delivery_date=day, _file=read_path)
+
+    def _find(self, specs: Sequence[Source], day: date | None) -> Sequence[Delivery]:
+        def scan(_: Collection[DeliveryKey], scratch: Scratch) -> DataFrame:
+            lines = csv_splits.lines_of_pieces(self.pieces, scratch)
+            return csv_splits.stitched_records(labelled(lines, **self.origin), scratch)
+
+        pieces = _on_day(labelled(self.pieces, **self.origin), day)
+        fingerprints, _ = _take_stock(pieces, F.xxhash64("piece_no", "piece_text"), F.lit(True))
+        return _csv_deliveries(specs, fingerprints, CsvFiles(pieces.sparkSession, scan))
 
 
 class WorkbookArchive(Landing):
@@ -121,7 +127,9 @@ class WorkbookArchive(Landing):
         self.files = files
 
     def _find(self, specs: Sequence[Source], day: date | None) -> Sequence[Delivery]:
-        return workbooks.find_deliveries(_on_day(self.files, day), _of_type(specs, "excel"))
+        files = _on_day(self.files, day)
+        fingerprints, _ = _take_stock(files, F.xxhash64("file_id", "xlsx_bytes"), F.lit(False))
+        return workbooks.find_deliveries(files, _of_type(specs, "excel"), fingerprints)
 
 
 class Backlog(Landing):
@@ -135,14 +143,26 @@ class Backlog(Landing):
         return [found for found in self._deliveries if found.spec in specs and day in (None, found.day)]
 
 
+def _take_stock(files: DataFrame, identity: Column, is_large: Column) -> tuple[Fingerprints, set[DeliveryKey]]:
+    """Each delivery's fingerprint, summed by executors from its files' `identity`, and those that have a large file."""
+    fingerprint = F.sum(identity.cast("decimal(20, 0)")).cast("string")
+    stock = files.groupBy("read_path", "delivery_date").agg(fingerprint, F.bool_or(is_large)).collect()
+    large = {(path, day) for path, day, _, has_large_file in stock if has_large_file}
+    return {(path, day): found for path, day, found, _ in stock}, large
+
+
+def _csv_deliveries(specs: Sequence[Source], fingerprints: Fingerprints, files: CsvFiles) -> list[Delivery]:
+    return [
+        CsvDelivery(spec, day, fingerprint, files)
+        for spec in _of_type(specs, "csv")
+        for (path, day), fingerprint in fingerprints.items()
+        if path == spec.read_path
+    ]
+
+
 def _of_type(specs: Sequence[Source], file_type: str) -> list[Source]:
     return [spec for spec in specs if spec.file_type == file_type]
 
 
 def _on_day(files: DataFrame, day: date | None) -> DataFrame:
     return files.where(F.col("delivery_date").isNotNull() if day is None else F.col("delivery_date") == day)
-
-
-def _dated_drop(files: Files, path: str) -> Drop:
-    folders = files.glob(f"{path}/{DAY_FOLDER_PREFIX}*")
-    return Drop(path, tuple(sorted(date.fromisoformat(folder.rpartition("=")[2]) for folder in folders)), True)

@@ -17,12 +17,14 @@ from pyspark.sql.types import StringType, StructField, StructType
 from cupel.errors import ManifestError
 from cupel.functions.frames import from_rows
 from cupel.functions.metadata import Strategy
-from cupel.sources.csv_text import READER_OPTIONS
 from cupel.storage.files import Files
 
 REQUIRED_FIELDS = ("bronze_table", "read_path", "file_type", "load_strategy", "primary_keys")
-FIELDS = (*REQUIRED_FIELDS, "sheet_name", "target_table", "columns", "merge_mode")
+FIELDS = (*REQUIRED_FIELDS, "sheet_name", "target_table", "columns", "merge_mode", "times", "untracked_columns")
 FILE_TYPES = ("csv", "excel")
+TIME_FORMS = ("plain", "iso")
+
+_CSV_OPTIONS = dict(multiLine=True, escape='"', ignoreLeadingWhiteSpace=True, ignoreTrailingWhiteSpace=True)
 
 
 class MergeMode(Enum):
@@ -40,7 +42,10 @@ class MergeMode(Enum):
 
 @dataclass(frozen=True)
 class Source:
-    """Where a dataset's files land and how to read them. Without declared `columns`, types are inferred."""
+    """Where a dataset's files land and how to read them. Without declared `columns`, types are inferred.
+
+    With `iso_times`, a timestamp in a CSV file may also have a T, a fraction, and Z or an offset.
+    """
 
     name: str
     read_path: str
@@ -48,6 +53,7 @@ class Source:
     _: KW_ONLY
     sheet_name: str | None = None
     columns: StructType | None = None
+    iso_times: bool = False
 
     @property
     def may_omit_columns(self) -> bool:
@@ -56,13 +62,17 @@ class Source:
 
 @dataclass(frozen=True)
 class LoadSpec(Source):
-    """A checked manifest entry: a source, and how its rows get into silver."""
+    """A checked manifest entry: a source, and how its rows get into silver.
+
+    A change to the `untracked` columns of a type 2 table overwrites them and opens no version.
+    """
 
     strategy: Strategy
     keys: tuple[str, ...]
     _: KW_ONLY
     target_table: str | None = None
     mode: MergeMode = MergeMode.LENIENT
+    untracked: tuple[str, ...] = ()
 
     def __post_init__(self) -> None:
         if self.file_type not in FILE_TYPES:
@@ -73,6 +83,8 @@ class LoadSpec(Source):
             raise ManifestError("every key column must be among the declared columns")
         if self.mode is MergeMode.EVOLVE and self.strategy is not Strategy.UPSERT:
             raise ManifestError("only an upserted table can evolve")
+        if self.untracked and (self.strategy, self.mode) != (Strategy.SCD2, MergeMode.LENIENT):
+            raise ManifestError("only a lenient type 2 table can have untracked columns")
 
     @property
     def may_omit_columns(self) -> bool:
@@ -100,7 +112,7 @@ def read_entries(spark: SparkSession, path: str) -> DataFrame:
     """The entries of a manifest file as rows of text. The file's suffix decides its format."""
     suffix = path.rstrip("/").rpartition(".")[2].lower()
     if suffix == "csv":
-        return spark.read.options(**READER_OPTIONS).csv(path)
+        return spark.read.options(header=True, lineSep="\n", **_CSV_OPTIONS).csv(path)
     if suffix not in ("json", "yaml", "yml"):
         raise ManifestError(f"{path}: a manifest must be a .csv, .json, .yaml or .yml file")
     text = Files(spark).read_text(path)
@@ -150,6 +162,8 @@ def _to_spec(row: Row, declared: Mapping[str, StructType]) -> LoadSpec:
     try:
         if missing := [name for name in REQUIRED_FIELDS if not entry.get(name)]:
             raise ManifestError(f"no value for {missing}")
+        if (entry.get("times") or "plain") not in TIME_FORMS:
+            raise ManifestError(f"times must be one of {TIME_FORMS}")
         return LoadSpec(
             name=entry["bronze_table"],
             read_path=entry["read_path"],
@@ -160,6 +174,8 @@ def _to_spec(row: Row, declared: Mapping[str, StructType]) -> LoadSpec:
             target_table=entry.get("target_table"),
             columns=StructType.fromDDL(ddl) if (ddl := entry.get("columns")) else declared.get(entry["bronze_table"]),
             mode=MergeMode(entry.get("merge_mode") or "lenient"),
+            iso_times=entry.get("times") == "iso",
+            untracked=tuple(filter(None, map(str.strip, (entry.get("untracked_columns") or "").split(",")))),
         )
     except (ValueError, ParseException) as problem:
         raise ManifestError(f"manifest entry {entry.get('bronze_table')!r}: {problem}") from problem

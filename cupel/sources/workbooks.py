@@ -7,13 +7,15 @@ expressions over those rows, and need no shuffle because a record's cells stay t
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from itertools import chain, islice
+from datetime import date
+from itertools import islice
+from threading import Lock
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -21,7 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from cupel.errors import SchemaError
 from cupel.functions.casts import type_bits
 from cupel.functions.columns import quote, text_literal
-from cupel.functions.frames import spread
+from cupel.functions.frames import spread, union_all
 from cupel.sources import xlsx
 from cupel.sources.delivery import Delivery
 from cupel.sources.manifest import Source
@@ -52,18 +54,23 @@ def scan_sheets(workbooks: DataFrame, sheets: Column) -> DataFrame:
     wanted = workbooks.select("file_id", "delivery_date", "xlsx_bytes", sheets.alias("sheets"))
     schema = T.StructType([*wanted.select("file_id", "delivery_date").schema, *T.StructType.fromDDL(_SHEET_COLUMNS)])
     arrow_schema = to_arrow_schema(schema)
-    sheet_rows = xlsx.sheet_rows
+    sheet_rows, damage = xlsx.sheet_rows, xlsx.DAMAGE
 
-    def rows_of(batch: pa.RecordBatch) -> Iterator[dict]:
-        for place in range(batch.num_rows):
-            (file,) = batch.slice(place, 1).to_pylist()
-            for row in sheet_rows(file.pop("xlsx_bytes") or b"", file.pop("sheets")):
-                yield file | row
+    def packed(file: dict, rows: Iterator[dict]) -> Iterator[pa.RecordBatch]:
+        while chunk := [file | row for row in islice(rows, _ROWS_PER_BATCH)]:
+            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+
+    def open_workbook(xlsx_bytes: bytes | None, sheets: list, **file: object) -> list[pa.RecordBatch]:
+        """A workbook that turns out to be damaged gives no records at all, so its batches wait for its end."""
+        try:
+            return list(packed(file, sheet_rows(xlsx_bytes or b"", sheets)))
+        except damage:
+            return list(packed(file, (dict(bronze_table=entry, status="unreadable") for entry, _ in sheets)))
 
     def open_workbooks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(map(rows_of, batches))
-        while chunk := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
+        for batch in batches:
+            for place in range(batch.num_rows):
+                yield from open_workbook(**batch.slice(place, 1).to_pylist()[0])
 
     return spread(wanted.where("size(sheets) > 0")).mapInArrow(open_workbooks, schema)
 
@@ -122,12 +129,62 @@ def single_cells(scanned: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class SheetDelivery(Delivery):
-    """One entry's sheet in all workbooks of a day. `n_workbooks` had the sheet and `n_skipped` did not."""
+class _Opened:
+    """The stored scan that holds a delivery's sheets, and per status and header name how many files have it."""
 
     scanned: DataFrame
-    n_workbooks: int
-    n_skipped: int
+    summary: list[Row]
+
+
+class Uploads:
+    """The workbooks of some deliveries, which also have a `read_path`. Each file is opened once, when first needed."""
+
+    def __init__(self, files: DataFrame, specs: Sequence[Source]):
+        self._files, self._specs = files, specs
+        self._opened: dict[tuple[str, date], _Opened] = {}
+        self._lock = Lock()
+
+    def open(self, deliveries: Sequence[Delivery]) -> list[_Opened]:
+        wanted = [(delivery.spec.name, delivery.day) for delivery in deliveries]
+        with self._lock:
+            if days := sorted({day for _, day in set(wanted) - set(self._opened)}):
+                self._opened |= self._scan(days)
+        return [self._opened[key] for key in wanted]
+
+    def _scan(self, days: list[date]) -> dict[tuple[str, date], _Opened]:
+        scanned = scan_sheets(self._files.where(F.col("delivery_date").isin(days)), manifest_sheets(self._specs))
+        scanned = materialize(scanned, "sheets", "bronze_table", "delivery_date")
+        sheets = scanned.where("status IS NOT NULL").select(
+            "bronze_table", "delivery_date", "status", F.posexplode_outer("header").alias("place", "name")
+        )
+        summary = sheets.groupBy("bronze_table", "delivery_date", "status", "name").agg(
+            F.expr("min(coalesce(place, 0)) AS place"), F.expr("count_if(coalesce(place, 0) = 0) AS n_files")
+        )
+        opened = {(spec.name, day): _Opened(scanned, []) for spec in self._specs for day in days}
+        for row in sorted(summary.collect(), key=lambda row: (row.place, row.name or "")):
+            opened[row.bronze_table, row.delivery_date].summary.append(row)
+        return opened
+
+
+@dataclass(frozen=True)
+class SheetDelivery(Delivery):
+    """One entry's sheet in all workbooks of a day."""
+
+    uploads: Uploads
+
+    @property
+    def column_names(self) -> tuple[str, ...]:
+        return tuple(row.name for row in self._summary() if row.name is not None)
+
+    @property
+    def n_workbooks(self) -> int:
+        """How many of the workbooks have the sheet."""
+        return sum(row.n_files for row in self._summary() if row.status == "ok")
+
+    @staticmethod
+    def open_together(deliveries: Sequence[SheetDelivery]) -> None:
+        for uploads in {delivery.uploads for delivery in deliveries}:
+            uploads.open([delivery for delivery in deliveries if delivery.uploads is uploads])
 
     @staticmethod
     def read_together(deliveries: Sequence[SheetDelivery], schema: T.StructType) -> DataFrame:
@@ -148,39 +205,33 @@ class SheetDelivery(Delivery):
         return cells.groupBy("delivery_date", "column_name").agg(F.bit_and(F.expr(fitting)).alias("type_bits"))
 
     def skipped_files(self) -> DataFrame | None:
-        return skipped_workbooks(_scanned([self])) if self.n_skipped else None
+        return skipped_workbooks(_scanned([self])) if any(row.status != "ok" for row in self._summary()) else None
 
+    def _summary(self) -> list[Row]:
+        return self.uploads.open([self])[0].summary
 
-def find_deliveries(workbooks: DataFrame, specs: Sequence[Source]) -> list[SheetDelivery]:
-    """The entries' deliveries among `workbooks`, which also have a `read_path`. Each file is opened once."""
-    scanned = materialize(scan_sheets(workbooks, manifest_sheets(specs)), "sheets", "bronze_table", "delivery_date")
-    sheets = scanned.where("status IS NOT NULL").select(
-        "bronze_table", "delivery_date", "status", F.posexplode_outer("header").alias("place", "name")
-    )
-    summary = sheets.groupBy("bronze_table", "delivery_date", "status", "name").agg(
-        F.expr("min(coalesce(place, 0)) AS place"), F.expr("count_if(coalesce(place, 0) = 0) AS n_files")
-    )
-    found = defaultdict(list)
-    for row in sorted(summary.collect(), key=lambda row: (row.place, row.name or "")):
-        found[row.bronze_table, row.delivery_date].append(row)
-    by_name = {spec.name: spec for spec in specs}
+
+def find_deliveries(
+    workbooks: DataFrame, specs: Sequence[Source], fingerprints: Mapping[tuple[str, date], str]
+) -> list[SheetDelivery]:
+    """The entries' deliveries among `workbooks`, given the fingerprint of each read path and day."""
+    uploads = Uploads(workbooks, specs)
     return [
-        SheetDelivery(
-            by_name[entry],
-            day,
-            tuple(row.name for row in rows if row.name is not None),
-            scanned,
-            n_workbooks=sum(row.n_files for row in rows if row.status == "ok"),
-            n_skipped=sum(row.n_files for row in rows if row.status != "ok"),
-        )
-        for (entry, day), rows in found.items()
+        SheetDelivery(spec, day, fingerprint, uploads)
+        for spec in specs
+        for (path, day), fingerprint in fingerprints.items()
+        if path == spec.read_path
     ]
 
 
 def _scanned(deliveries: Sequence[SheetDelivery]) -> DataFrame:
     """The scanned rows of deliveries of one entry; the folders of other entries and days are not read."""
+    SheetDelivery.open_together(deliveries)
+    days_by_scan = defaultdict(list)
+    for delivery in deliveries:
+        days_by_scan[delivery.uploads.open([delivery])[0].scanned].append(delivery.day)
     is_entry = F.col("bronze_table") == deliveries[0].spec.name
-    return deliveries[0].scanned.where(is_entry & F.col("delivery_date").isin([found.day for found in deliveries]))
+    return union_all(scan.where(is_entry & F.col("delivery_date").isin(days)) for scan, days in days_by_scan.items())
 
 
 def _cell_sql(name: str) -> str:

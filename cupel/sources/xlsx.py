@@ -141,24 +141,19 @@ def _column_number(letters: str) -> int:
     return number
 
 
-def sheet_rows(content: bytes, sheets: list[tuple[str, str | None]]) -> list[dict]:
-    """For each (entry, sheet name): one row with the sheet's status and header, then one row per record.
+def sheet_rows(content: bytes, sheets: list[tuple[str, str | None]]) -> Iterator[dict]:
+    """For each (entry, sheet name): one row per record, then one with the sheet's status and header.
 
-    A null sheet name means the first tab. A workbook that turns out to be damaged gives no records at all.
+    A null sheet name means the first tab. A damaged workbook raises one of `DAMAGE`, possibly after some rows.
     """
-    rows = []
-    try:
-        workbook = Workbook(content)
-        for entry, name in sheets:
-            sheet = next(iter(workbook.sheets), None) if name is None else name
-            header: dict[int, str] = {}
-            for row_no, cells in workbook.rows(sheet) if sheet in workbook.sheets else ():
-                if row_no == 1:
-                    header = {place: text or f"{number:.15g}" for place, (_, text, number) in cells.items()}
-                elif named := {header[place]: cell for place, cell in cells.items() if place in header}:
-                    rows.append(dict(bronze_table=entry, row_no=row_no, cells=list(named.items())))
-            status = "ok" if sheet in workbook.sheets else "no_sheet"
-            rows.append(dict(bronze_table=entry, status=status, header=list(header.values())))
-    except DAMAGE:
-        return [dict(bronze_table=entry, status="unreadable") for entry, _ in sheets]
-    return rows
+    workbook = Workbook(content)
+    for entry, name in sheets:
+        sheet = next(iter(workbook.sheets), None) if name is None else name
+        header: dict[int, str] = {}
+        for row_no, cells in workbook.rows(sheet) if sheet in workbook.sheets else ():
+            if row_no == 1:
+                header = {place: text or f"{number:.15g}" for place, (_, text, number) in cells.items()}
+            elif named := {header[place]: cell for place, cell in cells.items() if place in header}:
+                yield dict(bronze_table=entry, row_no=row_no, cells=list(named.items()))
+        status = "ok" if sheet in workbook.sheets else "no_sheet"
+        yield dict(bronze_table=entry, status=status, header=list(header.values()))

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+import logging
 from datetime import date
+from posixpath import basename
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,8 @@ from pyspark.sql.types import StructType
 from cupel.functions.columns import column
 from cupel.storage.files import Files, unique_name
 
+log = logging.getLogger(__name__)
+
 # English month names, so that folder names do not depend on the locale.
 MONTHS = "January February March April May June July August September October November December".split()
 
@@ -32,6 +36,7 @@ _DIALECT = dict(
 # A CSV file with quoted line breaks is read by one task, so large backups are cut into many files.
 _RECORDS_PER_FILE = 1_000_000
 _SCHEMA_FILE = "_schema.json"
+_REVISION_FILE = "_revision-"
 
 
 def backup_folder(table: str, day: date) -> str:
@@ -89,8 +94,29 @@ class Backups:
         """The rows of one backup, with the types they were saved with unless `schema` is given."""
         path = f"{self.root}/{folder}"
         schema = schema or StructType.fromJson(json.loads(self.files.read_text(f"{path}/{_SCHEMA_FILE}")))
+        if revision := self._revision(path):
+            path = f"{path}/{self.files.read_text(f'{path}/{_REVISION_FILE}{revision}')}-*"
         return self.spark.read.schema(schema).options(mode="FAILFAST", **_DIALECT).csv(path)
 
+    def revise(self, folder: str, rows: DataFrame) -> list[str]:
+        """Make `rows` the content of a finished backup, as an erasure must. One small file switches to the new ones.
+
+        Of the old files, those that this run wrote are removed. The others are returned, for an operator to delete.
+        """
+        path, name, draft = f"{self.root}/{folder}", unique_name("revised"), self._write_draft(rows)
+        old_files = self.files.glob(f"{path}/[!_.]*")
+        for file in self.files.glob(f"{draft}/part-*"):
+            if self.files.rename_if_free(file, revised := f"{path}/{name}-{basename(file)}"):
+                self.files.note_made(revised)
+        self.files.write_text(f"{draft}/{_REVISION_FILE}", name)
+        self.files.rename_if_free(f"{draft}/{_REVISION_FILE}", f"{path}/{_REVISION_FILE}{self._revision(path) + 1}")
+        if left := [file for file in old_files if not self.files.remove_if_own(file)]:
+            log.warning("these files are no longer part of the backup %s and should be deleted: %s", folder, left)
+        return left
+
+    def _revision(self, path: str) -> int:
+        return len(self.files.glob(f"{path}/{_REVISION_FILE}*"))
+
     def _write_draft(self, rows: DataFrame, *split_by: str) -> str:
         draft = f"{self.root}/_drafts/{unique_name('backup')}"
         writer = rows.write.partitionBy(*split_by).options(maxRecordsPerFile=_RECORDS_PER_FILE, **_DIALECT)
@@ -99,4 +125,6 @@ class Backups:
 
     def _finish(self, draft: str, folder: str, schema: StructType) -> bool:
         self.files.write_text(f"{draft}/{_SCHEMA_FILE}", schema.json())
-        return self.files.rename_if_free(draft, folder)
+        if is_new := self.files.rename_if_free(draft, folder):
+            self.files.note_made(folder)
+        return is_new

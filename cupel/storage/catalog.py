@@ -12,11 +12,23 @@ from pyspark.sql.types import StructType
 from cupel.functions.columns import quote, quoted
 
 
-def point_view_at(spark: SparkSession, name: str, schema: StructType, paths: Iterable[str]) -> None:
-    """Create or replace the view `name` over Parquet folders and files. Those with the same parent share a scan.
+def sql_name(name: str) -> str:
+    """A table's name in SQL. Characters that catalogs don't allow, such as spaces, become underscores."""
+    return ".".join(quoted(re.sub(r"\W", "_", level, flags=re.ASCII) for level in name.split(".")))
+
+
+def create_schema_of(spark: SparkSession, name_in_sql: str) -> None:
+    if schema := name_in_sql.rpartition(".")[0]:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+
 
-    Characters that a catalog does not allow in names, such as the spaces in a sheet's name, become underscores.
-    """
+def holds_table(spark: SparkSession, name: str) -> bool:
+    """Whether the catalog has something under this name that is not a view."""
+    return spark.catalog.tableExists(sql_name(name)) and spark.catalog.getTable(sql_name(name)).tableType != "VIEW"
+
+
+def point_view_at(spark: SparkSession, name: str, schema: StructType, paths: Iterable[str]) -> None:
+    """Create or replace the view `name` over Parquet folders and files. Those with the same parent share a scan."""
     by_parent = defaultdict(list)
     for path in paths:
         parent, _, child = path.rpartition("/")
@@ -26,7 +38,5 @@ def point_view_at(spark: SparkSession, name: str, schema: StructType, paths: Ite
     columns = ", ".join(quoted(schema.names))
     nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {quote(field.name)}" for field in schema)
     selects = [f"SELECT {nulls} WHERE false", *(f"SELECT {columns} FROM parquet.{quote(path)}" for path in patterns)]
-    levels = quoted(re.sub(r"\W", "_", level, flags=re.ASCII) for level in name.split("."))
-    if len(levels) > 1:
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {'.'.join(levels[:-1])}")
-    spark.sql(f"CREATE OR REPLACE VIEW {'.'.join(levels)} AS {' UNION ALL '.join(selects)}")
+    create_schema_of(spark, sql_name(name))
+    spark.sql(f"CREATE OR REPLACE VIEW {sql_name(name)} AS {' UNION ALL '.join(selects)}")

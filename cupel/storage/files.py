@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from itertools import accumulate
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -25,6 +26,7 @@ class Files:
     def __init__(self, spark: SparkSession):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._conf = spark._jsparkSession.sessionState().newHadoopConf()
+        self._made: set[str] = set()
 
     def _resolve(self, path: str):
         location = self._path(path)
@@ -74,6 +76,18 @@ class Files:
             raise OSError(f"could not rename {source} to {target}")
         return True
 
+    def note_made(self, path: str) -> None:
+        """Remember a file or folder that this run has just created."""
+        self._made.add(self.absolute(path))
+
+    def remove_if_own(self, file: str) -> bool:
+        """Remove a file if this run made it, or the folder that it lies in. Any other file stays."""
+        file = self.absolute(file)
+        if self._made.isdisjoint(accumulate(file.split("/"), "{}/{}".format)):
+            return False
+        system, location = self._resolve(file)
+        return system.delete(location, False)
+
     def temporary_folder(self, parent: str, prefix: str) -> str:
         """Make a new folder under `parent`. That folder alone is removed when the application exits."""
         system, location = self._resolve(f"{parent}/{unique_name(prefix)}")

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cupel.errors import ConcurrentWriteError, MissingTableError, SchemaError
-from cupel.storage.catalog import point_view_at
+from cupel.storage.catalog import holds_table, point_view_at
 from cupel.storage.files import Files, path_of_uri, unique_name
 
 
@@ -76,7 +76,7 @@ class Table:
     """One version of a table; version 0 is a table that does not exist yet.
 
     `parts` are its folders and single files. Each has a label, by which a load can tell what it need not read.
-    `applied` has the id of the last batch from every source, and `n_rows` the row count if it is known.
+    `applied` has the id of the last batch from every source, the newest last, and `n_rows` the row count if known.
     """
 
     lake: Lake
@@ -91,6 +91,20 @@ class Table:
     def exists(self) -> bool:
         return self.version > 0
 
+    @property
+    def can_keep_files(self) -> bool:
+        """Whether a load can replace some files and leave the others."""
+        return True
+
+    @property
+    def content_id(self) -> str:
+        """Changes whenever the rows may have changed."""
+        return str(self.version)
+
+    @property
+    def last_batch(self) -> Batch | None:
+        return next(map(Batch._make, reversed(self.applied.items())), None)
+
     def has_applied(self, batch: Batch | None) -> bool:
         return batch is not None and self.applied.get(batch.source) == batch.id
 
@@ -135,10 +149,11 @@ class Table:
         self, schema: StructType, parts: Mapping[str, str], n_rows: int | None = None, batch: Batch | None = None
     ) -> Table:
         """Make `parts` the table's next version and, in the same step, record `batch` as applied."""
-        applied = {**self.applied, batch.source: batch.id} if batch else self.applied
-        successor = Table(self.lake, self.name, self.version + 1, schema, dict(parts), applied, n_rows)
-        self.lake.record(successor)
-        return successor
+        applied = dict(self.applied)
+        if batch:
+            applied.pop(batch.source, None)
+            applied[batch.source] = batch.id
+        return self.lake.record(Table(self.lake, self.name, self.version + 1, schema, dict(parts), applied, n_rows))
 
     def swap(
         self,
@@ -165,12 +180,6 @@ class Table:
         staged = self.stage(rows)
         return self.publish(rows.schema, {staged.folder: ""}, staged.n_rows, batch)
 
-    def take_over(self, staged: Staged, batch: Batch | None = None) -> Table:
-        """`replace` with rows that were staged outside the table; their folder moves into it."""
-        folder = f"{self.lake.home(self.name)}/{unique_name('load')}"
-        self.lake.files.rename_if_free(staged.folder, folder)
-        return self.publish(staged.schema, {folder: ""}, staged.n_rows, batch)
-
     def accepts(self, schema: StructType) -> bool:
         """Whether rows of this schema can be appended."""
         return not self.exists or _column_types(schema) == _column_types(self.schema)
@@ -223,6 +232,8 @@ class Lake:
     def table(self, name: str, version: int | None = None) -> Table:
         """The latest version of a table, or an earlier one."""
         version = self._latest_version(name) if version is None else version
+        if self.catalog and holds_table(self.spark, name):
+            raise SchemaError(f"the catalog has a table {name} of its own; use a CatalogLake to load into it")
         if version == 0:
             return Table(self, name)
         stored = json.loads(self.files.read_text(self._version_file(name, version)))
@@ -240,9 +251,10 @@ class Lake:
         named = [metric.alias(name) for name, metric in metrics.items()]
         written = rows.observe(observation, F.expr("count(1) AS n_rows"), *named).drop(*drop)
         written.write.parquet(folder, partitionBy=split_by)
+        self.files.note_made(folder)
         return Staged(self, folder, written.schema, split_by, observation.get)
 
-    def record(self, table: Table) -> None:
+    def record(self, table: Table) -> Table:
         """Store the file of a new version: the single step with which a load becomes visible."""
         content = dict(schema=table.schema.jsonValue(), parts=table.parts, applied=table.applied, n_rows=table.n_rows)
         draft = self._version_file(table.name, unique_name("draft"))
@@ -250,6 +262,7 @@ class Lake:
         if not self.files.rename_if_free(draft, self._version_file(table.name, table.version)):
             raise ConcurrentWriteError(f"version {table.version} of {table.name} was written by another job")
         self.refresh_view(table)
+        return table
 
     def refresh_view(self, table: Table) -> None:
         """With `catalog`, make the table's view show this version."""

@@ -47,6 +47,9 @@ COLUMNS = {
     "silver_subscriptions": DECLARED["subscriptions"]
     | dict(created_date="timestamp", updated_date="timestamp", jobrunid="int"),
     "silver_payments": DECLARED["payments"] | dict(start_date="timestamp", jobrunid="int"),
+    "subscription_followups": DECLARED["subscriptions"] | dict(batch_date="date"),
+    "subscription_corrections": DECLARED["subscriptions"],
+    "payments_export": dict(piece_no="bigint", piece_text="string"),
     "stock_extracts": dict(
         record_id="bigint",
         extract_date="date",
@@ -101,10 +104,15 @@ def write_tables(folder, seed=1):
     ]
     tables["bronze_payments"] += [row | usual for row in maker.batch("payments", 10)]
     tables["stock_extracts"] = [maker.stock_row(record_id) for record_id in range(400)]
+    tables["subscription_followups"] = [
+        row | dict(batch_date=date(2024, 6, maker.randint(1, 3))) for row in maker.batch("subscriptions", 60)
+    ]
+    tables["subscription_corrections"] = maker.batch("subscriptions", 90)
     for rows in tables.values():
         rows += maker.choices(rows, k=len(rows) // 10) + rows[:1] * 20
         maker.shuffle(rows)
-    _write(folder, tables | {"csv_files": maker.csv_files(), "workbooks": maker.workbooks()})
+    files = {"csv_files": maker.csv_files(), "workbooks": maker.workbooks(), "payments_export": maker.export()}
+    _write(folder, tables | files)
 
 
 def _write(folder, tables):
@@ -166,6 +174,17 @@ class _Maker(random.Random):
             files.append(("landing/other.csv", day, moment(day), text))
         return [dict(zip(COLUMNS["csv_files"], (file_id, *file))) for file_id, file in enumerate(files, 2**31 - 3)]
 
+    def export(self):
+        """One file in pieces that end anywhere, some of them empty."""
+        times = ["2024-03-10T02:30:00", "2024-03-09 23:59:59.25-05:00", "2024-03-10T00:00:00.000001Z", "2024-03-10"]
+        impossible = {"cleared_at": "2024-03-10T24:00:00", "due_at": "2024-03-10T00:00:00+18:01"}
+        timed = ["booked_at", *impossible]
+        rows = [self.row("payments", n) | dict.fromkeys(timed, self.choice([*times, None])) for n in range(90)]
+        text = self.csv_text(list(rows[0])[::-1], [*rows, rows[0] | impossible], timed)
+        cuts = [0, *sorted(self.choices(range(len(text)), k=len(text) // 9)), len(text)]
+        pieces = [dict(piece_no=3 * n - 50, piece_text=text[a:b]) for n, (a, b) in enumerate(zip(cuts, cuts[1:]))]
+        return self.sample(pieces, len(pieces))
+
     def csv_text(self, header, rows, keys):
         def cell(value):
             text = "" if value is None else str(value).removesuffix("+00:00")

@@ -34,10 +34,11 @@ TINY_LIMITS = [
 def pytest_addoption(parser):
     parser.addoption(
         "--tables",
-        default="sf0.001,awkward,empty",
-        help="what the queries run on: folders under TEST_DATA_DIR, 'empty', 'awkward' or 'awkward:<seed>'",
+        default="sf0.001,awkward+large,empty",
+        help="what the queries run on: folders under TEST_DATA_DIR, 'empty', 'awkward' or 'awkward:<seed>'; "
+        "with '+large' after it, on the paths meant for large data",
     )
-    parser.addoption("--as-if-large", action="store_true", help="run the queries on the paths meant for large data")
+    parser.addoption("--as-if-large", action="store_true", help="like '+large' after every set of tables")
 
 
 def pytest_generate_tests(metafunc):
@@ -46,7 +47,7 @@ def pytest_generate_tests(metafunc):
 
 
 def pytest_pyfunc_call(pyfuncitem):
-    """A query test has been started by `data_dir` already, so only its outcome is awaited."""
+    """A query test has been run by `data_dir` already, so only its outcome is reported."""
     if OUTCOME in pyfuncitem.stash:
         pyfuncitem.stash[OUTCOME].result()
         return True
@@ -71,21 +72,21 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dir(request, spark, tmp_path_factory):
     """The folder of one set of tables. Its tests mostly wait for small Spark jobs, so they all run side by side."""
-    name, _, seed = request.param.partition(":")
+    name, _, seed = request.param.removesuffix("+large").partition(":")
     if name in BUILT_BY_TESTS:
         folder = str(tmp_path_factory.mktemp(name))
         BUILT_BY_TESTS[name](folder, *([int(seed)] if seed else []))
     else:
-        folder = os.path.join(os.environ["TEST_DATA_DIR"], name)
+        folder = os.path.join(os.environ.get("TEST_DATA_DIR") or pytest.skip("TEST_DATA_DIR is not set"), name)
     with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(QUERY_TESTS_AT_ONCE) as pool:
-        for limit in TINY_LIMITS if request.config.getoption("as_if_large") else []:
+        is_large = request.param.endswith("+large") or request.config.getoption("as_if_large")
+        for limit in TINY_LIMITS if is_large else []:
             patch.setattr(*limit)
         for test in request.session.items:
             if "data_dir" in test.fixturenames and test.callspec.params["data_dir"] == request.param:
                 arguments = test.callspec.params | dict(spark=spark, data_dir=folder)
                 test.stash[OUTCOME] = pool.submit(inheritable_thread_target(spark)(test.obj), **arguments)
-        yield folder
-        pool.shutdown(cancel_futures=True)
+    return folder
 
 
 @pytest.fixture

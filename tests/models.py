@@ -86,16 +86,20 @@ def layer(data_dir, name):
 
 def parse_csv(text):
     """The header and the records of a file, each a list of cells."""
-    records, cells, raw, is_quoted = [], [], "", False
+    records, cells, raw, state = [], [], "", "before"
     for character in text.removeprefix("\N{BYTE ORDER MARK}") + "\n":
-        is_quoted ^= character == '"'
-        if is_quoted or character not in ",\n":
+        if state == "quoted" or character not in ",\n":
+            if character == '"':
+                state = {"before": "quoted", "quoted": "closed", "closed": "quoted"}.get(state, state)
+            elif state == "closed" or (state == "before" and character not in " \t"):
+                state = "plain"
             raw += character
             continue
-        cells, raw = [*cells, raw.strip(" \t\r")], ""
+        cells.append((raw.removesuffix("\r") if character == "\n" else raw).strip(" \t"))
+        raw, state = "", "before"
         if character == "\n":
             if cells != [""]:
-                records.append([(c[1:-1].replace('""', '"') if c.startswith('"') else c) or None for c in cells])
+                records.append([(c[1:-1].replace('""', '"') if c[:1] == c[-1:] == '"' else c) or None for c in cells])
             cells = []
     return (records[0], records[1:]) if records else ([], [])
 
@@ -220,7 +224,7 @@ def stamped(row, strategy, day):
     return row | stamps[strategy] | {"jobrunid": job_id(day)}
 
 
-def merge(table, batch, strategy, keys, day):
+def merge(table, batch, strategy, keys, day, untracked=()):
     """The table after a default load, and the numbers of old rows changed and of batch rows rejected."""
     known = complete(table or [], keys)
     if table is None or strategy == "Insertsonly":
@@ -232,13 +236,15 @@ def merge(table, batch, strategy, keys, day):
     n_changed = 0
     for stored in table:
         row = updates.get(pick(stored, keys), {})
-        is_changed = any(None not in (value, stored[name]) and value != stored[name] for name, value in row.items())
-        if not is_changed or stored.get("iscurrent", 1) != 1:
+        changed = {name for name, value in row.items() if None not in (value, stored[name]) and value != stored[name]}
+        if not changed or stored.get("iscurrent", 1) != 1:
             result.append(stored)
             continue
         n_changed += 1
         if strategy == "Upsert":
             result.append(stored | row | {"updated_date": midnight(day)})
+        elif changed <= set(untracked):
+            result.append(stored | {name: row[name] for name in untracked})
         else:
             result += [stored | dict(end_date=str(day), iscurrent=0, jobrunid=job_id(day)), stamped(row, strategy, day)]
     return result, n_changed, n_rejected

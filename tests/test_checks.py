@@ -2,12 +2,13 @@
 
 from datetime import date
 from itertools import combinations
+from pathlib import Path
 
 import pytest
 
 from cupel import GateError, SchemaError
-from cupel.operators import gates, key_search, sketches
-from tests.helpers import rows_of, values_of
+from cupel.operators import gates, key_filter, key_search, sketches
+from tests.helpers import final_plan, rows_of, values_of
 from tests.models import complete
 
 
@@ -58,3 +59,28 @@ def test_the_key_search_is_exact_whatever_its_estimates_say(spark, monkeypatch,
     good = [names for names in sets if len(complete(rows, names)) >= 5_400]
     minimal = [",".join(names) for names in good if not any(set(other) < set(names) for other in good)]
     assert values_of(key_search.candidate_keys(table), "key_columns") == sorted(minimal)
+
+
+def test_the_key_search_of_a_wide_table_ends_once_the_other_columns_cannot_make_a_key(spark):
+    table = spark.range(500).selectExpr("id", *[f"id % {2 + n % 3} AS flag{n}" for n in range(40)])
+    assert values_of(key_search.candidate_keys(table), "key_columns") == ["id"]
+
+
+@pytest.mark.parametrize(
+    "row, is_new, n_steps", [((3, "c"), True, 1), ((1, "b"), True, 2), ((2, None), True, 2), ((1, "a" * 99), False, 3)]
+)
+def test_no_text_is_read_to_find_a_row_with_a_new_key(frame, lake, monkeypatch, row, is_new, n_steps):
+    batch = lake.table("bronze.t").replace(frame("id int, memo string", [row])).read()
+    table = lake.table("silver.t").replace(frame("id int, memo string", [(1, "a" * 99), (2, None)])).read()
+    compared, new_rows = [], gates.new_rows
+    monkeypatch.setattr(gates, "new_rows", lambda *sides: compared.append(new_rows(*sides)) or compared[-1])
+    assert (gates.has_new_row(batch, table, ["id"]), len(compared)) == (is_new, n_steps)
+    assert "memo" not in final_plan(compared[0])
+
+
+def test_a_stored_key_summary_takes_under_two_bytes_a_key(spark, lake):
+    stored = lake.table("summary.ids").replace(key_filter.summarize(spark.range(200_000), ["id"]))
+    assert sum(Path(file.removeprefix("file:")).stat().st_size for file in stored.files()) <= 2 * 200_000
+    passed = key_filter.screen(spark.range(300_000), stored.read(), ["id"]).where("maybe_loaded")
+    assert passed.where("id < 200000").count() == 200_000
+    assert passed.where("id >= 200000").count() <= 0.01 * 100_000

@@ -5,15 +5,13 @@ import random
 from datetime import date
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
-from cupel import LandingFolder, read_csv
+from cupel import CsvPieces, LandingFolder, read_csv
 from cupel.sources import csv_text
-from cupel.sources.csv_files import Splitting
 from cupel.sources.manifest import Source
 from tests import models
-from tests.helpers import assert_rows, final_plan, values_of
+from tests.helpers import assert_rows, values_of
 
 COLUMNS = "a string, b string, c string"
 
@@ -40,9 +38,10 @@ def expected_records(*texts):
     return models.typed(records, dict.fromkeys("abc", "string"))
 
 
-def splitting_of(spark, path):
-    (delivery,) = LandingFolder(spark).deliveries([Source("files", path, "csv")])
-    return delivery.splitting
+def bytes_read(spark):
+    """What the JVM has read from local files so far, scratch space included."""
+    statistics = getattr(spark._jvm, "org.apache.hadoop.fs.FileSystem").getGlobalStorageStatistics()
+    return statistics.get("file").getLong("bytesRead")
 
 
 @pytest.fixture
@@ -90,30 +89,65 @@ def test_a_missing_path_is_an_error(spark, tmp_path):
         read_csv(spark, f"{tmp_path}/nothing.csv")
 
 
-def test_large_files_with_line_breaks_in_cells_are_stitched(spark, write, tmp_path, tiny_splits):
-    texts = [random_csv(1), random_csv(2).rstrip(), 'c,a,b\n"a small\nfile",1,2']
-    for number, text in enumerate(texts):
-        write(f"in/{number}.csv", text)
-    assert splitting_of(spark, f"{tmp_path}/in") is Splitting.STITCHED
-    assert_rows(read_csv(spark, f"{tmp_path}/in", COLUMNS), expected_records(*texts))
-
-
-def test_a_large_file_of_one_line_records_is_split_without_a_shuffle(spark, write, tiny_splits):
-    text = random_csv(3, alphabet='x," \t\\#')
-    records = read_csv(spark, write("flat.csv", text), COLUMNS)
-    assert_rows(records, expected_records(text))
-    assert records.rdd.getNumPartitions() > 5
-    assert "Exchange" not in final_plan(records)
+def hostile_csv(seed):
+    """Made-up records with control characters, U+FFFF, stray quotes, lone CRs and 21,000 surplus cells."""
+    records = [
+        "1,p\uffffq,\x0cnote\x1f",
+        '2,5" pipe,"l1\nl2"',
+        '3,5" pipe,x',
+        '4,"closed" and more,a\rb\r,"\n\n"""',
+        '5,"a,b,c\n' + "6,looks like,a record\r\n" * 40 + '",end',
+        "\ufeff,,",
+        "7,x,y" + "," * 21_000,
+    ]
+    return random_csv(seed) + "\r\n".join(random.Random(seed).sample(records * 3, 21))
+
+
+@pytest.mark.parametrize("way", ["whole", "stitched", "compressed", "column", "pieces"])
+def test_every_way_of_reading_gives_the_same_records(request, spark, frame, write, settings, tmp_path, way):
+    texts = [hostile_csv(1), hostile_csv(2) + "\n", random_csv(3, alphabet='x," \t\\#'), '"c\n",a,b\n"x\n",1,2\n' * 9]
+    if way != "whole":
+        request.getfixturevalue("tiny_splits")
+        settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    if way == "column":
+        records = csv_text.typed_records(frame("csv_text string", zip(texts)), StructType.fromDDL(COLUMNS))
+    elif way == "pieces":
+        texts = [text := texts[0]]
+        pieces = frame("piece_no long, piece_text string", [(n, text[n : n + 7]) for n in range(0, len(text), 7)])
+        (delivery,) = CsvPieces(pieces, "export", date(2024, 6, 1)).deliveries([Source("files", "export", "csv")])
+        records = delivery.read(StructType.fromDDL(COLUMNS))
+    else:
+        for number, text in enumerate(texts):
+            suffix, content = (".gz", gzip.compress(text.encode())) if way == "compressed" else ("", text)
+            write(f"in/{number}.csv{suffix}", content)
+        records = read_csv(spark, f"{tmp_path}/in", COLUMNS)
+    assert_rows(records.select("a", "b", "c"), expected_records(*texts))
+
+
+@pytest.mark.parametrize("is_large", [False, True])
+def test_a_quote_that_is_never_closed_is_reported_at_any_size(request, spark, write, is_large):
+    if is_large:
+        request.getfixturevalue("tiny_splits")
+    # A cell lacks its closing quote on purpose.
+    path = write("open.csv", 'a,b,c\n1,"two\nlines",x\n2,"never closed,y\n' + "3,swallowed,z\n" * 300)
+    with pytest.raises(OSError, match="open.csv: unclosed_quote"):
+        read_csv(spark, path, COLUMNS)
+    (delivery,) = LandingFolder(spark).deliveries([Source("files", path, "csv")])
+    assert values_of(delivery.records()) == [(1, "two\nlines", "x")]
 
 
-def test_a_stray_quote_in_a_stitched_file_fails_instead_of_merging_records(spark, write, tiny_splits):
-    path = write("stray.csv", 'a,b,c\n1,5" disk,x\n2,"two\nlines",y\n' * 10)
-    with pytest.raises(PySparkException, match="stray quote"):
-        read_csv(spark, path, COLUMNS).collect()
+def test_files_with_mixed_headers_and_inferred_types_are_read_once(spark, write, tmp_path):
+    texts = [f"id,name{number}\n" + f"1,x{' ' * 2000}\n" * 500 for number in range(4)]
+    for number, text in enumerate(texts):
+        write(f"in/{number}.csv", text)
+    spark.read.text(write("warm-up", "x")).count()
+    before = bytes_read(spark)
+    assert read_csv(spark, f"{tmp_path}/in").where("id = 1").count() == 2000
+    assert 1 <= (bytes_read(spark) - before) / sum(map(len, texts)) < 1.1
 
 
-def test_a_large_compressed_file_is_read_whole(spark, write, tiny_splits):
-    text = random_csv(4)
-    path = write("packed.csv.gz", gzip.compress(text.encode()))
-    assert splitting_of(spark, path) is Splitting.NONE
-    assert_rows(read_csv(spark, path, COLUMNS), expected_records(text))
+def test_iso_times_are_instants_only_on_request(spark, write):
+    path = write("times.csv", "at,odd\n2024-03-10T02:30:00.5+01:00,2024-03-10T23:59:60\n2024-03-10,2024-03-10\n")
+    found = LandingFolder(spark).deliveries([Source("a", path, "csv"), Source("b", path, "csv", iso_times=True)])
+    assert [[kind for _, kind in each.records().dtypes] for each in found] == [["string"] * 2, ["timestamp", "string"]]
+    assert values_of(found[1].records().selectExpr("unix_millis(at)")) == [1710028800000, 1710034200500]

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from cupel import MergeMode, Run, SchemaError, Strategy, load
 from cupel.functions.metadata import stamp
 from cupel.operators import scd2, upsert
+from cupel.plans.maintenance import cluster
 from cupel.plans.quarantine import quarantine_of
 from cupel.plans.reports import change_feed
 from cupel.storage.lake import Batch
@@ -157,9 +158,24 @@ def test_unfit_batches_and_tables_are_refused(lake, frame):
 
 
 @pytest.mark.parametrize("strategy", [Strategy.SCD2, Strategy.UPSERT])
-def test_a_merge_into_a_large_table_rewrites_only_the_files_with_changes(spark, lake, as_if_large, strategy):
+def test_merges_of_neighbouring_keys_rewrite_few_files_of_a_large_table(spark, lake, as_if_large, settings, strategy):
+    settings({"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(3200, numPartitions=4).selectExpr("id * 1201 % 3200 AS id", "'old' AS a")
+    after = load(lake.table("silver.t"), rows, strategy, ["id"], EARLIER).table
+    assert len(after.files()) == 16
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "true"})
+    for changed in (range(590, 610), range(2000, 2020)):
+        batch = rows.selectExpr("id", f"IF(id BETWEEN {changed[0]} AND {changed[-1]}, 'new', NULL) AS a")
+        before, after = after, load(after, batch.dropna(), strategy, ["id"], TODAY).table
+        assert len(before.files() - after.files()) <= 2
+        assert after.read().count() == after.n_rows
+        assert set(values_of(change_feed(before, after), "id")) == set(changed)
+
+
+@pytest.mark.parametrize("strategy", [Strategy.SCD2, Strategy.UPSERT])
+def test_a_full_extract_rewrites_only_the_file_with_a_change(spark, lake, strategy):
     rows = spark.range(40, numPartitions=4).selectExpr("id", "'old' AS a")
-    before = load(lake.table("silver.t"), rows, strategy, ["id"], EARLIER).table
+    before = cluster(load(lake.table("silver.t"), rows, strategy, ["id"], EARLIER).table, ["id"], n_files=4)
     after = load(before, rows.selectExpr("id", "IF(id = 15, 'new', a) AS a"), strategy, ["id"], TODAY).table
     assert len(before.files() & after.files()) == 3
     assert after.read().count() == after.n_rows

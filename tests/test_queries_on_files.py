@@ -1,9 +1,10 @@
 """The queries that read CSV files and workbooks, against the brute-force models."""
 
+import re
 from collections import Counter
-from datetime import date
+from datetime import UTC, date, datetime, timedelta
 
-from cupel.queries import deliveries, jobs, streams, uploads
+from cupel.queries import deliveries, exports, jobs, streams, uploads
 from tests import models
 from tests.helpers import assert_rows, table_rows
 from tests.models import DECLARED, STORED, grouped, pick, typed
@@ -18,6 +19,40 @@ def test_csv_scan(spark, data_dir):
     assert_rows(deliveries.csv_scan(spark, data_dir), file_records(data_dir, "accounts"))
 
 
+def export_text(data_dir):
+    pieces = sorted(table_rows(data_dir, "payments_export"), key=lambda piece: piece["piece_no"])
+    return "".join(piece["piece_text"] for piece in pieces)
+
+
+def instant(text):
+    if not re.fullmatch(r"\d{4}-\d\d-\d\d([T ]\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:[0-5]\d)?)?", text or ""):
+        return None
+    try:
+        moment = datetime.fromisoformat(text)
+    except ValueError:
+        return None
+    moment = moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+    return moment.astimezone(UTC) if abs(moment.utcoffset()) <= timedelta(hours=18) else None
+
+
+def test_large_csv_scan(spark, data_dir):
+    expected = typed(models.text_records(export_text(data_dir)), DECLARED["payments"])
+    assert_rows(exports.large_csv_scan(spark, data_dir), expected)
+
+
+def test_iso_time_inference(spark, data_dir):
+    (header, _), records, expected = models.parse_csv(text := export_text(data_dir)), models.text_records(text), []
+    for column in header:
+        texts = [record.get(column) for record in records]
+        if (kind := models.infer_type(texts)) == "string" and any(texts) and all(map(instant, filter(None, texts))):
+            kind = "timestamp"
+        moments = [instant(text) if kind == "timestamp" else None for text in texts]
+        for day, n_cells in Counter(moment and moment.date() for moment in moments).items():
+            of_day = [moment for moment in moments if moment and moment.date() == day]
+            expected.append((column, day, kind, n_cells, min(of_day, default=None), max(of_day, default=None)))
+    assert_rows(exports.iso_time_inference(spark, data_dir), expected)
+
+
 def test_stream_files_to_bronze(spark, data_dir):
     assert_rows(streams.stream_files_to_bronze(spark, data_dir), file_records(data_dir, "payments"))
 

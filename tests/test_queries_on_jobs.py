@@ -1,11 +1,11 @@
 """The queries that run whole jobs, against the brute-force models."""
 
 from collections import defaultdict
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
-from cupel.queries import extracts, jobs, merges, restarts, snapshots, streams
+from cupel.queries import corrections, extracts, jobs, merges, restarts, snapshots, streams
 from tests import models
 from tests.helpers import assert_rows, rows_of, table_rows
 from tests.models import DECLARED, RUN_DAY, STORED, complete, grouped, midnight, pick, typed
@@ -175,3 +175,119 @@ def test_stream_insert_only(spark, data_dir):
     assert sorted(pick(row, ["payment_id"]) for row in appended) == sorted(new_keys)
     allowed = {tuple(models.stamped(row, "Insertsonly", RUN_DAY).values()) for row in batch}
     assert {tuple(row.values()) for row in appended} <= allowed
+
+
+def test_catalog_tables_job(spark, data_dir):
+    silver = {name: merged[0] for name, _, _, _, merged in models.silver_run(data_dir)}
+    for day, name, entry, records, _, loaded in daily_runs(data_dir, silver):
+        if loaded:
+            silver[name], _, _ = models.merge(silver.get(name), records, entry["load_strategy"], entry["keys"], day)
+    shown = dict(accounts="tier credit_limit", subscriptions="plan_code monthly_fee", payments="currency amount")
+    entries, expected = models.entries(data_dir), []
+    for name, rows in silver.items():
+        for row in rows:
+            values = pick(row, shown[name].split() if name in shown else ["currency", "Unit Price"])
+            if "iscurrent" in row:
+                days = row["start_date"], models.parse_value(row["end_date"], "date")
+            elif "created_date" in row:
+                days = row["created_date"].date(), row["updated_date"].date()
+            else:
+                days = row["start_date"].date(), None
+            key = models.key_text(row, entries[name]["keys"])
+            expected.append((name, key, *values, *days, row.get("iscurrent"), row["jobrunid"]))
+    assert_rows(jobs.catalog_tables_job(spark, data_dir), expected)
+
+
+def test_late_files_job(spark, data_dir):
+    entries = {entry["read_path"]: entry for entry in models.entries(data_dir, "csv").values()}
+    files = table_rows(data_dir, "csv_files")
+    for file in files:
+        monday = file["arrived_at"].date() + timedelta(-file["arrived_at"].weekday() % 7)
+        file["run_date"] = max(monday, date(2024, 6, 17)) if "tariffs" in file["read_path"] else monday
+    silver, newest, expected = {}, {}, []
+    for (monday, day, path), gained in sorted(grouped(files, ["run_date", "delivery_date", "read_path"]).items()):
+        name, outcome, n_inserted, n_changed = None, "no_entry", 0, 0
+        if entry := entries.get(path):
+            name, strategy = pick(entry, ["bronze_table", "load_strategy"])
+            so_far = grouped([f for f in files if f["run_date"] <= monday], ["delivery_date", "read_path"])[day, path]
+            header = max(models.parse_csv(file["csv_text"])[0] for file in so_far)
+            records = typed([r for file in so_far for r in models.text_records(file["csv_text"])], DECLARED[name])
+            outcome = models.verdict(header, records, entry["keys"], silver.get(name))
+            if newest.get(name, day) > day and strategy != "Insertsonly":
+                outcome = "superseded"
+        if outcome == "ok":
+            n_before, newest[name] = len(silver.get(name, [])), max(day, newest.get(name, day))
+            silver[name], n_changed, _ = models.merge(silver.get(name), records, strategy, entry["keys"], monday)
+            n_inserted = len(silver[name]) - n_before
+        expected += [(file["file_id"], name, day, monday, outcome, n_inserted, n_changed) for file in gained]
+    assert_rows(jobs.late_files_job(spark, data_dir), expected)
+
+
+def test_type_drift_job(spark, data_dir):
+    silver, types, expected = models.layer(data_dir, "silver"), dict(DECLARED), []
+
+    def n_misfits(column, kind):
+        return sum(r.get(column) is not None and models.parse_value(r[column], kind) is None for r in records)
+
+    def fitting(column, kind):
+        return next((k for k in [kind, *["bigint", "double"] * (kind == "int")] if not n_misfits(column, k)), None)
+
+    for day, name, entry, _, records in models.csv_deliveries(data_dir):
+        if name not in STORED:
+            continue
+        before, needed = types[name], {column: fitting(column, kind) for column, kind in types[name].items()}
+        if None in needed.values():
+            verdict = "type_conflict"
+        elif models.verdict(needed, typed(records, needed), entry["keys"], None) != "ok":
+            verdict = "bad_key"
+        else:
+            verdict, types[name], batch = "ok", needed, typed(records, needed)
+            silver[name], _, _ = models.merge(silver[name], batch, entry["load_strategy"], entry["keys"], day)
+        for column, kind in before.items():
+            stored = types[name][column], len(complete(silver[name], [column]))
+            expected.append((name, day, column, verdict, n_misfits(column, kind), *stored))
+    assert_rows(jobs.type_drift_job(spark, data_dir), expected)
+
+
+def test_small_batch_merge(spark, data_dir):
+    silver = table_rows(data_dir, "silver_subscriptions")
+    for (day,), rows in sorted(grouped(table_rows(data_dir, "subscription_followups"), ["batch_date"]).items()):
+        batch = [{column: row[column] for column in DECLARED["subscriptions"]} for row in rows]
+        silver, _, _ = models.merge(silver, batch, "Upsert", ["account_id", "line_no"], day)
+    assert_rows(merges.small_batch_merge(spark, data_dir), silver)
+
+
+def test_scd2_untracked_columns(spark, data_dir):
+    history, batch = table_rows(data_dir, "silver_accounts"), table_rows(data_dir, "bronze_accounts")
+    expected, _, _ = models.merge(history, batch, "SCD-Type2", ["account_id"], RUN_DAY, ["account_name", "address"])
+    assert_rows(merges.scd2_untracked_columns(spark, data_dir), expected)
+
+
+def test_quarantine_release(spark, data_dir):
+    keys, columns = ["account_id", "line_no"], DECLARED["subscriptions"]
+    before, batch = table_rows(data_dir, "silver_subscriptions"), table_rows(data_dir, "bronze_subscriptions")
+    silver, _, _ = models.merge(before, batch, "Upsert", keys, RUN_DAY)
+    pending, known = grouped(models.new_rows(batch, before), keys), complete(before, keys)
+    quarantine = {key: rows for key, rows in pending.items() if key in known and len(rows) > 1}
+    distinct = [rows[0] for rows in grouped(table_rows(data_dir, "subscription_corrections"), columns).values()]
+    released = {key: rows[0] for key, rows in grouped(distinct, keys).items() if key in quarantine and len(rows) == 1}
+
+    expected, no_metadata = [], dict(created_date=None, updated_date=None, jobrunid=None)
+    for row in silver:
+        if (corrected := row | released.get(pick(row, keys), {})) != row:
+            row = corrected | dict(updated_date=midnight(date(2024, 6, 2)))
+        expected.append(row | dict(place="silver"))
+    for place, rows in dict(quarantine=sum(quarantine.values(), []), refused=distinct).items():
+        expected += [row | no_metadata | dict(place=place) for row in rows if pick(row, keys) not in released]
+    assert_rows(corrections.quarantine_release(spark, data_dir), expected)
+
+
+def test_account_erasure_job(spark, data_dir):
+    bronze, silver = models.layer(data_dir, "bronze"), models.layer(data_dir, "silver")
+    present = complete(bronze["accounts"], ["account_id"])
+    gone, expected = present and complete(silver["accounts"], ["account_id"]) - present, []
+    for layer, tables in dict(bronze=bronze, silver=silver, backup=bronze).items():
+        for name, rows in tables.items():
+            erased = [row["account_id"] for row in rows if (row["account_id"],) in gone]
+            expected.append((name, layer, len(erased), len(set(erased)), len(rows) - len(erased)))
+    assert_rows(corrections.account_erasure_job(spark, data_dir), expected)

@@ -5,7 +5,7 @@ from datetime import date, datetime, timezone
 import pytest
 
 from cupel import read_excel
-from cupel.sources import xlsx
+from cupel.sources import workbooks, xlsx
 from tests.helpers import values_of
 from tests.xlsx_files import Raw, workbook
 
@@ -39,9 +39,11 @@ def test_dates_of_the_1904_calendar_are_shifted():
     assert only_cell(Raw('s="1"><v>0</v>'), '<workbookPr date1904="1"/>') == only_cell(date(1904, 1, 1))
 
 
-def test_a_workbook_that_is_damaged_half_way_gives_no_records():
+def test_a_workbook_that_is_damaged_half_way_gives_no_records(frame):
     content = workbook({"Tab": [["id"], [1], [Raw('t="s"><v>99</v>')]]})
-    assert xlsx.sheet_rows(content, [("sites", None)]) == [dict(bronze_table="sites", status="unreadable")]
+    uploads = frame("file_id long, delivery_date date, xlsx_bytes binary", [(1, None, content)])
+    scanned = workbooks.scan_sheets(uploads, workbooks.sheet_map(sites=None))
+    assert values_of(scanned, "bronze_table", "status", "row_no") == [("sites", "unreadable", None)]
 
 
 def test_columns_are_matched_by_name_and_typed_over_all_workbooks(spark, write, tmp_path):
