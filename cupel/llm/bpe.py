@@ -35,7 +35,7 @@ _PLAIN_TEXT = r"\A(?:[\x00-\x7F]++|[\xA1-įı-ɏ‐-‧]++)*+\z"
 # The words of a word-end tokenizer, with the likeliest kind first and no backtracking.
 _WORD = r"\p{L}++|'(?:[stmd]|re|ve|ll)|\p{N}|[^\s\p{L}\p{N}]++"
 
-_ITEMS_AT_ONCE = 2**20
+_ITEMS_AT_ONCE = 2**18
 
 
 def encode(
@@ -149,6 +149,8 @@ def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
 def _in_chunks(batches: Iterator[pa.RecordBatch], list_col: str) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from chunks(batch, pc.list_value_length(batch[list_col]), _ITEMS_AT_ONCE)
+    # Workers outlive their tasks, and encoding and decoding take one each.
+    pa.default_memory_pool().release_unused()
 
 
 def _offsets(sizes: pa.Array) -> np.ndarray:

@@ -55,14 +55,14 @@ def bounded_sample(rows: DataFrame, n_rows: int, max_rows: int, *key: Column | s
     return rows.where(draw * n_rows < max_rows).orderBy(draw).limit(max_rows)
 
 
-def salted_lookup(rows: DataFrame, table: DataFrame, key: str, by: Column, keys: DataFrame | None = None) -> DataFrame:
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, by: Column) -> DataFrame:
     """Left join `rows` to `table`, which has one row per `key`, although one key may be on most of the rows.
 
     A key's rows are dealt to all partitions by the hash of `by`, and its table row is copied only to those partitions
-    that got some. `keys` can be a narrow copy of `rows` that is cheaper to scan for this.
+    that got some.
     """
     salt = F.pmod(F.xxhash64(by), F.lit(shuffle_partitions(rows.sparkSession)))
-    copies = (rows if keys is None else keys).select(key, salt.alias("_salt")).distinct().join(table, key)
+    copies = rows.select(key, salt.alias("_salt")).distinct().join(table, key)
     return rows.withColumn("_salt", salt).join(copies, [key, "_salt"], "left").drop("_salt")
 
 

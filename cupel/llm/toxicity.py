@@ -168,7 +168,10 @@ def _all_features(texts: list[bytes], alphabet: Alphabet) -> pa.ListArray:
 
 
 def _likely_cues(sample: DataFrame, toxic_share: float, max_cues: int) -> tuple[np.ndarray, np.ndarray]:
-    """The features, ascending, whose texts are toxic most clearly beyond chance, and their z-scores."""
+    """The features, ascending, whose texts are toxic most clearly beyond chance, and their z-scores.
+
+    A cue must also double the odds. In a large sample, even everyday stems lean to one side beyond chance.
+    """
     features = map_texts("text", "array<long>", lambda: partial(_all_features, alphabet=Alphabet()))
     counts = (
         sample.select("toxic", F.explode(F.array_distinct(features)).alias("feature"))
@@ -176,7 +179,8 @@ def _likely_cues(sample: DataFrame, toxic_share: float, max_cues: int) -> tuple[
         .agg(F.count_if("toxic").alias("n_toxic"), F.count("*").alias("n_texts"))
     )
     surplus = (F.col("n_toxic") - toxic_share * F.col("n_texts")) / F.sqrt("n_texts")
-    best = counts.where((F.col("n_toxic") > 1) & (surplus > 0)).orderBy(surplus.desc(), "feature").limit(max_cues)
+    doubles_odds = F.col("n_toxic") * (1 + toxic_share) > 2 * toxic_share * F.col("n_texts")
+    best = counts.where((F.col("n_toxic") > 1) & doubles_odds).orderBy(surplus.desc(), "feature").limit(max_cues)
     hashes, surpluses = (values.to_numpy() for values in best.select("feature", surplus).toArrow().columns)
     order = np.argsort(hashes.view(np.uint64))
     return hashes.view(np.uint64)[order], surpluses[order] / np.sqrt(toxic_share * (1 - toxic_share))

@@ -70,9 +70,11 @@ def write_archives(
         sample = bounded_sample(openings, digests.count(), SAMPLE_RECORDS, "page").toArrow().to_pylist()
         dictionary = _train_dictionary([_page_record(date, **row) for row in sample], date, dictionary_bytes, level)
 
-        by_payload = digests.dropna(subset="digest").groupBy("digest")
-        originals = by_payload.agg(F.max("page").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
-        records = salted_lookup(rows, originals, "digest", F.col("page"), keys=digests).drop("digest")
+        copies = digests.dropna(subset="digest")
+        originals = copies.groupBy("digest").agg(F.max("page").alias("original"))
+        revisits = salted_lookup(copies, originals, "digest", F.col("page")).where("page != original").distinct()
+        # Once stored, their size is known, and Spark shuffles the payloads only if there are too many to broadcast.
+        records = rows.join(scratch.materialize(revisits), ["page", "digest"], "left").drop("digest")
         archives = records.mapInArrow(partial(_archives, date, dictionary, level, archive_bytes), "content binary")
         # The text writer copies a row's bytes as they are, and commits its files safely on any file system.
         writer = archives.select(F.col("content").cast("string")).write
