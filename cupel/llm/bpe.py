@@ -2,14 +2,16 @@
 
 Spark splits the texts into words, each distinct word of the corpus is encoded once, and joins bring its ids back to the
 places where it stands. The frequent words, a bounded number that fills nearly all places, are joined by broadcast. Only
-the places of the other words are shuffled.
+the places of the other words are shuffled by word. While a document waits for these, it is kept as the row numbers of
+its frequent words, about a third of its size, so its text is split once and never shuffled.
 
 The broadcast joins look up whole Arrow lists. That keeps each document's order, so there is no need for a Spark row per
 token that would have to be grouped and sorted again.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 from tokenizers import Tokenizer
 
 from cupel.functions.columns import column
@@ -37,6 +40,12 @@ _WORD = r"\p{L}++|'(?:[stmd]|re|ve|ll)|\p{N}|[^\s\p{L}\p{N}]++"
 
 _ITEMS_AT_ONCE = 2**18
 
+# Arrow hashes the frequent words anew for each lookup.
+_WORDS_PER_LOOKUP = 2**19
+
+# A packed number takes one byte for every seven bits. The eighth bit says that more follow.
+_SHIFTS = np.arange(0, 32, 7, dtype=np.uint32)
+
 
 def encode(
     docs: DataFrame,
@@ -61,19 +70,23 @@ def encode(
         sample = texts.where(hash_fraction("doc") * docs.count() < SAMPLE_DOCS).select(F.explode(words).alias("word"))
         counts = sample.where(F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES).groupBy("word").count()
         frequent = _most_frequent(scratch.materialize(counts), max_frequent_words)
-        frequent_table = spark.sparkContext.broadcast(frequent.withColumn("ids", word_ids).toArrow().combine_chunks())
+        frequent = frequent.withColumn("ids", word_ids).toArrow().sort_by([("count", "descending")])
+        frequent_table = spark.sparkContext.broadcast(frequent.drop_columns("count").combine_chunks())
+
+        schema = texts.select("doc").schema.toNullable().add("numbers", "binary").add("rare", ArrayType(StringType()))
+        numbered = texts.select("doc", words.alias("words")).mapInArrow(partial(_number_words, frequent_table), schema)
+        numbered = materialize(numbered, "word-numbers")
 
-        places = texts.select("doc", F.posexplode(words).alias("place", "word"))
-        rare_places = scratch.materialize(places.join(F.broadcast(frequent), "word", "left_anti"))
+        rare_places = numbered.select("doc", F.posexplode("rare").alias("place", "word"))
         rare_table = scratch.materialize(rare_places.select("word").distinct().withColumn("ids", word_ids))
+        by_doc = scratch.materialize(rare_places.join(rare_table, "word").drop("word")).groupBy("doc")
         in_order = F.sort_array(F.collect_set(F.struct("place", "ids")))["ids"]
-        by_doc = rare_places.join(rare_table, "word").groupBy("doc")
         rare = by_doc.agg(F.flatten(in_order).alias("rare_ids"), F.transform(in_order, F.size).alias("rare_sizes"))
         rare = materialize(rare, "rare-words")
 
-    joined = texts.join(rare, "doc", "left").select("doc.id", words.alias("words"), "rare_ids", "rare_sizes")
+    joined = numbered.join(rare, "doc", "left").select("doc.id", "numbers", "rare_ids", "rare_sizes")
     schema = joined.select("id", F.col("rare_ids").alias("ids")).schema.toNullable()
-    return joined.mapInArrow(lambda batches: _join_words(frequent_table, batches), schema).toDF(id_col, "ids")
+    return joined.mapInArrow(partial(_join_words, frequent_table), schema).toDF(id_col, "ids")
 
 
 def decode(encoded: DataFrame, tokenizer_path: str, *, ids_col: str = "ids") -> DataFrame:
@@ -130,8 +143,8 @@ def _most_frequent(counts: DataFrame, max_words: int) -> DataFrame:
     for count, n_words in histogram.collect():
         max_words -= n_words
         if max_words < 0:
-            return counts.where(F.col("count") > count).select("word")
-    return counts.select("word")
+            return counts.where(F.col("count") > count)
+    return counts
 
 
 @contextmanager
@@ -146,9 +159,11 @@ def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(setting, before)
 
 
-def _in_chunks(batches: Iterator[pa.RecordBatch], list_col: str) -> Iterator[pa.RecordBatch]:
+def _in_chunks(
+    batches: Iterator[pa.RecordBatch], name: str, n_items: int = _ITEMS_AT_ONCE, size: Callable = pc.list_value_length
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield from chunks(batch, pc.list_value_length(batch[list_col]), _ITEMS_AT_ONCE)
+        yield from chunks(batch, size(batch[name]), n_items)
     # Workers outlive their tasks, and encoding and decoding take one each.
     pa.default_memory_pool().release_unused()
 
@@ -157,15 +172,47 @@ def _offsets(sizes: pa.Array) -> np.ndarray:
     return np.r_[0, np.cumsum(sizes.fill_null(0).to_numpy())]
 
 
+def _pack(numbers: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The numbers from each offset to the next as one value, in which small numbers take few bytes."""
+    digits = numbers[:, None] >> _SHIFTS[: max(1, np.count_nonzero(numbers.max(initial=0) >> _SHIFTS))]
+    used = digits > 0
+    used[:, 0] = True
+    digits = digits[used]
+    data = (digits & 127 | (digits > 127) * np.uint8(128)).astype(np.uint8)
+    bounds = np.r_[0, np.flatnonzero(data < 128) + 1][offsets].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+
+
+def _unpack(packed: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and offsets that were given to `_pack`."""
+    data = np.frombuffer(b"".join(packed.to_pylist()), np.uint8)
+    lasts = np.flatnonzero(data < 128)
+    numbers, sizes = data[lasts].astype(np.int64), np.diff(lasts, prepend=-1)
+    for back in range(1, sizes.max(initial=0)):
+        longer = np.flatnonzero(sizes > back)
+        numbers[longer] = numbers[longer] << 7 | data[lasts[longer] - back] & 127
+    return numbers, np.searchsorted(lasts, _offsets(pc.binary_length(packed)))
+
+
+def _number_words(frequent_table: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each word as its row among the frequent words, from 1. The others are 0, and are listed in order as `rare`."""
+    for docs in _in_chunks(batches, "words", _WORDS_PER_LOOKUP):
+        words, offsets = docs["words"].flatten(), _offsets(pc.list_value_length(docs["words"]))
+        numbers = pc.index_in(words, frequent_table.value["word"]).fill_null(-1).to_numpy() + 1
+        unmatched = np.flatnonzero(numbers == 0)
+        rare = pa.ListArray.from_arrays(np.searchsorted(unmatched, offsets), words.take(unmatched))
+        yield pa.record_batch({"doc": docs["doc"], "numbers": _pack(numbers.astype(np.uint32), offsets), "rare": rare})
+
+
 def _join_words(frequent_table: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The places that no frequent word fills take the document's rare words, which come in the same order."""
     frequent = frequent_table.value
-    for docs in _in_chunks(batches, "words"):
+    for docs in _in_chunks(batches, "numbers", size=pc.binary_length):
         rare = pa.ListArray.from_arrays(_offsets(docs["rare_sizes"].flatten()), docs["rare_ids"].flatten())
         table = pa.concat_arrays([*frequent["ids"].cast(rare.type).chunks, rare])
-        match = np.array(pc.index_in(docs["words"].flatten(), frequent["word"]).fill_null(-1))
+        numbers, first_places = _unpack(docs["numbers"])
+        match = numbers - 1
         match[match < 0] = np.arange(len(frequent), len(table))
         by_place = table.take(match)
-        first_places = _offsets(pc.list_value_length(docs["words"]))
         ids = pa.ListArray.from_arrays(by_place.offsets.take(first_places), by_place.values)
         yield pa.record_batch({"id": docs["id"], "ids": ids})
