@@ -66,7 +66,7 @@ def encode(
     texts = spread_if_small(docs).select(key.alias("doc"), text_of(text_col).alias("text"))
     words, word_ids = _words(F.col("text"), vocabulary), _word_ids(F.col("word"), vocabulary)
 
-    with scratch_space(spark, "words") as scratch, _shuffle_files_released(spark):
+    with scratch_space(spark, "words") as scratch, _sparing_disk(spark):
         sample = texts.where(hash_fraction("doc") * docs.count() < SAMPLE_DOCS).select(F.explode(words).alias("word"))
         counts = sample.where(F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES).groupBy("word").count()
         frequent = _most_frequent(scratch.materialize(counts), max_frequent_words)
@@ -148,15 +148,20 @@ def _most_frequent(counts: DataFrame, max_words: int) -> DataFrame:
 
 
 @contextmanager
-def _shuffle_files_released(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a job's shuffle files as soon as its result is written, not at some later garbage collection."""
-    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "true")
+def _sparing_disk(spark: SparkSession) -> Iterator[None]:
+    """Compress stored steps tightly, and drop a job's shuffle files as soon as its result is written."""
+    settings = {
+        "spark.sql.parquet.compression.codec": "zstd",
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    }
+    before = {name: spark.conf.get(name) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        spark.conf.set(setting, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def _in_chunks(
