@@ -5,7 +5,10 @@ import json
 import os
 import random
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -76,6 +79,13 @@ def test_ids_and_decoded_texts_equal_the_library(frame, path, tiny_batches, max_
     assert_rows(found.withColumn("ids", F.to_json("ids")), expected)
 
 
+@given(st.lists(st.lists(st.integers(0, 2**32 - 1)), min_size=1))
+def test_packed_word_numbers_come_back(docs):
+    numbers, offsets = sum(docs, []), np.cumsum([0, *map(len, docs)])
+    unpacked = bpe._unpack(bpe._pack(np.array(numbers, np.uint32), offsets))
+    assert [part.tolist() for part in unpacked] == [numbers, offsets.tolist()]
+
+
 def test_decoding_skips_what_is_no_token(frame, path):
     rows = frame("n int, ids array<int>, decoded int", [(1, None, 0), (2, [], 0), (3, [320, None, 99_999, -1, 321], 0)])
     assert values_of(bpe.decode(rows, path), "n", "decoded") == [
