@@ -21,6 +21,9 @@ _SIDE_OUTPUTS = ("audit.", "quarantine.")
 # The one part of a catalog table: whatever the catalog holds under its name.
 _HELD = "catalog"
 
+# Formats that hold rows faithfully only with a table's own options, which are lost when it is made anew.
+_NEEDS_OPTIONS = ("csv", "json", "xml", "text", "hive", "jdbc")
+
 
 class CatalogTable(Table):
     """A catalog table as it is now. Unlike a table under the root, it keeps no earlier versions."""
@@ -53,7 +56,8 @@ class CatalogLake(Lake):
     `schemas` maps the first level of a name, such as `silver`, to the catalog's schema, such as `prod.refined`. A
     table's next state is staged under `root`, since it cannot be overwritten while it is read, and then written with
     Spark's own calls, which are as atomic as the table's format makes them. A write that was stopped is done again
-    from the staged rows.
+    from the staged rows. A table whose columns change is made anew as a managed table, with its partition columns and,
+    unless that is a text or Hive format, its format.
     """
 
     def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str] | None = None):
@@ -97,8 +101,15 @@ class CatalogLake(Lake):
             create_schema_of(self.spark, name)
             columns = [] if held is None else self.spark.catalog.listColumns(name)
             partitions = [c.name for c in columns if c.isPartition and c.name in schema.names]
-            staged.write.saveAsTable(name, mode="overwrite", partitionBy=partitions)
+            kept_format = None if held is None else self._format_to_keep(name)
+            staged.write.saveAsTable(name, kept_format, mode="overwrite", partitionBy=partitions)
         self.files.write_text(self._receipt(table), "")
 
+    def _format_to_keep(self, name: str) -> str | None:
+        """The details follow the columns, so they win over a column that is called Provider."""
+        details = {row.col_name: row.data_type for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {name}").collect()}
+        provider = details.get("Provider")
+        return provider if provider and provider.lower() not in _NEEDS_OPTIONS else None
+
     def _receipt(self, table: Table) -> str:
         return f"{self.home(table.name)}/_written/{table.version}"

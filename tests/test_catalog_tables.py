@@ -74,3 +74,12 @@ def test_a_lake_of_views_refuses_a_name_that_is_a_table_before_it_writes(spark,
     with pytest.raises(SchemaError, match="CatalogLake"):
         Lake(spark, str(tmp_path), catalog=True).table(f"{lake.schemas['silver']}.trees")
     assert Files(spark).glob(f"{tmp_path}/*") == []
+
+
+@pytest.mark.parametrize("before, after", [("orc", "orc"), ("csv", "parquet")])
+def test_a_table_whose_columns_change_keeps_a_format_that_needs_no_options(spark, frame, tmp_path, before, after):
+    name, rows = f"default.kept_as_{before}", [(2**40, "two\nlines")]
+    frame("id int, Provider string", [(1, "a")]).write.saveAsTable(name, before)
+    CatalogLake(spark, str(tmp_path)).table(name).replace(frame("id bigint, Provider string", rows))
+    assert [tuple(row) for row in spark.table(name).collect()] == rows
+    assert {path.rpartition(".")[2] for path in spark.table(name).inputFiles()} == {after}
