@@ -30,7 +30,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources so that none weighs more than the average one. What is left of larger sources goes."""
-    return mixing.mix(docs, mixing.capped_weights(docs))
+    return mixing.mix(docs, mixing.capped_weights(docs), full_shares=True)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -4,46 +4,55 @@ A source of weight w may place its block j, counted from 0, no earlier than slot
 ceil((j + 1) / w). Each slot goes to the released block with the earliest deadline. After any number of slots, every
 source is then less than one block away from its share, so a training run may stop anywhere.
 
-With whole-number weights the schedule repeats after their sum. Only that period is worked out slot by slot; a block
-finds its own slot by arithmetic and a join with it.
+Weights are exact and stay in a DataFrame, however many sources there are. The slots are filled in ranges, side by side;
+only the blocks that may wait beyond the end of their range are handed on from one range to the next.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cupel.functions.columns import column, without
+from cupel.functions.frames import from_rows, union_all
 from cupel.llm.dataflow import let, shuffle_partitions
-from cupel.storage.scratch import materialize
+from cupel.storage.scratch import Scratch, materialize, scratch_space
 
 # The weights' key for all sources that they don't name, the null source included. These are mixed as one.
 OTHERS = None
 
-# The most that weights may add up to. It bounds the period table, which is broadcast.
-MAX_PERIOD = 20_000
+# The blocks released in one range of slots, and the ranges handed on in one step. Neither changes any slot.
+RANGE_BLOCKS = 256
+RANGES_AT_ONCE = 2_048
 
-Weights = Mapping[str | None, int]
+# Blocks sort in the order in which they get a slot.
+_BLOCK_FIELDS = ("deadline", "stream", "block", "release")
+_BLOCK = "struct<deadline:long,stream:long,block:long,release:long>"
 
+# After any other stream, and after any slot.
+_OTHERS_STREAM = _NEVER = 2**63 - 1
 
-def capped_weights(
-    docs: DataFrame, *, cap: float = 1.0, resolution: int = 2_000, source_col: str = "source"
-) -> dict[str | None, int]:
-    """Weights that follow the sources' sizes, except that none counts as more than `cap` times the average source.
+# Products of weights and counts outgrow a long.
+_WIDE = "decimal(38,0)"
 
-    They add up to about `resolution`. Sources too small for a weight of their own share that of OTHERS.
+Weights = Mapping[str | None, int] | DataFrame
+
+
+def capped_weights(docs: DataFrame, *, cap: float = 1.0, source_col: str = "source") -> DataFrame:
+    """(source, weight) for every source: its size, except that none counts as more than `cap` times the average source.
+
+    Where that limit is a fraction, all weights are multiplied by its denominator, so none is rounded.
     """
+    if cap <= 0:
+        raise ValueError("cap must be positive")
     sizes = materialize(docs.groupBy(column(source_col).cast("string").alias("source")).count(), "source-sizes")
-    average = sizes.agg(F.avg("count")).first()[0]
-    if average is None:
-        return {}
-    capped = F.least("count", F.lit(cap * average))
-    parts = capped * resolution / sizes.agg(F.sum(capped)).first()[0]
-    pooled = sizes.groupBy(F.when(parts >= 1, F.col("source"))).agg(F.floor(F.sum(parts) + 1e-6).alias("weight"))
-    return dict(pooled.where("weight > 0").collect())
+    n_rows, n_sources = sizes.agg(F.sum("count"), F.count("*")).first()
+    limit = min(Fraction(str(cap)) / n_sources, 1) * n_rows if n_sources else Fraction(0)
+    scaled = F.col("count") * _wide(limit.denominator)
+    return sizes.select("source", F.least(scaled, _wide(limit.numerator)).alias("weight"))
 
 
 def schedule(
@@ -57,6 +66,8 @@ def schedule(
 ) -> DataFrame:
     """Every row of `docs` with its place in the mix. `weights` are whole numbers: {"web": 6, "books": 3, OTHERS: 1}.
 
+    They may also be a DataFrame with one row (source, weight) for each source, in which the null source is OTHERS.
+
     A source's rows are shuffled by `seed` and id, and cut into blocks of `block_rows`; the last may be shorter. The new
     columns, which replace any of the same name, are
     - `target_share`, `block`, `release`, `deadline` and `slot`, with release <= slot < deadline;
@@ -66,34 +77,9 @@ def schedule(
     Rows of a source without weight have nulls there and are not in the mix. A weight without rows is ignored. Equal
     deadlines go to the source that sorts first, OTHERS last. Rows with equal or null ids get neighbouring places.
     """
-    spark = docs.sparkSession
-    if any(weight < 0 or weight != int(weight) for weight in weights.values()) or sum(weights.values()) > MAX_PERIOD:
-        raise ValueError(f"weights must be whole numbers, none negative, that add up to at most {MAX_PERIOD}")
-    names = [*sorted(name for name in weights if name is not OTHERS), OTHERS]
-    rows, sizes = _ranked(docs, names[:-1], seed, id_col, source_col)
-    parts = [int(weights.get(name, 0)) if stream in sizes else 0 for stream, name in enumerate(names)]
-    n_slots, period = sum(parts), _period(spark, parts)
-
-    def slot_of(block: Column) -> Column:
-        return _divide(block, F.col("parts")) * n_slots + F.col("offset")
-
-    n_blocks = F.lit([math.ceil(sizes.get(stream, 0) / block_rows) for stream in range(len(names))])[F.col("stream")]
-    end = period.where(n_blocks % F.col("parts") == F.col("nth")).agg(F.min(slot_of(n_blocks))).first()[0]
-
-    block = _divide(F.col("rank"), F.lit(block_rows))
-    own_parts = F.nullif(F.lit(parts)[F.col("stream")], F.lit(0))
-    placed = rows.withColumn("nth", block % own_parts).join(F.broadcast(period), ["stream", "nth"], "left")
-    added = {
-        "target_share": F.try_divide("parts", F.lit(n_slots)),
-        "block": F.when(F.col("parts").isNotNull(), block),
-        "release": _release(block, F.col("parts"), n_slots),
-        "deadline": _deadline(block, F.col("parts"), n_slots),
-        "slot": slot_of(block),
-        "position": slot_of(block) * block_rows + F.col("rank") % block_rows,
-        "in_mix": F.coalesce(slot_of(block) < F.lit(end), F.lit(False)),
-    }
-    kept = [F.col("row")[name].alias(name) for name in without(docs.columns, added)]
-    return placed.select(*kept, *[value.alias(name) for name, value in added.items()])
+    placed, _ = _placed(docs, weights, block_rows, seed, id_col, source_col)
+    added = ["target_share", "block", "release", "deadline", "slot", "position", "in_mix"]
+    return placed.select(*[F.col("row")[name].alias(name) for name in without(docs.columns, added)], *added)
 
 
 def mix(
@@ -104,70 +90,184 @@ def mix(
     seed: int = 0,
     id_col: str = "doc_id",
     source_col: str = "source",
+    full_shares: bool = False,
 ) -> DataFrame:
-    """The rows that `schedule` has in the mix, unchanged and in reading order. None is repeated."""
-    rows = docs.select(column(id_col).alias("doc_id"), column(source_col).alias("source"), F.struct("*").alias("doc"))
-    return schedule(rows, weights, block_rows=block_rows, seed=seed).where("in_mix").orderBy("position").select("doc.*")
+    """The rows that `schedule` has in the mix, unchanged and in reading order. None is repeated.
 
+    That mix may end before a source's last block is due, which for a tiny source is its only one. With `full_shares`,
+    the rows follow that each source lacks to be in proportion to the one with the fewest rows for its weight. Under
+    `capped_weights`, every source that is not capped is then whole.
+    """
+    rows = docs.select(column(id_col).alias("doc_id"), column(source_col).alias("source"), F.struct("*").alias("doc"))
+    placed, streams = _placed(rows, weights, block_rows, seed, "doc_id", "source")
+    wanted = F.col("in_mix")
+    if full_shares and (scarcest := streams.orderBy(F.col("size") / F.col("weight").cast("double"), "stream").first()):
+        wanted |= F.col("rank") * _wide(scarcest["weight"]) < F.col("weight") * scarcest["size"]
+    return placed.where(wanted).orderBy("position").select("row.doc.*")
 
-def _divide(dividend: Column, divisor: Column) -> Column:
-    return F.call_function("div", dividend, divisor)
 
+def _wide(number: int) -> Column:
+    return F.lit(str(number)).cast(_WIDE)
 
-def _release(block: Column, parts: Column, n_slots: int) -> Column:
-    return _divide(block * n_slots, parts)
 
+def _divide(dividend: Column, divisor: Column) -> Column:
+    return F.call_function("div", dividend, divisor)
 
-def _deadline(block: Column, parts: Column, n_slots: int) -> Column:
-    return _divide((block + 1) * n_slots + parts - 1, parts)
 
+def _placed(
+    docs: DataFrame, weights: Weights, block_rows: int, seed: int, id_col: str, source_col: str
+) -> tuple[DataFrame, DataFrame]:
+    """(row, rank, weight) with the columns that `schedule` adds, and (stream, size, weight) of each mixed stream."""
+    named = _numbered(docs.sparkSession, weights)
+    rows, sizes = _ranked(docs, named, seed, id_col, source_col)
+    streams = materialize(sizes.join(named.where("weight > 0").drop("source"), "stream"), "streams")
+    total = _wide(streams.agg(F.sum("weight")).first()[0] or 0)
+
+    # Each stream has an empty block after its last, whose slot is where it has run out.
+    n_blocks = _divide(F.col("size") + block_rows - 1, F.lit(block_rows))
+    weight, first, block = F.col("weight"), F.col("first"), F.col("block")
+    firsts = streams.withColumn("first", F.explode(F.sequence(F.lit(0), n_blocks, F.lit(RANGE_BLOCKS))))
+    blocks = (
+        firsts.repartition(docs.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("block", F.explode(F.sequence(first, F.least(first + RANGE_BLOCKS - 1, n_blocks))))
+        .withColumn("release", _divide(block * total, weight))
+        .withColumn("deadline", _divide((block + 1) * total + weight - 1, weight))
+    )
+    with scratch_space(docs.sparkSession, "slot-ranges") as scratch:
+        slots = materialize(_slots(blocks.select(*_BLOCK_FIELDS), scratch).join(streams, "stream"), "slots")
+    end = slots.where(block == n_blocks).agg(F.min("slot")).first()[0]
 
-def _ranked(
-    docs: DataFrame, names: Sequence[str], seed: int, id_col: str, source_col: str
-) -> tuple[DataFrame, dict[int, int]]:
-    """(row, stream, rank), and each stream's size. A stream is a named source, or after these all others together.
+    in_blocks = rows.withColumn("block", _divide(F.col("rank"), F.lit(block_rows)))
+    placed = in_blocks.join(slots, ["stream", "block"], "left")
+    added = {
+        "target_share": F.try_divide(weight.cast("double"), total.cast("double")),
+        "block": F.when(weight.isNotNull(), block),
+        "position": F.col("slot") * block_rows + F.col("rank") % block_rows,
+        "in_mix": F.coalesce(F.col("slot") < F.lit(end), F.lit(False)),
+    }
+    return placed.withColumns(added), streams
+
+
+def _numbered(spark: SparkSession, weights: Weights) -> DataFrame:
+    """(source, weight, stream). The streams' numbers rise with the sources' names, and that of OTHERS is the last."""
+    if isinstance(weights, Mapping):
+        if any(weight != int(weight) for weight in weights.values()):
+            raise ValueError("weights must be whole numbers")
+        pairs = [(source, int(weight)) for source, weight in weights.items()]
+        weights = from_rows(spark, pairs, "source string, weight long")
+    source, weight = F.col("source").cast("string"), F.col("weight")
+    usable = F.when((weight >= 0) & (weight % 1 == 0), weight.cast(_WIDE))
+    ordered = weights.select(source.alias("source"), usable.alias("weight")).orderBy("source")
+    stream = F.when(source.isNull(), _OTHERS_STREAM).otherwise(F.monotonically_increasing_id())
+    named = materialize(ordered.withColumn("stream", stream), "weights")
+    n_rows, n_usable, n_sources = named.agg(F.count("*"), F.count("weight"), F.count_distinct(F.array(source))).first()
+    if not n_rows == n_usable == n_sources:
+        raise ValueError("weights must be whole numbers, none negative, and one to a source")
+    return named
+
+
+def _ranked(docs: DataFrame, named: DataFrame, seed: int, id_col: str, source_col: str) -> tuple[DataFrame, DataFrame]:
+    """(row, stream, rank), and (stream, size). A stream is a named source, or after these all others together.
 
     A stream is ranked in slices of the hash range, each after the rows of the slices before it, so the largest source
     is spread like any other. The ranks don't depend on the number of slices.
     """
-    named = F.array_position(F.lit(names).cast("array<string>"), column(source_col).cast("string"))
     draw = F.xxhash64(F.lit(seed), column(id_col))
     slice_bits = (4 * shuffle_partitions(docs.sparkSession)).bit_length()
-    rows = docs.select(
+    drawn = docs.select(
         F.struct("*").alias("row"),
-        F.when(named > 0, named - 1).otherwise(len(names)).cast("int").alias("stream"),
+        column(source_col).cast("string").alias("source"),
         F.shiftright(draw, 64 - slice_bits).alias("slice"),
         draw.alias("draw"),
     )
+    stream = F.coalesce("stream", F.lit(_OTHERS_STREAM))
+    rows = drawn.join(named.drop("weight"), "source", "left").withColumn("stream", stream)
     counts = materialize(rows.groupBy("stream", "slice").count(), "slice-sizes")
     before = F.sum("count").over(Window.partitionBy("stream").orderBy("slice")) - F.col("count")
     within = F.row_number().over(Window.partitionBy("stream", "slice").orderBy("draw", F.col("row")[id_col])) - 1
     ranked = rows.join(counts.select("stream", "slice", before.alias("before")), ["stream", "slice"])
-    sizes = dict(counts.groupBy("stream").sum("count").collect())
+    sizes = counts.groupBy("stream").agg(F.sum("count").alias("size"))
     return ranked.select("row", "stream", (F.col("before") + within).alias("rank")), sizes
 
 
-def _period(spark: SparkSession, parts: Sequence[int]) -> DataFrame:
-    """One period of earliest-deadline-first: the slot `offset` holds block `nth` of a `stream` that has `parts`."""
-    n_slots, all_parts = sum(parts), F.lit(list(parts))
+def _slots(blocks: DataFrame, scratch: Scratch) -> DataFrame:
+    """`blocks` with the slot that earliest-deadline-first gives each.
 
-    def fill(state: Column, slot: Column) -> Column:
-        def claim(block: Column, stream: Column) -> Column:
-            own_parts = F.nullif(all_parts[stream], F.lit(0))
-            due, released = _deadline(block, own_parts, n_slots), _release(block, own_parts, n_slots) <= slot
-            return F.when(released, F.struct(due.alias("due"), stream.alias("stream"), block.alias("nth")))
+    A range is first filled with its own blocks alone. Those left waiting would also wait with more rivals, and those
+    that are due within the range stay in it whatever comes. The rest compete with what earlier ranges hand on. Once
+    that is settled, each range is filled with the blocks that it really has.
+    """
+    number = _divide(F.monotonically_increasing_id(), F.lit(RANGE_BLOCKS))
+    ordered = scratch.materialize(blocks.orderBy("release", "stream").withColumn("range", number))
+    in_order = Window.orderBy("range")
+    bounds = (
+        ordered.groupBy("range")
+        .agg(F.min("release").alias("start"))
+        .withColumn("stop", F.lead("start", default=_NEVER).over(in_order))
+        .withColumn("step", _divide(F.row_number().over(in_order) - 1, F.lit(RANGES_AT_ONCE)))
+    )
+    own = ordered.groupBy("range").agg(F.collect_list(F.struct(*_BLOCK_FIELDS)).alias("blocks"))
+    n_tasks = blocks.sparkSession.sparkContext.defaultParallelism
+    alone = own.join(bounds, "range").repartition(n_tasks).withColumn("alone", _fill(F.col("blocks")))
+    ranges = scratch.materialize(
+        alone.select(
+            *bounds.columns,
+            F.filter("alone.turns.block", lambda block: block["deadline"] <= F.col("stop")).alias("due"),
+            F.filter("alone.turns.block", lambda block: block["deadline"] > F.col("stop")).alias("movable"),
+            "alone.waiting",
+        )
+    )
+    turns = _fill(F.concat("due", "admitted"))["turns"]
+    settled = ranges.join(_admitted(ranges, scratch), "range").repartition(n_tasks)
+    return settled.select(F.inline(turns)).select("block.*", "slot")
+
+
+def _admitted(ranges: DataFrame, scratch: Scratch) -> DataFrame:
+    """(range, admitted): the movable and handed-on blocks that win the slots which a range's due blocks leave."""
+
+    def hand_on(state: Column, own: Column) -> Column:
+        def settle(rivals: Column) -> Column:
+            winners, losers = _split(rivals, own["room"])
+            done = F.array_append(state["done"], F.struct(own["range"].alias("range"), winners.alias("admitted")))
+            return F.struct(F.concat(losers, own["waiting"]).alias("waiting"), done.alias("done"))
+
+        return let(F.sort_array(F.concat(state["waiting"], own["movable"])), settle)
+
+    room = F.col("stop") - F.col("start") - F.size("due")
+    in_order = F.sort_array(F.collect_list(F.struct("range", room.alias("room"), "movable", "waiting")))
+    none_done = _no(f"struct<range:long,admitted:array<{_BLOCK}>>").alias("done")
+    states = [ranges.sparkSession.range(0, 1, 1, 1).select(_no(_BLOCK).alias("waiting"), none_done)]
+    for step in range((ranges.agg(F.max("step")).first()[0] or 0) + 1):
+        batch = ranges.where(F.col("step") == step).agg(in_order.alias("ranges")).crossJoin(states[-1].drop("done"))
+        state = F.aggregate("ranges", F.struct("waiting", none_done), hand_on)
+        states.append(scratch.materialize(batch.select(F.inline(F.array(state)))))
+    return union_all(state.select(F.inline("done")) for state in states[1:])
+
+
+def _fill(blocks: Column) -> Column:
+    """Earliest-deadline-first from slot `start` up to `stop`: the `turns` (slot, block), and what is `waiting`."""
+
+    def advance(state: Column, until: Column, released: Column) -> Column:
+        now = F.greatest(state["now"], until)
+        served, left = _split(state["waiting"], now - state["now"])
+        turns = F.transform(served, lambda block, n: F.struct((state["now"] + n).alias("slot"), block.alias("block")))
+        waiting = F.sort_array(F.concat(left, released))
+        return F.struct(now.alias("now"), waiting.alias("waiting"), F.concat(state["turns"], turns).alias("turns"))
+
+    arrivals = F.transform(blocks, lambda block: F.struct(block["release"].alias("at"), block.alias("block")))
+    no_turns = _no(f"struct<slot:long,block:{_BLOCK}>")
+    return F.aggregate(
+        F.sort_array(arrivals),
+        F.struct(F.col("start").alias("now"), _no(_BLOCK).alias("waiting"), no_turns.alias("turns")),
+        lambda state, arrival: advance(state, arrival["at"], F.array(arrival["block"])),
+        lambda state: advance(state, F.col("stop"), _no(_BLOCK)),
+    )
 
-        def grant(winner: Column) -> Column:
-            placed = F.transform(state["placed"], lambda n, stream: n + (stream == winner["stream"]).cast("long"))
-            return F.struct(placed.alias("placed"), F.array_append(state["turns"], winner).alias("turns"))
 
-        return let(F.array_min(F.transform(state["placed"], claim)), grant)
+def _split(items: Column, n_first: Column) -> tuple[Column, Column]:
+    n_first = F.least(n_first, F.size(items)).cast("int")
+    return F.slice(items, 1, n_first), F.slice(items, n_first + 1, F.size(items) - n_first)
 
-    start = F.struct(
-        F.array_repeat(F.lit(0).cast("long"), len(parts)).alias("placed"),
-        F.array().cast("array<struct<due:long,stream:int,nth:long>>").alias("turns"),
-    )
-    slots = F.slice(F.sequence(F.lit(0), F.lit(n_slots)), 1, n_slots)
-    filled = F.aggregate(slots, start, fill)
-    turns = spark.range(0, 1, 1, 1).select(F.posexplode(filled["turns"]).alias("offset", "turn"))
-    return turns.select("offset", "turn.stream", "turn.nth", all_parts[F.col("turn.stream")].alias("parts"))
+
+def _no(item_type: str) -> Column:
+    return F.array().cast(f"array<{item_type}>")

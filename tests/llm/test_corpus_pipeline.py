@@ -39,8 +39,8 @@ def test_every_stage_decides_on_what_the_one_before_kept(spark, corpus_dir, toke
     }
 
 
-# Eight of the odd documents are no copies. The mix ends before the lightest source, which has one of them, is due.
-@pytest.mark.parametrize("rows, n_kept", [("odd_docs", 7), ("no_docs", 0)])
+# Eight of the odd documents are no copies. All stay, also the only one of the lightest source.
+@pytest.mark.parametrize("rows, n_kept", [("odd_docs", 8), ("no_docs", 0)])
 def test_odd_and_empty_tables_pass_through(request, spark, frame, tokenizer_dir, tmp_path, rows, n_kept):
     clashing = {name: F.lit(name) for name in ("score", "selected", "fingerprint", "slot", "ids")}
     request.getfixturevalue(rows).withColumns(clashing).write.parquet(f"{tmp_path}/documents.parquet")

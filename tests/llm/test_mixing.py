@@ -1,5 +1,6 @@
 """Pfair interleaving, against a slot-by-slot scheduler."""
 
+import heapq
 import math
 from collections import Counter
 from fractions import Fraction
@@ -7,6 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from cupel.llm import mixing, queries
 from cupel.llm.mixing import OTHERS
 from tests.helpers import final_plan, rows_of, values_of
@@ -31,6 +33,37 @@ def earliest_deadline_first(weights, n_blocks):
         order.append(source)
 
 
+def sequential_slots(weights, sizes, block_rows):
+    """The slot of every (source, block). A source that has run out leaves its next turn empty."""
+    total, n_blocks = sum(weights.values()), {source: math.ceil(size / block_rows) for source, size in sizes.items()}
+    coming = [
+        (block * total // weight, -(-(block + 1) * total // weight), source, block)
+        for source, weight in weights.items()
+        for block in range(n_blocks[source] + 1)
+    ]
+    heapq.heapify(coming)
+    released, slots, slot = [], {}, 0
+    while coming or released:
+        slot = slot if released else max(slot, coming[0][0])
+        while coming and coming[0][0] <= slot:
+            heapq.heappush(released, heapq.heappop(coming)[1:])
+        _, source, block = heapq.heappop(released)
+        if block < n_blocks[source]:
+            slots[source, block] = slot
+        slot += 1
+    return slots
+
+
+def assert_exact(rows, weights, sizes, block_rows=4):
+    total = sum(weights.values())
+    assert {row["source"]: row["target_share"] for row in rows} == pytest.approx(
+        {source: float(weight / total) for source, weight in weights.items()}, rel=1e-12
+    )
+    assert {(row["source"], row["block"]): row["slot"] for row in rows} == sequential_slots(weights, sizes, block_rows)
+    assert len({row["position"] for row in rows}) == len(rows) == sum(sizes.values())
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in rows)
+
+
 def assert_fair(slots, shares):
     placed = Counter()
     for n_slots, source in enumerate(slots, 1):
@@ -59,9 +92,31 @@ def test_the_order_depends_on_the_seed_and_not_on_the_partitions(frame, settings
     assert rows_of(mixing.mix(docs, weights, block_rows=1, seed=1)) != mixed
 
 
-def test_a_hot_source_is_capped_and_small_ones_are_pooled(frame):
-    docs = docs_of(frame, hot=700, a=100, b=100, **{f"tiny{n}": 25 for n in range(4)})
-    assert mixing.capped_weights(docs, cap=1.4, resolution=10) == {"hot": 4, "a": 2, "b": 2, OTHERS: 2}
+def test_a_hot_source_is_capped_and_small_ones_keep_their_own_weight(frame):
+    small = dict(a=100, b=100, **{f"tiny{n}": 25 for n in range(4)})
+    weights = mixing.capped_weights(docs_of(frame, hot=700, **small), cap=1.4)
+    assert dict(weights.collect()) == {"hot": 200, **small}
+
+
+@pytest.mark.parametrize(
+    "sizes",
+    [dict(hot=9_001, a=3_000, b=3_000, rare=2), dict(hot=5_000, **{f"site{n}": 1 + n % 7 for n in range(3_000)})],
+    ids=["one rare source", "thousands of sources"],
+)
+def test_every_source_has_its_exact_share_and_only_larger_ones_lose_rows(spark, frame, sizes):
+    docs, average = docs_of(frame, **sizes), Fraction(sum(sizes.values()), len(sizes))
+    weights = {source: min(size, average) for source, size in sizes.items()}
+    assert_exact(rows_of(mixing.schedule(docs, mixing.capped_weights(docs))), weights, sizes)
+    kept = Counter(row["source"] for row in rows_of(corpus_pipeline.mix_sources(spark, docs, "")))
+    assert all(weight <= kept[source] < weight + 8 for source, weight in weights.items())
+
+
+def test_large_weights_are_exact_however_the_slots_are_cut_into_ranges(frame, monkeypatch):
+    monkeypatch.setattr(mixing, "RANGE_BLOCKS", 3)
+    monkeypatch.setattr(mixing, "RANGES_AT_ONCE", 100)
+    weights = {f"s{n}": 10**14 * n**3 + n for n in range(1, 20)}
+    sizes = {f"s{n}": 1 + n**3 // 50 + n % 4 * 7 for n in range(1, 20)}
+    assert_exact(rows_of(mixing.schedule(docs_of(frame, **sizes), weights, block_rows=1)), weights, sizes, 1)
 
 
 def test_odd_rows_and_clashing_columns(odd_docs):
@@ -83,12 +138,18 @@ def test_no_documents(no_docs):
     assert mixing.schedule(no_docs, mixing.capped_weights(no_docs)).isEmpty()
 
 
-@pytest.mark.parametrize("weights", [{"a": 0.5}, {"a": -1}, {"a": 10**6}])
+@pytest.mark.parametrize("weights", [{"a": 0.5}, {"a": -1}])
 def test_unusable_weights_are_refused(no_docs, weights):
     with pytest.raises(ValueError):
         mixing.schedule(no_docs, weights)
 
 
+@pytest.mark.parametrize("rows", [[("a", 0.5)], [("a", None)], [(None, 1.0), (None, 2.0)]])
+def test_unusable_tables_of_weights_are_refused(frame, no_docs, rows):
+    with pytest.raises(ValueError):
+        mixing.schedule(no_docs, frame("source string, weight double", rows))
+
+
 def test_the_query_is_fair_and_runs_no_python(spark, corpus_dir):
     schedule = queries.source_schedule(spark, corpus_dir)
     slots = values_of(schedule.where("in_mix").select("slot", "source", "target_share").distinct())
