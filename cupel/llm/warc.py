@@ -18,20 +18,22 @@ from urllib.parse import quote
 
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from cupel.llm.dataflow import bounded_sample, salted_lookup, text_of
+from cupel.llm.dataflow import hash_fraction, salted_lookup, text_of
 from cupel.llm.warc_format import dictionary_frame, format_record, parse_record, read_frames, skippable_header
 from cupel.storage.scratch import materialize, scratch_space
 
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
-# The dictionary is trained on at most this many records, and this much of each payload.
-SAMPLE_RECORDS = 2_000
-SAMPLE_PAYLOAD_BYTES = 2**14
+# The dictionary is trained on whole records, of at most this many bytes together.
+SAMPLE_BYTES = 2**25
+
+# No response record holds more than this besides its url and payload.
+_HEADER_BYTES = 512
 
 _RECORD_SCHEMA = """
     archive string, offset long, stored_bytes long, record_type string, record_id string, refers_to_record string,
@@ -65,12 +67,14 @@ def write_archives(
     rows = rows.withColumn("digest", F.when(F.length("payload") >= min_revisit_bytes, F.unhex(F.sha2("payload", 256))))
 
     with scratch_space(pages.sparkSession, "payload-digests") as scratch:
-        digests = scratch.materialize(rows.drop("payload"))
-        openings = rows.select("page", F.substring("payload", 1, SAMPLE_PAYLOAD_BYTES).alias("payload"))
-        sample = bounded_sample(openings, digests.count(), SAMPLE_RECORDS, "page").toArrow().to_pylist()
+        # Percent-encoding may triple a url.
+        n_bytes = F.length("payload").cast("long") + 3 * F.coalesce(F.octet_length("page.url"), F.lit(0))
+        sized = rows.withColumn("n_bytes", n_bytes + _HEADER_BYTES)
+        digests = scratch.materialize(sized.drop("payload"))
+        sample = _sample(sized, digests).toArrow().to_pylist()
         dictionary = _train_dictionary([_page_record(date, **row) for row in sample], date, dictionary_bytes, level)
 
-        copies = digests.dropna(subset="digest")
+        copies = digests.drop("n_bytes").dropna(subset="digest")
         originals = copies.groupBy("digest").agg(F.max("page").alias("original"))
         revisits = salted_lookup(copies, originals, "digest", F.col("page")).where("page != original").distinct()
         # Once stored, their size is known, and Spark shuffles the payloads only if there are too many to broadcast.
@@ -153,6 +157,16 @@ def _info_record(date: str, first_record: bytes) -> bytes:
     return format_record(headers, b"software: cupel\r\nformat: WARC File Format 1.1\r\n")
 
 
+def _sample(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Whole pages, drawn by hash, whose n_bytes fit in SAMPLE_BYTES together. `sizes` has the n_bytes of all `rows`."""
+    fits = F.col("n_bytes") <= SAMPLE_BYTES
+    total = sizes.where(fits).agg(F.sum("n_bytes")).first()[0] or 0
+    draw = hash_fraction("page", "payload")
+    drawn = rows.where(fits & (draw * total < SAMPLE_BYTES))
+    so_far = F.sum("n_bytes").over(Window.orderBy(draw).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return drawn.withColumn("so_far", so_far).where(F.col("so_far") <= SAMPLE_BYTES).select("page", "payload")
+
+
 def _train_dictionary(records: list[bytes], date: str, n_bytes: int, level: int) -> bytes:
     # The trainer refuses very few samples, so it also gets some records of empty pages.
     blanks = [_page_record(date, {"id": number, "url": None}, b"") for number in range(16)]

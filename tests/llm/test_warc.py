@@ -5,6 +5,7 @@ import io
 import random
 import struct
 from datetime import UTC, datetime
+from unittest.mock import Mock
 
 import duckdb
 import pytest
@@ -46,6 +47,28 @@ def test_any_record_can_be_read_alone_with_the_embedded_dictionary(spark, frame,
             assert row["stored_bytes"] < len(zstandard.compress(record)) / 2
 
 
+def test_the_dictionary_learns_what_long_pages_share_at_their_end(spark, frame, folder):
+    footer = f"<footer>{random.Random(0).randbytes(2_000).hex()}</footer>"
+    pages = [(n, f"https://example.org/{n}", f"<p>{n:03}</p>" * 2_000 + footer) for n in range(100)]
+    warc.write_archives(frame(PAGES, pages), str(folder), CAPTURED)
+    stored = values_of(warc.read_records(spark, str(folder)), "stored_bytes")
+    assert len(stored) == len(pages) and max(stored) < len(zstandard.compress(footer.encode())) / 2
+
+
+@pytest.mark.parametrize("budget", [warc.SAMPLE_BYTES, 200_000])
+def test_the_dictionary_is_trained_on_the_whole_records_that_fit_its_budget(spark, frame, folder, monkeypatch, budget):
+    train = Mock(wraps=warc._train_dictionary)
+    monkeypatch.setattr(warc, "_train_dictionary", train)
+    monkeypatch.setattr(warc, "SAMPLE_BYTES", budget)
+    pages = [(n, f"https://example.org/{n}", f"<p>{n}</p>" * (20 if n else 30_000) + "</html>") for n in range(2_500)]
+    warc.write_archives(frame(PAGES, pages), str(folder), CAPTURED)
+    records = train.call_args.args[0]
+    assert all(record.endswith(b"</html>\r\n\r\n") for record in records)
+    assert 100_000 < sum(map(len, records)) <= budget
+    assert (len(records) == len(pages)) == (budget > 200_000)
+    assert warc.read_records(spark, str(folder)).count() == len(pages)
+
+
 def test_equal_payloads_from_1000_bytes_on_revisit_the_largest_id(spark, frame, tmp_path, tiny_batches):
     payloads = ["é" * 500, "x" * 999, None, "", LONG_TEXT, *[MENU] * 20, "\r\n\r\nWARC/1.1\r\n\x00"] * 3
     pages = frame(PAGES, [(number, "https://example.org/", html) for number, html in enumerate(payloads)])
