@@ -16,7 +16,6 @@ from cupel.errors import SchemaError
 from cupel.functions.columns import any_null, column, quoted, row_hash
 from cupel.functions.frames import estimated_bytes
 from cupel.operators.sketches import distinct_estimate
-from cupel.operators.skew import lookup
 from cupel.storage.scratch import materialize
 
 BITS_PER_KEY = 7
@@ -34,8 +33,12 @@ BROADCAST_WORDS = 2**21
 # With more keys than this, a broadcast filter lets too many other keys pass to be of use.
 MAX_BROADCAST_KEYS = 12 * BROADCAST_WORDS
 
-# A filter pays off for a table of at least this size that is also this many times as large as the batch.
+# A filter of the full broadcast size pays off for a table of at least this size.
 MIN_BYTES_TO_FILTER = 256 * 2**20
+
+# One that is sized for a batch pays off for a table of this size, about a million compressed rows, that is also this
+# many times as large as the batch.
+MIN_BYTES_TO_NARROW = 16 * 2**20
 MIN_SIZE_RATIO = 8
 
 
@@ -86,7 +89,7 @@ def narrow(table: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFram
     The range of the first key column reaches the Parquet scan and skips whole row groups.
     """
     table_bytes = estimated_bytes(table)
-    is_worthwhile = table_bytes >= MIN_BYTES_TO_FILTER and table_bytes >= MIN_SIZE_RATIO * estimated_bytes(wanted)
+    is_worthwhile = table_bytes >= MIN_BYTES_TO_NARROW and table_bytes >= MIN_SIZE_RATIO * estimated_bytes(wanted)
     if not is_worthwhile or _key_types(table, keys) != _key_types(wanted, keys):
         return table
     first = column(keys[0])
@@ -123,7 +126,7 @@ def _blocks(rows: DataFrame, keys: Sequence[str], n_words: int) -> DataFrame:
 
 
 def _probe(rows: DataFrame, words: DataFrame, keys: Sequence[str], n_words: int, flag: str) -> DataFrame:
-    found = lookup(_located(rows, keys, n_words), words.selectExpr("word_no AS _word", "bits AS _bits"), ["_word"])
+    found = _located(rows, keys, n_words).join(words.selectExpr("word_no AS _word", "bits AS _bits"), "_word", "left")
     return found.selectExpr(*quoted(rows.columns), f"(_bits & _mask) <=> _mask AS {flag}")
 
 

@@ -159,6 +159,8 @@ class _Merge:
             replaced = paths_with_keys(table, open_parts(table), scd2.closers(updates, inserts, strict=strict), keys)
             versions = table.read(replaced)
         next_state = scd2.apply(versions, updates, inserts, keys, self.run, strict=strict, untracked=self.untracked)
+        if not table.can_keep_files:
+            return self._rewrite(next_state, next_state.drop("_effect").schema, replaced, changes)
         staged = stage_history(table, self._in_key_order(next_state, replaced, inserts))
         merged = publish_history(table, staged, replaced, staged.metrics["n_inserted"], self.batch)
         return _result(merged, staged, changes)
@@ -171,9 +173,14 @@ class _Merge:
         replaced = list(table.parts) if gains_columns else paths_with_keys(table, table.parts, updates, keys)
         stored = upsert.widen(table.read(replaced), self.rows)
         next_state = upsert.apply(stored, updates, inserts, keys, self.run, strict=strict)
-        staged = table.stage(self._in_key_order(next_state, replaced, inserts), drop=["_effect"], **effect_counts())
+        return self._rewrite(self._in_key_order(next_state, replaced, inserts), stored.schema, replaced, changes)
+
+    def _rewrite(self, rows: DataFrame, schema: StructType, replaced: Sequence[str], changes: Staged) -> LoadResult:
+        """Publish `rows` as one part in place of `replaced`."""
+        table = self.table
+        staged = table.stage(rows, drop=["_effect"], **effect_counts())
         written = {staged.folder: label_of(table)} if staged.n_rows else {}
-        merged = table.swap(replaced, written, stored.schema, staged.metrics["n_inserted"], self.batch)
+        merged = table.swap(replaced, written, schema, staged.metrics["n_inserted"], self.batch)
         return _result(merged, staged, changes)
 
     def _append(self) -> LoadResult:
@@ -190,6 +197,9 @@ class _Merge:
         return LoadResult(table, n_inserted, 0, changes.metrics[REJECT], changes)
 
     def _in_key_order(self, next_state: DataFrame, replaced: Sequence[str], inserts: DataFrame) -> DataFrame:
+        """Order only pays where a later load can leave some files as they are."""
+        if not self.table.can_keep_files:
+            return next_state
         n_files = max(1, len(replaced)) if label_of(self.table) else 0
         return clustered(next_state, self.keys, self.table.read(replaced), inserts, n_files=n_files)
 

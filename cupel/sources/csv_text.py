@@ -23,7 +23,9 @@ _OPENED = r'[ \t]*+"(?:[^"]++|"")*+'
 _CELL = rf'(?:{_OPENED}"?+)?+[^,\n]*+'
 _NO_DATA = r"(?:\A\x{FEFF})?+(?:[ \t]*+\r?+(?:\n|\z))*+"
 _RECORD = rf'\G{_NO_DATA}(?!\z)([^"\n]*+(?!")|{_CELL}(?:,{_CELL})*+)'
+_THROUGH_HEADER = rf"\A{_NO_DATA}{_CELL}(?:,{_CELL})*+"
 _LEAVES_CELL_OPEN = rf"\A(?:{_CELL},)*+{_OPENED}\z"
+_ENDS_INSIDE_CELL = rf'\A\x{{FEFF}}?+(?:[^"\n]*+\n|{_CELL}(?:,{_CELL})*+\n)*+(?:{_CELL},)*+{_OPENED}\z'
 
 # SQL for whether the line `value` is not blank. The first test spares most lines the second.
 HAS_TEXT = r"(contains(value, ',') OR NOT value RLIKE r'\A[ \t]*+\r?+\z')"
@@ -36,6 +38,16 @@ def first_record(text: Column | str) -> Column:
     return F.regexp_extract(text, _RECORD, 1)
 
 
+def through_header(text: Column | str) -> Column:
+    """A text up to the LF after its first record; all of it if there is none."""
+    return F.regexp_extract(text, _THROUGH_HEADER, 0)
+
+
+def ends_inside_cell(text: str) -> Column:
+    """Whether the last record of the SQL expression `text`, a whole file, `leaves_cell_open`."""
+    return F.expr(f"""contains({text}, '"') AND {text} RLIKE r'{_ENDS_INSIDE_CELL}'""")
+
+
 def split_records(files: DataFrame, text: str) -> DataFrame:
     """One row per `_record` of the files, in place of their text.
 

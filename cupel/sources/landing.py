@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cupel.functions.frames import labelled, spread, union_all
 from cupel.run import Run
 from cupel.sources import csv_splits, workbooks
+from cupel.sources.csv_bundles import bundled
 from cupel.sources.csv_files import CsvDelivery, CsvFiles, DeliveryKey, scan_drops
 from cupel.sources.delivery import DAY_FOLDER_PREFIX, Delivery, Drop, Spec
 from cupel.sources.manifest import Source
@@ -77,8 +78,10 @@ class LandingFolder(Landing):
 class CsvArchive(Landing):
     """A table of received CSV files (`read_path`, `delivery_date`, `csv_text`).
 
-    Executors write the wanted texts back as files, which are then read like those of any landing folder.
-    The `origin` columns become folder names, so that records can tell which file they came from.
+    Executors write the wanted texts back as files, which are then read like those of any landing folder. Small texts
+    of one delivery with the same header share a file, so the number of files follows their size and not their count.
+    The `origin` columns become folder names, so that records can tell where they came from; texts that differ in
+    them never share a file.
     """
 
     def __init__(self, files: DataFrame, *origin: str):
@@ -96,7 +99,8 @@ class CsvArchive(Landing):
             sender = F.array_position(F.lit(paths), F.col("read_path")) - 1
             is_wanted = F.concat_ws("/", sender, "delivery_date").isin([f"{paths.index(p)}/{d}" for p, d in wanted])
             texts = files.where(is_wanted).select(sender.alias("sender"), "delivery_date", *self.origin, "csv_text")
-            spread(texts).write.partitionBy(*texts.columns[:-1]).option("maxRecordsPerFile", 1).text(folder)
+            bundles = bundled(spread(texts), "csv_text")
+            bundles.write.partitionBy(*texts.columns[:-1]).option("maxRecordsPerFile", 1).text(folder)
             drops = {path: Drop(f"{folder}/sender={number}", (), is_dated=True) for number, path in enumerate(paths)}
             return scan_drops(spark, drops, large, self.origin)(wanted, scratch)
 

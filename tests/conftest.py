@@ -25,6 +25,7 @@ TINY_LIMITS = [
     (skew, "MIN_BYTES_TO_SAMPLE", 0),
     (skew, "COPIES_PER_CHUNK", 4),
     (key_filter, "MIN_BYTES_TO_FILTER", 0),
+    (key_filter, "MIN_BYTES_TO_NARROW", 0),
     (key_filter, "MIN_SIZE_RATIO", 0),
     (rewrites, "MIN_BYTES_TO_SEARCH", 0),
     (csv_splits, "LARGE_FILE_BYTES", 100),

@@ -83,3 +83,14 @@ def test_a_table_whose_columns_change_keeps_a_format_that_needs_no_options(spark
     CatalogLake(spark, str(tmp_path)).table(name).replace(frame("id bigint, Provider string", rows))
     assert [tuple(row) for row in spark.table(name).collect()] == rows
     assert {path.rpartition(".")[2] for path in spark.table(name).inputFiles()} == {after}
+
+
+@pytest.mark.parametrize("strategy, names", [(Strategy.SCD2, "Ash Elm Oak Yew"), (Strategy.UPSERT, "Ash Oak Yew")])
+def test_a_table_that_is_rewritten_whole_is_neither_ordered_nor_split(
+    spark, lake, frame, as_if_large, monkeypatch, strategy, names
+):
+    spec = existing_entry(lake, frame, strategy)
+    monkeypatch.setattr(type(spark.range(0)), "repartitionByRange", lambda *_: pytest.fail("the table is ordered"))
+    run_silver(lake, [spec], JUNE)
+    assert values_of(spark.table(lake.catalog_name("silver.trees")), "name") == names.split()
+    assert lake.files.glob(f"{lake.home('silver.trees')}/*/_part=*") == []

@@ -99,6 +99,12 @@ def test_narrowing_keeps_every_wanted_row_and_few_others(spark, frame, as_if_lar
     assert "FileScan" not in filter_side
 
 
+def test_a_table_of_a_few_million_rows_is_narrowed_for_a_small_batch(spark):
+    wanted = spark.range(0, 3_000_000, 100)
+    narrowed = key_filter.narrow(spark.range(3_000_000), wanted, ["id"])
+    assert narrowed.count() < 2 * wanted.count() and wanted.subtract(narrowed).isEmpty()
+
+
 def test_too_many_wanted_keys_are_not_broadcast(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(key_filter, "MAX_BROADCAST_KEYS", 10)
     narrowed = key_filter.narrow(spark.range(100), spark.range(20, 60, 2), ["id"])
