@@ -98,6 +98,8 @@ class CsvArchive(Landing):
             folder = f"{scratch.folder}/files"
             sender = F.array_position(F.lit(paths), F.col("read_path")) - 1
             is_wanted = F.concat_ws("/", sender, "delivery_date").isin([f"{paths.index(p)}/{d}" for p, d in wanted])
+            # Only a plain condition reaches the scan, which then skips the stored texts of other days.
+            is_wanted &= F.col("delivery_date").isin(sorted({d for _, d in wanted}))
             texts = files.where(is_wanted).select(sender.alias("sender"), "delivery_date", *self.origin, "csv_text")
             bundles = bundled(spread(texts), "csv_text")
             bundles.write.partitionBy(*texts.columns[:-1]).option("maxRecordsPerFile", 1).text(folder)

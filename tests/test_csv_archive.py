@@ -11,7 +11,7 @@ from cupel import CsvArchive
 from cupel.sources import csv_bundles, csv_splits
 from cupel.sources.manifest import Source
 from tests.helpers import assert_rows, values_of
-from tests.test_csv import COLUMNS, expected_records, hostile_csv, random_csv
+from tests.test_csv import COLUMNS, bytes_read, expected_records, hostile_csv, random_csv
 
 DAY = date(2024, 6, 3)
 ARCHIVE = "read_path string, delivery_date date, csv_text string"
@@ -64,3 +64,13 @@ def test_a_shared_file_stays_small_enough_to_be_read_whole(delivery_of, file_siz
     monkeypatch.setattr(*limit)
     assert values_of(delivery_of([f"a,b\n{number},é" for number in range(300)]).records(), "a") == list(range(300))
     assert max(file_sizes) <= 50
+
+
+def test_a_late_delivery_is_parsed_without_reading_the_texts_of_other_days(spark, frame, tmp_path):
+    long_text = "a\n" + "1\n" * 1_000_000
+    for row in [("in", DAY, "a\n7"), ("in", date(2024, 6, 10), long_text)]:
+        frame(ARCHIVE, [row]).write.parquet(f"{tmp_path}/archive", "append", compression="none")
+    late, _ = CsvArchive(spark.read.parquet(f"{tmp_path}/archive")).deliveries([SOURCE])
+    before = bytes_read(spark)
+    assert values_of(late.records()) == [7]
+    assert bytes_read(spark) - before < len(long_text) / 10
