@@ -151,6 +151,7 @@ def column_fits(delivery: Delivery, stored: StructType) -> list[ColumnFit]:
 
 def _take_census(records: DataFrame, keys: Sequence[str], compared: Sequence[str], gates: Gates) -> dict[date, _Census]:
     """The census of each `_day`, as far as the `gates` ask for it. Only the keys and one flag are shuffled."""
+    keys = keys if Gates.KEY_VALUES in gates else []
     has_null = F.max(any_null(compared if Gates.NOVELTY in gates else [])).alias("_null")
     per_key = records.groupBy("_day", *quoted(keys)).agg(F.count("*").alias("_n"), has_null)
     per_day = per_key.groupBy("_day").agg(F.sum("_n"), F.max("_null"), F.max(any_null(keys)), F.max("_n") > 1)

@@ -41,3 +41,8 @@ def judged(spark, frame, lake):
 def test_the_key_gate_alone_types_only_the_keys(judged, collected_plans):
     assert judged(Gates.KEY_VALUES) == ("duplicate_key", 3)
     assert "as smallint" in str(collected_plans) and "as double" not in str(collected_plans)
+
+
+def test_without_gates_the_records_are_only_counted(judged, collected_plans):
+    assert judged(Gates.NONE) == ("ok", 3)
+    assert collected_plans and "as smallint" not in str(collected_plans)
