@@ -16,6 +16,7 @@ from cupel.functions.metadata import IS_CURRENT
 from cupel.operators.key_filter import flag_candidates, narrow
 from cupel.operators.matching import distinct_rows, doubtful_key, new_rows
 from cupel.operators.skew import lookup, with_key_totals
+from cupel.storage.scratch import scratch_space
 
 _FAILURES_SHOWN = 20
 
@@ -89,14 +90,18 @@ def has_new_row(batch: DataFrame, table: DataFrame, keys: Sequence[str]) -> bool
     """Whether some batch row equals no table row in the batch's columns. Null equals nothing.
 
     Nearly always a new key settles this, for which only key columns are read, or else a new row hash. Only a batch
-    that has neither is compared column by column.
+    that has neither is compared column by column. These last two steps read the batch several times, so it is computed
+    once into scratch space for them.
     """
     rows = table.select(quoted(batch.columns))
-    return (
-        not new_rows(batch.select(quoted(keys)), rows).isEmpty()
-        or not new_rows(_hashed(batch, keys), _hashed(rows, keys)).isEmpty()
-        or not new_rows(_condensed(batch), _condensed(narrow(rows, batch.select(quoted(keys)), keys))).isEmpty()
-    )
+    if not new_rows(batch.select(quoted(keys)), rows).isEmpty():
+        return True
+    with scratch_space(batch.sparkSession, "novelty") as scratch:
+        batch = scratch.materialize(batch)
+        return (
+            not new_rows(_hashed(batch, keys), _hashed(rows, keys)).isEmpty()
+            or not new_rows(_condensed(batch), _condensed(narrow(rows, batch.select(quoted(keys)), keys))).isEmpty()
+        )
 
 
 def overlap(batch: DataFrame, table: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

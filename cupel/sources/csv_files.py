@@ -21,8 +21,8 @@ from cupel.functions.casts import fitting_types, parse_sql
 from cupel.functions.columns import quote, quoted, text_literal
 from cupel.functions.frames import labelled, union_all
 from cupel.sources import csv_splits, csv_text
-from cupel.sources.delivery import Delivery, Drop
-from cupel.storage.scratch import Scratch, materialize, scratch_space
+from cupel.sources.delivery import DAY_FOLDER_PREFIX, Delivery, Drop
+from cupel.storage.scratch import Scratch, scratch_folder, scratch_space
 
 # More different headers than this in one scan mean that the files have none.
 MAX_HEADERS = 100_000
@@ -34,11 +34,25 @@ RecordScan = Callable[[Collection[DeliveryKey], Scratch], DataFrame]
 """Gives `csv_text.split_records` of some deliveries' files, with their `read_path`, `delivery_date` and `_file`."""
 
 
+@dataclass(frozen=True)
+class _Cells:
+    """The stored cells of one scan, with a subfolder for each delivery that has any."""
+
+    spark: SparkSession
+    root: str
+    schema: StructType
+
+    def read(self, folders: Iterable[str]) -> DataFrame:
+        """The cells in some folders. Unlike after a filter, the planner sees the size of just these."""
+        return self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*sorted(folders))
+
+
 @dataclass
 class _Parsed:
-    """The stored cells of a delivery's read path, and its own headers by their id."""
+    """Where a delivery's cells are stored, and its headers by their id."""
 
-    cells: DataFrame
+    cells: _Cells
+    folders: set[str] = field(default_factory=set)
     headers: dict[int, list[str | None]] = field(default_factory=dict)
     has_unclosed_quote: bool = False
 
@@ -68,19 +82,22 @@ class CsvFiles:
                     "_file": F.when(F.col("_is_unclosed"), F.col("_file")),
                 }
             )
-            stored = materialize(cells.drop("_record"), "csv-cells", "read_path", "delivery_date")
-        by_path = {path: stored.where(F.col("read_path") == number) for number, path in enumerate(paths)}
-        parsed = {(path, day): _Parsed(by_path[path]) for path, day in wanted}
+            cells = cells.drop("_record")
+            stored = _Cells(self._spark, f"{scratch_folder(self._spark, 'csv-cells')}/rows", cells.schema)
+            cells.write.partitionBy("read_path", "delivery_date").parquet(stored.root)
+        parsed = {key: _Parsed(stored) for key in wanted}
 
-        notable = stored.where("_is_header OR _is_unclosed")
+        notable = stored.read([stored.root]).where("_is_header OR _is_unclosed")
         found = notable.select("read_path", "delivery_date", "_header_id", "_header").distinct().take(MAX_HEADERS + 1)
         if len(found) > MAX_HEADERS:
             raise SchemaError(f"the files of {paths} have over {MAX_HEADERS} different first records, so no headers")
         for number, day, header_id, header in found:
+            delivery = parsed[paths[number], day]
+            delivery.folders.add(f"{stored.root}/read_path={number}/{DAY_FOLDER_PREFIX}{day}")
             if header is None:
-                parsed[paths[number], day].has_unclosed_quote = True
+                delivery.has_unclosed_quote = True
             else:
-                parsed[paths[number], day].headers[header_id] = header
+                delivery.headers[header_id] = header
         return parsed
 
 
@@ -121,9 +138,10 @@ class CsvDelivery(Delivery):
         return by_place.groupBy("delivery_date", name).agg(F.bit_and("type_bits").alias("type_bits"))
 
     def skipped_files(self) -> DataFrame | None:
-        if not self._parsed().has_unclosed_quote:
+        parsed = self._parsed()
+        if not parsed.has_unclosed_quote:
             return None
-        unclosed = self._parsed().cells.where(F.col("_is_unclosed") & (F.col("delivery_date") == self.day))
+        unclosed = parsed.cells.read(parsed.folders).where("_is_unclosed")
         return unclosed.selectExpr("_file AS file_id", "delivery_date", "'unclosed_quote' AS status")
 
     def _parsed(self) -> _Parsed:
@@ -178,12 +196,12 @@ def read_records(deliveries: Sequence[CsvDelivery], schema: StructType, *origin:
 def _records(deliveries: Sequence[CsvDelivery]) -> tuple[DataFrame, dict[int, list[str | None]]]:
     """The stored records of deliveries of one entry, and all their headers."""
     CsvDelivery.open_together(deliveries)
-    days_by_scan, headers = defaultdict(list), {}
+    folders_by_scan, headers = defaultdict(set), {}
     for delivery in deliveries:
         (parsed,) = delivery.files.parse([delivery.key])
-        days_by_scan[parsed.cells].append(f"DATE '{delivery.day}'")
+        folders_by_scan[parsed.cells] |= parsed.folders
         headers |= parsed.headers
-    rows = union_all(cells.where(f"delivery_date IN ({', '.join(days)})") for cells, days in days_by_scan.items())
+    rows = union_all(cells.read(folders) for cells, folders in folders_by_scan.items())
     return rows.where("_cells IS NOT NULL"), headers
 
 

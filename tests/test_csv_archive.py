@@ -8,7 +8,9 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
 from cupel import CsvArchive
+from cupel.functions.frames import estimated_bytes
 from cupel.sources import csv_bundles, csv_splits
+from cupel.sources.delivery import open_all
 from cupel.sources.manifest import Source
 from tests.helpers import assert_rows, values_of
 from tests.test_csv import COLUMNS, bytes_read, expected_records, hostile_csv, random_csv
@@ -74,3 +76,12 @@ def test_a_late_delivery_is_parsed_without_reading_the_texts_of_other_days(spark
     before = bytes_read(spark)
     assert values_of(late.records()) == [7]
     assert bytes_read(spark) - before < len(long_text) / 10
+
+
+def test_deliveries_that_are_parsed_together_each_show_their_own_size(frame):
+    texts = ["", "a\n7", "a\n" + "\n".join(map(str, range(100_000)))]
+    archive = frame(ARCHIVE, [("in", date(2024, 6, day), text) for day, text in enumerate(texts, 1)])
+    open_all(deliveries := CsvArchive(archive).deliveries([SOURCE]))
+    empty, small, large = (delivery.read(StructType.fromDDL("a int")) for delivery in deliveries)
+    assert [records.count() for records in (empty, small, large)] == [0, 1, 100_000]
+    assert estimated_bytes(small) < estimated_bytes(large) / 10
