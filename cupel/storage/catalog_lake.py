@@ -47,7 +47,17 @@ class CatalogTable(Table):
     @property
     def content_id(self) -> str:
         """Others may write the table too, so its files count as well as the loader's own writes."""
-        return f"{self.version}-{hashlib.sha256(repr(sorted(self.files())).encode()).hexdigest()[:16]}"
+        return f"{self.version}-{_digest(self.files())}"
+
+    def counted(self) -> Table:
+        """A count from the lake's last write or scan of the table holds for as long as the table has the same files."""
+        if self.n_rows is not None:
+            return self
+        files = self.files()
+        n_rows = self.lake.known_count(self.name, files)
+        table = super().counted() if n_rows is None else dataclasses.replace(self, n_rows=n_rows)
+        self.lake.note_count(self.name, files, table.n_rows)
+        return table
 
 
 class CatalogLake(Lake):
@@ -63,6 +73,7 @@ class CatalogLake(Lake):
     def __init__(self, spark: SparkSession, root: str, schemas: Mapping[str, str] | None = None):
         super().__init__(spark, root)
         self.schemas = dict(schemas or {})
+        self._counts: dict[str, tuple[str, int | None]] = {}
 
     def catalog_name(self, name: str) -> str:
         first, dot, rest = name.partition(".")
@@ -84,7 +95,17 @@ class CatalogLake(Lake):
         if table.name.startswith(_SIDE_OUTPUTS):
             return table
         self._write(table, is_repeat=False)
-        return dataclasses.replace(self.table(table.name), n_rows=table.n_rows)
+        written = dataclasses.replace(self.table(table.name), n_rows=table.n_rows)
+        self.note_count(written.name, written.files(), written.n_rows)
+        return written
+
+    def note_count(self, name: str, files: set[str], n_rows: int | None) -> None:
+        self._counts[name] = _digest(files), n_rows
+
+    def known_count(self, name: str, files: set[str]) -> int | None:
+        """The count noted for these very files. A table that shows no files gives no sign of what others wrote."""
+        digest, n_rows = self._counts.get(name, (None, None))
+        return n_rows if files and digest == _digest(files) else None
 
     def _write(self, table: Table, is_repeat: bool) -> None:
         name = self.catalog_name(table.name)
@@ -113,3 +134,7 @@ class CatalogLake(Lake):
 
     def _receipt(self, table: Table) -> str:
         return f"{self.home(table.name)}/_written/{table.version}"
+
+
+def _digest(files: set[str]) -> str:
+    return hashlib.sha256(repr(sorted(files)).encode()).hexdigest()[:16]

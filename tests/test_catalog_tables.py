@@ -7,6 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from cupel import CatalogLake, Lake, LoadSpec, Run, SchemaError, Strategy, run_silver
 from cupel.functions.metadata import stamp
+from cupel.storage.catalog_lake import CatalogTable
 from cupel.storage.files import Files
 from tests.helpers import values_of
 
@@ -94,3 +95,26 @@ def test_a_table_that_is_rewritten_whole_is_neither_ordered_nor_split(
     run_silver(lake, [spec], JUNE)
     assert values_of(spark.table(lake.catalog_name("silver.trees")), "name") == names.split()
     assert lake.files.glob(f"{lake.home('silver.trees')}/*/_part=*") == []
+
+
+@pytest.mark.parametrize("strategy", Strategy)
+def test_no_table_is_recounted_after_loads_of_null_repeated_or_no_keys(spark, lake, frame, monkeypatch, strategy):
+    spec, name = existing_entry(lake, frame, strategy), lake.catalog_name("silver.trees")
+    run_silver(lake, [spec], JUNE)
+    monkeypatch.setattr(type(spark.range(0)), "count", lambda _: pytest.fail("a table is scanned for its count"))
+    for rows in ([(None, None), (1, "Fir"), (3, "Box"), (3, "Box"), (3, None)], []):
+        n_before = len(spark.table(name).collect())
+        lake.table("bronze.trees").replace(frame(COLUMNS, rows))
+        (outcome,) = run_silver(lake, [spec], JUNE)
+        assert (outcome.n_batch, outcome.n_before) == (len(rows), n_before)
+        assert outcome.n_after == lake.table("silver.trees").count() == len(spark.table(name).collect())
+
+
+@pytest.mark.parametrize("shows_files", [True, False])
+def test_a_table_that_someone_else_wrote_is_counted_anew(lake, frame, monkeypatch, shows_files):
+    if not shows_files:
+        monkeypatch.setattr(CatalogTable, "files", lambda _: set())
+    assert lake.table("bronze.trees").replace(frame(COLUMNS, [(1, "Ash")])).count() == 1
+    for overwrite, n_rows in [(False, 3), (True, 2)]:
+        frame(COLUMNS, [(2, "Elm")] * 2).write.insertInto(lake.catalog_name("bronze.trees"), overwrite)
+        assert lake.table("bronze.trees").count() == n_rows
