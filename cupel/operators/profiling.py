type_drift_job: count the values of shared silver files once

Symptom: type_drift_job read and shuffled a whole silver table after every accepted delivery to count its distinct values, even if the load had only appended.
Evidence: At ten times sf0.1, the payments table was counted three times, for 4.7 million rows read and 205 of the job's 460 MB of shuffle.
Fix: Stored versions that only add files are counted in one pass, by the version in which each value first appears. A rewritten version is still counted on its own.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 1337 -> 1237 s, shuffle 3.23 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 3.41 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 738 -> 671 MB; at 6 GB of input CPU 7524 -> 4657 s, shuffle 22.64 -> 17.73 GB, spill 7.52 -> 2.77 GB, read 27.34 -> 21.48 GB, longest task 40 -> 32 s, peak JVM execution memory of a task 1443 -> 872 MB; with hot keys, at 1 GB of input CPU 1429 -> 1157 s, shuffle 3.21 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 3.52 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 738 -> 638 MB.

@@ -6,10 +6,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DataType, StringType
 
 from cupel.functions.casts import type_name
-from cupel.functions.columns import quoted
+from cupel.functions.columns import column, quote, quoted
 from cupel.functions.dates import utc_day
 from cupel.functions.frames import from_rows, labelled, union_all
 from cupel.functions.metadata import Strategy, end_day
@@ -36,16 +36,10 @@ def column_profile(table: DataFrame) -> DataFrame:
 
     The table is scanned once. Cells are counted in one slot per data type, so none is compared as text.
     """
-    slots = list(dict.fromkeys(field.dataType for field in table.schema))
-    slot_names = [f"value{n}" for n in range(len(slots))]
-    cells = ", ".join(
-        ", ".join([str(place), *(name if field.dataType == slot else "NULL" for slot in slots)])
-        for place, (name, field) in enumerate(zip(quoted(table.columns), table.schema))
-    )
-    stacked = table.selectExpr(f"stack({len(table.columns)}, {cells}) AS (place, {', '.join(slot_names)})")
-    counts = stacked.groupBy("place", *slot_names).count()
-    counts = counts.withColumn("is_null", F.expr(" AND ".join(f"{name} IS NULL" for name in slot_names)))
-    text = slot_names[slots.index(StringType())] if StringType() in slots else "NULL"
+    cells, slots = _stacked(table)
+    counts = cells.groupBy("place", *slots.values()).count()
+    counts = counts.withColumn("is_null", F.expr(" AND ".join(f"{name} IS NULL" for name in slots.values())))
+    text = slots.get(StringType(), "NULL")
     found = counts.groupBy("place").agg(
         F.expr("sum(count) AS n_rows"),
         F.expr("sum(count) FILTER (WHERE is_null) AS n_null"),
@@ -57,6 +51,17 @@ def column_profile(table: DataFrame) -> DataFrame:
     return columns.join(found, "place", "left").drop("place").fillna(0, ["n_rows", "n_null", "n_distinct", "n_top"])
 
 
+def first_seen_counts(table: DataFrame, step: str) -> DataFrame:
+    """Per value of the column `step` and `place` of another column: the `n_values` that no earlier step has there.
+
+    Nulls are no values. The table is scanned once, and a running sum gives the distinct values up to every step.
+    """
+    cells, slots = _stacked(table, step)
+    values = cells.where(" OR ".join(f"{name} IS NOT NULL" for name in slots.values()))
+    first_seen = values.groupBy("place", *slots.values()).agg(F.min(column(step)).alias(step))
+    return first_seen.groupBy(column(step), "place").agg(F.expr("count(1) AS n_values"))
+
+
 def run_audit(tables: Mapping[str, tuple[DataFrame, Strategy]]) -> DataFrame:
     """Per `silver_table` and `run_date`, from the metadata columns: `n_inserted`, `n_changed` and `n_rows_after`.
 
@@ -70,6 +75,18 @@ def run_audit(tables: Mapping[str, tuple[DataFrame, Strategy]]) -> DataFrame:
     return daily.withColumn("n_rows_after", F.sum("n_inserted").over(so_far))
 
 
+def _stacked(table: DataFrame, *kept: str) -> tuple[DataFrame, dict[DataType, str]]:
+    """One row per cell with the `kept` columns, its `place` among the others and one slot per type; and those slots."""
+    fields = table.drop(*kept).schema.fields
+    slots = {kind: f"value{n}" for n, kind in enumerate(dict.fromkeys(field.dataType for field in fields))}
+    cells = ", ".join(
+        ", ".join([str(place), *(quote(field.name) if field.dataType == kind else "NULL" for kind in slots)])
+        for place, field in enumerate(fields)
+    )
+    stack = f"stack({len(fields)}, {cells}) AS (place, {', '.join(slots.values())})"
+    return table.selectExpr(*quoted(kept), stack), slots
+
+
 def _row_events(table: DataFrame, strategy: Strategy) -> DataFrame:
     """The day on which each row was inserted, and the day on which it was last changed, if ever."""
     if strategy is Strategy.SCD2:

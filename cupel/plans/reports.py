@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
 from typing import get_type_hints
 
 from pyspark.sql import DataFrame
 
-from cupel.functions.frames import from_rows
+from cupel.functions.columns import quoted
+from cupel.functions.frames import from_rows, labelled, union_all
+from cupel.functions.metadata import Strategy, business_schema
+from cupel.operators.profiling import first_seen_counts
 from cupel.operators.reconciliation import difference
 from cupel.storage.lake import Lake, Table
 
@@ -29,3 +32,33 @@ def change_feed(before: Table, after: Table) -> DataFrame:
     An updated row is removed in its old form and added in its new one. Files that both versions share are not read.
     """
     return difference(before.read_since(after), after.read_since(before))
+
+
+def distinct_counts(versions: Sequence[Table], strategy: Strategy) -> list[dict[str, int]]:
+    """For each of some stored versions of one table, the number of distinct non-null values by business column.
+
+    Versions that keep all parts of the one before are counted in one pass, which reads each of their parts once.
+    """
+    series: list[list[Table]] = []
+    for before, table in zip([None, *versions], versions):
+        if before and before.schema.names == table.schema.names and before.parts.keys() <= table.parts.keys():
+            series[-1].append(table)
+        else:
+            series.append([table])
+    return [counts for growing in series for counts in _running_counts(growing, strategy)]
+
+
+def _running_counts(growing: Sequence[Table], strategy: Strategy) -> Iterator[dict[str, int]]:
+    """All parts are read in the last version's types: widening a column keeps different values different."""
+    last, additions, seen = growing[-1], [], {}
+    names = business_schema(last.schema, strategy).names
+    for step, table in enumerate(growing):
+        if added := [part for part in table.parts if part not in seen]:
+            additions.append(labelled(last.read(added).select(quoted(names)), _step=step))
+        seen = table.parts
+    found = first_seen_counts(union_all(additions), "_step").collect() if additions else []
+    n_new = {(step, names[place]): n_values for step, place, n_values in found}
+    counts = dict.fromkeys(names, 0)
+    for step in range(len(growing)):
+        counts = {name: n_values + n_new.get((step, name), 0) for name, n_values in counts.items()}
+        yield counts

@@ -1,6 +1,7 @@
 """Comparing results as multisets of rows."""
 
 from collections import Counter
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 
@@ -36,3 +37,17 @@ def final_plan(frame):
     """Run the frame and return the physical plan that adaptive execution ended with."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+def rows_read(spark, work):
+    """What `work()` returns, and how many stored rows its Spark jobs read."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        result = work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return result, sum(store.lastStageAttempt(stage).inputRecords() for stage in stages if tracker.getStageInfo(stage))
