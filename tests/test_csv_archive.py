@@ -12,7 +12,7 @@ from cupel.functions.frames import estimated_bytes
 from cupel.sources import csv_bundles, csv_splits
 from cupel.sources.delivery import open_all
 from cupel.sources.manifest import Source
-from tests.helpers import assert_rows, values_of
+from tests.helpers import assert_rows, rows_read, values_of
 from tests.test_csv import COLUMNS, bytes_read, expected_records, hostile_csv, random_csv
 
 DAY = date(2024, 6, 3)
@@ -85,3 +85,23 @@ def test_deliveries_that_are_parsed_together_each_show_their_own_size(frame):
     empty, small, large = (delivery.read(StructType.fromDDL("a int")) for delivery in deliveries)
     assert [records.count() for records in (empty, small, large)] == [0, 1, 100_000]
     assert estimated_bytes(small) < estimated_bytes(large) / 10
+
+
+def test_headers_are_found_without_reading_the_parsed_records(spark, delivery_of):
+    delivery = delivery_of(["a,b\n" + "1,2\n" * 5_000, "b,c\n" + "3,4\n" * 5_000])
+    names, n_read = rows_read(spark, lambda: delivery.column_names)
+    assert names == ("a", "b", "c") and 0 < n_read < 10
+
+
+def test_odd_deliveries_that_are_parsed_together_keep_their_own_headers_and_faults(frame):
+    # Made-up texts; the last three lack a closing quote on purpose.
+    texts = [None, "b,c\n", "a,b\n,\n1,x\n1,x", '"a,b\n1,x', 'a\n2\n"open', 'a\n"open']
+    keys = [(path, date(2024, 6, day)) for day in (1, 2, 3) for path in ("in", "other")]
+    archive = CsvArchive(frame(ARCHIVE, [(*key, text) for key, text in zip(keys, texts)]))
+    open_all(deliveries := archive.deliveries([SOURCE, Source("more", "other", "csv")]))
+    assert [found.column_names for found in deliveries] == [(), ("b", "c"), ("a", "b"), (), ("a",), ("a",)]
+    records = [values_of(found.read(StructType.fromDDL("a int"))) for found in deliveries]
+    assert records == [[], [], [None, 1, 1], [], [2], []]
+    skipped = [found.skipped_files() for found in deliveries]
+    assert skipped[:3] == [None] * 3
+    assert [values_of(files, "delivery_date") for files in skipped[3:]] == [[day] for _, day in keys[3:]]
