@@ -8,7 +8,7 @@ rewritten without a shuffle.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -156,7 +156,8 @@ class _Merge:
             replaced = list(table.parts)
             versions = with_real_end_dates(table.read())
         else:
-            replaced = paths_with_keys(table, open_parts(table), scd2.closers(updates, inserts, strict=strict), keys)
+            n_closers = changes.metrics[UPDATE] + (changes.metrics[INSERT] if strict else 0)
+            replaced = self._to_rewrite(open_parts(table), scd2.closers(updates, inserts, strict=strict), n_closers)
             versions = table.read(replaced)
         next_state = scd2.apply(versions, updates, inserts, keys, self.run, strict=strict, untracked=self.untracked)
         if not table.can_keep_files:
@@ -169,12 +170,18 @@ class _Merge:
         table, keys, strict = self.table, self.keys, self.strict
         changes = self._stage(upsert.classify(self.rows, upsert.widen(table.read(), self.rows), keys, strict=strict))
         updates, inserts = rows_to(UPDATE, changes), rows_to(INSERT, changes)
-        gains_columns = bool(without(self.rows.columns, table.schema.names))
-        replaced = list(table.parts) if gains_columns else paths_with_keys(table, table.parts, updates, keys)
+        gains_columns, n_updates = bool(without(self.rows.columns, table.schema.names)), changes.metrics[UPDATE]
+        replaced = list(table.parts) if gains_columns else self._to_rewrite(table.parts, updates, n_updates)
         stored = upsert.widen(table.read(replaced), self.rows)
         next_state = upsert.apply(stored, updates, inserts, keys, self.run, strict=strict)
         return self._rewrite(self._in_key_order(next_state, replaced, inserts), stored.schema, replaced, changes)
 
+    def _to_rewrite(self, parts: Iterable[str], changing: DataFrame, n_changing: int) -> list[str]:
+        """The paths among `parts` that the `changing` rows may touch. Without such rows, stored files are not read."""
+        if not n_changing and self.table.can_keep_files:
+            return []
+        return paths_with_keys(self.table, parts, changing, self.keys)
+
     def _rewrite(self, rows: DataFrame, schema: StructType, replaced: Sequence[str], changes: Staged) -> LoadResult:
         """Publish `rows` as one part in place of `replaced`."""
         table = self.table
