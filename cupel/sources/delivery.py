@@ -79,7 +79,9 @@ class Delivery(ABC, Generic[Spec]):
         """Every column with its type in `known`, else with the narrowest that all its cells in all files fit."""
         types = {column.name: column.dataType for column in known or ()}
         if unknown := set(self.column_names) - set(types):
-            bits = {row.column_name: row.type_bits for row in self.types_together([self]).collect()}
+            # The filter reaches the single cells, so those of known columns are not tried in every type.
+            found = self.types_together([self]).where(F.col("column_name").isin(sorted(unknown)))
+            bits = {row.column_name: row.type_bits for row in found.collect()}
             types |= {name: narrowest_type(bits.get(name)) for name in unknown}
         return StructType([StructField(name, types[name]) for name in self.column_names])
 

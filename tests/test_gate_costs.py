@@ -102,3 +102,13 @@ def test_keys_are_checked_in_the_type_that_they_widen_to(judge_of):
     assert judge(2, "id int") == ("duplicate_key", 2, [1])
     assert judge(3, "id bigint") == ("ok", 2, [0])
     assert judge(3, "id bigint, age int") == ("type_conflict", 2, [0, 1])
+
+
+def test_only_the_cells_of_unknown_columns_are_inferred(frame, collected_plans):
+    files = [("in", date(2024, 6, 3), text) for text in ("id,height,blank\n007,2,,surplus\n,", "height,id\n2.5,007")]
+    archive = CsvArchive(frame("read_path string, delivery_date date, csv_text string", files))
+    (delivery,) = archive.deliveries([LoadSpec("trees", "in", "csv", Strategy.UPSERT, ("id",))])
+    records = delivery.records(StructType.fromDDL("id string"))
+    assert dict(records.dtypes) == {"id": "string", "height": "double", "blank": "string"}
+    before_typing = collected_plans[-1].rpartition("Aggregate")[2].partition("Generate")[0]
+    assert "Filter" in before_typing
